@@ -1,0 +1,11 @@
+"""Arithmetic over many columns."""
+
+from collections.abc import Sequence
+
+
+def balanced_sum_sql(terms: Sequence[str]) -> str:
+    """The sum of the terms as a shallow tree, which plans much faster than one long chain."""
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return f"({balanced_sum_sql(terms[:middle])} + {balanced_sum_sql(terms[middle:])})"

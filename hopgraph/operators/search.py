@@ -8,6 +8,7 @@ from hopgraph.operators import edges as E
 from hopgraph.operators.edges import VertexId
 from hopgraph.operators.traversal import AT_START, HOPS, Rule, traverse
 from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.skew import skew_join
 
 
 def reach(edges: DataFrame, source: VertexId | None, max_hops: int | None = None) -> Materialized:
@@ -88,5 +89,28 @@ def distances_from_each(
     return traverse(E.proper_edges(edges), start, Rule(lanes=["source_id"]), max_rounds=max_hops).df
 
 
+def improve_distances(
+    distances: DataFrame, edges: DataFrame, added: DataFrame, source: VertexId | None
+) -> DataFrame:
+    """``(id, dist)`` for the vertices that new edges bring closer or connect for the first time.
+
+    ``distances`` were right before the distinct rows ``added`` became part of ``edges``. The search
+    starts at the ends of the new edges and goes only as far as distances fall.
+    """
+    known = materialize(distances)
+    rule = Rule(lowers="dist")
+    shortcuts = skew_join(E.proper_edges(added), known.select("id AS src", "dist"), ["src"])
+    offers = (
+        shortcuts.selectExpr("dst AS id", "dist + 1 AS dist")
+        .unionByName(E.find_user(added, source).selectExpr("id", AT_START))
+        .groupBy("id")
+        .agg(F.min("dist").alias("dist"))
+    )
+    start = offers.alias("new").join(known.hinted().alias("past"), rule.is_stale(), "anti")
+    visits = traverse(E.proper_edges(edges), start, rule, known=[known])
+    known.discard()
+    return visits.df.groupBy("id").agg(F.min("dist").alias("dist"))
+
+
 def _from_start(edges: DataFrame, start: DataFrame, max_hops: int | None = None) -> Materialized:
     return traverse(edges, start.selectExpr("id", AT_START), max_rounds=max_hops)

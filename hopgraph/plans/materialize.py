@@ -7,7 +7,7 @@ later join choose between a broadcast and a shuffle on facts.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from typing import Any
 
@@ -18,6 +18,9 @@ from hopgraph.plans.scratch import ScratchFolder, shared_folder
 from hopgraph.plans.sizes import broadcast_limit, row_bytes_sql
 
 _MAX_STACKED_PARTS = 24
+# A checkpoint inherits its plan's size estimate. A loop that joins its state to itself squares that
+# number in every round, until planning drowns in big-integer arithmetic. A written table resets it.
+_MAX_CHECKPOINT_CHAIN = 6
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,7 @@ class Materialized:
     metrics: Mapping[str, Any] = field(default_factory=dict)
     active: Materialized | None = None
     scratch: ScratchFolder | None = None
+    checkpoint_chain: int = 0
 
     @cached_property
     def small(self) -> bool:
@@ -42,11 +46,15 @@ class Materialized:
 
     def select(self, *expressions: str) -> Materialized:
         """Some of its columns, for which the same bounds hold."""
-        return Materialized(self.df.selectExpr(*expressions), self.rows, self.size)
+        return self.subset(self.df.selectExpr(*expressions))
 
     def where(self, condition: str) -> Materialized:
         """Some of its rows, for which the same bounds hold."""
-        return Materialized(self.df.where(condition), self.rows, self.size)
+        return self.subset(self.df.where(condition))
+
+    def subset(self, df: DataFrame) -> Materialized:
+        """Any other part of it, for which the same bounds hold."""
+        return Materialized(df, self.rows, self.size, checkpoint_chain=self.checkpoint_chain)
 
     def discard(self) -> None:
         """Free the scratch table behind it, once nothing will read it again."""
@@ -80,10 +88,10 @@ def materialize(
     observation = Observation()
     watched = df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items()))
 
-    scratch = None
-    if path is None and like is not None and like.small:
+    scratch, chain = None, 0
+    if path is None and like and like.small and like.checkpoint_chain < _MAX_CHECKPOINT_CHAIN:
         shared_folder(spark)
-        stored = watched.checkpoint()
+        stored, chain = watched.checkpoint(), like.checkpoint_chain + 1
     else:
         if path is None:
             scratch = ScratchFolder(spark)
@@ -92,12 +100,11 @@ def materialize(
         stored = spark.read.schema(df.schema).parquet(path)
 
     seen = observation.get
-    subset = None
+    result = Materialized(stored, seen["n_rows"], seen["n_bytes"] or 0, checkpoint_chain=chain)
     if active is not None:
-        subset = Materialized(
-            stored.where(active), seen["n_active_rows"], seen["n_active_bytes"] or 0
-        )
-    return Materialized(stored, seen["n_rows"], seen["n_bytes"] or 0, seen, subset, scratch)
+        bounds = {"rows": seen["n_active_rows"], "size": seen["n_active_bytes"] or 0}
+        result = replace(result, active=replace(result.where(active), **bounds))
+    return replace(result, metrics=seen, scratch=scratch)
 
 
 def supersede(previous: Materialized, df: DataFrame, **options: Any) -> Materialized:

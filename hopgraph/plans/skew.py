@@ -80,6 +80,22 @@ def skew_join(
     return hot.scatter(rows).join(copies, [*keys, *hot.shard_columns], how).drop(SHARD)
 
 
+def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    Each side is split into shards and copied to the shards of the other, so the matches of a hot
+    key spread over a grid of tasks. Both inputs are read twice and should be cheap to scan.
+    """
+    keys = [key]
+    sides = [left, right]
+    for own, hot in enumerate([HotKeys(side, [key]) for side in sides]):
+        name = f"{SHARD}_{own}"
+        sides[own] = hot.scatter(sides[own]).withColumnRenamed(SHARD, name)
+        sides[1 - own] = hot.replicate(sides[1 - own]).withColumnRenamed(SHARD, name)
+        keys += [name] * len(hot.shard_columns)
+    return sides[0].join(sides[1].hint("merge"), keys).drop(*keys[1:])
+
+
 @contextmanager
 def pinned(table: Materialized, key: str) -> Iterator[DataFrame]:
     """A table with a unique ``key``, laid out so that repeated joins on it never shuffle it."""

@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of their names."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def main_source(spark: SparkSession, data_dir: str) -> int | None:
     """The source of single-source queries: the smallest id in ``search_sources``, if any."""
     return read_table(spark, data_dir, "search_sources").agg(F.min("source_id")).first()[0]
