@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from hopgraph.filesystem import require_absent
 from hopgraph.models.quality import Evaluated, held_out_sql, report
 from hopgraph.operators import edges as E
+from hopgraph.operators.graph import Graph
+from hopgraph.operators.lanes import ALTERNATING_DIRECTIONS, search_lanes
 from hopgraph.operators.profile import degrees
-from hopgraph.operators.traversal import AT_START, Rule, traverse
 from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.numbering import number_rows
 from hopgraph.plans.skew import skew_join
 
 _FEATURES = ["detour", "n_best_detours", "gap", "a_out", "b_in"]
@@ -35,17 +37,15 @@ def estimate_distances(
     """
     require_absent(edges.sparkSession, output_dir)
     vertices = materialize(degrees(edges)).df
-    by_through_paths = F.expr("(n_followers + 1D) * (n_followed + 1D)").desc()
-    landmarks = [row.id for row in vertices.orderBy(by_through_paths, "id").take(n_landmarks)]
-    random_starts = vertices.where("n_followers > 0").orderBy(F.xxhash64("id")).limit(n_random_starts)
-    starts = sources.selectExpr("source_id AS id").union(random_starts.select("id")).distinct()
-    visits = _search(edges, starts, vertices.where(F.col("id").isin(landmarks)).select("id"))
-    profiles = _profiles(vertices, visits, landmarks + [None] * (n_landmarks - len(landmarks)))
-
-    # From a landmark every detour is exact, so such pairs would teach nothing.
-    known = visits.where(~F.col("source_id").isin(landmarks)).where("dist > 0")
+    through_paths = F.expr("(n_followers + 1D) * (n_followed + 1D)")
+    landmarks = vertices.orderBy(through_paths.desc(), "id").limit(n_landmarks).select("id")
+    drawn = vertices.where("n_followers > 0").orderBy(F.xxhash64("id")).limit(n_random_starts)
+    # From a landmark every detour is exact, so its pairs would teach nothing.
+    starts = drawn.select("id").union(sources.select("source_id")).subtract(landmarks)
+    profiles, known = _search(edges, vertices, landmarks, starts, n_landmarks)
+
     examples = materialize(
-        _describe(known.selectExpr("source_id AS from_id", "id AS to_id", "dist"), profiles, n_landmarks)
+        _describe(known, profiles, n_landmarks)
         .withColumn("held_out", F.expr(held_out_sql("xxhash64(from_id, to_id)")))
         .groupBy(*_FEATURES, "dist", "held_out")
         .agg(F.expr("count(1) AS n_pairs")),
@@ -61,48 +61,64 @@ def estimate_distances(
     return report(rows, output_dir, held_out_mean_absolute_error=error)
 
 
-def _search(edges: DataFrame, starts: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """One loop that searches forward from the starts, and both ways from the landmarks."""
-    lanes = E.in_directions(starts, E.FORWARD).union(E.in_directions(landmarks, E.FORWARD, E.BACKWARD))
-    start = lanes.distinct().selectExpr("*", "id AS source_id", AT_START)
-    rule = Rule(lanes=["source_id", "direction"], along=E.ALONG_DIRECTION)
-    return traverse(E.both_ways(E.proper_edges(edges)), start, rule).df
+def _search(
+    edges: DataFrame, vertices: DataFrame, landmarks: DataFrame, starts: DataFrame, n_landmarks: int
+) -> tuple[Materialized, DataFrame]:
+    """Search both ways from the landmarks and forward from the starts, in one loop.
 
+    Returns every vertex's profile, which is its distance ``in_<k>`` from and ``out_<k>`` to each
+    landmark, and the exact ``(from_id, to_id, dist)`` of the starts.
+    """
+    first_lane = "2L * (row_number() OVER (ORDER BY id) - 1) AS lane"
+    landmark_lanes = landmarks.selectExpr("id", first_lane).selectExpr(
+        "id", "explode(array(lane, lane + 1)) AS lane"
+    )
+    start_lanes = materialize(
+        number_rows(starts, "number").selectExpr("id", f"2 * (number + {n_landmarks}) AS lane")
+    )
+    with Graph(E.both_ways(E.proper_edges(edges))) as graph:
+        lanes = landmark_lanes.unionByName(start_lanes.df)
+        visits = search_lanes(graph, lanes, open_lanes=ALTERNATING_DIRECTIONS)
 
-def _profiles(vertices: DataFrame, visits: DataFrame, landmarks: list) -> Materialized:
-    """For every vertex, its distance ``out_<k>`` to and ``in_<k>`` from each landmark."""
     legs = (
-        F.min(F.when((F.col("source_id") == landmark) & (F.col("direction") == way), F.col("dist")))
-        .cast("int")
-        .alias(f"{leg}_{at}")
-        for at, landmark in enumerate(landmarks)
-        for leg, way in (("out", E.BACKWARD), ("in", E.FORWARD))
+        F.expr(f"CAST(min(dist) FILTER (WHERE lane = {2 * k + odd}) AS INT) AS {leg}_{k}")
+        for k in range(n_landmarks)
+        for odd, leg in enumerate(("in", "out"))
     )
-    everyone = vertices.select("id").unionByName(visits, allowMissingColumns=True)
-    return materialize(everyone.groupBy("id").agg(*legs))
+    at_landmarks = visits.where(f"lane < {2 * n_landmarks}")
+    everyone = vertices.select("id").unionByName(at_landmarks, allowMissingColumns=True)
+    known = skew_join(visits.where("dist > 0"), start_lanes.select("lane", "id AS from_id"), ["lane"])
+    profiles = materialize(everyone.groupBy("id").agg(*legs))
+    return profiles, known.selectExpr("from_id", "id AS to_id", "dist")
 
 
 def _describe(pairs: DataFrame, profiles: Materialized, n_landmarks: int) -> DataFrame:
     """Add the features to each pair whose two ends are vertices."""
-    legs = profiles.df.columns[1:]
-    joined = pairs
-    for side, end in (("a", "from_id"), ("b", "to_id")):
-        renamed = profiles.select(f"id AS {end}", *(f"{leg} AS {side}_{leg}" for leg in legs))
-        joined = skew_join(joined, renamed, [end])
-
-    def per_landmark(template: str) -> str:
-        return f"array({', '.join(template.format(k=k) for k in range(n_landmarks))})"
-
-    detours = per_landmark("a_out_{k} + b_in_{k}")
-    gaps = per_landmark("greatest(b_in_{k} - a_in_{k}, a_out_{k} - b_out_{k}, 0)")
-    return joined.selectExpr(
-        *pairs.columns,
-        f"array_min({detours}) AS detour",
-        f"{n_landmarks} - array_size(array_remove({detours}, array_min({detours}))) AS n_best_detours",
-        f"array_max({gaps}) AS gap",
-        f"array_min({per_landmark('a_out_{k}')}) AS a_out",
-        f"array_min({per_landmark('b_in_{k}')}) AS b_in",
-    ).fillna(_NO_PATH, _FEATURES)
+
+    def profile_of(end: str, side: str) -> Materialized:
+        legs = (f"{leg} AS {side}_{leg}" for leg in profiles.df.columns[1:])
+        return profiles.select(f"id AS {end}", *legs)
+
+    def per_landmark(template: str, separator: str = ", ") -> str:
+        return separator.join(template.format(k=k) for k in range(n_landmarks))
+
+    # Pairs have far fewer different starts than ends, so the starts' profiles are usually small.
+    in_use = pairs.select("from_id").distinct()
+    origins = profile_of("from_id", "a").df.join(in_use, "from_id", "semi")
+    with_ends = skew_join(pairs, profile_of("to_id", "b"), ["to_id"])
+    return (
+        skew_join(with_ends, origins, ["from_id"])
+        .selectExpr("*", f"least(NULL, {per_landmark('a_out_{k} + b_in_{k}')}) AS detour")
+        .selectExpr(
+            *pairs.columns,
+            "detour",
+            f"{per_landmark('IF(a_out_{k} + b_in_{k} = detour, 1, 0)', ' + ')} AS n_best_detours",
+            f"greatest(0, {per_landmark('b_in_{k} - a_in_{k}, a_out_{k} - b_out_{k}')}) AS gap",
+            f"least(NULL, {per_landmark('a_out_{k}')}) AS a_out",
+            f"least(NULL, {per_landmark('b_in_{k}')}) AS b_in",
+        )
+        .fillna(_NO_PATH, _FEATURES)
+    )
 
 
 def _train(examples: DataFrame, model_dir: str) -> PipelineModel:

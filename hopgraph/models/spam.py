@@ -9,9 +9,9 @@ from hopgraph.models.features import DEGREE_FEATURES, degree_features
 from hopgraph.models.quality import Evaluated, held_out_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.graph import Graph
-from hopgraph.operators.traversal import AT_START, Rule, traverse
+from hopgraph.operators.lanes import ALTERNATING_DIRECTIONS, search_lanes
 
-_DIRECTIONS = {"forward": E.FORWARD, "backward": E.BACKWARD}
+_NEIGHBORS = {"followed": E.FORWARD, "followers": E.BACKWARD}
 
 
 def spam_scores(
@@ -31,7 +31,7 @@ def spam_scores(
         around = graph.expand(own).groupBy("id").agg(
             *(
                 F.expr(f"avg({feature}) FILTER (WHERE way = {way}) AS {name}_{feature}")
-                for name, way in _DIRECTIONS.items()
+                for name, way in _NEIGHBORS.items()
                 for feature in DEGREE_FEATURES
             )
         )
@@ -45,11 +45,9 @@ def spam_scores(
 
 def _nearness(graph: Graph, trusted: DataFrame) -> DataFrame:
     """``1 / (1 + hops)`` from and to the nearest trusted account; null without a path."""
-    start = E.in_directions(trusted.selectExpr("source_id AS id", AT_START), *_DIRECTIONS.values())
-    visits = traverse(graph, start.distinct(), Rule(lanes=["direction"], along=E.ALONG_DIRECTION))
-    return visits.df.groupBy("id").agg(
-        *(
-            F.expr(f"max(1 / (1 + dist)) FILTER (WHERE direction = {way}) AS {name}_nearness")
-            for name, way in _DIRECTIONS.items()
-        )
+    starts = trusted.selectExpr("source_id AS id", "explode(array(0, 1)) AS lane")
+    visits = search_lanes(graph, starts, open_lanes=ALTERNATING_DIRECTIONS)
+    return visits.groupBy("id").agg(
+        F.expr("max(1 / (1 + dist)) FILTER (WHERE lane = 0) AS from_trusted"),
+        F.expr("max(1 / (1 + dist)) FILTER (WHERE lane = 1) AS to_trusted"),
     )

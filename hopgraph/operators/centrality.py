@@ -12,7 +12,7 @@ from hopgraph.operators.pairs import shortest_paths
 from hopgraph.operators.paths import COUNT_PATHS
 from hopgraph.operators.profile import degrees
 from hopgraph.operators.search import usable_sources
-from hopgraph.operators.traversal import Rule, frontiers
+from hopgraph.operators.traversal import AT_START, Rule, frontiers
 from hopgraph.plans.materialize import Materialized, Pile, materialize, supersede
 
 # Sampling goes on until the standard error of the total betweenness is below this share of it.
@@ -54,7 +54,8 @@ def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     simple = materialize(E.simple_edges(edges))
     keys = ["source_id", "id"]
-    start = materialize(usable_sources(edges, sources).selectExpr("*", "1D AS n_paths"))
+    roots = usable_sources(edges, sources)
+    start = materialize(roots.selectExpr("id AS source_id", "id", AT_START, "1D AS n_paths"))
     with Graph(simple.df) as graph:
         *levels, empty = start, *frontiers(graph, start, Rule(COUNT_PATHS, lanes=["source_id"]))
 

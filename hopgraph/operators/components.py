@@ -101,14 +101,15 @@ def _pivot_marks(edges: Materialized, pass_no: int) -> Materialized:
     pivots = passable.df
     if pass_no == 0:
         pivots = pivots.selectExpr("max(struct(weight, id)).id AS id").dropna()
-    start = pivots.selectExpr("id", "id AS pivot", f"xxhash64({pass_no}, id) AS rank")
+    directions = f"explode(array({E.FORWARD}, {E.BACKWARD})) AS direction"
+    start = pivots.selectExpr("id", "id AS pivot", f"xxhash64({pass_no}, id) AS rank", directions)
     rule = Rule(
         {"pivot": "min_by(pivot, rank)", "rank": "min(rank)"},
         lanes=["direction"],
-        along=E.ALONG_DIRECTION,
+        along="direction = way",
         lowers="rank" if pass_no else None,
     )
-    visits = traverse(two_way, E.in_directions(start, E.FORWARD, E.BACKWARD), rule)
+    visits = traverse(two_way, start, rule)
     marks = visits.df.groupBy("id").agg(
         F.expr(f"min_by(pivot, rank) FILTER (WHERE direction = {E.BACKWARD}) AS ahead"),
         F.expr(f"min_by(pivot, rank) FILTER (WHERE direction = {E.FORWARD}) AS behind"),

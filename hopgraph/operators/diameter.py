@@ -2,16 +2,18 @@
 
 import math
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators import edges as E
 from hopgraph.operators.components import weak_components
 from hopgraph.operators.graph import Graph
-from hopgraph.operators.traversal import AT_START, HOPS, Rule, traverse
+from hopgraph.operators.lanes import LANES_PER_BLOCK, search_from_each
+from hopgraph.operators.traversal import AT_START, traverse
 from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.skew import skew_join
 
-_MAX_PROBES_PER_PASS = 64
+_FIRST_PROBES = 4
 
 
 def diameter_bounds(edges: DataFrame, tolerance: float = 1.25) -> DataFrame:
@@ -56,30 +58,31 @@ def _search_main_component(graph: Graph) -> Materialized:
 
 def _tighten(graph: Graph, component: Materialized, tolerance: float) -> tuple:
     """Probe until the bounds are close enough; return them and the farthest pair found."""
-    caps = component.df.selectExpr("id", "dist AS depth", f"{component.rows}L AS cap")
-    farthest, target, n_probes = None, 0, 1
+    caps = component.df.selectExpr("id", "dist AS depth", f"{2 * component.rows}L AS cap")
+    pairs, target, n_probes = [], 0, _FIRST_PROBES
     while True:
         loose = caps.where(f"cap > {target} AND 2 * depth > {target}")
         probes = loose.orderBy(F.desc("cap"), F.desc("depth"), F.xxhash64("id")).limit(n_probes)
-        found, caps = _probe(graph, probes, n_probes, caps)
-        farthest = max(filter(None, (farthest, found)))
-        target = math.ceil(tolerance * farthest.dist)
-        upper = caps.selectExpr(f"max(IF(cap <= {target}, least(cap, 2 * depth), 2 * depth))").first()[0]
+        visits = search_from_each(graph, probes)
+        eccentricities = materialize(
+            visits.groupBy("source_id").agg(F.expr("max(struct(dist, source_id, id)) AS far"))
+        )
+        pairs.append(eccentricities.df.selectExpr("max(far)").first()[0])
+        lower, *ends = max(pairs)
+        target = math.ceil(tolerance * lower)
+        caps = _lower_caps(caps, skew_join(visits, eccentricities, ["source_id"]))
+        bound = f"max(IF(cap <= {target}, least(cap, 2 * depth), 2 * depth))"
+        upper = caps.selectExpr(bound).first()[0]
         if upper <= target:
-            return farthest.dist, max(upper, farthest.dist), *sorted((farthest.probe, farthest.id))
-        n_probes = min(4 * n_probes, _MAX_PROBES_PER_PASS)
+            return lower, upper, *sorted(ends)
+        n_probes = min(4 * n_probes, LANES_PER_BLOCK)
 
 
-def _probe(graph: Graph, probes: DataFrame, n_probes: int, caps: DataFrame) -> tuple[Row, DataFrame]:
-    """Search from the probes; return their farthest ``(dist, probe, id)`` and the lowered caps."""
-    rule = Rule(lanes=["probe"]) if n_probes > 1 else Rule({**HOPS, "probe": "min(probe)"})
-    visits = traverse(graph, probes.selectExpr("id AS probe", "id", AT_START), rule).df
-    farthest = visits.selectExpr("max(struct(dist, probe, id))").first()[0]
-    eccentricities = materialize(visits.groupBy("probe").agg(F.expr("max(dist) AS eccentricity")))
-    offered = visits.join(eccentricities.hinted(), "probe").selectExpr("id", "dist + eccentricity AS cap")
+def _lower_caps(caps: DataFrame, visits: DataFrame) -> DataFrame:
+    offered = visits.selectExpr("id", "dist + far.dist AS cap")
     lowered = (
         caps.unionByName(offered, allowMissingColumns=True)
         .groupBy("id")
         .agg(F.expr("min(depth) AS depth"), F.expr("min(cap) AS cap"))
     )
-    return farthest, materialize(lowered).df
+    return materialize(lowered).df

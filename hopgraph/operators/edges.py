@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 VertexId = int | str
 
-FORWARD, BACKWARD, EITHER = 1, 2, 3
-# Lets a row with a ``direction`` travel only along the matching edges of ``both_ways``.
-ALONG_DIRECTION = "direction & way <> 0"
+FORWARD, BACKWARD = 1, 2
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -42,12 +40,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def in_directions(starts: DataFrame, *directions: int) -> DataFrame:
-    """Each row once per ``direction``, to search several ways in a single loop."""
-    listed = ", ".join(map(str, directions))
-    return starts.selectExpr("*", f"explode(array({listed})) AS direction")
-
-
 def links(edges: DataFrame) -> DataFrame:
     """Each pair of vertices joined in either direction, once, with ``src < dst``."""
     ordered = proper_edges(edges).selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from hopgraph.plans.materialize import Materialized
@@ -24,14 +25,22 @@ class Graph:
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        self._cached = [edges.select("*").persist()]
-        size, self.approx_users = (
-            self._cached[0]
-            .selectExpr(f"sum({row_bytes_sql(edges.schema)})", "approx_count_distinct(src, 0.15)")
+        self._cached: list[DataFrame] = []
+        loaded = self._cache(edges)
+        size, n_partitions, self.approx_users = (
+            loaded.selectExpr("*", "spark_partition_id() AS partition_no")
+            .selectExpr(
+                f"coalesce(sum({row_bytes_sql(edges.schema)}), 0)",
+                "coalesce(max(partition_no), 0) + 1",
+                "approx_count_distinct(src, 0.15)",
+            )
             .first()
         )
-        self._n_tasks = task_count(edges.sparkSession, size or 0)
-        self.edges = self._cached[0].coalesce(self._n_tasks)
+        self._n_tasks = task_count(edges.sparkSession, size)
+        if 2 * n_partitions < min(self._n_tasks, edges.sparkSession.sparkContext.defaultParallelism):
+            # A few well-compressed files would leave most cores idle in every round.
+            loaded = self._cache(loaded.repartition(self._n_tasks, "src", "dst"))
+        self.edges = loaded.coalesce(self._n_tasks)
 
     def __enter__(self) -> Graph:
         return self
@@ -65,9 +74,14 @@ class Graph:
     def _sharded(self) -> tuple[HotKeys, DataFrame]:
         hot_users = HotKeys(self.edges, ["src"])
         keys = ["src", *hot_users.shard_columns]
-        scattered = hot_users.scatter(self._cached[0].distinct())
-        sharded = scattered.repartition(self._n_tasks, *keys).sortWithinPartitions(*keys).persist()
-        self._cached.append(sharded)
+        scattered = hot_users.scatter(self.edges.distinct())
+        sharded = self._cache(scattered.repartition(self._n_tasks, *keys).sortWithinPartitions(*keys))
         # The planner sees a cached table's partitioning only once the cache is filled.
         sharded.count()
         return hot_users, sharded
+
+    def _cache(self, edges: DataFrame) -> DataFrame:
+        """Cache a table until the graph is closed, unless someone else has cached it already."""
+        if edges.storageLevel == StorageLevel.NONE:
+            self._cached.append(edges.persist())
+        return edges

@@ -7,6 +7,8 @@ from hopgraph.functions.calendar import utc_week_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.edges import VertexId
 from hopgraph.operators.events import deciding_events, valid_events
+from hopgraph.operators.graph import Graph
+from hopgraph.operators.lanes import lanes_below_sql, search_lanes
 from hopgraph.operators.traversal import AT_START, Rule, traverse
 from hopgraph.plans.materialize import materialize
 from hopgraph.plans.skew import skew_join
@@ -22,27 +24,27 @@ def weekly_reach(edges: DataFrame, events: DataFrame, source: VertexId | None) -
     by_week = events.withColumn("week", F.expr(utc_week_sql("event_ts")))
     # The set of weeks is bounded by the calendar, not by the number of events.
     decided = materialize(deciding_events(by_week, "week"), metrics={"weeks": "collect_set(week)"})
-    spans = materialize(
+    weeks = F.array(*map(F.lit, sorted(decided.metrics["weeks"]))).cast("array<date>")
+    week_no = F.array_position(weeks, F.col("week")) - 1
+    n_weeks = len(decided.metrics["weeks"])
+    until = f"lead(since, 1, {n_weeks}) OVER (PARTITION BY src, dst ORDER BY since) AS until"
+    spans = (
         E.complete_edges(edges)
         .distinct()
-        .selectExpr("*", "true AS present")
-        .unionByName(decided.df.select("src", "dst", "week", "present"), allowMissingColumns=True)
-        .selectExpr("*", "lead(week) OVER (PARTITION BY src, dst ORDER BY week) AS until")
-        .where("present")
-        .selectExpr("src", "dst", "week AS since", "until")
+        .selectExpr("*", "true AS present", "-1L AS since")
+        .unionByName(decided.df.select("src", "dst", "present", week_no.alias("since")))
+        .selectExpr("src", "dst", "present", "greatest(since, 0) AS since", until)
+        .where("present AND since < until")
+        .drop("present")
     )
-    in_span = "(since IS NULL OR since <= week_start) AND (until IS NULL OR week_start < until)"
-    weeks = F.array(*map(F.lit, decided.metrics["weeks"])).cast("array<date>")
-    start = (
-        spans.df.where(F.col("src") == F.lit(source))
-        .withColumn("week_start", F.explode(weeks))
-        .where(in_span)
-        .selectExpr("week_start", "src AS id", AT_START)
-        .distinct()
-    )
-    visits = traverse(spans.df, start, Rule(lanes=["week_start"], along=in_span))
-    spans.discard()
-    return visits.df.groupBy("week_start", "dist").agg(F.expr("count(1) AS n_vertices"))
+    with Graph(spans) as graph:
+        own = graph.edges.where(F.col("src") == F.lit(source))
+        starts = own.selectExpr("src AS id", "explode(sequence(since, until - 1)) AS lane")
+        in_span = f"{lanes_below_sql('until')} & ~{lanes_below_sql('since')}"
+        visits = search_lanes(graph, starts, open_lanes=in_span)
+    counts = visits.groupBy("lane", "dist").agg(F.expr("count(1) AS n_vertices"))
+    week_start = F.get(weeks, F.col("lane").cast("int"))
+    return counts.select(week_start.alias("week_start"), "dist", "n_vertices")
 
 
 def first_reached(edges: DataFrame, events: DataFrame, source: VertexId | None) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators import edges as E
+from hopgraph.operators.graph import Graph
+from hopgraph.operators.lanes import search_from_each
 from hopgraph.operators.search import usable_sources
-from hopgraph.operators.traversal import Rule, traverse
 from hopgraph.plans.materialize import materialize
 from hopgraph.plans.skew import skew_join
 
@@ -16,10 +17,9 @@ def landmark_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     The landmarks are the ``source_id`` values that occur as ``src``. All of them search in both
     directions in one loop.
     """
-    start = E.in_directions(usable_sources(edges, sources), E.FORWARD, E.BACKWARD)
-    rule = Rule(lanes=["source_id", "direction"], along=E.ALONG_DIRECTION)
-    visits = traverse(E.both_ways(E.proper_edges(edges)), start, rule)
-    return visits.df.groupBy("id", F.col("source_id").alias("landmark")).agg(
+    with Graph(E.both_ways(E.proper_edges(edges))) as graph:
+        visits = search_from_each(graph, usable_sources(edges, sources), two_way=True)
+    return visits.groupBy("id", F.col("source_id").alias("landmark")).agg(
         F.expr(f"min(dist) FILTER (WHERE direction = {E.FORWARD}) AS from_landmark"),
         F.expr(f"min(dist) FILTER (WHERE direction = {E.BACKWARD}) AS to_landmark"),
     )

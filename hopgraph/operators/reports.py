@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hopgraph.operators import edges as E
 from hopgraph.operators import search
 from hopgraph.operators.edges import VertexId
-from hopgraph.operators.traversal import AT_START, Rule, traverse
-from hopgraph.plans.materialize import materialize
+from hopgraph.operators.graph import Graph
+from hopgraph.operators.lanes import ALTERNATING_DIRECTIONS, search_lanes
 
 
 def reachability(edges: DataFrame, source: VertexId | None) -> DataFrame:
@@ -83,22 +83,19 @@ def reach_by_area(edges: DataFrame, accounts: DataFrame, source: VertexId | None
 def removal_impact(edges: DataFrame, removed: DataFrame, source: VertexId | None) -> DataFrame:
     """The vertices that move away from ``source`` when the ``removed`` ids are taken out.
 
-    Returns ``(id, dist_before, dist_after, is_removed)``. The two searches run as lanes of one
-    loop; in the second, the removed ids count as visited, so no path enters them.
+    Returns ``(id, dist_before, dist_after, is_removed)``. The two searches share one loop.
     """
-    barred = materialize(removed.selectExpr("id", "true AS after").distinct())
-    start = (
-        E.find_user(edges, source)
-        .selectExpr("id", "explode(array(false, true)) AS after", AT_START)
-        .join(barred.hinted(), ["id", "after"], "anti")
-    )
-    visits = traverse(E.proper_edges(edges), start, Rule(lanes=["after"]), known=[barred])
+    before, after = 0, 1
+    barred = removed.selectExpr("id", f"{after} AS lane")
+    starts = E.find_user(edges, source).selectExpr("id", f"explode(array({before}, {after})) AS lane")
+    with Graph(E.proper_edges(edges)) as graph:
+        visits = search_lanes(graph, starts, barred=barred)
     return (
-        visits.df.unionByName(barred.df, allowMissingColumns=True)
+        visits.unionByName(barred, allowMissingColumns=True)
         .groupBy("id")
         .agg(
-            F.expr("min(dist) FILTER (WHERE NOT after) AS dist_before"),
-            F.expr("min(dist) FILTER (WHERE after) AS dist_after"),
+            F.expr(f"min(dist) FILTER (WHERE lane = {before}) AS dist_before"),
+            F.expr(f"min(dist) FILTER (WHERE lane = {after}) AS dist_after"),
             F.expr("bool_or(dist IS NULL) AS is_removed"),
         )
         .where("dist_before IS NOT NULL AND NOT dist_after <=> dist_before")
@@ -111,14 +108,14 @@ def bow_tie(edges: DataFrame, source: VertexId | None) -> DataFrame:
     The zones are ``core`` (paths both ways), ``downstream``, ``upstream``, ``attached`` (only if
     direction is ignored) and ``apart``. The three searches share one loop.
     """
-    start = E.in_directions(E.find_vertex(edges, source), E.FORWARD, E.BACKWARD, E.EITHER)
-    rule = Rule(lanes=["direction"], along=E.ALONG_DIRECTION)
-    visits = traverse(E.both_ways(E.proper_edges(edges)), start.selectExpr("*", AT_START), rule)
-    downstream, upstream = (f"bool_or(direction = {way})" for way in (E.FORWARD, E.BACKWARD))
-    zone = f"""CASE WHEN {downstream} AND {upstream} THEN 'core'
-                    WHEN {downstream} THEN 'downstream'
-                    WHEN {upstream} THEN 'upstream'
-                    WHEN count(direction) > 0 THEN 'attached'
+    down, up, either = 0, 1, 2
+    starts = E.find_vertex(edges, source).selectExpr("id", f"explode(sequence(0, {either})) AS lane")
+    with Graph(E.both_ways(E.proper_edges(edges))) as graph:
+        visits = search_lanes(graph, starts, open_lanes=f"{ALTERNATING_DIRECTIONS} | {1 << either}")
+    zone = f"""CASE WHEN bool_or(lane = {down}) AND bool_or(lane = {up}) THEN 'core'
+                    WHEN bool_or(lane = {down}) THEN 'downstream'
+                    WHEN bool_or(lane = {up}) THEN 'upstream'
+                    WHEN bool_or(lane = {either}) THEN 'attached'
                     ELSE 'apart' END"""
-    everyone = E.vertices(edges).unionByName(visits.df, allowMissingColumns=True)
+    everyone = E.vertices(edges).unionByName(visits, allowMissingColumns=True)
     return everyone.groupBy("id").agg(F.expr(f"{zone} AS zone"))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from hopgraph.functions.colors import color_after_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.edges import VertexId
+from hopgraph.operators.graph import Graph
+from hopgraph.operators.lanes import search_from_each
 from hopgraph.operators.traversal import AT_START, HOPS, Rule, traverse
 from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.skew import skew_join
@@ -68,25 +70,23 @@ def distances_to(edges: DataFrame, target: VertexId | None) -> DataFrame:
 
 
 def usable_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(source_id, id, dist)`` start rows for the distinct sources that occur as ``src``."""
-    listed = materialize(sources.selectExpr("source_id AS id").distinct())
-    found = E.users(edges).join(listed.hinted(), "id", "semi")
-    return found.selectExpr("id AS source_id", "id", AT_START)
+    """The distinct ``source_id`` values that occur as ``src``, as ``id``."""
+    listed = materialize(sources.selectExpr("source_id AS src").distinct(), few_rows=True)
+    return E.users(skew_join(edges, listed, ["src"], "semi"))
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, dist, source_id)``: each reachable vertex's nearest source, the smallest on ties."""
-    rule = Rule({**HOPS, "source_id": "min(source_id)"})
-    visits = traverse(E.proper_edges(edges), usable_sources(edges, sources), rule)
-    return visits.df.select("id", "dist", "source_id")
+    start = usable_sources(edges, sources).selectExpr("id", AT_START, "id AS source_id")
+    return traverse(E.proper_edges(edges), start, Rule({**HOPS, "source_id": "min(source_id)"})).df
 
 
 def distances_from_each(
     edges: DataFrame, sources: DataFrame, max_hops: int | None = None
 ) -> DataFrame:
     """``(source_id, id, dist)`` for every source and vertex it reaches, all in one loop."""
-    start = usable_sources(edges, sources)
-    return traverse(E.proper_edges(edges), start, Rule(lanes=["source_id"]), max_rounds=max_hops).df
+    with Graph(E.proper_edges(edges)) as graph:
+        return search_from_each(graph, usable_sources(edges, sources), max_hops=max_hops)
 
 
 def improve_distances(

@@ -107,7 +107,7 @@ def traverse(
     if isinstance(edges, DataFrame):
         with Graph(edges) as graph:
             return traverse(graph, start, rule, known=known, max_rounds=max_rounds)
-    visits = Pile([materialize(start)])
+    visits = Pile([materialize(start, few_rows=True)])
     rounds = itertools.islice(frontiers(edges, visits.all, rule, known=known), max_rounds)
     for round_no, frontier in enumerate(rounds, start=1):
         visits.add(frontier)

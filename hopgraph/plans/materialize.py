@@ -66,6 +66,7 @@ def materialize(
     df: DataFrame,
     *,
     like: Materialized | None = None,
+    few_rows: bool = False,
     path: str | None = None,
     active: str | None = None,
     metrics: Mapping[str, str] | None = None,
@@ -73,8 +74,9 @@ def materialize(
     """Compute ``df`` once, into storage that survives the loss of executors.
 
     Args:
-        like: an earlier result of similar size. If that was small, a reliable checkpoint is used,
-            which has less fixed cost than the Parquet table that is written otherwise.
+        few_rows: says that the result is likely to be small. It then goes into a reliable
+            checkpoint, which has less fixed cost than the Parquet table written otherwise.
+        like: an earlier result of similar size, from which ``few_rows`` is inferred.
         path: a new folder in which to keep the table, in place of scratch space.
         active: a SQL condition. The matching rows are measured too, and offered as ``.active``.
         metrics: further SQL aggregates to evaluate on the way, by name.
@@ -88,11 +90,12 @@ def materialize(
     observation = Observation()
     watched = df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items()))
 
-    scratch, chain = None, 0
-    if path is None and like and like.small and like.checkpoint_chain < _MAX_CHECKPOINT_CHAIN:
+    scratch, chain = None, 1 if like is None else like.checkpoint_chain + 1
+    if path is None and (few_rows or (like and like.small)) and chain <= _MAX_CHECKPOINT_CHAIN:
         shared_folder(spark)
-        stored, chain = watched.checkpoint(), like.checkpoint_chain + 1
+        stored = watched.checkpoint()
     else:
+        chain = 0
         if path is None:
             scratch = ScratchFolder(spark)
             path = scratch.path

@@ -15,7 +15,10 @@ def number_rows(rows: DataFrame, column: str) -> DataFrame:
     Positions within partitions are stored before they are counted, so a retried task cannot shift
     them. The running total covers one row per partition.
     """
-    placed = materialize(rows.withColumn("position", F.monotonically_increasing_id()))
+    positioned = rows.withColumn("position", F.monotonically_increasing_id())
+    placed = materialize(positioned, metrics={"last": "coalesce(max(position), -1)"})
+    if placed.metrics["last"] == placed.rows - 1:
+        return placed.df.withColumnRenamed("position", column)
     located = placed.df.selectExpr("*", f"shiftright(position, {_POSITION_BITS}) AS block")
     offsets = (
         located.groupBy("block")

@@ -15,12 +15,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the one that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
-    folder = context.getCheckpointDir()
-    if folder is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(configured or _single_machine_folder(context.master))
-        folder = context.getCheckpointDir()
-    return folder
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_folder(context.master)
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -16,16 +16,16 @@ SHARD = "shard"
 class HotKeys:
     """The keys of a table that have too many rows for one task.
 
-    A hot key holds more than ``1 / MAX_HOT_KEYS`` of all rows, so there are fewer than
-    ``MAX_HOT_KEYS`` of them. Each is kept as a 64-bit hash, which bounds the broadcast list to a
-    few megabytes for any input. A hash collision only splits a key that did not need it.
+    The threshold rises with the data, so that fewer than ``MAX_HOT_KEYS`` keys can exceed it. Each
+    is kept as a 64-bit hash, which bounds the broadcast list to a few megabytes for any input. A
+    hash collision only splits a key that did not need it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._hash = F.xxhash64(*keys)
         floor = hot_key_rows(rows.sparkSession)
         counts = rows.groupBy(self._hash.alias("key_hash")).count().where(f"count > {floor}")
-        heavy = materialize(counts, metrics={"total": "sum(count)"})
+        heavy = materialize(counts, few_rows=True, metrics={"total": "sum(count)"})
         self.shard_rows = max(floor, -(-(heavy.metrics["total"] or 0) // MAX_HOT_KEYS))
         self.total_rows = heavy.metrics["total"] or 0
         self._shards = F.broadcast(
