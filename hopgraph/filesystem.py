@@ -25,14 +25,6 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``, sorted; none if it does not exist."""
-    system, location = hadoop_path(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create a small JSON file, which readers see either whole or not at all."""
     system, location = hadoop_path(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hopgraph.operators import search
 from hopgraph.operators.edges import VertexId
 from hopgraph.plans.materialize import materialize
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources.keyed_table import KeyedTable
 
 _EFFECT = """CASE WHEN old_dist IS NULL THEN 'gained' WHEN new_dist IS NULL THEN 'lost'
@@ -44,6 +45,7 @@ class SourceDistanceTable:
         """The stored distances."""
         return self._table.read()
 
+    @scratch_scope()
     def refresh(self, edges: DataFrame, sources: DataFrame) -> None:
         """Replace the rows of these sources with a new search, and leave all other rows alone."""
         found = search.distances_from_each(edges, sources)

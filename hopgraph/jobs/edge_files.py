@@ -13,6 +13,7 @@ from hopgraph.operators import search
 from hopgraph.operators.adjacency import adjacency_text
 from hopgraph.operators.state import init_state
 from hopgraph.plans.materialize import materialize
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources import edge_text, state_text
 from hopgraph.sources.text import quarantine_beside, read_lines, write_lines
 
@@ -40,6 +41,7 @@ def load_edge_table(
     return spark.read.schema(EDGE_TABLE_SCHEMA).parquet(output_dir)
 
 
+@scratch_scope()
 def search_edge_files(
     spark: SparkSession,
     input_dir: str,
@@ -60,7 +62,6 @@ def search_edge_files(
     edges = materialize(parsed.quarantine(quarantine_dir or quarantine_beside(output_dir), strict))
     result = _searched_state(edges.df, source)
     write_lines(state_text.tuple_lines(result), output_dir, single_file)
-    edges.discard()
     return state_text.parse_tuple_lines(read_lines(spark, output_dir))
 
 

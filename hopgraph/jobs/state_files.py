@@ -12,6 +12,7 @@ from hopgraph.jobs.edge_files import write_initial_state
 from hopgraph.operators import state as S
 from hopgraph.operators.adjacency import adjacency_text
 from hopgraph.plans.materialize import materialize
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.plans.skew import pinned
 from hopgraph.sources import state_text
 from hopgraph.sources.text import quarantine_beside, read_lines, write_lines
@@ -85,7 +86,7 @@ def run_state_files(
         parsed.require_clean()
     Versions(spark, output_root, "rejected").once(parsed.quarantine, state_dir=state_dir)
 
-    rounds = Versions(spark, output_root, "round")
+    rounds = Versions(spark, output_root, "round", first=1)
     last = rounds.latest()
     if last is None:
         last = _run_rounds(parsed.accepted, rounds, first_round=1)
@@ -123,6 +124,7 @@ def _read_round(spark: SparkSession, stored: Version) -> DataFrame:
     return state_text.parse_state_lines(read_lines(spark, stored.path)).accepted
 
 
+@scratch_scope()
 def _run_rounds(rows: DataFrame, rounds: Versions, first_round: int) -> Version:
     """Write round after round. The lists are put in order once, and never shuffled again.
 

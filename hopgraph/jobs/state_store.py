@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hopgraph.operators import state as S
 from hopgraph.operators.state_checks import changed_marks
 from hopgraph.plans.materialize import materialize
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources.keyed_table import KeyedTable
 from hopgraph.sources.versions import Versions
 
@@ -23,6 +24,7 @@ class StateStore:
         if not self._marks.exists():
             self._marks.commit(S.marks_of(state))
 
+    @scratch_scope()
     def merge(self, candidates: DataFrame, batch_id: int | None = None) -> None:
         """Update the vertices that get closer or darker, and insert the unknown ones."""
         if self._marks.has_batch(batch_id):
@@ -31,8 +33,6 @@ class StateStore:
         current = materialize(self._marks.lookup(proposed), like=proposed)
         merged = S.best_marks(S.records_of(current.df, proposed.df))
         self._marks.commit(changed_marks(current.df, merged).select(*S.MARKS), batch_id=batch_id)
-        proposed.discard()
-        current.discard()
 
     def marks(self) -> DataFrame:
         """The current ``(id, dist, color)``."""

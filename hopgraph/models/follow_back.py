@@ -10,7 +10,7 @@ from hopgraph.models.quality import Evaluated, held_out_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.events import valid_events
 from hopgraph.plans.materialize import materialize
-from hopgraph.plans.skew import many_to_many, skew_join
+from hopgraph.plans.skew import join_both_ends, many_to_many
 
 _EDGE = ["src", "dst"]
 
@@ -27,11 +27,7 @@ def follow_back_scores(edges: DataFrame, events: DataFrame, output_dir: str) ->
     one_way = pairs.where("n_up = 0 OR n_down = 0").selectExpr(
         "IF(n_up > 0, low, high) AS src", "IF(n_up > 0, high, low) AS dst"
     )
-    own = degree_features(edges)
-    for end in _EDGE:
-        renamed = own.select(f"id AS {end}", *(f"{name} AS {end}_{name}" for name in DEGREE_FEATURES))
-        one_way = skew_join(one_way, renamed, [end])
-    described = materialize(one_way).df
+    described = materialize(join_both_ends(one_way, degree_features(edges))).df
 
     returns = E.reverse(valid_events(events).where("kind = 'follow'").select(*_EDGE)).distinct()
     examples = (

@@ -18,6 +18,9 @@ from hopgraph.plans.materialize import Materialized, Pile, materialize, supersed
 # Sampling goes on until the standard error of the total betweenness is below this share of it.
 _TARGET_ERROR = 0.025
 _MAX_SAMPLE_GROWTH = 64
+_SHARED_DRAWS = 8
+# Which vertices can be the start and the end of a path.
+_PATH_ENDS = {"from_id": "n_followers > 0", "to_id": "n_followed > 0"}
 
 
 def pagerank(edges: DataFrame, n_rounds: int = 20, damping: float = 0.85) -> DataFrame:
@@ -82,17 +85,16 @@ def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0)
     ``0.5 / sqrt(n_samples)`` however large the graph is. Where few pairs are connected, more are
     drawn until the total is known to a few percent.
     """
-    vertices = materialize(
-        degrees(edges),
-        metrics={"n_starts": "count_if(n_followers > 0)", "n_ends": "count_if(n_followed > 0)"},
-    )
-    if vertices.rows < 3 or not vertices.metrics["n_starts"]:
+    n_eligible = {end: f"count_if({can_be})" for end, can_be in _PATH_ENDS.items()}
+    vertices = materialize(degrees(edges), metrics=n_eligible)
+    if vertices.rows < 3 or not vertices.metrics["from_id"]:
         return vertices.df.selectExpr("id", "0D AS betweenness")
 
     crossings, n_drawn, total, squares = Pile(), 0, 0, 0
     for batch_no in itertools.count():
         batch_size = max(n_samples, n_drawn)
-        paths = shortest_paths(edges, _draw_pairs(vertices, batch_size, f"{seed}, {batch_no}"))
+        pairs = _draw_pairs(vertices, batch_size, salt=f"{seed}, {batch_no}")
+        paths = shortest_paths(edges, pairs, _SHARED_DRAWS)
         inner = materialize(
             paths.where("size(path) > 2").selectExpr("slice(path, 2, size(path) - 2) AS inner"),
             metrics={"total": "sum(size(inner))", "squares": "sum(pow(size(inner), 2))"},
@@ -106,7 +108,7 @@ def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0)
             break
 
     # Only pairs with a possible start and end were drawn; all others have no path.
-    drawable = vertices.metrics["n_starts"] * vertices.metrics["n_ends"]
+    drawable = vertices.metrics["from_id"] * vertices.metrics["to_id"]
     weight = drawable / (vertices.rows * (vertices.rows - 1)) / n_drawn
     hits = crossings.all.df.selectExpr("explode(inner) AS id").groupBy("id").count()
     estimate = f"least(1D, coalesce(count, 0) * {weight!r}D) AS betweenness"
@@ -114,13 +116,15 @@ def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0)
 
 
 def _draw_pairs(vertices: Materialized, n_pairs: int, salt: str) -> DataFrame:
-    """``n_pairs`` random ``(pair_id, from_id, to_id)``, the same for any order of the input rows."""
-    pairs = vertices.df.sparkSession.range(n_pairs).selectExpr(f"xxhash64({salt}, id) AS pair_id", "id")
-    for end, degree, count in (("from_id", "n_followers", "n_starts"), ("to_id", "n_followed", "n_ends")):
-        order = f"xxhash64({salt}, '{end}', id)"
-        drawn = vertices.df.where(f"{degree} > 0").orderBy(F.expr(order)).limit(n_pairs)
-        slots = drawn.selectExpr(f"id AS {end}", f"row_number() OVER (ORDER BY {order}) - 1 AS slot")
-        n_slots = vertices.metrics[count]
-        slot = "id" if n_slots >= n_pairs else f"pmod({order}, {n_slots})"
-        pairs = pairs.withColumn("slot", F.expr(slot)).join(slots, "slot")
-    return materialize(pairs.select("pair_id", "from_id", "to_id")).df
+    """``n_pairs`` random ``(pair_id, from_id, to_id)``, the same for any order of the rows."""
+    numbers = vertices.df.sparkSession.range(n_pairs)
+    pairs = numbers.selectExpr("id", f"xxhash64({salt}, id) AS pair_id")
+    for end, can_be in _PATH_ENDS.items():
+        n_eligible, order = vertices.metrics[end], f"xxhash64({salt}, '{end}', id)"
+        # Only the vertices with the lowest hashes are numbered: about twice as many as needed.
+        share = (2 * n_pairs + 100) / n_eligible
+        lowest = vertices.df.where(f"{can_be} AND {order} / {2**64}D + 0.5 <= {share!r}D")
+        slots = lowest.selectExpr(f"id AS {end}", f"row_number() OVER (ORDER BY {order}) AS slot")
+        slot = "id" if n_eligible >= n_pairs else f"pmod(xxhash64(pair_id, '{end}'), {n_eligible})"
+        pairs = pairs.withColumn("slot", F.expr(f"{slot} + 1")).join(slots, "slot")
+    return materialize(pairs.select("pair_id", *_PATH_ENDS)).df

@@ -47,32 +47,34 @@ def _move_vertices(links: Materialized, total_weight: int, n_sweeps: int, level:
     A sweep moves a random half of the vertices, and the next one the other half. If all moved at
     once, neighbors would keep swapping places.
     """
-    volumes = links.df.groupBy(F.col("src").alias("id")).agg(F.expr("sum(weight) AS volume"))
-    members = materialize(volumes.selectExpr("*", "id AS label"), like=links)
-    with Graph(links.df.where("src <> dst")) as graph:
+    degrees = links.df.groupBy(F.col("src").alias("id")).agg(F.expr("sum(weight) AS volume"))
+    volumes = materialize(degrees, like=links)
+    members = volumes.select("id", "volume", "id AS label", "volume AS total")
+    receivers = volumes.select("id AS dst", "volume")
+    with Graph(skew_join(links.df.where("src <> dst"), receivers, ["dst"])) as graph:
         for sweep in range(n_sweeps):
+            if sweep:
+                totals = members.df.groupBy("label").agg(F.expr("sum(volume) AS total"))
+                sized = skew_join(members.df, materialize(totals, like=members), ["label"])
+                members = supersede(members, sized)
             may_move = f"(xxhash64({level}, {sweep // 2}, id) < 0) = {sweep % 2 == 0}"
-            totals = members.df.groupBy("label").agg(F.expr("sum(volume) AS total"))
-            sized = skew_join(members.df, materialize(totals, like=members), ["label"])
-            members = supersede(members, sized)
             members = supersede(members, _best_labels(graph, members, may_move, total_weight))
     return members.select("id", "label")
 
 
-def _best_labels(graph: Graph, members: Materialized, may_move: str, total_weight: int) -> DataFrame:
+def _best_labels(
+    graph: Graph, members: Materialized, may_move: str, total_weight: int
+) -> DataFrame:
     """Each vertex's choice between its own community and, if it may move, those it links to."""
-    own = members.df.selectExpr("id", "label", "0L AS weight", "total - volume AS total")
+    own = members.df.selectExpr("id", "volume", "label", "0L AS weight", "total - volume AS total")
     linked = graph.expand(members.select("id", "label", "total")).where(may_move).drop("src")
-    options = (
-        own.unionByName(linked)
-        .groupBy("id", "label")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("min(total) AS others"))
-    )
-    gain = f"weight - volume * (others / {total_weight})"
+    gain = f"sum(weight) - volume * (min(total) / {total_weight})"
     # A tiny hash term breaks ties the same way for any row order.
     tie_break = "xxhash64(id, label) / 1e25D"
     return (
-        skew_join(options, members.select("id", "volume"), ["id"])
+        own.unionByName(linked)
+        .groupBy("id", "volume", "label")
+        .agg(F.expr(f"{gain} + {tie_break} AS gain"))
         .groupBy("id", "volume")
-        .agg(F.expr(f"max_by(label, {gain} + {tie_break}) AS label"))
+        .agg(F.expr("max_by(label, gain) AS label"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopgraph.operators import edges as E
 from hopgraph.operators.traversal import Rule, traverse
 from hopgraph.plans.materialize import Materialized, Pile, materialize, supersede
-from hopgraph.plans.skew import skew_join
+from hopgraph.plans.skew import join_both_ends, skew_join
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
@@ -45,23 +45,16 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.add(marks.where("ahead = behind").select("id", "ahead AS label"))
         undecided = marks.where("ahead = behind IS NOT TRUE")
         pieces = undecided.select("id", "struct(ahead, behind) AS label")
-        inside = with_end_labels(remaining.df, pieces).where("src_label = dst_label")
+        inside = join_both_ends(remaining.df, pieces).where("src_label = dst_label")
         remaining = supersede(remaining, inside.select("src", "dst"))
         if not remaining.rows:
             break
     return name_groups(E.vertices(edges), found.all, "component")
 
 
-def with_end_labels(edges: DataFrame, labels: Materialized) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from ``(id, label)``; edges lacking one are dropped."""
-    for end in ("src", "dst"):
-        edges = skew_join(edges, labels.select(f"id AS {end}", f"label AS {end}_label"), [end])
-    return edges
-
-
 def relabel(edges: DataFrame, labels: Materialized) -> DataFrame:
-    """Replace both ends of each edge with their labels."""
-    return with_end_labels(edges, labels).selectExpr(
+    """Replace both ends of each edge with their labels, from ``(id, label)``."""
+    return join_both_ends(edges, labels).selectExpr(
         "src_label AS src", "dst_label AS dst", "* EXCEPT (src, dst, src_label, dst_label)"
     )
 

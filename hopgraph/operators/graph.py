@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from hopgraph.plans.materialize import Materialized
+from hopgraph.plans.materialize import Materialized, stack
 from hopgraph.plans.sizes import row_bytes_sql, task_count
-from hopgraph.plans.skew import SHARD, HotKeys, skew_join
+from hopgraph.plans.skew import HotKeys, skew_join
 
 
 class Graph:
@@ -17,18 +17,20 @@ class Graph:
 
     A small frontier is broadcast to the edges where they lie. The first large frontier has the
     edges partitioned and sorted by ``src``, once, with hot users split into shards; from then on
-    only frontiers move. That step also drops exact copies of an edge, so a computation that
-    counts edges must pass distinct ones.
+    only frontiers move. That step also drops exact copies of a hot user's edges, so a computation
+    that counts edges must pass distinct ones.
 
     Use it as a context manager, which releases the cache. A lost cache block is recomputed from
     the input.
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        self._cached: list[DataFrame] = []
-        loaded = self._cache(edges)
+        spark = edges.sparkSession
+        self._owned: DataFrame | None = None
+        if edges.storageLevel == StorageLevel.NONE:
+            self._owned = edges.persist()
         size, n_partitions, self.approx_users = (
-            loaded.selectExpr("*", "spark_partition_id() AS partition_no")
+            edges.selectExpr("*", "spark_partition_id() AS partition_no")
             .selectExpr(
                 f"coalesce(sum({row_bytes_sql(edges.schema)}), 0)",
                 "coalesce(max(partition_no), 0) + 1",
@@ -36,18 +38,23 @@ class Graph:
             )
             .first()
         )
-        self._n_tasks = task_count(edges.sparkSession, size)
-        if 2 * n_partitions < min(self._n_tasks, edges.sparkSession.sparkContext.defaultParallelism):
+        self._n_tasks = task_count(spark, size)
+        self.edges = edges.coalesce(self._n_tasks)
+        if 2 * n_partitions < min(self._n_tasks, spark.sparkContext.defaultParallelism):
             # A few well-compressed files would leave most cores idle in every round.
-            loaded = self._cache(loaded.repartition(self._n_tasks, "src", "dst"))
-        self.edges = loaded.coalesce(self._n_tasks)
+            self.edges = self._cache_instead(edges.repartition(self._n_tasks))
 
     def __enter__(self) -> Graph:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
+        self.close()
+
+    def close(self) -> None:
+        """Release the cache, unless the caller had cached the edges already."""
+        if self._owned is not None:
+            self._owned.unpersist()
+        self._owned = None
 
     def expand(self, frontier: Materialized) -> DataFrame:
         """Send each frontier row along its vertex's edges.
@@ -58,30 +65,34 @@ class Graph:
 
     def beyond(self, frontier: Materialized, expanded: Materialized) -> Graph:
         """The graph without the edges that lead to a vertex on or behind the frontier."""
-        remaining = self._join(expanded.select("id"), "anti")
-        for visited in (expanded, frontier):
-            remaining = skew_join(remaining, visited.select("id AS dst"), ["dst"], "anti")
-        return Graph(remaining)
+        visited = stack([part.select("id AS dst") for part in (expanded, frontier)])
+        remaining = self.edges
+        if not visited.small:
+            # Most such edges leave an expanded vertex, and can go without being shuffled.
+            remaining = self._join(expanded.select("id"), "anti").distinct()
+        return Graph(skew_join(remaining, visited, ["dst"], "anti", keys_like=self.edges))
 
     def _join(self, vertices: Materialized, how: str) -> DataFrame:
         if vertices.small:
             return self.edges.join(vertices.hinted().withColumnRenamed("id", "src"), "src", how)
         hot_users, sharded = self._sharded
         copies = hot_users.replicate(vertices.df.withColumnRenamed("id", "src")).hint("merge")
-        return sharded.join(copies, ["src", *hot_users.shard_columns], how).drop(SHARD)
+        shard = hot_users.shard_columns
+        return sharded.join(copies, ["src", *shard], how).drop(*shard)
 
     @cached_property
     def _sharded(self) -> tuple[HotKeys, DataFrame]:
         hot_users = HotKeys(self.edges, ["src"])
         keys = ["src", *hot_users.shard_columns]
-        scattered = hot_users.scatter(self.edges.distinct())
-        sharded = self._cache(scattered.repartition(self._n_tasks, *keys).sortWithinPartitions(*keys))
-        # The planner sees a cached table's partitioning only once the cache is filled.
-        sharded.count()
-        return hot_users, sharded
+        hot, ordinary = hot_users.split(self.edges)
+        scattered = hot_users.scatter(ordinary.union(hot.distinct()))
+        laid_out = scattered.repartition(self._n_tasks, *keys).sortWithinPartitions(*keys)
+        self.edges = self._cache_instead(laid_out).drop(*hot_users.shard_columns)
+        return hot_users, laid_out
 
-    def _cache(self, edges: DataFrame) -> DataFrame:
-        """Cache a table until the graph is closed, unless someone else has cached it already."""
-        if edges.storageLevel == StorageLevel.NONE:
-            self._cached.append(edges.persist())
+    def _cache_instead(self, edges: DataFrame) -> DataFrame:
+        # The planner sees a cached table's partitioning only once the cache is filled.
+        edges.persist().count()
+        self.close()
+        self._owned = edges
         return edges

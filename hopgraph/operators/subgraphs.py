@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame
 from hopgraph.operators import edges as E
 from hopgraph.operators import search
 from hopgraph.operators.edges import VertexId
-from hopgraph.plans.skew import skew_join
+from hopgraph.plans.materialize import materialize
+from hopgraph.plans.skew import join_both_ends
 
 
 def neighborhood_subgraph(edges: DataFrame, source: VertexId | None, max_hops: int) -> DataFrame:
     """``(src, dst, src_dist, dst_dist)`` for each distinct edge with both ends within ``max_hops``."""
     nearby = search.reach(edges, source, max_hops)
-    inside = E.complete_edges(edges).distinct()
-    for end in ("src", "dst"):
-        inside = skew_join(inside, nearby.select(f"id AS {end}", f"dist AS {end}_dist"), [end])
+    leaving = E.complete_edges(edges)
+    if nearby.small:
+        leaving = leaving.join(nearby.select("id AS src").hinted(), "src", "semi")
+    inside = join_both_ends(materialize(leaving.distinct()).df, nearby)
     return inside.select("src", "dst", "src_dist", "dst_dist")

@@ -3,6 +3,9 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,6 +35,7 @@ class ScratchFolder:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self.path = scratch_path(spark, "scratch")
+        _made_in_scope.get([]).append(self)
 
     def remove(self) -> None:
         """Delete the folder with everything that was written into it."""
@@ -39,6 +43,25 @@ class ScratchFolder:
         system.delete(location, True)
 
 
+_made_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_folders")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. Also works as a decorator.
+
+    An operator's result reads from its scratch tables, so write it out before leaving the block.
+    """
+    folders: list[ScratchFolder] = []
+    outer = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def _single_machine_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")

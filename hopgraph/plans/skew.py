@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,74 +11,103 @@ from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.sizes import hot_key_rows, task_count
 
 MAX_HOT_KEYS = 200_000
-SHARD = "shard"
+# A key right at the threshold shows up about this often among the rows that are counted.
+_ROWS_COUNTED_PER_SHARD = 200
 
 
 class HotKeys:
     """The keys of a table that have too many rows for one task.
 
+    Key sizes are estimated from a fraction of the rows, which saves a full shuffle. They decide
+    only where rows are processed: every row is, and no result depends on the estimate.
+
     The threshold rises with the data, so that fewer than ``MAX_HOT_KEYS`` keys can exceed it. Each
     is kept as a 64-bit hash, which bounds the broadcast list to a few megabytes for any input. A
     hash collision only splits a key that did not need it.
+
+    Attributes:
+        total_rows: about how many rows the hot keys hold together; 0 if there are none.
+        shard_rows: about how many rows go into one shard.
+        shard_columns: what ``scatter`` and ``replicate`` add to the join key.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], shard_column: str = "shard") -> None:
         self._hash = F.xxhash64(*keys)
         floor = hot_key_rows(rows.sparkSession)
-        counts = rows.groupBy(self._hash.alias("key_hash")).count().where(f"count > {floor}")
-        heavy = materialize(counts, few_rows=True, metrics={"total": "sum(count)"})
-        self.shard_rows = max(floor, -(-(heavy.metrics["total"] or 0) // MAX_HOT_KEYS))
-        self.total_rows = heavy.metrics["total"] or 0
-        self._shards = F.broadcast(
-            heavy.df.where(f"count > {self.shard_rows}").selectExpr(
-                "key_hash", f"CAST(ceil(count / {self.shard_rows}) AS INT) AS n_shards"
-            )
+        fraction = min(1.0, _ROWS_COUNTED_PER_SHARD / floor)
+        sizes = (
+            rows.select(*keys)
+            .sample(fraction, seed=0)
+            .groupBy(self._hash.alias("key_hash"))
+            .agg(F.expr(f"ceil(count(1) / {fraction!r}D) AS n"))
         )
+        heavy = materialize(sizes.where(f"n > {floor}"), few_rows=True, metrics={"total": "sum(n)"})
+        self.total_rows = heavy.metrics["total"] or 0
+        self.shard_rows = max(floor, math.ceil(self.total_rows / MAX_HOT_KEYS))
+        self.shard_columns = [shard_column] if self.total_rows else []
+        n_shards = f"CAST(ceil(n / {self.shard_rows}) AS INT) AS n_shards"
+        hot = heavy.df.where(f"n > {self.shard_rows}")
+        self._shard_counts = F.broadcast(hot.selectExpr("key_hash", n_shards))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of hot keys, and all the others."""
-        is_hot = self._hash == F.col("key_hash")
-        return rows.join(self._shards, is_hot, "semi"), rows.join(self._shards, is_hot, "anti")
+        if not self.total_rows:
+            return rows.where("false"), rows
+        return self._match(rows, "semi"), self._match(rows, "anti")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Assign each row to one of its key's shards, by its content, so that retries agree."""
-        if not self.total_rows:
-            return rows
-        shard = F.pmod(F.hash(*rows.columns), F.expr("coalesce(n_shards, 1)"))
-        return self._with_shard_counts(rows).select(*rows.columns, shard.alias(SHARD))
+        return self._add_shard(rows, f"pmod(hash({', '.join(rows.columns)}), nvl(n_shards, 1))")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to all of its key's shards."""
+        return self._add_shard(rows, "explode(sequence(0, nvl(n_shards, 1) - 1))")
+
+    def _add_shard(self, rows: DataFrame, shard: str) -> DataFrame:
         if not self.total_rows:
             return rows
-        shard = F.expr(f"explode(sequence(0, coalesce(n_shards, 1) - 1)) AS {SHARD}")
-        return self._with_shard_counts(rows).select(*rows.columns, shard)
-
-    @property
-    def shard_columns(self) -> list[str]:
-        """The columns that ``scatter`` and ``replicate`` add to the join key."""
-        return [SHARD] if self.total_rows else []
+        [name] = self.shard_columns
+        return self._match(rows, "left").selectExpr(*rows.columns, f"{shard} AS {name}")
 
-    def _with_shard_counts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._shards, self._hash == F.col("key_hash"), "left")
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._shard_counts, self._hash == F.col("key_hash"), how)
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame | Materialized, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Materialized,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that is measured first.
 
     A small table is broadcast. Otherwise the hot keys of ``rows`` are split into shards and the
     matching rows of the table are copied to each. Exact copies of a row share a shard, so callers
-    aggregate them beforehand. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    aggregate them beforehand.
+
+    Args:
+        how: ``inner``, ``left``, ``semi`` or ``anti``.
+        keys_like: a table with the same hot keys as ``rows`` that is cheaper to scan for them.
     """
     if isinstance(table, DataFrame):
         table = materialize(table)
     if table.small:
         return rows.join(table.hinted(), list(keys), how)
-    hot = HotKeys(rows, keys)
+    hot = HotKeys(rows if keys_like is None else keys_like, keys)
     copies = hot.replicate(table.df).hint("merge")
-    return hot.scatter(rows).join(copies, [*keys, *hot.shard_columns], how).drop(SHARD)
+    return hot.scatter(rows).join(copies, [*keys, *hot.shard_columns], how).drop(*hot.shard_columns)
+
+
+def join_both_ends(edges: DataFrame, vertices: Materialized, how: str = "inner") -> DataFrame:
+    """Give each edge the columns of its two ``vertices``, as ``src_<name>`` and ``dst_<name>``."""
+    names = [name for name in vertices.df.columns if name != "id"]
+    joined = edges
+    for end in ("src", "dst"):
+        renamed = vertices.select(f"id AS {end}", *(f"{name} AS {end}_{name}" for name in names))
+        joined = skew_join(joined, renamed, [end], how, keys_like=edges)
+    return joined
 
 
 def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -86,14 +116,11 @@ def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Each side is split into shards and copied to the shards of the other, so the matches of a hot
     key spread over a grid of tasks. Both inputs are read twice and should be cheap to scan.
     """
-    keys = [key]
-    sides = [left, right]
-    for own, hot in enumerate([HotKeys(side, [key]) for side in sides]):
-        name = f"{SHARD}_{own}"
-        sides[own] = hot.scatter(sides[own]).withColumnRenamed(SHARD, name)
-        sides[1 - own] = hot.replicate(sides[1 - own]).withColumnRenamed(SHARD, name)
-        keys += [name] * len(hot.shard_columns)
-    return sides[0].join(sides[1].hint("merge"), keys).drop(*keys[1:])
+    hot_left, hot_right = HotKeys(left, [key], "left_shard"), HotKeys(right, [key], "right_shard")
+    shards = [*hot_left.shard_columns, *hot_right.shard_columns]
+    left_cells = hot_right.replicate(hot_left.scatter(left))
+    right_cells = hot_left.replicate(hot_right.scatter(right))
+    return left_cells.join(right_cells.hint("merge"), [key, *shards]).drop(*shards)
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources.versions import Version, Versions
 
 # Once this many change sets have piled up, the next commit also writes a fresh snapshot.
@@ -54,9 +55,17 @@ class KeyedTable:
         return rows.where("NOT is_deleted").drop("is_deleted", "version_no")
 
     def lookup(self, wanted: Materialized) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``."""
+        """The current rows whose keys occur in ``wanted``. If that is small, only they move."""
         keys = wanted.select(*self._keys).hinted().alias("other")
-        return self.read().alias("mine").join(keys, self._same_key(), "semi")
+        history = reduce(DataFrame.unionByName, map(self._load, self._live_versions()))
+        newest = f"max(version_no) OVER (PARTITION BY {', '.join(self._keys)}) AS newest"
+        return (
+            history.alias("mine")
+            .join(keys, self._same_key(), "semi")
+            .selectExpr("*", newest)
+            .where("version_no = newest AND NOT is_deleted")
+            .drop("is_deleted", "version_no", "newest")
+        )
 
     def commit(
         self, changes: DataFrame, *, delete_where: str = "false", batch_id: int | None = None
@@ -70,6 +79,7 @@ class KeyedTable:
         if len(self._live_versions()) > MAX_CHANGE_SETS:
             self.compact()
 
+    @scratch_scope()
     def add_counts(self, deltas: DataFrame, batch_id: int | None = None) -> None:
         """Add ``deltas`` to the table's non-key columns, and delete rows in which all reach 0."""
         if self.has_batch(batch_id):

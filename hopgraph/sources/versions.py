@@ -1,8 +1,7 @@
 """Numbered output folders that count only once they are marked complete."""
 
 import itertools
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -35,46 +34,53 @@ class Versions:
     and is ignored; the next attempt writes ``<name>-00001.retry-1``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, name: str, first: int = 0) -> None:
         self._spark = spark
-        self._root = root.rstrip("/")
-        self._name = name
-        self._sealed: dict[str, Version] = {}
+        self._stem = f"{root.rstrip('/')}/{name}"
+        self._first = first
+        self._complete: list[Version] = []
+
+    def find(self, number: int) -> Version | None:
+        """The complete folder with this number, if there is one."""
+        for path in self._attempts(number):
+            if not filesystem.exists(self._spark, path):
+                break
+            facts = filesystem.read_json(self._spark, f"{path}/{MARKER}")
+            if facts is not None:
+                return Version(number, path, facts)
+        return None
 
     def complete(self) -> list[Version]:
-        """The complete folders, in rising order."""
-        pattern = re.compile(rf"{re.escape(self._name)}-(\d+)(\.retry-\d+)?")
-        names = filesystem.list_names(self._spark, self._root)
-        for match in filter(None, map(pattern.fullmatch, names)):
-            path = f"{self._root}/{match[0]}"
-            if path not in self._sealed:
-                facts = filesystem.read_json(self._spark, f"{path}/{MARKER}")
-                if facts is not None:
-                    self._sealed[path] = Version(int(match[1]), path, facts)
-        return sorted(self._sealed.values(), key=lambda version: version.number)
+        """The unbroken run of complete folders, from the first on."""
+        while version := self.find(self._first + len(self._complete)):
+            self._complete.append(version)
+        return list(self._complete)
 
     def latest(self) -> Version | None:
-        """The complete folder with the highest number, if there is one."""
+        """The last folder of that run, if there is one."""
         return next(reversed(self.complete()), None)
 
     def free_path(self, number: int) -> str:
         """Where to write version ``number``."""
-        first = f"{self._root}/{self._name}-{number:05d}"
-        attempts = itertools.chain([first], (f"{first}.retry-{n}" for n in itertools.count(1)))
+        attempts = self._attempts(number)
         return next(path for path in attempts if not filesystem.exists(self._spark, path))
 
     def seal(self, number: int, path: str, **facts: Any) -> Version:
         """Mark a written folder as complete."""
         filesystem.write_json(self._spark, f"{path}/{MARKER}", facts)
-        self._sealed[path] = Version(number, path, facts)
-        return self._sealed[path]
+        return Version(number, path, facts)
 
     def once(self, write: Callable[[str], object], number: int = 0, **facts: Any) -> Version:
         """A version made by ``write``, unless an earlier run with the same ``facts`` made it."""
-        for version in self.complete():
-            if version.number == number:
-                version.require(**facts)
-                return version
+        version = self.find(number)
+        if version is not None:
+            version.require(**facts)
+            return version
         path = self.free_path(number)
         write(path)
         return self.seal(number, path, **facts)
+
+    def _attempts(self, number: int) -> Iterator[str]:
+        yield f"{self._stem}-{number:05d}"
+        for retry in itertools.count(1):
+            yield f"{self._stem}-{number:05d}.retry-{retry}"

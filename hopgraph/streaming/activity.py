@@ -33,7 +33,7 @@ class ActivityByHop:
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start, or go on from the saved progress."""
         events = valid_events(inbox.rows(self._spark, SCHEMAS["follow_events"]))
-        return inbox.start(events.dropDuplicates(["event_id"]), self._apply_batch, self._root)
+        return inbox.start(_first_deliveries(events), self._apply_batch, self._root)
 
     def read(self) -> DataFrame:
         """The stored ``(hour_start, dist, n_follows, n_unfollows)``; null ``dist`` is unreached."""
@@ -42,17 +42,31 @@ class ActivityByHop:
     def _apply_batch(self, events: DataFrame, batch_id: int) -> None:
         # Counting per user first leaves a hot user one row per hour. It also consumes the whole
         # batch, which the state store needs even when the batch turns out to be a repeat.
+        hour = F.expr(f"{utc_hour_sql('event_ts')} AS hour_start")
         per_user = materialize(
-            events.groupBy(F.expr(f"{utc_hour_sql('event_ts')} AS hour_start"), F.expr("src AS id")).agg(
+            events.groupBy(hour, F.expr("src AS id")).agg(
                 F.expr("count_if(kind = 'follow') AS n_follows"),
                 F.expr("count_if(kind = 'unfollow') AS n_unfollows"),
             )
         )
         per_hop = (
-            self._distances.lookup(per_user)
-            .join(per_user.df, "id", "right")
+            per_user.df.join(self._distances.lookup(per_user), "id", "left")
             .groupBy("hour_start", "dist")
             .agg(F.sum("n_follows").alias("n_follows"), F.sum("n_unfollows").alias("n_unfollows"))
         )
         self._counts.add_counts(per_hop, batch_id)
-        per_user.discard()
+
+
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once, in the first batch that holds it.
+
+    Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a flood of one
+    event does not end up in one task. In a stream, ``current_timestamp`` identifies the batch, and
+    is the same again when the batch is repeated after a failure.
+    """
+    return (
+        events.withColumn("batch", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg(F.expr("min(batch) = max(batch) AS is_new"))
+        .where("is_new")
+    )

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources.text import with_file_names
 
 
@@ -38,8 +39,13 @@ class Inbox:
         After a failure Spark offers the last batch again under the same id. The tables record
         that id with their commits, which gives each batch its effect exactly once.
         """
-        writer = stream.writeStream.foreachBatch(apply_batch).trigger(**self.trigger)
-        return writer.option("checkpointLocation", f"{output_root}/progress").start()
+        return (
+            stream.writeStream.foreachBatch(scratch_scope()(apply_batch))
+            .outputMode("update")
+            .trigger(**self.trigger)
+            .option("checkpointLocation", f"{output_root}/progress")
+            .start()
+        )
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         if self.max_files_per_batch is None:

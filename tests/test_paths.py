@@ -50,6 +50,16 @@ def test_each_shortest_path_is_drawn_equally_often(spark):
     assert len(drawn) == 4 and all(420 < count < 580 for count in drawn.values())
 
 
+def test_paths_through_giants_are_drawn_as_often_as_others(spark, as_if_large):
+    # Vertices 2 and 3 are giants. One path crosses both, two cross one, and one crosses none.
+    edges = [(1, 2), (1, 4), (2, 3), (2, 5), (4, 3), (4, 5), (3, 6), (5, 6)]
+    edges += [(giant, follower) for giant in (2, 3) for follower in range(10, 20)]
+    asked = spark.range(2_000).selectExpr("id AS pair_id", "1L AS from_id", "6L AS to_id")
+    found = pairs.shortest_paths(edge_frame(spark, edges), asked, n_shared_draws=16)
+    drawn = Counter(tuple(path[1:-1]) for path in by_id(found).values())
+    assert len(drawn) == 4 and 420 < drawn[4, 3] < 580 and 420 < drawn[4, 5] < 580
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_gatekeepers_match_deleting_each_vertex(spark, at_any_size, seed):
     # A long way round bypasses 50 for 51 and all behind it, which shortest paths alone would miss.

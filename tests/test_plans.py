@@ -13,7 +13,7 @@ from hopgraph.plans import skew
 from hopgraph.plans.long_lists import join_parts, sorted_parts
 from hopgraph.plans.materialize import Pile, materialize, supersede
 from hopgraph.plans.numbering import number_rows
-from hopgraph.plans.scratch import scratch_path, shared_folder
+from hopgraph.plans.scratch import scratch_path, scratch_scope, shared_folder
 from hopgraph.plans.sizes import HOT_KEY_SETTING, broadcast_limit
 from tests.graphs import by_id, frame, rows_of
 
@@ -61,6 +61,14 @@ def test_discard_removes_scratch_tables_only(spark, tmp_path):
     assert kept.df.count() == 3
 
 
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside.df)
+    assert not Path(urlparse(inside.scratch.path).path).exists()
+    assert outside.df.count() == 3
+
+
 def test_a_loop_that_joins_its_state_to_itself_stays_plannable(spark):
     state = materialize(spark.range(2))
     for _ in range(20):
