@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgraph.jobs.graph_tables import store_adjacency
+from hopgraph.jobs.graph_tables import store_adjacency, store_distance_index
 from hopgraph.operators import (
     adjacency,
     centrality,
@@ -163,6 +163,11 @@ GROUP BY a.src, a.size, b.src, b.size HAVING jaccard >= 0.5
 """
 
 
+def exact_distance_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored index of hubs, from which any pair's exact distance follows without a search."""
+    return store_distance_index(_follows(spark, data_dir), scratch_path(spark, "distance-index"))
+
+
 def diameter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds on the largest degree of separation in the main component, and two such accounts."""
     return diameter.diameter_bounds(_follows(spark, data_dir))

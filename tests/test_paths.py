@@ -1,12 +1,13 @@
 """Shortest paths, and the vertices that paths cannot avoid."""
 
 import itertools
+import random
 from collections import Counter
 
 import pytest
 
-from hopgraph.operators import centrality, pairs, paths
-from hopgraph.queries import many_sources
+from hopgraph.operators import centrality, distance_index, pairs, paths
+from hopgraph.queries import many_sources, whole_graph
 from tests import brute_force
 from tests.graphs import by_id, edge_frame, frame, messy_graph, source_frame, table_rows
 
@@ -42,6 +43,27 @@ def test_the_stored_requests(spark, medium_dir):
     assert_shortest_paths(table_rows(medium_dir, "follows"), requests, answers)
 
 
+def test_the_index_is_exact_for_every_pair(spark, at_any_size):
+    edges = messy_graph(12)
+    truth = brute_force.all_distances(edges)
+    asked = list(itertools.product([*truth, 999, None], repeat=2))
+    requests = frame(spark, [(at, *pair) for at, pair in enumerate(asked)], "distance_requests")
+    found = distance_index.look_up(distance_index.build_index(edge_frame(spark, edges)), requests)
+    assert by_id(found) == {at: truth.get(a, {}).get(b) for at, (a, b) in enumerate(asked)}
+
+
+def test_the_stored_index_is_compact_and_exact(spark, small_dir):
+    truth = brute_force.all_distances(table_rows(small_dir, "follows"))
+    index = whole_graph.exact_distance_index(spark, small_dir)
+    n_entries = index.selectExpr("sum(size(out_hubs) + size(in_hubs))").first()[0]
+    assert n_entries < sum(map(len, truth.values())) / 10
+
+    rng, ids = random.Random(0), sorted(truth)
+    asked = [(at, rng.choice(ids), rng.choice(ids)) for at in range(20_000)]
+    found = distance_index.look_up(index, frame(spark, asked, "distance_requests"))
+    assert by_id(found) == {at: truth[a].get(b) for at, a, b in asked}
+
+
 def test_each_shortest_path_is_drawn_equally_often(spark):
     # Three of the four paths share vertex 5, so choosing evenly at each fork would be biased.
     edges = [(1, 2), (1, 3), (1, 4), (2, 5), (3, 5), (4, 5), (4, 6), (5, 7), (6, 7), (7, 8), (8, 9)]
