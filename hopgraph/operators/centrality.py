@@ -6,19 +6,18 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopgraph.functions.draws import uniform_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.graph import Graph
 from hopgraph.operators.pairs import shortest_paths
-from hopgraph.operators.paths import COUNT_PATHS
 from hopgraph.operators.profile import degrees
 from hopgraph.operators.search import usable_sources
-from hopgraph.operators.traversal import AT_START, Rule, frontiers
+from hopgraph.operators.traversal import AT_START, COUNT_PATHS, Rule, frontiers
 from hopgraph.plans.materialize import Materialized, Pile, materialize, supersede
 
 # Sampling goes on until the standard error of the total betweenness is below this share of it.
 _TARGET_ERROR = 0.025
 _MAX_SAMPLE_GROWTH = 64
-_SHARED_DRAWS = 8
 # Which vertices can be the start and the end of a path.
 _PATH_ENDS = {"from_id": "n_followers > 0", "to_id": "n_followed > 0"}
 
@@ -94,7 +93,7 @@ def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0)
     for batch_no in itertools.count():
         batch_size = max(n_samples, n_drawn)
         pairs = _draw_pairs(vertices, batch_size, salt=f"{seed}, {batch_no}")
-        paths = shortest_paths(edges, pairs, _SHARED_DRAWS)
+        paths = shortest_paths(edges, pairs)
         inner = materialize(
             paths.where("size(path) > 2").selectExpr("slice(path, 2, size(path) - 2) AS inner"),
             metrics={"total": "sum(size(inner))", "squares": "sum(pow(size(inner), 2))"},
@@ -120,10 +119,10 @@ def _draw_pairs(vertices: Materialized, n_pairs: int, salt: str) -> DataFrame:
     numbers = vertices.df.sparkSession.range(n_pairs)
     pairs = numbers.selectExpr("id", f"xxhash64({salt}, id) AS pair_id")
     for end, can_be in _PATH_ENDS.items():
-        n_eligible, order = vertices.metrics[end], f"xxhash64({salt}, '{end}', id)"
+        n_eligible, order = vertices.metrics[end], uniform_sql(f"{salt}, '{end}', id")
         # Only the vertices with the lowest hashes are numbered: about twice as many as needed.
         share = (2 * n_pairs + 100) / n_eligible
-        lowest = vertices.df.where(f"{can_be} AND {order} / {2**64}D + 0.5 <= {share!r}D")
+        lowest = vertices.df.where(f"{can_be} AND {order} <= {share!r}D")
         slots = lowest.selectExpr(f"id AS {end}", f"row_number() OVER (ORDER BY {order}) AS slot")
         slot = "id" if n_eligible >= n_pairs else f"pmod(xxhash64(pair_id, '{end}'), {n_eligible})"
         pairs = pairs.withColumn("slot", F.expr(f"{slot} + 1")).join(slots, "slot")

@@ -94,12 +94,12 @@ def _pivot_marks(edges: Materialized, pass_no: int) -> Materialized:
     pivots = passable.df
     if pass_no == 0:
         pivots = pivots.selectExpr("max(struct(weight, id)).id AS id").dropna()
-    directions = f"explode(array({E.FORWARD}, {E.BACKWARD})) AS direction"
-    start = pivots.selectExpr("id", "id AS pivot", f"xxhash64({pass_no}, id) AS rank", directions)
+    rank = f"xxhash64({pass_no}, id) AS rank"
+    start = pivots.selectExpr("id", "id AS pivot", rank, E.IN_BOTH_DIRECTIONS)
     rule = Rule(
         {"pivot": "min_by(pivot, rank)", "rank": "min(rank)"},
         lanes=["direction"],
-        along="direction = way",
+        along=E.ALONG_DIRECTION,
         lowers="rank" if pass_no else None,
     )
     visits = traverse(two_way, start, rule)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 VertexId = int | str
 
 FORWARD, BACKWARD = 1, 2
+# A row that sets out in both directions, each of which keeps to its half of ``both_ways``.
+IN_BOTH_DIRECTIONS = f"explode(array({FORWARD}, {BACKWARD})) AS direction"
+ALONG_DIRECTION = "direction = way"
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:

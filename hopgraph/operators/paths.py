@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from hopgraph.operators import edges as E
 from hopgraph.operators.edges import VertexId
 from hopgraph.operators.graph import Graph
-from hopgraph.operators.traversal import AT_START, HOPS, Rule, traverse
+from hopgraph.operators.traversal import AT_START, COUNT_PATHS, HOPS, Rule, traverse
 from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.skew import skew_join
 
-COUNT_PATHS = {**HOPS, "n_paths": "sum(n_paths)"}
-
 
 def shortest_path_tree(edges: DataFrame, source: VertexId | None) -> DataFrame:
     """``(id, dist, parent, path, n_descendants)`` for each reached vertex.

@@ -110,17 +110,17 @@ def join_both_ends(edges: DataFrame, vertices: Materialized, how: str = "inner")
     return joined
 
 
-def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def many_to_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both.
 
     Each side is split into shards and copied to the shards of the other, so the matches of a hot
     key spread over a grid of tasks. Both inputs are read twice and should be cheap to scan.
     """
-    hot_left, hot_right = HotKeys(left, [key], "left_shard"), HotKeys(right, [key], "right_shard")
+    hot_left, hot_right = HotKeys(left, keys, "left_shard"), HotKeys(right, keys, "right_shard")
     shards = [*hot_left.shard_columns, *hot_right.shard_columns]
     left_cells = hot_right.replicate(hot_left.scatter(left))
     right_cells = hot_left.replicate(hot_right.scatter(right))
-    return left_cells.join(right_cells.hint("merge"), [key, *shards]).drop(*shards)
+    return left_cells.join(right_cells.hint("merge"), [*keys, *shards]).drop(*shards)
 
 
 @contextmanager

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from hopgraph.operators import centrality, neighborhoods
+from hopgraph.plans.sizes import HOT_KEY_SETTING
 from hopgraph.queries import whole_graph
 from tests import brute_force
 from tests.graphs import by_id, edge_frame, messy_graph, rows_of, table_rows
@@ -56,7 +57,9 @@ def test_a_graph_without_paths(spark):
     assert by_id(centrality.approx_betweenness(edges)) == {1: 0, 2: 0, 3: 0}
 
 
-def test_betweenness(spark, small_dir):
+@pytest.mark.parametrize("hot_key_rows", ["50000", "100"], ids=["no giant", "with a giant"])
+def test_betweenness(spark, small_dir, configure, hot_key_rows):
+    configure(HOT_KEY_SETTING, hot_key_rows)
     edges = table_rows(small_dir, "follows")
     ids = brute_force.vertices(edges)
     totals = brute_force.betweenness(brute_force.followers(edges), ids)

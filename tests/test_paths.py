@@ -77,9 +77,9 @@ def test_paths_through_giants_are_drawn_as_often_as_others(spark, as_if_large):
     edges = [(1, 2), (1, 4), (2, 3), (2, 5), (4, 3), (4, 5), (3, 6), (5, 6)]
     edges += [(giant, follower) for giant in (2, 3) for follower in range(10, 20)]
     asked = spark.range(2_000).selectExpr("id AS pair_id", "1L AS from_id", "6L AS to_id")
-    found = pairs.shortest_paths(edge_frame(spark, edges), asked, n_shared_draws=16)
+    found = pairs.shortest_paths(edge_frame(spark, edges), asked)
     drawn = Counter(tuple(path[1:-1]) for path in by_id(found).values())
-    assert len(drawn) == 4 and 420 < drawn[4, 3] < 580 and 420 < drawn[4, 5] < 580
+    assert len(drawn) == 4 and all(420 < count < 580 for count in drawn.values())
 
 
 @pytest.mark.parametrize("seed", [3, 4])
