@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, logging its progress. Bad input and taken folders end it with a plain message."""
+    """Run one job, logging its progress. Bad input or a taken folder ends it with a message."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hopgraph").setLevel(logging.INFO)

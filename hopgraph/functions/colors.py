@@ -17,7 +17,7 @@ def color_sql(shade: str) -> str:
 def color_after_sql(max_rounds: int | None) -> str:
     """The color of a vertex at ``dist`` when the search has ended, or run ``max_rounds`` rounds."""
     on_frontier = "false" if max_rounds is None else f"dist = {max_rounds}"
-    return f"CASE WHEN dist IS NULL THEN '{WHITE}' WHEN {on_frontier} THEN '{GRAY}' ELSE '{BLACK}' END"
+    return f"IF(dist IS NULL, '{WHITE}', IF({on_frontier}, '{GRAY}', '{BLACK}'))"
 
 
 KNOWN_COLOR = color_sql(shade_sql())

@@ -7,5 +7,6 @@ from pyspark.sql import functions as F
 def set_fingerprint(member: str) -> Column:
     """An aggregate over distinct members: their number and 128 bits of SHA-256, XOR-combined."""
     digest = f"sha2(CAST({member} AS STRING), 256)"
-    words = (f"bit_xor(CAST(conv(substr({digest}, {at}, 16), 16, -10) AS BIGINT))" for at in (1, 17))
+    halves = (f"substr({digest}, {at}, 16)" for at in (1, 17))
+    words = (f"bit_xor(CAST(conv({half}, 16, -10) AS BIGINT))" for half in halves)
     return F.expr(f"concat_ws(':', count(1), {', '.join(words)})")

@@ -58,7 +58,8 @@ def search_edge_files(
     from the output.
     """
     require_absent(spark, output_dir)
-    parsed = edge_text.parse_fields(read_lines(spark, input_dir), reserved=state_text.TUPLE_RESERVED)
+    lines = read_lines(spark, input_dir)
+    parsed = edge_text.parse_fields(lines, reserved=state_text.TUPLE_RESERVED)
     edges = materialize(parsed.quarantine(quarantine_dir or quarantine_beside(output_dir), strict))
     result = _searched_state(edges.df, source)
     write_lines(state_text.tuple_lines(result), output_dir, single_file)

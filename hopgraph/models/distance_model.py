@@ -87,7 +87,8 @@ def _search(
     )
     at_landmarks = visits.where(f"lane < {2 * n_landmarks}")
     everyone = vertices.select("id").unionByName(at_landmarks, allowMissingColumns=True)
-    known = skew_join(visits.where("dist > 0"), start_lanes.select("lane", "id AS from_id"), ["lane"])
+    origins = start_lanes.select("lane", "id AS from_id")
+    known = skew_join(visits.where("dist > 0"), origins, ["lane"])
     profiles = materialize(everyone.groupBy("id").agg(*legs))
     return profiles, known.selectExpr("from_id", "id AS to_id", "dist")
 
@@ -132,5 +133,8 @@ def _train(examples: DataFrame, model_dir: str) -> PipelineModel:
 
 def _predict(model: PipelineModel | None, described: DataFrame) -> DataFrame:
     """Add ``hops``, a whole number of at least 1. Without a model the detour stands as it is."""
-    savings = model.transform(described) if model else described.withColumn("prediction", F.lit(0.0))
+    if model is None:
+        savings = described.withColumn("prediction", F.lit(0.0))
+    else:
+        savings = model.transform(described)
     return savings.withColumn("hops", F.expr("greatest(round(detour - prediction), 1D)"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.filesystem import require_absent
 from hopgraph.models.classifier import fit_and_score
-from hopgraph.models.features import DEGREE_FEATURES, degree_features
+from hopgraph.models.features import degree_features
 from hopgraph.models.quality import Evaluated, held_out_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.events import valid_events

@@ -42,7 +42,8 @@ def infer_home_areas(
 def _propagate(known: DataFrame, links: DataFrame, n_rounds: int) -> Materialized:
     """``(id, area, vote)``. A vertex's votes sum to ``1 / sqrt(links)``, which tones hubs down."""
     with Graph(links) as graph:
-        voices = graph.edges.groupBy(F.col("src").alias("id")).agg(F.expr("pow(count(1), -0.5) AS voice"))
+        voice = F.expr("pow(count(1), -0.5) AS voice")
+        voices = graph.edges.groupBy(F.col("src").alias("id")).agg(voice)
         vertices = materialize(voices.join(known, "id", "left"))
         fixed = vertices.where("area IS NOT NULL").select("id", "area", "voice AS vote")
         undecided = vertices.where("area IS NULL").select("id", "voice")

@@ -40,7 +40,8 @@ def spam_scores(
             examples = examples.join(table, "id", "left")
         features = [name for name in examples.columns if name not in labelled.columns]
         scored = fit_and_score(examples.fillna(0.0, features), features, output_dir)
-    return Evaluated(scored.rows.selectExpr("id AS account_id", "held_out", "score"), scored.quality)
+    rows = scored.rows.selectExpr("id AS account_id", "held_out", "score")
+    return Evaluated(rows, scored.quality)
 
 
 def _nearness(graph: Graph, trusted: DataFrame) -> DataFrame:

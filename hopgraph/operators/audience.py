@@ -95,5 +95,6 @@ def _audience_sizes(distances: DataFrame) -> DataFrame:
 
 def _source_combinations(distances: DataFrame) -> DataFrame:
     """``(sources, n)``: how many vertices are reached by exactly these sources."""
-    per_vertex = distances.groupBy("id").agg(F.expr("sort_array(collect_list(source_id)) AS sources"))
+    sources = F.expr("sort_array(collect_list(source_id)) AS sources")
+    per_vertex = distances.groupBy("id").agg(sources)
     return per_vertex.groupBy("sources").agg(F.expr("count(1) AS n"))

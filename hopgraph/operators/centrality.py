@@ -43,7 +43,8 @@ def pagerank(edges: DataFrame, n_rounds: int = 20, damping: float = 0.85) -> Dat
                 .groupBy("id")
                 .agg(F.expr("max(n_followed) AS n_followed"), F.expr(score))
             )
-            ranks = supersede(ranks, received, metrics={"unspent": "sum(IF(n_followed = 0, score, 0))"})
+            totals = {"unspent": "sum(IF(n_followed = 0, score, 0))"}
+            ranks = supersede(ranks, received, metrics=totals)
             unspent = ranks.metrics["unspent"] or 0.0
     return ranks.df.select("id", "score")
 
@@ -73,7 +74,8 @@ def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
             behind = materialize(credited, like=level)
             credits.add(behind.select("id", "credit"))
     simple.discard()
-    return credits.all.df.where("credit > 0").groupBy("id").agg(F.sum("credit").alias("betweenness"))
+    earned = credits.all.df.where("credit > 0")
+    return earned.groupBy("id").agg(F.sum("credit").alias("betweenness"))
 
 
 def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0) -> DataFrame:

@@ -41,7 +41,9 @@ def modularity(edges: DataFrame, membership: DataFrame) -> float:
     return per_community.selectExpr(score).first()[0] or 0.0
 
 
-def _move_vertices(links: Materialized, total_weight: int, n_sweeps: int, level: int) -> Materialized:
+def _move_vertices(
+    links: Materialized, total_weight: int, n_sweeps: int, level: int
+) -> Materialized:
     """``(id, label)`` after some sweeps, starting from a community per vertex.
 
     A sweep moves a random half of the vertices, and the next one the other half. If all moved at

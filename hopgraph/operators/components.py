@@ -86,7 +86,7 @@ def name_groups(vertices: DataFrame, labels: Materialized, name: str) -> DataFra
 
 
 def _pivot_marks(edges: Materialized, pass_no: int) -> Materialized:
-    """``(id, ahead, behind)`` for the vertices with edges both in and out; no other is on a cycle."""
+    """``(id, ahead, behind)`` for each vertex with edges in and out; no other is on a cycle."""
     two_way = E.both_ways(edges.df)
     through_paths = f"count_if(way = {E.FORWARD}) * CAST(count_if(way = {E.BACKWARD}) AS DOUBLE)"
     counted = two_way.groupBy(F.col("src").alias("id")).agg(F.expr(f"{through_paths} AS weight"))

@@ -59,7 +59,8 @@ def first_reached(edges: DataFrame, events: DataFrame, source: VertexId | None)
     start = E.find_user(timed, source).selectExpr("id", AT_START)
     at_first = traverse(E.proper_edges(edges), start)
 
-    into_rest = materialize(skew_join(timed.distinct(), at_first.select("id AS dst"), ["dst"], "anti"))
+    reached = at_first.select("id AS dst")
+    into_rest = materialize(skew_join(timed.distinct(), reached, ["dst"], "anti", keys_like=timed))
     bridges = skew_join(into_rest.df, at_first.select("id AS src"), ["src"], "semi")
     entries = bridges.groupBy(F.col("dst").alias("id")).agg(F.min("event_ts").alias("reached_at"))
     rule = Rule({"reached_at": "min(greatest(reached_at, event_ts))"}, lowers="reached_at")

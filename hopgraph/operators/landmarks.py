@@ -53,7 +53,10 @@ def distance_bounds(table: DataFrame, requests: DataFrame) -> DataFrame:
     bounds = (
         landmark_legs(table, requests)
         .groupBy("request_id")
-        .agg(F.expr("max(greatest(b_in - a_in, a_out - b_out)) AS gap"), F.expr(f"{detour} AS best"))
+        .agg(
+            F.expr("max(greatest(b_in - a_in, a_out - b_out)) AS gap"),
+            F.expr(f"{detour} AS best"),
+        )
     )
     return requests.join(bounds, "request_id", "left").selectExpr(
         "request_id",

@@ -78,20 +78,19 @@ def search_from_each(
     With ``two_way``, the graph holds the edges of ``both_ways``, every source searches in both
     directions, and the result also has a ``direction``.
     """
-    sources = materialize(number_rows(ids.selectExpr("id AS source_id"), "number"), few_rows=True)
+    numbered = number_rows(ids.selectExpr("id AS source_id"), "lane")
     if two_way:
-        pair = f"stack(2, 2 * number, {E.FORWARD}, 2 * number + 1, {E.BACKWARD}) AS (lane, direction)"
-        lanes = materialize(sources.df.selectExpr("source_id", pair), like=sources)
-    else:
-        lanes = sources.select("source_id", "number AS lane")
+        lane = F.expr(f"2 * lane + IF(direction = {E.FORWARD}, 0, 1)")
+        numbered = numbered.selectExpr("*", E.IN_BOTH_DIRECTIONS).withColumn("lane", lane)
+    lanes = materialize(numbered, few_rows=True)
     visits = search_lanes(
         graph,
         lanes.df.selectExpr("lane", "source_id AS id"),
         open_lanes=ALTERNATING_DIRECTIONS if two_way else ALL_LANES,
         max_hops=max_hops,
     )
-    columns = ["source_id", "id", "dist", *["direction"] * two_way]
-    return skew_join(visits, lanes, ["lane"]).select(columns)
+    named = skew_join(visits, lanes, ["lane"])
+    return named.selectExpr("source_id", "* EXCEPT (source_id, lane)")
 
 
 def _as_masks(rows: DataFrame, column: str) -> DataFrame:

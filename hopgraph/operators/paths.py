@@ -29,7 +29,7 @@ def shortest_path_tree(edges: DataFrame, source: VertexId | None) -> DataFrame:
 
 
 def shortest_path_counts(edges: DataFrame, source: VertexId | None) -> DataFrame:
-    """``(id, dist, n_paths)`` for each reached vertex. The count is a double: it can pass 64 bits."""
+    """``(id, dist, n_paths)`` per reached vertex. The count can pass 64 bits, so it is a double."""
     start = E.find_user(edges, source).selectExpr("id", AT_START, "1D AS n_paths")
     return traverse(E.simple_edges(edges), start, Rule(COUNT_PATHS)).df
 

@@ -55,7 +55,7 @@ def round_trace(edges: DataFrame, source: VertexId | None) -> DataFrame:
 
 
 def reach_by_area(edges: DataFrame, accounts: DataFrame, source: VertexId | None) -> DataFrame:
-    """Per ``home_area``: its accounts, how many are reached, and their mean, median and top distance.
+    """Per ``home_area``: its accounts, those reached, and their mean, median and top distance.
 
     The exact median (the lower middle value) is read off a histogram of distances, so no area's
     accounts are ever sorted or gathered.
@@ -87,7 +87,8 @@ def removal_impact(edges: DataFrame, removed: DataFrame, source: VertexId | None
     """
     before, after = 0, 1
     barred = removed.selectExpr("id", f"{after} AS lane")
-    starts = E.find_user(edges, source).selectExpr("id", f"explode(array({before}, {after})) AS lane")
+    lanes = f"explode(array({before}, {after})) AS lane"
+    starts = E.find_user(edges, source).selectExpr("id", lanes)
     with Graph(E.proper_edges(edges)) as graph:
         visits = search_lanes(graph, starts, barred=barred)
     return (
@@ -109,7 +110,8 @@ def bow_tie(edges: DataFrame, source: VertexId | None) -> DataFrame:
     direction is ignored) and ``apart``. The three searches share one loop.
     """
     down, up, either = 0, 1, 2
-    starts = E.find_vertex(edges, source).selectExpr("id", f"explode(sequence(0, {either})) AS lane")
+    lanes = f"explode(array({down}, {up}, {either})) AS lane"
+    starts = E.find_vertex(edges, source).selectExpr("id", lanes)
     with Graph(E.both_ways(E.proper_edges(edges))) as graph:
         visits = search_lanes(graph, starts, open_lanes=f"{ALTERNATING_DIRECTIONS} | {1 << either}")
     zone = f"""CASE WHEN bool_or(lane = {down}) AND bool_or(lane = {up}) THEN 'core'

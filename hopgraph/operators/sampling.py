@@ -30,6 +30,7 @@ def snowball_sample(
             if wave == n_waves or not kept.rows:
                 break
             expanded.add(frontier)
-            fresh = kept.df.selectExpr("dst AS id").distinct().join(expanded.all.hinted(), "id", "anti")
+            reached = kept.df.selectExpr("dst AS id").distinct()
+            fresh = reached.join(expanded.all.hinted(), "id", "anti")
             frontier = materialize(fresh, like=kept)
     return sample.all.df

@@ -14,7 +14,7 @@ from hopgraph.plans.skew import skew_join
 
 
 def reach(edges: DataFrame, source: VertexId | None, max_hops: int | None = None) -> Materialized:
-    """``(id, dist)`` for each vertex that ``source`` reaches; nothing unless it occurs as ``src``."""
+    """``(id, dist)`` for each vertex that ``source`` reaches; none unless it occurs as ``src``."""
     return _from_start(E.proper_edges(edges), E.find_user(edges, source), max_hops)
 
 

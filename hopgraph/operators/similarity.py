@@ -48,7 +48,7 @@ def similar_audiences(edges: DataFrame, min_size: int, min_jaccard: float) -> Da
 
 
 def _twins(follows: DataFrame, min_size: int) -> Materialized:
-    """``(id, size, leader)`` for users with enough followers; identical audiences share a leader."""
+    """``(id, size, leader)`` per user with enough followers; identical audiences share a leader."""
     summary = follows.groupBy("id").agg(
         F.expr("count(1) AS size"), set_fingerprint("follower").alias("audience")
     )
@@ -93,4 +93,5 @@ def _verify(candidates: DataFrame, audiences: Materialized) -> DataFrame:
     )
     hits = probes.join(audiences.select("id AS b", "follower").hinted(), ["b", "follower"], "semi")
     shared = hits.groupBy("a", "size_a", "b", "size_b").agg(F.expr("count(1) AS n_shared"))
-    return shared.selectExpr("a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS jaccard")
+    jaccard = "n_shared / (size_a + size_b - n_shared) AS jaccard"
+    return shared.selectExpr("a", "b", "n_shared", jaccard)

@@ -66,7 +66,7 @@ def gather(records: DataFrame) -> DataFrame:
 
 
 def audit(state: DataFrame) -> DataFrame:
-    """``(id, problem)`` for every way in which a row differs from what an undisturbed search leaves.
+    """``(id, problem)`` for each way in which a row differs from what an undisturbed search leaves.
 
     * ``white_with_distance``, ``reached_without_distance``: color and distance disagree.
     * ``no_parent``: reached, not a start, and listed by no black vertex one hop nearer.

@@ -10,7 +10,7 @@ from hopgraph.plans.skew import join_both_ends
 
 
 def neighborhood_subgraph(edges: DataFrame, source: VertexId | None, max_hops: int) -> DataFrame:
-    """``(src, dst, src_dist, dst_dist)`` for each distinct edge with both ends within ``max_hops``."""
+    """``(src, dst, src_dist, dst_dist)`` per distinct edge with both ends within ``max_hops``."""
     nearby = search.reach(edges, source, max_hops)
     leaving = E.complete_edges(edges)
     if nearby.small:

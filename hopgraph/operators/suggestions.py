@@ -47,7 +47,8 @@ def follow_suggestions(edges: DataFrame, n_suggestions: int, hub_degree: int = 6
 
 def _count_chains(first_steps: DataFrame, onward: Materialized) -> DataFrame:
     """Count the chains from ``(id, via)`` steps. Either side of the join may have hot keys."""
-    return many_to_many(first_steps, onward.df, "via").groupBy(*_PAIR).agg(F.expr("count(1) AS n_common"))
+    chains = many_to_many(first_steps, onward.df, "via")
+    return chains.groupBy(*_PAIR).agg(F.expr("count(1) AS n_common"))
 
 
 def _not_yet_followed(candidates: DataFrame, follows: Materialized) -> DataFrame:

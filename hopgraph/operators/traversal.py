@@ -112,7 +112,7 @@ def traverse(
     rounds = itertools.islice(frontiers(edges, visits.all, rule, known=known), max_rounds)
     for round_no, frontier in enumerate(rounds, start=1):
         visits.add(frontier)
-        log.info("round %d: %d on the frontier, %d in all", round_no, frontier.rows, visits.all.rows)
+        log.info("round %d: %d on the frontier", round_no, frontier.rows)
     return visits.all
 
 

@@ -100,7 +100,8 @@ earliest(id, reached_at) USING KEY (id) AS (
     SELECT {sql.SOURCE}, '-infinity'::TIMESTAMP
     UNION ALL
     SELECT dst, min(greatest(offer.reached_at, since))
-    FROM earliest offer JOIN timed ON src = offer.id LEFT JOIN recurring.earliest held ON held.id = dst
+    FROM earliest offer JOIN timed ON src = offer.id
+    LEFT JOIN recurring.earliest held ON held.id = dst
     WHERE held.id IS NULL OR greatest(offer.reached_at, since) < held.reached_at GROUP BY dst)
 SELECT id, reached_at FROM earliest WHERE isfinite(reached_at)
 """

@@ -17,7 +17,7 @@ FINAL_COLOR = "CASE WHEN dist IS NULL THEN 'WHITE' ELSE 'BLACK' END"
 
 
 def hops(name: str, start: str = SOURCE_IF_USER, edges: str = "follows") -> str:
-    """A recursive table ``name(id, dist)`` of the fewest hops from the ids that ``start`` selects."""
+    """A recursive table ``name(id, dist)``: the fewest hops from the ids that ``start`` selects."""
     return f"""{name}(id, dist) USING KEY (id) AS (
     SELECT *, 0::BIGINT FROM ({start})
     UNION ALL

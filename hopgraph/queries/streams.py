@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the stored tables with a stop and restart after each batch."""
+"""The streaming jobs, backfilled from the stored tables, with a restart after each batch."""
 
 from functools import partial
 

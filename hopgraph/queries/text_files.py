@@ -45,7 +45,8 @@ _LISTS = """lists AS (
     SELECT src AS id, string_agg(dst, ',' ORDER BY dst) AS neighbors FROM edges GROUP BY src)"""
 _REACHED = sql.hops("reached", "SELECT DISTINCT src FROM edges WHERE src = '1'", "edges")
 _STATE_ROWS = r"""state_rows AS (
-    SELECT f.id, nullif(nullif(try_cast(f.dist AS BIGINT), 2147483647), 9223372036854775807) AS dist,
+    SELECT f.id,
+           nullif(nullif(try_cast(f.dist AS BIGINT), 2147483647), 9223372036854775807) AS dist,
            list_position(['BLANCO', 'GRIS', 'NEGRO'], f.color) AS shade,
            list_filter(string_split(f.list, ','), lambda x: x <> '') AS neighbors
     FROM (SELECT regexp_extract(line, '^([^\t,|]+)\t([0-9]+)\|(BLANCO|GRIS|NEGRO)\|([^\t|]*)$',

@@ -97,7 +97,8 @@ WITH RECURSIVE {sql.VERTICES}, {sql.EDGES},
 lowest(id, component) USING KEY (id) AS (
     SELECT id, id FROM vertices
     UNION ALL
-    SELECT dst, min(offer.component) FROM lowest offer JOIN {sql.undirected("edges")} ON src = offer.id
+    SELECT dst, min(offer.component)
+    FROM lowest offer JOIN {sql.undirected("edges")} ON src = offer.id
     JOIN recurring.lowest held ON held.id = dst WHERE offer.component < held.component GROUP BY dst)
 SELECT id, component, count(*) OVER (PARTITION BY component) AS component_size FROM lowest
 """
@@ -115,7 +116,8 @@ def follower_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FOLLOWER_RANK_SQL = f"""
 WITH RECURSIVE {sql.VERTICES}, {sql.EDGES},
-shares AS (SELECT dst AS id, src AS gains, 1 / count(*) OVER (PARTITION BY dst) AS share FROM edges),
+shares AS (
+    SELECT dst AS id, src AS gains, 1 / count(*) OVER (PARTITION BY dst) AS share FROM edges),
 ranks(step, id, score) AS (
     SELECT 0, id, 1 / count(*) OVER () FROM vertices
     UNION ALL

@@ -26,7 +26,8 @@ class LiveDistances:
         latest = self._edges.latest()
         if latest is not None:
             latest.require(source=self._source)
-        return inbox.start(inbox.rows(self._spark, SCHEMAS["follows"]), self.apply_batch, self._root)
+        rows = inbox.rows(self._spark, SCHEMAS["follows"])
+        return inbox.start(rows, self.apply_batch, self._root)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of ``(src, dst)`` rows."""

@@ -1,6 +1,7 @@
 """Backfill: run a streaming job over a table that is already stored."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from hopgraph.plans.scratch import scratch_path
 from hopgraph.streaming.inbox import Inbox
 
 
-def split_into_batches(rows: DataFrame, n_batches: int, arrival: str | None = None) -> list[DataFrame]:
+def split_into_batches(
+    rows: DataFrame, n_batches: int, arrival: str | None = None
+) -> list[DataFrame]:
     """Cut a table into batches of about equal size, so that each row is in exactly one.
 
     The batches follow the numeric, non-null column ``arrival`` if there is one.
@@ -18,8 +21,8 @@ def split_into_batches(rows: DataFrame, n_batches: int, arrival: str | None = No
     position = (F.col(arrival) if arrival else F.hash(*rows.columns)).cast("double")
     shares = [at / n_batches for at in range(1, n_batches)]
     cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    edges = [float("-inf"), *cuts, float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in zip(edges, edges[1:])]
+    bounds = [float("-inf"), *cuts, float("inf")]
+    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
 
 
 def replay(

@@ -16,11 +16,6 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    """The same result as a list of tuples."""
-    return _tuples(run_sql(data_dir, statement))
-
-
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Names, types and rows must agree; only row order and the last digits of doubles may not."""
     actual, expected = _in_utc(result.toArrow()), run_sql(data_dir, statement)

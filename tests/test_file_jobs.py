@@ -97,7 +97,9 @@ JOBS = {
     "load state": state_files.load_state_table,
     "fixpoint": state_files.run_state_files,
     "two phases": lambda spark, a, b, **kw: state_files.two_phase_search(spark, a, "1", b, **kw),
-    "preview": lambda spark, a, b, **kw: edge_files.preview_first_round(spark, a, "1", "\t", b, **kw),
+    "preview": lambda spark, a, b, **kw: edge_files.preview_first_round(
+        spark, a, "1", "\t", b, **kw
+    ),
 }
 
 
@@ -119,8 +121,16 @@ def test_an_existing_output_folder_is_left_alone(spark, clean, out, job):
 
 @pytest.mark.parametrize("infinity", [2**31 - 1, 2**63 - 1])
 def test_exported_state_reads_back(spark, tmp_path, out, infinity):
-    sound = [("a", 0, "GRAY", ["GRIS", "b", "b"]), ("b ", None, "WHITE", []), ("é", 3, "BLACK", ["a"])]
-    flawed = [("c", 1, "GRAY", ["x|y", "", None, "a"]), ("d\n", 1, "GRAY", []), ("e", -1, "GRAY", [])]
+    sound = [
+        ("a", 0, "GRAY", ["GRIS", "b", "b"]),
+        ("b ", None, "WHITE", []),
+        ("é", 3, "BLACK", ["a"]),
+    ]
+    flawed = [
+        ("c", 1, "GRAY", ["x|y", "", None, "a"]),
+        ("d\n", 1, "GRAY", []),
+        ("e", -1, "GRAY", []),
+    ]
     state = frame(spark, sound + flawed, "vertex_states")
     state_files.export_state(state, out, infinity=infinity)
     assert f"b \t{infinity}|BLANCO|" in file_lines(out)

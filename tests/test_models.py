@@ -24,7 +24,8 @@ def test_spam_scores(spark, medium_dir, tmp_path):
     labels = {row[0]: row[-1] for row in table_rows(medium_dir, "accounts")}
     assert scores.keys() == labels.keys()
     assert all(held == (at % 5 == 0) and 0 <= score <= 1 for at, (held, score) in scores.items())
-    tested = [(s, labels[at]) for at, (held, s) in scores.items() if held and labels[at] is not None]
+    held_out = [(score, labels[at]) for at, (held, score) in scores.items() if held]
+    tested = [(score, label) for score, label in held_out if label is not None]
     auc = brute_force.area_under_roc(tested)
     assert auc >= 0.85
     assert (tmp_path / "out/model").is_dir()
@@ -73,7 +74,8 @@ def test_distance_estimates(spark, medium_dir):
 
 def test_embeddings(spark, medium_dir):
     edges = table_rows(medium_dir, "follows")
-    vectors = {at: np.array(v) for at, v in by_id(learned.vertex_embeddings(spark, medium_dir)).items()}
+    table = learned.vertex_embeddings(spark, medium_dir)
+    vectors = {vertex: np.array(vector) for vertex, vector in by_id(table).items()}
     assert vectors.keys() == brute_force.vertices(edges)
     assert all(len(v) == 64 and abs(np.linalg.norm(v) - 1) < 1e-3 for v in vectors.values())
     links = brute_force.undirected(edges)
@@ -89,7 +91,8 @@ def test_communities(spark, small_dir):
     found = by_id(learned.follower_communities(spark, small_dir).select("id", "community"))
     volumes = Counter(found[a] for a in links for _ in links[a])
     inner = sum(found[a] == found[b] for a in links for b in links[a])
-    assert inner / volumes.total() - sum((v / volumes.total()) ** 2 for v in volumes.values()) >= 0.25
+    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+    assert inner / volumes.total() - by_chance >= 0.25
     pieces = {first: brute_force.distances(links, first) for first in set(found.values())}
     assert all(first <= vertex and vertex in pieces[first] for vertex, first in found.items())
 

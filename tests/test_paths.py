@@ -68,7 +68,8 @@ def test_each_shortest_path_is_drawn_equally_often(spark):
     # Three of the four paths share vertex 5, so choosing evenly at each fork would be biased.
     edges = [(1, 2), (1, 3), (1, 4), (2, 5), (3, 5), (4, 5), (4, 6), (5, 7), (6, 7), (7, 8), (8, 9)]
     asked = spark.range(2_000).selectExpr("id AS pair_id", "1L AS from_id", "9L AS to_id")
-    drawn = Counter(map(tuple, by_id(pairs.shortest_paths(edge_frame(spark, edges), asked)).values()))
+    found = pairs.shortest_paths(edge_frame(spark, edges), asked)
+    drawn = Counter(map(tuple, by_id(found).values()))
     assert len(drawn) == 4 and all(420 < count < 580 for count in drawn.values())
 
 
@@ -85,7 +86,8 @@ def test_paths_through_giants_are_drawn_as_often_as_others(spark, as_if_large):
 @pytest.mark.parametrize("seed", [3, 4])
 def test_gatekeepers_match_deleting_each_vertex(spark, at_any_size, seed):
     # A long way round bypasses 50 for 51 and all behind it, which shortest paths alone would miss.
-    detour = [(1, 50), (50, 51), (51, 52), (52, 53), (53, 51), (1, 60), (60, 61), (61, 62), (62, 53)]
+    walks = ([1, 50, 51, 52, 53, 51], [1, 60, 61, 62, 53])
+    detour = [edge for walk in walks for edge in itertools.pairwise(walk)]
     edges = messy_graph(seed, n_edges=35) + detour
     lists = brute_force.followers(edges)
     reached = brute_force.distances(lists, 1)

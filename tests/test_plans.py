@@ -103,7 +103,8 @@ def test_the_number_of_hot_keys_is_bounded(spark, configure, monkeypatch):
 def test_skew_join_equals_a_plain_join(spark, as_if_large, how):
     rows = skewed_edges(spark, 90).selectExpr("IF(dst % 10 = 1, NULL, src) AS src", "dst")
     table = spark.range(0, 40, 2).selectExpr("id AS src", "-id AS value")
-    assert rows_of(skew.skew_join(rows, table, ["src"], how)) == rows_of(rows.join(table, "src", how))
+    expected = rows_of(rows.join(table, "src", how))
+    assert rows_of(skew.skew_join(rows, table, ["src"], how)) == expected
 
 
 def test_many_to_many_equals_a_plain_join(spark, as_if_large):

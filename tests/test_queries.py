@@ -87,7 +87,9 @@ ODD_TABLES = {
         *(("b", 2, "GRAY"), ("b", None, "BLACK"), ("g", 0, "GRAY"), ("z", None, "odd")),
     ],
     "edge_lines": [(f"file-{at % 2}", at + 1, line) for at, line in enumerate(EDGE_LINES)],
-    "spaced_lines": [("f", at + 1, line.replace("\t", "    ")) for at, line in enumerate(EDGE_LINES)],
+    "spaced_lines": [
+        ("f", at + 1, line.replace("\t", "    ")) for at, line in enumerate(EDGE_LINES)
+    ],
     "state_lines": [("f", at + 1, line) for at, line in enumerate(STATE_LINES)],
 }
 

@@ -47,7 +47,8 @@ def test_five_users_round_by_round(spark):
 
 def test_a_black_vertex_gets_closer_but_never_offers_again(spark, at_any_size):
     final = S.run_to_fixpoint(state_frame(spark, HAND_EDITED))
-    assert by_id(final.select("id", "dist")) == {"a": 0, "b": 1, "c": 2, "d": 6, "e": None, "f": None}
+    expected = {"a": 0, "b": 1, "c": 2, "d": 6, "e": None, "f": None}
+    assert by_id(final.select("id", "dist")) == expected
     assert rows_of(state_checks.color_counts(final)) == [(0, 0, 6, True)]
     assert by_id(S.run_to_fixpoint(final)) == by_id(final)
 

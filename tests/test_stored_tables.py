@@ -59,7 +59,8 @@ def test_a_failed_commit_leaves_the_table_readable(spark, root):
 def test_a_merge_is_atomic_and_can_be_repeated(spark, root, monkeypatch):
     store = StateStore(spark, root)
     store.create(frame(spark, [("a", 5, "BLACK", ["b"])], "vertex_states"))
-    candidates = frame(spark, [("a", 2, "GRAY"), ("a", None, "GRAY"), ("b", 7, "GRAY")], "candidates")
+    proposals = [("a", 2, "GRAY"), ("a", None, "GRAY"), ("b", 7, "GRAY")]
+    candidates = frame(spark, proposals, "candidates")
     with monkeypatch.context() as patched, pytest.raises(AttributeError):
         patched.delattr(Versions, "seal")
         store.merge(candidates)
@@ -77,7 +78,7 @@ def test_a_late_follow_does_not_bring_back_a_removed_edge(spark, root):
     store.create(edge_frame(spark, [(1, 2), (1, 3), (1, 3), (1, None)]))
     for batch_id, batch in [(0, first), (0, first), (1, second), (2, second)]:
         store.apply(batch, batch_id)
-    assert rows_of(store.edges().selectExpr("dst", "followed_at IS NULL")) == [(3, True), (4, False)]
+    assert by_id(store.edges().selectExpr("dst", "followed_at IS NULL")) == {3: True, 4: False}
     assert rows_of(spark.read.parquet(f"{root}/rejected/*").select("event_id")) == [(2,)]
 
 

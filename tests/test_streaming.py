@@ -72,7 +72,11 @@ def test_ingest_counts_and_quarantines_each_line_once(spark, root, inbox, monkey
 
 def test_counts_survive_a_crash_between_their_two_tables(spark, root, inbox, monkeypatch):
     FollowerCounts(spark, root).create(edge_frame(spark, [(1, 2), (1, 2), (5, 6), (7, 7)]))
-    first = [event(1, 1, 3, "follow", 5), event(2, 5, 6, "unfollow", 5), event(3, 1, 2, "follow", 5)]
+    first = [
+        event(1, 1, 3, "follow", 5),
+        event(2, 5, 6, "unfollow", 5),
+        event(3, 1, 2, "follow", 5),
+    ]
     deliver(spark, inbox, "follow_events", first)
     crash_after_first_commit(monkeypatch, lambda: FollowerCounts(spark, root).start(inbox))
     deliver(spark, inbox, "follow_events", [*first, event(4, 5, 6, "follow", 1)])
@@ -112,5 +116,6 @@ def test_late_events_correct_earlier_hours(spark, root, inbox, monkeypatch):
     deliver(spark, inbox, "follow_events", [first[0], event(4, 9, 3, "unfollow", 1)])
     job = ActivityByHop(spark, root)
     job.start(inbox).awaitTermination()
-    by_hour = job.read().selectExpr("unix_seconds(hour_start) % 86400 / 3600", "* EXCEPT (hour_start)")
+    hour_of_day = "unix_seconds(hour_start) % 86400 / 3600"
+    by_hour = job.read().selectExpr(hour_of_day, "dist", "n_follows", "n_unfollows")
     assert rows_of(by_hour) == [(1, 0, 1, 0), (1, None, 1, 1), (23, 0, 1, 0)]

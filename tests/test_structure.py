@@ -30,7 +30,7 @@ def test_weak_components_of_a_long_chain(spark):
 
 
 def test_strong_components_of_chained_rings(spark, at_any_size):
-    rings = [edge for first in range(100, 140, 10) for edge in [*ring(first, 3), (first, first + 10)]]
+    rings = [edge for at in range(100, 140, 10) for edge in [*ring(at, 3), (at, at + 10)]]
     edges = messy_graph(6, n_edges=30) + rings
     found = components.strong_components(edge_frame(spark, edges))
     assert by_id(found) == expected_strong_components(edges)
@@ -54,7 +54,8 @@ def test_diameter_bounds_hold(spark, edges, tolerance):
     reach = {vertex: brute_force.distances(lists, vertex) for vertex in lists}
     main = max(reach.values(), key=lambda members: (len(members), -min(members)))
     truth = max(max(reach[vertex].values()) for vertex in main)
-    [(size, lower, upper, a, b)] = diameter.diameter_bounds(edge_frame(spark, edges), tolerance).collect()
+    bounds = diameter.diameter_bounds(edge_frame(spark, edges), tolerance)
+    [(size, lower, upper, a, b)] = bounds.collect()
     assert size == len(main) and a < b and a in main and reach[a][b] == lower
     assert lower <= truth <= upper <= math.ceil(tolerance * lower)
 
@@ -78,7 +79,7 @@ def test_communities_recover_planted_cliques(spark, at_any_size):
 def test_similar_audiences_match_comparing_all_pairs(spark, at_any_size, min_size, min_jaccard):
     rng = random.Random(8)
     edges = [(user, f) for user in range(60) for f in rng.sample(range(14), rng.randint(1, 9))]
-    edges += [(twin, follower) for twin in (70, 71, 72, 73) for follower in (1, 2, 3, 4, twin, None)]
+    edges += [(twin, follower) for twin in range(70, 74) for follower in (1, 2, 3, 4, twin, None)]
     lists = {u: f for u, f in brute_force.followers(edges).items() if len(f) >= min_size}
     measured = (
         (a, b, len(lists[a] & lists[b]), len(lists[a] & lists[b]) / len(lists[a] | lists[b]))
@@ -98,7 +99,7 @@ def test_suggestions_are_exact_whichever_accounts_are_hubs(spark, at_any_size, h
     followed = brute_force.followers([(dst, src) for src, dst in edges])
     expected = []
     for account, own in sorted(followed.items()):
-        votes = Counter(c for b in own for c in followed.get(b, ()) if c != account and c not in own)
+        votes = Counter(c for b in own for c in followed.get(b, ()) if c not in {account, *own})
         ranked = sorted(votes.items(), key=lambda vote: (-vote[1], vote[0]))[:2]
         expected += [(account, at + 1, *vote) for at, vote in enumerate(ranked)]
     found = suggestions.follow_suggestions(edge_frame(spark, edges), 2, hub_degree)
@@ -113,7 +114,8 @@ def test_snowball_keeps_the_right_number_of_edges_in_each_wave(spark, small_dir)
     for wave in range(1, 5):
         kept = [(src, dst) for src, dst, its_wave in sample if its_wave == wave]
         assert all(dst in lists[src] for src, dst in kept)
-        assert Counter(src for src, _ in kept) == Counter({v: min(10, len(lists[v])) for v in frontier})
+        quotas = Counter({vertex: min(10, len(lists[vertex])) for vertex in frontier})
+        assert Counter(src for src, _ in kept) == quotas
         expanded |= frontier
         frontier = {dst for _, dst in kept} - expanded
 
