@@ -1,7 +1,5 @@
 """Stored hop distances that are brought up to date by writing only what differs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.operators import search
@@ -30,8 +28,12 @@ class DistanceTable:
         The search starts afresh. Repairing the old distances after unfollows would scan the
         edges in at least as many rounds: first to withdraw distances, then to find new ones.
         """
-        stored = self._table.read() if self._table.exists() else None
-        changes = _synchronize(self._table, ["id"], stored, search.reach(edges, source).df)
+        found = search.reach(edges, source).df
+        if self._table.exists():
+            changes = _synchronize(self._table, self._table.read(), found)
+        else:
+            self._table.commit(found)
+            changes = found.selectExpr("id", "CAST(NULL AS BIGINT) AS old_dist", "dist AS new_dist")
         return changes.selectExpr("id", "old_dist", "new_dist", f"{_EFFECT} AS effect")
 
 
@@ -54,18 +56,15 @@ class SourceDistanceTable:
             return
         listed = materialize(sources.select("source_id").distinct())
         stored = self._table.read().join(listed.hinted(), "source_id", "semi")
-        _synchronize(self._table, ["source_id", "id"], stored, found)
+        _synchronize(self._table, stored, found)
 
 
-def _synchronize(
-    table: KeyedTable, keys: Sequence[str], stored: DataFrame | None, found: DataFrame
-) -> DataFrame:
+def _synchronize(table: KeyedTable, stored: DataFrame, found: DataFrame) -> DataFrame:
     """Upsert the distances that differ, delete those that are gone, and return the differences."""
-    if stored is None:
-        table.commit(found)
-        return found.selectExpr(*keys, "CAST(NULL AS BIGINT) AS old_dist", "dist AS new_dist")
     old = stored.withColumnRenamed("dist", "old_dist")
     new = found.withColumnRenamed("dist", "new_dist")
-    changes = materialize(old.join(new, list(keys), "full").where("NOT old_dist <=> new_dist")).df
-    table.commit(changes.selectExpr(*keys, "new_dist AS dist"), delete_where="dist IS NULL")
-    return changes
+    changes = materialize(old.join(new, table.keys, "full").where("NOT old_dist <=> new_dist"))
+    if changes.rows:
+        rows = changes.df.selectExpr(*table.keys, "new_dist AS dist")
+        table.commit(rows, delete_where="dist IS NULL")
+    return changes.df

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.operators.edges import complete_edges
 from hopgraph.operators.events import deciding_events, invalid_events
-from hopgraph.plans.materialize import Materialized, materialize, supersede
+from hopgraph.plans.materialize import materialize
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources.keyed_table import KeyedTable
 from hopgraph.sources.versions import Versions
 
@@ -34,6 +35,7 @@ class EdgeStore:
         existing = self._table.read().where("present")
         return existing.selectExpr("src", "dst", "event_ts AS followed_at")
 
+    @scratch_scope()
     def apply(
         self,
         events: DataFrame,
@@ -43,7 +45,7 @@ class EdgeStore:
         """Merge one batch of events, and set the invalid ones aside in ``rejected/batch-<id>``.
 
         Args:
-            batch_id: rises from batch to batch. A batch that is already in the table is skipped.
+            batch_id: identifies the batch. One that is already in the table is skipped.
             before_commit: receives ``(src, dst, present, was_present)`` for the edges that the
                 batch decides anew, to update a derived table. After a failure it is called again
                 with the same rows.
@@ -53,15 +55,15 @@ class EdgeStore:
         self._rejected.once(invalid_events(events).write.parquet, number=batch_id)
         changes = self._newly_decided(events)
         if before_commit is not None:
-            before_commit(changes.df)
-        self._table.commit(changes.df.drop("was_present"), batch_id=batch_id)
-        changes.discard()
+            before_commit(changes)
+        self._table.commit(changes.drop("was_present"), batch_id=batch_id)
 
-    def _newly_decided(self, events: DataFrame) -> Materialized:
+    def _newly_decided(self, events: DataFrame) -> DataFrame:
         decided = materialize(deciding_events(events))
         stored = self._table.lookup(decided).selectExpr(
             "src", "dst", "struct(event_ts, event_id) AS stored_event", "present AS was_present"
         )
         is_newer = "stored_event.event_ts IS NULL OR struct(event_ts, event_id) > stored_event"
         newer = decided.df.join(stored, ["src", "dst"], "left").where(is_newer)
-        return supersede(decided, newer.drop("stored_event").fillna({"was_present": False}))
+        changes = newer.drop("stored_event").fillna({"was_present": False})
+        return materialize(changes, like=decided).df

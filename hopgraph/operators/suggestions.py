@@ -36,19 +36,21 @@ def follow_suggestions(edges: DataFrame, n_suggestions: int, hub_degree: int = 6
     hubs = materialize(ends.groupBy("via").agg(smaller_degree).where(f"degree > {hub_degree}"))
 
     if hubs.rows:
-        ordinary = _count_chains(skew_join(follows.df, hubs, ["via"], "anti"), onward)
+        ordinary = _chains(skew_join(follows.df, hubs, ["via"], "anti"), onward)
         hub_follows = materialize(skew_join(follows.df, hubs, ["via"], "semi"))
-        counts = _add_hub_chains(ordinary, hub_follows, follows, onward, n_suggestions)
+        counts = _count_with_hubs(ordinary, hub_follows, follows, onward, n_suggestions)
     else:
-        counts = _count_chains(follows.df, onward)
-    ranked = _top(_not_yet_followed(counts, follows), n_suggestions)
-    return ranked.select("id", "place", "suggested_id", "n_common")
+        counts = _not_yet_followed(_count(_chains(follows.df, onward)), follows)
+    return _top(counts, n_suggestions).select("id", "place", "suggested_id", "n_common")
 
 
-def _count_chains(first_steps: DataFrame, onward: Materialized) -> DataFrame:
-    """Count the chains from ``(id, via)`` steps. Either side of the join may have hot keys."""
-    chains = many_to_many(first_steps, onward.df, "via")
-    return chains.groupBy(*_PAIR).agg(F.expr("count(1) AS n_common"))
+def _chains(first_steps: DataFrame, onward: Materialized) -> DataFrame:
+    """One row per chain that begins with an ``(id, via)`` step. Both sides may have hot keys."""
+    return many_to_many(first_steps, onward.df, "via").selectExpr(*_PAIR, "1 AS n")
+
+
+def _count(chains: DataFrame) -> DataFrame:
+    return chains.groupBy(*_PAIR).agg(F.expr("sum(n) AS n_common"))
 
 
 def _not_yet_followed(candidates: DataFrame, follows: Materialized) -> DataFrame:
@@ -62,8 +64,8 @@ def _top(counts: DataFrame, n_places: int) -> DataFrame:
     return counts.selectExpr("*", place).where(f"place <= {n_places}")
 
 
-def _add_hub_chains(
-    ordinary: DataFrame,
+def _count_with_hubs(
+    ordinary_chains: DataFrame,
     hub_follows: Materialized,
     follows: Materialized,
     onward: Materialized,
@@ -72,29 +74,35 @@ def _add_hub_chains(
     """Full counts for the ordinary candidates, plus every hub-only candidate that could place."""
     cohorts = _cohorts(hub_follows.df)
     leaders = cohorts.where("id = cohort").select("id")
-    shared = materialize(_count_chains(skew_join(hub_follows.df, leaders, ["id"], "semi"), onward))
-    by_cohort = shared.select("id AS cohort", "suggested_id", "n_common AS n_by_hubs")
+    leader_steps = skew_join(hub_follows.df, leaders, ["id"], "semi")
+    rankings = materialize(_count(_chains(leader_steps, onward)))
+
+    hub_only = _hub_candidates(cohorts.df, rankings.df, follows, n_suggestions)
+    chains = ordinary_chains.unionByName(hub_only.withColumn("n", F.lit(0)))
+    candidates = _not_yet_followed(_count(chains), follows)
+    if not (cohorts.small and rankings.small):
+        candidates = materialize(candidates).df
+    with_cohort = skew_join(candidates, cohorts, ["id"], "left")
+    by_cohort = rankings.select("id AS cohort", "suggested_id", "n_common AS n_by_hubs")
+    with_hubs = skew_join(with_cohort, by_cohort, ["cohort", "suggested_id"], "left")
+    return with_hubs.selectExpr(*_PAIR, "n_common + coalesce(n_by_hubs, 0) AS n_common")
+
 
+def _hub_candidates(
+    cohorts: DataFrame, rankings: DataFrame, follows: Materialized, n_suggestions: int
+) -> DataFrame:
+    """Each member with the top of its cohort's ranking, or all of it if the top is used up."""
     n_top = _TOP_MARGIN * n_suggestions
-    top = _top(shared.df, n_top).selectExpr("id AS cohort", "suggested_id", "place")
-    handed = materialize(skew_join(cohorts.df, top, ["cohort"]))
-    n_usable = _not_yet_followed(handed.df, follows).groupBy("id").count()
-    ran_out = (
-        handed.df.where(f"place = {n_top}")
+    top = _top(rankings, n_top).selectExpr("id AS cohort", "suggested_id", "place")
+    handed = materialize(skew_join(cohorts, top, ["cohort"])).df
+    n_usable = _not_yet_followed(handed, follows).groupBy("id").count()
+    ran_out = materialize(
+        handed.where(f"place = {n_top}")
         .select("id", "cohort")
         .join(n_usable.where(f"count >= {n_suggestions}"), "id", "anti")
     )
-    whole = many_to_many(materialize(ran_out).df, by_cohort.df, "cohort")
-    hub_only = handed.df.select(*_PAIR).unionByName(whole.select(*_PAIR))
-
-    candidates = materialize(
-        ordinary.unionByName(hub_only, allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.expr("coalesce(max(n_common), 0) AS n_common"))
-    )
-    with_cohort = skew_join(candidates.df, cohorts, ["id"], "left")
-    with_hubs = skew_join(with_cohort, by_cohort, ["cohort", "suggested_id"], "left")
-    return with_hubs.selectExpr(*_PAIR, "n_common + coalesce(n_by_hubs, 0) AS n_common")
+    whole = many_to_many(ran_out.df, rankings.selectExpr("id AS cohort", "suggested_id"), "cohort")
+    return handed.select(*_PAIR).unionByName(whole.select(*_PAIR))
 
 
 def _cohorts(hub_follows: DataFrame) -> Materialized:

@@ -7,7 +7,7 @@ Neighbor lists are never built.
 import itertools
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -105,14 +105,15 @@ def traverse(
     max_rounds: int | None = None,
 ) -> Materialized:
     """Run a traversal until its frontier is empty, or for ``max_rounds``, and return all visits."""
-    if isinstance(edges, DataFrame):
-        with Graph(edges) as graph:
-            return traverse(graph, start, rule, known=known, max_rounds=max_rounds)
-    visits = Pile([materialize(start, few_rows=True)])
-    rounds = itertools.islice(frontiers(edges, visits.all, rule, known=known), max_rounds)
-    for round_no, frontier in enumerate(rounds, start=1):
-        visits.add(frontier)
-        log.info("round %d: %d on the frontier", round_no, frontier.rows)
+    first = materialize(start, few_rows=True)
+    if not first.rows or max_rounds == 0:
+        return first
+    visits = Pile([first])
+    with Graph(edges) if isinstance(edges, DataFrame) else nullcontext(edges) as graph:
+        rounds = itertools.islice(frontiers(graph, first, rule, known=known), max_rounds)
+        for round_no, frontier in enumerate(rounds, start=1):
+            visits.add(frontier)
+            log.info("round %d: %d on the frontier", round_no, frontier.rows)
     return visits.all
 
 

@@ -153,11 +153,13 @@ def gatekeepers(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.gatekeepers(read_table(spark, data_dir, "follows"), main_source(spark, data_dir))
 
 
-def neighborhood_subgraph(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
+def neighborhood_subgraph(
+    spark: SparkSession, data_dir: str, max_hops: int = 3, export_dir: str | None = None
+) -> DataFrame:
     """The edges within a few hops of the source, also exported as edge files for further runs."""
     follows, source = read_table(spark, data_dir, "follows"), main_source(spark, data_dir)
     subgraph = materialize(subgraphs.neighborhood_subgraph(follows, source, max_hops)).df
-    write_edges(subgraph, scratch_path(spark, "neighborhood"))
+    write_edges(subgraph, export_dir or scratch_path(spark, "neighborhood"))
     return subgraph
 
 

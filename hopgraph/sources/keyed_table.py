@@ -19,14 +19,14 @@ class KeyedTable:
     """A snapshot plus the change sets committed since, with one row per key. Keys may be null.
 
     A commit writes only the rows that change, and becomes visible all at once, so a failed one
-    leaves the previous content readable. A commit can carry a rising ``batch_id``, which lets a
-    restarted job see that it has already applied a batch.
+    leaves the previous content readable. A commit can carry a ``batch_id``, which lets a restarted
+    job see that it has already applied a batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self._spark = spark
         self._path = path
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._versions = Versions(spark, path, "version")
 
     def exists(self) -> bool:
@@ -34,9 +34,9 @@ class KeyedTable:
         return self._versions.latest() is not None
 
     def has_batch(self, batch_id: int | None) -> bool:
-        """Whether this batch, or a later one, is already part of the table."""
-        last = self._last_batch()
-        return batch_id is not None and last is not None and batch_id <= last
+        """Whether a commit with this id is already part of the table."""
+        applied = (version.facts["batch_id"] for version in self._versions.complete())
+        return batch_id is not None and batch_id in applied
 
     def read(self) -> DataFrame:
         """The current rows. The snapshot is not shuffled while the change sets are small."""
@@ -45,7 +45,7 @@ class KeyedTable:
         if change_sets:
             changes = reduce(DataFrame.unionByName, map(self._load, change_sets))
             newer = Materialized(
-                changes.select(*self._keys, "version_no"),
+                changes.select(*self.keys, "version_no"),
                 rows=sum(version.facts["rows"] for version in change_sets),
                 size=sum(version.facts["size"] for version in change_sets),
             )
@@ -56,9 +56,9 @@ class KeyedTable:
 
     def lookup(self, wanted: Materialized) -> DataFrame:
         """The current rows whose keys occur in ``wanted``. If that is small, only they move."""
-        keys = wanted.select(*self._keys).hinted().alias("other")
+        keys = wanted.select(*self.keys).hinted().alias("other")
         history = reduce(DataFrame.unionByName, map(self._load, self._live_versions()))
-        newest = f"max(version_no) OVER (PARTITION BY {', '.join(self._keys)}) AS newest"
+        newest = f"max(version_no) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
         return (
             history.alias("mine")
             .join(keys, self._same_key(), "semi")
@@ -84,11 +84,11 @@ class KeyedTable:
         """Add ``deltas`` to the table's non-key columns, and delete rows in which all reach 0."""
         if self.has_batch(batch_id):
             return
-        counters = [name for name in deltas.columns if name not in self._keys]
+        counters = [name for name in deltas.columns if name not in self.keys]
         if self.exists():
             batch = materialize(deltas)
             sums = (F.sum(name).alias(name) for name in counters)
-            deltas = batch.df.unionByName(self.lookup(batch)).groupBy(*self._keys).agg(*sums)
+            deltas = batch.df.unionByName(self.lookup(batch)).groupBy(*self.keys).agg(*sums)
         all_zero = " AND ".join(f"{name} = 0" for name in counters)
         self.commit(deltas, delete_where=all_zero, batch_id=batch_id)
 
@@ -105,16 +105,12 @@ class KeyedTable:
             number,
             path,
             is_snapshot=is_snapshot,
-            batch_id=self._last_batch() if batch_id is None else batch_id,
+            batch_id=batch_id,
             rows=written.rows,
             size=written.size,
             schema=rows.schema.jsonValue(),
         )
 
-    def _last_batch(self) -> int | None:
-        latest = self._versions.latest()
-        return None if latest is None else latest.facts["batch_id"]
-
     def _live_versions(self) -> list[Version]:
         versions = self._versions.complete()
         if not versions:
@@ -128,4 +124,4 @@ class KeyedTable:
         return rows.selectExpr("*", f"{version.number} AS version_no")
 
     def _same_key(self) -> Column:
-        return F.expr(" AND ".join(f"mine.{key} <=> other.{key}" for key in self._keys))
+        return F.expr(" AND ".join(f"mine.{key} <=> other.{key}" for key in self.keys))

@@ -1,6 +1,7 @@
 """Small graphs for the tests, and helpers to move rows in and out of Spark."""
 
 import random
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,6 +28,11 @@ def messy_graph(seed, n_vertices=30, n_edges=55):
     return edges + rng.sample(edges, 10)
 
 
+def event(event_id, src, dst, kind, hour):
+    """A row of ``follow_events``, at half past the given UTC hour."""
+    return event_id, src, dst, kind, datetime(2024, 3, 4, hour, 30, tzinfo=UTC)
+
+
 def frame(spark, rows, schema):
     """A DataFrame from tuples, given a DDL schema or the name of one of the tables."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))

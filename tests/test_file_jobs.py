@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 
 from hopgraph import cli
 from hopgraph.jobs import edge_files, state_files
+from hopgraph.queries.many_sources import snowball_sample
+from hopgraph.queries.single_source import neighborhood_subgraph
 from hopgraph.sources import edge_text
 from hopgraph.sources.text import MalformedInputError
 from tests.graphs import WITH_SINKS, by_id, file_lines, file_stamps, frame, rows_of, write_file
@@ -73,6 +75,12 @@ def test_written_edges_read_back_unchanged(spark, tmp_path, out):
     assert rows_of(loaded) == rows_of(edges)
 
 
+@pytest.mark.parametrize("query", [neighborhood_subgraph, snowball_sample])
+def test_a_cut_out_graph_is_exported_edge_by_edge(spark, small_dir, out, query):
+    edges = query(spark, small_dir, export_dir=out).collect()
+    assert file_lines(out) == sorted(f"{edge.src}\t{edge.dst}" for edge in edges)
+
+
 def test_search_writes_tuples_quarantines_and_reports_progress(spark, dirty, out, caplog):
     with caplog.at_level("INFO", logger="hopgraph"):
         edge_files.search_edge_files(spark, dirty, "1", out, single_file=True)

@@ -13,8 +13,7 @@ from hopgraph.models import distance_model, embeddings, follow_back, home_area,
 from hopgraph.queries import learned
 from hopgraph.sources.tables import read_tables
 from tests import brute_force
-from tests.graphs import by_id, edge_frame, frame, messy_graph, source_frame, table_rows
-from tests.test_streaming import event
+from tests.graphs import by_id, edge_frame, event, frame, messy_graph, source_frame, table_rows
 
 
 def test_spam_scores(spark, medium_dir, tmp_path):

@@ -37,7 +37,7 @@ def test_upserts_and_deletes_also_with_null_keys(spark, root, at_any_size):
 
 def test_a_batch_counts_once_even_across_a_compaction(spark, root, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
-    for batch_id in (0, 0, 1, 2, 2, 1, 3):
+    for batch_id in (0, 0, 1, 3, 3, 1, 2):
         deltas = counts(spark, ("a", 1), ("b", (-1) ** batch_id))
         KeyedTable(spark, root, ["id"]).add_counts(deltas, batch_id)
     current = KeyedTable(spark, root, ["id"]).read()

@@ -1,6 +1,5 @@
 """The streaming jobs batch by batch, with restarts and failures in between."""
 
-from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -15,7 +14,7 @@ from hopgraph.streaming.follower_counts import FollowerCounts
 from hopgraph.streaming.inbox import Inbox
 from hopgraph.streaming.live_distances import LiveDistances
 from hopgraph.streaming.replay import split_into_batches
-from tests.graphs import by_id, edge_frame, frame, messy_graph, rows_of, write_file
+from tests.graphs import by_id, edge_frame, event, frame, messy_graph, rows_of, write_file
 
 
 @pytest.fixture
@@ -32,10 +31,6 @@ def deliver(spark, inbox, table, rows):
     frame(spark, rows, table).coalesce(1).write.mode("append").parquet(inbox.path)
 
 
-def event(event_id, src, dst, kind, hour):
-    return event_id, src, dst, kind, datetime(2024, 3, 4, hour, 30, tzinfo=UTC)
-
-
 def crash_after_first_commit(monkeypatch, start_job):
     """Let a job commit to one table and then die, before Spark has recorded the batch as done."""
     commit = KeyedTable.commit
