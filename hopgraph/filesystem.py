@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The JVM's ``FileSystem`` and ``Path`` objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +25,29 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
+def can_splice(spark: SparkSession, folder: str, target: str) -> bool:
+    """Whether both paths lie on one file system that can join files itself, as HDFS does."""
+    (system, location), (other, _) = hadoop_path(spark, folder), hadoop_path(spark, target)
+    has_concat = system.hasPathCapability(location, "fs.capability.paths.concat")
+    return has_concat and system.getUri() == other.getUri()
+
+
+def splice(spark: SparkSession, folder: str, target: str) -> None:
+    """Join the part files in ``folder`` into the new file ``target``; HDFS moves no data for it."""
+    system, pattern = hadoop_path(spark, f"{folder}/part-*")
+    parts = [status.getPath() for status in system.globStatus(pattern) if status.getLen()]
+    _, joined = hadoop_path(spark, f"{folder}/joined")
+    system.create(joined, False).close()
+    if parts:
+        sources = spark.sparkContext._gateway.new_array(_path_class(spark), len(parts))
+        for at, part in enumerate(parts):
+            sources[at] = part
+        system.concat(joined, sources)
+    _, destination = hadoop_path(spark, target)
+    if not (system.mkdirs(destination.getParent()) and system.rename(joined, destination)):
+        raise OSError(f"could not create {target}")
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create a small JSON file, which readers see either whole or not at all."""
     system, location = hadoop_path(spark, path)
@@ -48,3 +71,7 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def _path_class(spark: SparkSession) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

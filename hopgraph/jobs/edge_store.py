@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.operators.edges import complete_edges
 from hopgraph.operators.events import deciding_events, invalid_events
-from hopgraph.plans.materialize import materialize
+from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources.keyed_table import KeyedTable
 from hopgraph.sources.versions import Versions
@@ -46,24 +46,26 @@ class EdgeStore:
 
         Args:
             batch_id: identifies the batch. One that is already in the table is skipped.
-            before_commit: receives ``(src, dst, present, was_present)`` for the edges that the
-                batch decides anew, to update a derived table. After a failure it is called again
-                with the same rows.
+            before_commit: receives the edges that the batch adds or removes, told apart by
+                ``present``, to update a derived table. After a failure it is called again with
+                the same rows.
         """
         if self._table.has_batch(batch_id):
             return
         self._rejected.once(invalid_events(events).write.parquet, number=batch_id)
         changes = self._newly_decided(events)
         if before_commit is not None:
-            before_commit(changes)
-        self._table.commit(changes.drop("was_present"), batch_id=batch_id)
+            before = self._table.lookup(changes).selectExpr("src", "dst", "present AS was_present")
+            compared = changes.df.join(before, self._table.keys, "left")
+            before_commit(compared.where("present <> coalesce(was_present, false)"))
+        self._table.commit(changes.df, batch_id=batch_id)
 
-    def _newly_decided(self, events: DataFrame) -> DataFrame:
+    def _newly_decided(self, events: DataFrame) -> Materialized:
+        """The events that outrank what is stored. The scan skips edges that no event touched."""
         decided = materialize(deciding_events(events))
-        stored = self._table.lookup(decided).selectExpr(
-            "src", "dst", "struct(event_ts, event_id) AS stored_event", "present AS was_present"
+        stored = self._table.lookup(decided, among="event_ts IS NOT NULL").selectExpr(
+            "src", "dst", "struct(event_ts, event_id) AS stored_event"
         )
-        is_newer = "stored_event.event_ts IS NULL OR struct(event_ts, event_id) > stored_event"
-        newer = decided.df.join(stored, ["src", "dst"], "left").where(is_newer)
-        changes = newer.drop("stored_event").fillna({"was_present": False})
-        return materialize(changes, like=decided).df
+        is_newer = "stored_event IS NULL OR struct(event_ts, event_id) > stored_event"
+        newer = decided.df.join(stored, self._table.keys, "left").where(is_newer)
+        return materialize(newer.drop("stored_event"), like=decided)

@@ -9,8 +9,8 @@ from hopgraph.models.features import degree_features
 from hopgraph.models.quality import Evaluated, held_out_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.events import valid_events
-from hopgraph.plans.materialize import materialize
-from hopgraph.plans.skew import join_both_ends, many_to_many
+from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.skew import join_both_ends, many_to_many, skew_join
 
 _EDGE = ["src", "dst"]
 
@@ -23,8 +23,8 @@ def follow_back_scores(edges: DataFrame, events: DataFrame, output_dir: str) ->
     neighbors.
     """
     require_absent(edges.sparkSession, output_dir)
-    pairs = materialize(E.pair_counts(E.proper_edges(edges))).df
-    one_way = pairs.where("n_up = 0 OR n_down = 0").selectExpr(
+    pairs = materialize(E.pair_counts(E.proper_edges(edges)))
+    one_way = pairs.df.where("n_up = 0 OR n_down = 0").selectExpr(
         "IF(n_up > 0, low, high) AS src", "IF(n_up > 0, high, low) AS dst"
     )
     described = materialize(join_both_ends(one_way, degree_features(edges))).df
@@ -42,20 +42,20 @@ def follow_back_scores(edges: DataFrame, events: DataFrame, output_dir: str) ->
     return Evaluated(rows, scored.quality)
 
 
-def _common_neighbors(described: DataFrame, pairs: DataFrame) -> DataFrame:
+def _common_neighbors(described: DataFrame, pairs: Materialized) -> DataFrame:
     """Count the accounts linked to both ends, walking only the less connected end's links."""
     src_is_smaller = (
         "greatest(src_log_followers, src_log_followed)"
         " < greatest(dst_log_followers, dst_log_followed)"
     )
     oriented = described.selectExpr(*_EDGE, f"IF({src_is_smaller}, src, dst) AS walked")
-    neighbors = pairs.selectExpr("stack(2, low, high, high, low) AS (walked, neighbor)")
+    neighbors = pairs.df.selectExpr("stack(2, low, high, high, low) AS (walked, neighbor)")
     other_end = "IF(walked = src, dst, src)"
     closing = many_to_many(oriented, neighbors, "walked").selectExpr(
         *_EDGE, f"least({other_end}, neighbor) AS low", f"greatest({other_end}, neighbor) AS high"
     )
     return (
-        closing.join(pairs.select("low", "high"), ["low", "high"], "semi")
+        skew_join(closing, pairs.select("low", "high"), ["low", "high"], "semi")
         .groupBy(*_EDGE)
         .agg(F.expr("log1p(count(1)) AS log_common"), F.expr("1D AS has_common"))
     )

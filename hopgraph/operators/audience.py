@@ -43,8 +43,9 @@ def audience_overlap(distances: DataFrame) -> DataFrame:
     Pairs are formed once per distinct combination of sources, not once per vertex. A combination
     of all sources with no vertex in it gives a row to the pairs that share nothing.
     """
-    sizes = _audience_sizes(distances)
-    all_sources = sizes.selectExpr("sort_array(collect_list(source_id)) AS sources", "0L AS n")
+    sizes = materialize(distances.groupBy("source_id").count(), few_rows=True)
+    _require_shortlist(sizes.rows)
+    all_sources = sizes.df.selectExpr("sort_array(collect_list(source_id)) AS sources", "0L AS n")
     shared = (
         _source_combinations(distances)
         .unionByName(all_sources)
@@ -54,8 +55,8 @@ def audience_overlap(distances: DataFrame) -> DataFrame:
         .agg(F.expr("sum(n) AS n_shared"))
     )
     for end in "ab":
-        size = sizes.selectExpr(f"source_id AS source_{end}", f"count AS n_{end}")
-        shared = shared.join(F.broadcast(size), f"source_{end}")
+        size = sizes.select(f"source_id AS source_{end}", f"count AS n_{end}")
+        shared = shared.join(size.hinted(), f"source_{end}")
     jaccard = "n_shared / (n_a + n_b - n_shared) AS jaccard"
     return shared.selectExpr("source_a", "source_b", "n_a", "n_b", "n_shared", jaccard)
 
@@ -66,7 +67,7 @@ def greedy_coverage(distances: DataFrame, n_picks: int) -> DataFrame:
     Ties go to the smallest id, and picking stops early once no source adds anything. The vertices
     are counted once per combination of sources; every pick then reads only those counts.
     """
-    id_type = _audience_sizes(distances).schema["source_id"].dataType.simpleString()
+    _require_shortlist(distances.select("source_id").distinct().count())
     uncovered = materialize(_source_combinations(distances)).df
     picks, n_covered = [], 0
     for pick_no in range(1, n_picks + 1):
@@ -77,6 +78,7 @@ def greedy_coverage(distances: DataFrame, n_picks: int) -> DataFrame:
         n_covered += best.n
         picks.append((pick_no, best.source_id, best.n, n_covered))
         uncovered = uncovered.where(~F.array_contains("sources", best.source_id))
+    id_type = dict(distances.dtypes)["source_id"]
     schema = f"pick_no INT, source_id {id_type}, n_added BIGINT, n_covered BIGINT"
     return distances.sparkSession.createDataFrame(picks, schema)
 
@@ -85,12 +87,9 @@ def _hop_histogram(distances: DataFrame) -> DataFrame:
     return distances.groupBy("source_id", "dist").agg(F.expr("count(1) AS n"))
 
 
-def _audience_sizes(distances: DataFrame) -> DataFrame:
-    """``(source_id, count)``, checked to be no longer than a shortlist."""
-    sizes = materialize(distances.groupBy("source_id").count())
-    if sizes.rows > MAX_SHORTLIST:
-        raise ValueError(f"expected at most {MAX_SHORTLIST} sources, got {sizes.rows}")
-    return sizes.df
+def _require_shortlist(n_sources: int) -> None:
+    if n_sources > MAX_SHORTLIST:
+        raise ValueError(f"expected at most {MAX_SHORTLIST} sources, got {n_sources}")
 
 
 def _source_combinations(distances: DataFrame) -> DataFrame:

@@ -1,8 +1,5 @@
 """Which accounts matter: by the rank that flows to them, and by the paths that cross them."""
 
-import itertools
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +12,11 @@ from hopgraph.operators.search import usable_sources
 from hopgraph.operators.traversal import AT_START, COUNT_PATHS, Rule, frontiers
 from hopgraph.plans.materialize import Materialized, Pile, materialize, supersede
 
-# Sampling goes on until the standard error of the total betweenness is below this share of it.
+# Path sampling goes on until the total has this relative standard error, and the leading
+# vertices have been hit this often on average.
 _TARGET_ERROR = 0.025
+_N_LEADERS = 10
+_HITS_PER_LEADER = 100
 _MAX_SAMPLE_GROWTH = 64
 # Which vertices can be the start and the end of a path.
 _PATH_ENDS = {"from_id": "n_followers > 0", "to_id": "n_followed > 0"}
@@ -83,37 +83,44 @@ def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0)
 
     Pairs are drawn uniformly, and for each one shortest path, uniformly, from the whole graph
     (Riondato and Kornaropoulos, 2016). The standard error of a value is at most
-    ``0.5 / sqrt(n_samples)`` however large the graph is. Where few pairs are connected, more are
-    drawn until the total is known to a few percent.
+    ``0.5 / sqrt(n_samples)`` however large the graph is. Where few pairs are connected, or no
+    vertex stands out, the sample is doubled until the total and the leaders are reliable too.
     """
-    n_eligible = {end: f"count_if({can_be})" for end, can_be in _PATH_ENDS.items()}
-    vertices = materialize(degrees(edges), metrics=n_eligible)
-    if vertices.rows < 3 or not vertices.metrics["from_id"]:
+    counts = {end: f"count_if({can_be})" for end, can_be in _PATH_ENDS.items()}
+    counts["n_relays"] = f"count_if({' AND '.join(_PATH_ENDS.values())})"
+    vertices = materialize(degrees(edges), metrics=counts)
+    if vertices.rows < 3 or not vertices.metrics["n_relays"]:
         return vertices.df.selectExpr("id", "0D AS betweenness")
 
-    crossings, n_drawn, total, squares = Pile(), 0, 0, 0
-    for batch_no in itertools.count():
+    crossed, n_drawn = Pile(), 0
+    while n_drawn < _MAX_SAMPLE_GROWTH * n_samples:
         batch_size = max(n_samples, n_drawn)
-        pairs = _draw_pairs(vertices, batch_size, salt=f"{seed}, {batch_no}")
-        paths = shortest_paths(edges, pairs)
-        inner = materialize(
-            paths.where("size(path) > 2").selectExpr("slice(path, 2, size(path) - 2) AS inner"),
-            metrics={"total": "sum(size(inner))", "squares": "sum(pow(size(inner), 2))"},
-        )
-        crossings.add(inner)
+        paths = shortest_paths(edges, _draw_pairs(vertices, batch_size, f"{seed}, {n_drawn}"))
+        relays = "slice(path, 2, size(path) - 2) AS relays"
+        crossed.add(materialize(paths.where("size(path) > 2").selectExpr(relays), few_rows=True))
         n_drawn += batch_size
-        total += inner.metrics["total"] or 0
-        squares += inner.metrics["squares"] or 0
-        error = math.sqrt(max(squares - total**2 / n_drawn, 0))
-        if (total and error <= _TARGET_ERROR * total) or n_drawn >= _MAX_SAMPLE_GROWTH * n_samples:
+        if _is_reliable(crossed.all.df, n_drawn):
             break
 
     # Only pairs with a possible start and end were drawn; all others have no path.
     drawable = vertices.metrics["from_id"] * vertices.metrics["to_id"]
     weight = drawable / (vertices.rows * (vertices.rows - 1)) / n_drawn
-    hits = crossings.all.df.selectExpr("explode(inner) AS id").groupBy("id").count()
-    estimate = f"least(1D, coalesce(count, 0) * {weight!r}D) AS betweenness"
-    return vertices.df.join(hits, "id", "left").selectExpr("id", estimate)
+    estimate = f"least(1D, coalesce(n_hits, 0) * {weight!r}D) AS betweenness"
+    return vertices.df.join(_hits(crossed.all.df), "id", "left").selectExpr("id", estimate)
+
+
+def _hits(crossed: DataFrame) -> DataFrame:
+    relays = crossed.selectExpr("explode(relays) AS id")
+    return relays.groupBy("id").agg(F.expr("count(1) AS n_hits"))
+
+
+def _is_reliable(crossed: DataFrame, n_drawn: int) -> bool:
+    """Whether the sample pins down both the total betweenness and who leads in it."""
+    total, squares = crossed.selectExpr("sum(size(relays))", "sum(pow(size(relays), 2))").first()
+    if not total or squares - total**2 / n_drawn > (_TARGET_ERROR * total) ** 2:
+        return False
+    leaders = _hits(crossed).orderBy(F.desc("n_hits")).take(_N_LEADERS)
+    return sum(row.n_hits for row in leaders) >= _N_LEADERS * _HITS_PER_LEADER
 
 
 def _draw_pairs(vertices: Materialized, n_pairs: int, salt: str) -> DataFrame:

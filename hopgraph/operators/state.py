@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.functions import colors
-from hopgraph.functions.colors import GRAY, IS_GRAY
+from hopgraph.functions.colors import BLACK, GRAY, IS_GRAY
 from hopgraph.functions.lists import NEIGHBORS_TEXT, REAL_NEIGHBORS
 from hopgraph.operators.edges import VertexId
 from hopgraph.operators.graph import Graph
@@ -120,8 +120,8 @@ def advance(
         marks: the state's marks, with the gray rows as ``active``.
         store: given the previous marks and the plan of the next, keeps those in the same way.
     """
-    # Spread the entries of long lists over all tasks before any round reads them.
-    edges = edges_of(state.where(f"{colors.shade_sql()} < 2")).repartition("src", "dst")
+    # Black vertices never offer again. The shuffle spreads long lists over all tasks.
+    edges = edges_of(state.where(f"{colors.KNOWN_COLOR} <> '{BLACK}'")).distinct()
     with Graph(edges) as graph:
         while True:
             offers = graph.expand(marks.active).selectExpr("id", *_OFFER)

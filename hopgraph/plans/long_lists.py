@@ -64,7 +64,7 @@ def _split_lists(rows: DataFrame, hot_keys: HotKeys) -> DataFrame:
     return (
         runs.repartitionByRange(hot_keys.total_rows // length + 1, "id", "entry", "skipped")
         .withColumn("range_no", F.spark_partition_id().cast("bigint"))
-        .withColumn("cut_no", F.expr(f"{position} div {length}"))
+        .withColumn("cut_no", F.expr(f"coalesce({position} div {length}, 0)"))
         .groupBy("id", "range_no", "cut_no")
         .agg(F.expr(f"{entries} AS entries"))
         .selectExpr("id", "shiftleft(range_no, 32) + cut_no AS part_no", "entries")

@@ -95,11 +95,12 @@ def materialize(
         shared_folder(spark)
         stored = watched.checkpoint()
     else:
-        chain = 0
+        chain, writer = 0, watched.write
         if path is None:
             scratch = ScratchFolder(spark)
-            path = scratch.path
-        watched.write.parquet(path)
+            # Loop state is mostly ids and scores, for which building dictionaries is wasted work.
+            path, writer = scratch.path, writer.option("parquet.enable.dictionary", "false")
+        writer.parquet(path)
         stored = spark.read.schema(df.schema).parquet(path)
 
     seen = observation.get

@@ -121,10 +121,10 @@ def shortest_path_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHORTEST_PATH_TREE_SQL = f"""
 WITH RECURSIVE {sql.hops("reached")},
-parents AS (
-    SELECT dst AS id, min(src) AS parent
-    FROM follows JOIN reached a ON a.id = src JOIN reached b ON b.id = dst
-    WHERE b.dist = a.dist + 1 GROUP BY dst),
+steps AS (
+    SELECT dst AS id, dist + 1 AS dist, min(src) AS parent
+    FROM follows JOIN reached ON reached.id = src GROUP BY 1, 2),
+parents AS (SELECT id, parent FROM steps JOIN reached USING (id, dist)),
 tree(id, dist, parent, path) AS (
     SELECT id, dist, NULL::BIGINT, [id] FROM reached WHERE dist = 0
     UNION ALL

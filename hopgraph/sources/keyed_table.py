@@ -54,13 +54,17 @@ class KeyedTable:
             rows = everything.join(newer.hinted().alias("other"), outdated, "anti")
         return rows.where("NOT is_deleted").drop("is_deleted", "version_no")
 
-    def lookup(self, wanted: Materialized) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``. If that is small, only they move."""
+    def lookup(self, wanted: Materialized, among: str = "true") -> DataFrame:
+        """The current rows whose keys occur in ``wanted``. If that is small, only they move.
+
+        ``among`` is pushed into the scan. It must be a condition that no update makes false again.
+        """
         keys = wanted.select(*self.keys).hinted().alias("other")
         history = reduce(DataFrame.unionByName, map(self._load, self._live_versions()))
         newest = f"max(version_no) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
         return (
-            history.alias("mine")
+            history.where(among)
+            .alias("mine")
             .join(keys, self._same_key(), "semi")
             .selectExpr("*", newest)
             .where("version_no = newest AND NOT is_deleted")

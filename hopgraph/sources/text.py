@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hopgraph import filesystem
+from hopgraph.plans.scratch import ScratchFolder
+
 log = logging.getLogger(__name__)
 
 
@@ -53,10 +56,21 @@ def with_file_names(text: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the ``line`` column as UTF-8 text into a new folder.
 
-    With ``single_file`` the lines are still computed in parallel; one last task copies them out.
+    A ``single_file`` is written in parallel parts that the file system then joins. Where it cannot
+    do that, the lines are still computed in parallel, and one last task copies them out.
     """
-    text = lines.select("line")
-    (text.repartition(1) if single_file else text).write.text(path)
+    spark, text = lines.sparkSession, lines.select("line")
+    if not single_file:
+        text.write.text(path)
+        return
+    filesystem.require_absent(spark, path)
+    parts = ScratchFolder(spark)
+    if filesystem.can_splice(spark, parts.path, path):
+        text.write.text(parts.path)
+        filesystem.splice(spark, parts.path, f"{path}/part-00000.txt")
+        parts.remove()
+    else:
+        text.repartition(1).write.text(path)
 
 
 def quarantine_beside(output_dir: str) -> str:

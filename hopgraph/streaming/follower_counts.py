@@ -38,7 +38,7 @@ class FollowerCounts:
         """Take in one batch. Counts commit before edges, so a repeat sees the same changes."""
 
         def move_counts(changes: DataFrame) -> None:
-            moves = _per_user(changes.where("present <> was_present"), "IF(present, 1, -1)")
+            moves = _per_user(changes, "IF(present, 1, -1)")
             self._counts.add_counts(moves.where("n_followers <> 0"), batch_id)
 
         self._edges.apply(events, batch_id, before_commit=move_counts)

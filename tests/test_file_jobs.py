@@ -10,7 +10,7 @@ from hopgraph.jobs import edge_files, state_files
 from hopgraph.queries.many_sources import snowball_sample
 from hopgraph.queries.single_source import neighborhood_subgraph
 from hopgraph.sources import edge_text
-from hopgraph.sources.text import MalformedInputError
+from hopgraph.sources.text import MalformedInputError, write_lines
 from tests.graphs import WITH_SINKS, by_id, file_lines, file_stamps, frame, rows_of, write_file
 
 EDGE_LINES = [f"{src}\t{dst}" for src, dst in WITH_SINKS]
@@ -98,6 +98,28 @@ def test_search_writes_tuples_quarantines_and_reports_progress(spark, dirty, out
     assert progress == ["round 1", "round 2", "round 3"]
 
 
+@pytest.fixture
+def file_system_that_can_concat(spark):
+    settings = spark._jsc.hadoopConfiguration()
+    overrides = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    for name, value in overrides.items():
+        settings.set(name, value)
+    yield
+    for name in overrides:
+        settings.unset(name)
+
+
+@pytest.mark.parametrize("n_lines", [0, 2, 1_000])
+def test_a_single_file_is_spliced_from_parts(spark, out, file_system_that_can_concat, n_lines):
+    lines = spark.range(n_lines, numPartitions=4).selectExpr("concat('é', id) AS line")
+    write_lines(lines, out, single_file=True)
+    assert [file.name for file in Path(out).iterdir()] == ["part-00000.txt"]
+    assert file_lines(out) == sorted(f"é{at}" for at in range(n_lines))
+
+
 JOBS = {
     "search": lambda spark, a, b, **kw: edge_files.search_edge_files(spark, a, "1", b, **kw),
     "init": lambda spark, a, b, **kw: edge_files.write_initial_state(spark, a, "1", b, **kw),
@@ -151,8 +173,6 @@ def test_exported_state_reads_back(spark, tmp_path, out, infinity):
 
 
 def test_two_phases_restart_after_a_failed_round(spark, dirty, out, monkeypatch):
-    write_lines = state_files.write_lines
-
     def fail_in_round_three(lines, path):
         if path.endswith("round-00003"):
             write_file(Path(path), "part-0.txt", ["1\t99|GRIS|torn"])
