@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hopgraph.plans.materialize import Materialized, stack
 from hopgraph.plans.sizes import row_bytes_sql, task_count
@@ -29,7 +30,7 @@ class Graph:
         self._owned: DataFrame | None = None
         if edges.storageLevel == StorageLevel.NONE:
             self._owned = edges.persist()
-        size, n_partitions, self.approx_users = (
+        size, n_partitions, self._approx_users = (
             edges.selectExpr("*", "spark_partition_id() AS partition_no")
             .selectExpr(
                 f"coalesce(sum({row_bytes_sql(edges.schema)}), 0)",
@@ -42,7 +43,8 @@ class Graph:
         self.edges = edges.coalesce(self._n_tasks)
         if 2 * n_partitions < min(self._n_tasks, spark.sparkContext.defaultParallelism):
             # A few well-compressed files would leave most cores idle in every round.
-            self.edges = self._cache_instead(edges.repartition(self._n_tasks))
+            spread = edges.repartition(self._n_tasks, "src", "dst", F.spark_partition_id())
+            self.edges = self._cache_instead(spread)
 
     def __enter__(self) -> Graph:
         return self
@@ -63,9 +65,16 @@ class Graph:
         """
         return self._join(frontier, "inner").withColumnRenamed("dst", "id")
 
-    def beyond(self, frontier: Materialized, expanded: Materialized) -> Graph:
-        """The graph without the edges that lead to a vertex on or behind the frontier."""
-        visited = stack([part.select("id AS dst") for part in (expanded, frontier)])
+    def is_mostly_spent(self, n_expanded: int, n_on_frontier: int) -> bool:
+        """Whether a search has come so far that its many small last rounds should skip the rest."""
+        return n_expanded >= max(self._approx_users / 2, 3 * n_on_frontier)
+
+    def beyond(self, expanded: Materialized, *frontier: Materialized) -> Graph:
+        """The graph without the edges into vertices that have nothing more to receive.
+
+        The ``expanded`` ones have nothing more to send either; those on the ``frontier`` do.
+        """
+        visited = stack([part.select("id AS dst") for part in (expanded, *frontier)])
         remaining = self.edges
         if not visited.small:
             # Most such edges leave an expanded vertex, and can go without being shuffled.

@@ -7,13 +7,15 @@ lanes go into further *blocks* of 64.
 """
 
 import itertools
+from collections.abc import Iterator
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators import edges as E
 from hopgraph.operators.graph import Graph
-from hopgraph.plans.materialize import Pile, materialize
+from hopgraph.plans.materialize import Materialized, Pile, materialize
 from hopgraph.plans.numbering import number_rows
 from hopgraph.plans.skew import skew_join
 
@@ -49,20 +51,12 @@ def search_lanes(
     offers = _as_masks(starts, "offered")
     if barred is not None:
         offers = offers.unionByName(_as_masks(barred, "seen"))
-    state = materialize(_absorb(offers), active="fresh <> 0", metrics={"in_use": "bit_or(fresh)"})
-    n_bits = ((state.metrics["in_use"] or 1) % 2**LANES_PER_BLOCK).bit_length()
-
+    first = _store(_absorb(offers), moving=-1)
+    n_bits = ((first.metrics["moving"] or 1) % 2**LANES_PER_BLOCK).bit_length()
+    later = itertools.islice(_later_states(graph, first, open_lanes), max_hops)
     arrivals = Pile()
-    for hop in itertools.count():
+    for hop, state in enumerate([first, *later]):
         arrivals.add(state.active.select("block", "id", "fresh", f"{hop}L AS dist"))
-        if hop == max_hops or not state.active.rows:
-            break
-        sent = graph.expand(state.active.select("block", "id", "fresh"))
-        offers = sent.selectExpr("block", "id", "0L AS seen", f"fresh & ({open_lanes}) AS offered")
-        kept = state.df.selectExpr("block", "id", "seen", "0L AS offered")
-        merged = _absorb(kept.unionByName(offers.where("offered <> 0")))
-        state = materialize(merged, like=state, active="fresh <> 0")
-
     return (
         arrivals.all.df.selectExpr("*", f"explode(sequence(0, {n_bits - 1})) AS bit")
         .where("getbit(fresh, bit) = 1")
@@ -93,6 +87,36 @@ def search_from_each(
     return named.selectExpr("source_id", "* EXCEPT (source_id, lane)")
 
 
+def _later_states(graph: Graph, state: Materialized, mask: str) -> Iterator[Materialized]:
+    """Yield the masks after each round, until no lane moves any more."""
+    with ExitStack() as shrunken_graphs:
+        while state.active.rows:
+            moving, kept = state.metrics["moving"], state.df
+            if graph.is_mostly_spent(state.metrics["n_finished"], state.active.rows):
+                finished = state.where(_is_finished(moving))
+                graph = shrunken_graphs.enter_context(graph.beyond(finished))
+                kept = kept.where(f"NOT ({_is_finished(moving)})")
+            sent = graph.expand(state.active.select("block", "id", "fresh"))
+            offers = sent.selectExpr("block", "id", "0L AS seen", f"fresh & ({mask}) AS offered")
+            masks = kept.selectExpr("block", "id", "seen", "0L AS offered").unionByName(offers)
+            state = _store(_absorb(masks.where("seen | offered <> 0")), moving, like=state)
+            yield state
+
+
+def _store(masks: DataFrame, moving: int, like: Materialized | None = None) -> Materialized:
+    """Keep a round's masks. Finished vertices are counted only if one block holds all lanes."""
+    metrics = {
+        "moving": "bit_or(fresh)",
+        "n_finished": f"IF(max(block) = 0, count_if({_is_finished(moving)}), 0)",
+    }
+    return materialize(masks, like=like, active="fresh <> 0", metrics=metrics)
+
+
+def _is_finished(moving: int) -> str:
+    """A vertex that has passed on all lanes that still move will neither receive nor send again."""
+    return f"fresh = 0 AND {moving}L & ~seen = 0"
+
+
 def _as_masks(rows: DataFrame, column: str) -> DataFrame:
     bit = f"shiftleft(1L, CAST(lane % {LANES_PER_BLOCK} AS INT))"
     masks = (f"{bit if name == column else '0L'} AS {name}" for name in ("seen", "offered"))

@@ -46,6 +46,11 @@ class Rule:
         """The columns that identify a visit."""
         return [*self.lanes, "id"]
 
+    @property
+    def visits_once(self) -> bool:
+        """Whether a vertex is done with for good after one visit."""
+        return not self.lanes and not self.lowers
+
     @property
     def remembered(self) -> list[str]:
         """The columns of past visits that decide whether an offer is news."""
@@ -83,8 +88,9 @@ def frontiers(
     visited = Pile([part.select(*rule.remembered) for part in known])
     with ExitStack() as shrunken_graphs:
         while frontier.rows:
-            if _tail_begins(graph, rule, frontier, visited.all):
-                graph = shrunken_graphs.enter_context(graph.beyond(frontier, visited.all))
+            n_expanded = visited.all.rows if visited.all else 0
+            if rule.visits_once and graph.is_mostly_spent(n_expanded, frontier.rows):
+                graph = shrunken_graphs.enter_context(graph.beyond(visited.all, frontier))
                 visited = Pile()
             else:
                 visited.add(frontier.select(*rule.remembered))
@@ -117,15 +123,6 @@ def traverse(
     return visits.all
 
 
-def _tail_begins(
-    graph: Graph, rule: Rule, frontier: Materialized, expanded: Materialized | None
-) -> bool:
-    """Whether most of the graph is used up, so that the many small last rounds should skip it."""
-    if rule.lanes or rule.lowers or expanded is None:
-        return False
-    return expanded.rows >= max(graph.approx_users / 2, 3 * frontier.rows)
-
-
 def _new_visits(
     offers: DataFrame, visited: Materialized | None, rule: Rule, frontier: Materialized
 ) -> DataFrame:

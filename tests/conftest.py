@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.log.level": "ERROR",
         }
     )

@@ -11,6 +11,8 @@ from hopgraph.queries import many_sources, whole_graph
 from tests import brute_force
 from tests.graphs import by_id, edge_frame, frame, messy_graph, source_frame, table_rows
 
+PAIRS = "pair_id BIGINT, from_id BIGINT, to_id BIGINT"
+
 
 def assert_shortest_paths(edges, requests, answers):
     lists, users = brute_force.followers(edges), {src for src, _ in edges} - {None}
@@ -67,7 +69,7 @@ def test_the_stored_index_is_compact_and_exact(spark, small_dir):
 def test_each_shortest_path_is_drawn_equally_often(spark):
     # Three of the four paths share vertex 5, so choosing evenly at each fork would be biased.
     edges = [(1, 2), (1, 3), (1, 4), (2, 5), (3, 5), (4, 5), (4, 6), (5, 7), (6, 7), (7, 8), (8, 9)]
-    asked = spark.range(2_000).selectExpr("id AS pair_id", "1L AS from_id", "9L AS to_id")
+    asked = frame(spark, [(at, 1, 9) for at in range(2_000)], PAIRS)
     found = pairs.shortest_paths(edge_frame(spark, edges), asked)
     drawn = Counter(map(tuple, by_id(found).values()))
     assert len(drawn) == 4 and all(420 < count < 580 for count in drawn.values())
@@ -77,7 +79,7 @@ def test_paths_through_giants_are_drawn_as_often_as_others(spark, as_if_large):
     # Vertices 2 and 3 are giants. One path crosses both, two cross one, and one crosses none.
     edges = [(1, 2), (1, 4), (2, 3), (2, 5), (4, 3), (4, 5), (3, 6), (5, 6)]
     edges += [(giant, follower) for giant in (2, 3) for follower in range(10, 20)]
-    asked = spark.range(2_000).selectExpr("id AS pair_id", "1L AS from_id", "6L AS to_id")
+    asked = frame(spark, [(at, 1, 6) for at in range(2_000)], PAIRS)
     found = pairs.shortest_paths(edge_frame(spark, edges), asked)
     drawn = Counter(tuple(path[1:-1]) for path in by_id(found).values())
     assert len(drawn) == 4 and all(420 < count < 580 for count in drawn.values())

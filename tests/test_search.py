@@ -84,7 +84,7 @@ def test_depth_has_no_limit(spark):
 
 def test_a_huge_star(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    star = spark.range(1, 100_001).selectExpr("0L AS src", "id AS dst")
+    star = spark.range(1, 100_001).selectExpr("0L AS src", "id AS dst").checkpoint()
     assert by_id(search.bfs(star, 0).groupBy("dist").count()) == {0: 1, 1: 100_000}
 
 
