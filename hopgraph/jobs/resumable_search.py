@@ -11,11 +11,13 @@ from hopgraph.operators.edges import VertexId
 from hopgraph.operators.graph import Graph
 from hopgraph.operators.traversal import AT_START, frontiers
 from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def resumable_search(
     edges: DataFrame, source: VertexId | None, work_dir: str, *, stop_after: int | None = None
 ) -> DataFrame | None:

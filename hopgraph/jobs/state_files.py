@@ -1,6 +1,8 @@
 """Jobs that read, write and advance searches kept as state text files."""
 
+import itertools
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -85,15 +87,7 @@ def run_state_files(
     if strict:
         parsed.require_clean()
     Versions(spark, output_root, "rejected").once(parsed.quarantine, state_dir=state_dir)
-
-    rounds = Versions(spark, output_root, "round", first=1)
-    last = rounds.latest()
-    if last is None:
-        last = _run_rounds(parsed.accepted, rounds, first_round=1)
-    elif not last.facts["unchanged"]:
-        last = _run_rounds(_read_round(spark, last), rounds, first_round=last.number + 1)
-    log.info("the state stopped changing after %d rounds", last.number)
-    return Fixpoint(last.number, last.path, _read_round(spark, last))
+    return _run_to_end(spark, output_root, lambda: _merge_lines(parsed.accepted))
 
 
 def two_phase_search(
@@ -109,7 +103,7 @@ def two_phase_search(
         input_dir=input_dir,
         source=source,
     )
-    return run_state_files(spark, initial.path, output_root)
+    return _run_to_end(spark, output_root, lambda: _read_state(spark, initial))
 
 
 def _writable(
@@ -120,31 +114,50 @@ def _writable(
     return screened.quarantine(quarantine_dir or quarantine_beside(output_dir))
 
 
-def _read_round(spark: SparkSession, stored: Version) -> DataFrame:
+def _read_state(spark: SparkSession, stored: Version) -> DataFrame:
     return state_text.parse_state_lines(read_lines(spark, stored.path)).accepted
 
 
+def _merge_lines(rows: DataFrame) -> DataFrame:
+    """One row per id: the smallest distance, the darkest color and all list entries, sorted."""
+    lists = adjacency_text(S.edges_of(state_text.with_list_arrays(rows)))
+    return S.with_lists(S.best_marks(rows), lists)
+
+
 @scratch_scope()
-def _run_rounds(rows: DataFrame, rounds: Versions, first_round: int) -> Version:
-    """Write round after round. The lists are put in order once, and never shuffled again.
+def _run_to_end(
+    spark: SparkSession, output_root: str, first_state: Callable[[], DataFrame]
+) -> Fixpoint:
+    """Go on from the last complete round, or from ``first_state`` if there is none."""
+    rounds = Versions(spark, output_root, "round", first=1)
+    last = rounds.latest()
+    if last is None:
+        _write_rounds(first_state(), rounds, first_round=1)
+    elif not last.facts["unchanged"]:
+        _write_rounds(_read_state(spark, last), rounds, first_round=last.number + 1)
+    last = rounds.latest()
+    log.info("the state stopped changing after %d rounds", last.number)
+    return Fixpoint(last.number, last.path, _read_state(spark, last))
+
+
+def _write_rounds(state: DataFrame, rounds: Versions, first_round: int) -> None:
+    """Write round after round. The lists are laid out once, and never shuffled again.
 
     A round changes the state exactly if it starts with a gray vertex, since that one turns black.
     Counting gray rows while writing therefore replaces comparing two whole states.
     """
-    lists = materialize(adjacency_text(S.edges_of(state_text.with_list_arrays(rows))))
-    marks = materialize(S.best_marks(rows), active=IS_GRAY)
-    n_gray, round_no = marks.active.rows, first_round
-    with pinned(lists, "id") as list_table:
-        state = S.with_lists(marks.df, list_table)
-        while True:
-            following = S.with_lists(S.next_marks(state_text.with_list_arrays(state)), list_table)
+    start = materialize(state, active=IS_GRAY)
+    state, n_gray = start.df, start.active.rows
+    with pinned(start.select("id", "neighbors"), "id") as lists:
+        for round_no in itertools.count(first_round):
+            unchanged = round_no > 1 and n_gray == 0
+            following = S.with_lists(S.next_marks(state_text.with_list_arrays(state)), lists)
             seen = Observation()
             counted = following.observe(seen, F.expr(f"count_if({IS_GRAY}) AS n_gray"))
             path = rounds.free_path(round_no)
             write_lines(state_text.state_lines(counted), path)
-            stored = rounds.seal(round_no, path, unchanged=round_no > 1 and n_gray == 0)
-            n_gray = seen.get["n_gray"]
+            stored = rounds.seal(round_no, path, unchanged=unchanged)
+            state, n_gray = _read_state(state.sparkSession, stored), seen.get["n_gray"]
             log.info("round %d: %d on the frontier", round_no, n_gray)
-            if stored.facts["unchanged"]:
-                return stored
-            state, round_no = _read_round(rows.sparkSession, stored), round_no + 1
+            if unchanged:
+                return
