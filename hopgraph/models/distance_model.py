@@ -6,34 +6,35 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.filesystem import require_absent
-from hopgraph.models.quality import Evaluated, held_out_sql, report
+from hopgraph.filesystem import exists, require_absent
+from hopgraph.models.quality import held_out_sql, report
 from hopgraph.operators import edges as E
 from hopgraph.operators.graph import Graph
 from hopgraph.operators.lanes import ALTERNATING_DIRECTIONS, search_lanes
 from hopgraph.operators.profile import degrees
-from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.materialize import materialize
 from hopgraph.plans.numbering import number_rows
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.plans.skew import skew_join
 
 _FEATURES = ["detour", "n_best_detours", "gap", "a_out", "b_in"]
 _NO_PATH = -1
 
 
-def estimate_distances(
+@scratch_scope()
+def train_distance_model(
     edges: DataFrame,
     sources: DataFrame,
-    requests: DataFrame,
     output_dir: str,
     n_landmarks: int = 6,
     n_random_starts: int = 8,
-) -> Evaluated:
-    """``(request_id, estimate)`` for each request; null if an id is null or not in the graph.
+) -> dict[str, float | None]:
+    """Save in ``output_dir`` all that ``estimate_distances`` needs; return the held-out error.
 
     The best-connected vertices serve as landmarks, and a pair is described by its distances to
     and from them. Exact searches from the ``sources`` and from a few random vertices supply the
-    training pairs. A regression tree, saved as ``<output_dir>/model``, learns by how much the
-    true distance undercuts the shortest detour through a landmark.
+    training pairs. A regression tree learns by how much the true distance undercuts the shortest
+    detour through a landmark.
     """
     require_absent(edges.sparkSession, output_dir)
     vertices = materialize(degrees(edges)).df
@@ -42,28 +43,34 @@ def estimate_distances(
     drawn = vertices.where("n_followers > 0").orderBy(F.xxhash64("id")).limit(n_random_starts)
     # From a landmark every detour is exact, so its pairs would teach nothing.
     starts = drawn.select("id").union(sources.select("source_id")).subtract(landmarks)
-    profiles, known = _search(edges, vertices, landmarks, starts, n_landmarks)
+    legs, known = _search(edges, vertices, landmarks, starts, n_landmarks)
+    profiles = materialize(legs, path=f"{output_dir}/profiles").df
 
     examples = materialize(
-        _describe(known, profiles, n_landmarks)
+        _describe(known, profiles)
         .withColumn("held_out", F.expr(held_out_sql("xxhash64(from_id, to_id)")))
         .groupBy(*_FEATURES, "dist", "held_out")
         .agg(F.expr("count(1) AS n_pairs")),
         active="NOT held_out",
     )
-    model = _train(examples.active.df, f"{output_dir}/model") if examples.active.rows else None
-
-    tested = _predict(model, examples.df.where("held_out"))
+    if examples.active.rows:
+        _fit(examples.active.df).save(f"{output_dir}/model")
+    tested = _predict(output_dir, examples.df.where("held_out"))
     error = tested.selectExpr("sum(n_pairs * abs(hops - dist)) / sum(n_pairs)").first()[0]
-    answers = _predict(model, _describe(requests, profiles, n_landmarks))
+    return report(tested, output_dir, held_out_mean_absolute_error=error).quality
+
+
+def estimate_distances(trained_dir: str, requests: DataFrame) -> DataFrame:
+    """``(request_id, estimate)`` for each request; null if an id is null or not in the graph."""
+    profiles = requests.sparkSession.read.parquet(f"{trained_dir}/profiles")
+    answers = _predict(trained_dir, _describe(requests, profiles))
     estimates = answers.selectExpr("request_id", "IF(from_id = to_id, 0D, hops) AS estimate")
-    rows = requests.select("request_id").join(estimates, "request_id", "left")
-    return report(rows, output_dir, held_out_mean_absolute_error=error)
+    return requests.select("request_id").join(estimates, "request_id", "left")
 
 
 def _search(
     edges: DataFrame, vertices: DataFrame, landmarks: DataFrame, starts: DataFrame, n_landmarks: int
-) -> tuple[Materialized, DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     """Search both ways from the landmarks and forward from the starts, in one loop.
 
     Returns every vertex's profile, which is its distance ``in_<k>`` from and ``out_<k>`` to each
@@ -89,27 +96,24 @@ def _search(
     everyone = vertices.select("id").unionByName(at_landmarks, allowMissingColumns=True)
     origins = start_lanes.select("lane", "id AS from_id")
     known = skew_join(visits.where("dist > 0"), origins, ["lane"])
-    profiles = materialize(everyone.groupBy("id").agg(*legs))
-    return profiles, known.selectExpr("from_id", "id AS to_id", "dist")
+    return everyone.groupBy("id").agg(*legs), known.selectExpr("from_id", "id AS to_id", "dist")
 
 
-def _describe(pairs: DataFrame, profiles: Materialized, n_landmarks: int) -> DataFrame:
+def _describe(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the features to each pair whose two ends are vertices."""
-
-    def profile_of(end: str, side: str) -> Materialized:
-        legs = (f"{leg} AS {side}_{leg}" for leg in profiles.df.columns[1:])
-        return profiles.select(f"id AS {end}", *legs)
+    legs = profiles.columns[1:]
 
     def per_landmark(template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(k=k) for k in range(n_landmarks))
-
-    # Pairs have far fewer different starts than ends, so the starts' profiles are usually small.
-    in_use = pairs.select("from_id").distinct()
-    origins = profile_of("from_id", "a").df.join(in_use, "from_id", "semi")
-    with_ends = skew_join(pairs, profile_of("to_id", "b"), ["to_id"])
+        return separator.join(template.format(k=k) for k in range(len(legs) // 2))
+
+    joined = pairs
+    for end, side in (("to_id", "b"), ("from_id", "a")):
+        in_use = materialize(pairs.select(end).distinct())
+        renamed = profiles.selectExpr(f"id AS {end}", *(f"{leg} AS {side}_{leg}" for leg in legs))
+        needed = renamed.join(in_use.hinted(), end, "semi")
+        joined = skew_join(joined, needed, [end], keys_like=pairs)
     return (
-        skew_join(with_ends, origins, ["from_id"])
-        .selectExpr("*", f"least(NULL, {per_landmark('a_out_{k} + b_in_{k}')}) AS detour")
+        joined.selectExpr("*", f"least(NULL, {per_landmark('a_out_{k} + b_in_{k}')}) AS detour")
         .selectExpr(
             *pairs.columns,
             "detour",
@@ -122,19 +126,18 @@ def _describe(pairs: DataFrame, profiles: Materialized, n_landmarks: int) -> Dat
     )
 
 
-def _train(examples: DataFrame, model_dir: str) -> PipelineModel:
-    """Fit on all training pairs, which arrive counted by their features; return the saved copy."""
+def _fit(examples: DataFrame) -> PipelineModel:
+    """Fit on all training pairs, which arrive counted by their features."""
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     tree = DecisionTreeRegressor(labelCol="saving", weightCol="n_pairs", maxDepth=6, seed=0)
     training = examples.selectExpr("*", "CAST(detour - dist AS DOUBLE) AS saving")
-    Pipeline(stages=[assembler, tree]).fit(training).save(model_dir)
-    return PipelineModel.load(model_dir)
+    return Pipeline(stages=[assembler, tree]).fit(training)
 
 
-def _predict(model: PipelineModel | None, described: DataFrame) -> DataFrame:
-    """Add ``hops``, a whole number of at least 1. Without a model the detour stands as it is."""
-    if model is None:
-        savings = described.withColumn("prediction", F.lit(0.0))
+def _predict(trained_dir: str, described: DataFrame) -> DataFrame:
+    """Add ``hops``, a whole number of at least 1. Without a saved model the detour stands."""
+    if exists(described.sparkSession, f"{trained_dir}/model"):
+        savings = PipelineModel.load(f"{trained_dir}/model").transform(described)
     else:
-        savings = model.transform(described)
+        savings = described.withColumn("prediction", F.lit(0.0))
     return savings.withColumn("hops", F.expr("greatest(round(detour - prediction), 1D)"))

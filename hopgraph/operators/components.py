@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators import edges as E
+from hopgraph.operators.graph import Graph
+from hopgraph.operators.lanes import ALTERNATING_DIRECTIONS, search_lanes
 from hopgraph.operators.traversal import Rule, traverse
 from hopgraph.plans.materialize import Materialized, Pile, materialize, supersede
 from hopgraph.plans.skew import join_both_ends, skew_join
@@ -91,20 +93,33 @@ def _pivot_marks(edges: Materialized, pass_no: int) -> Materialized:
     through_paths = f"count_if(way = {E.FORWARD}) * CAST(count_if(way = {E.BACKWARD}) AS DOUBLE)"
     counted = two_way.groupBy(F.col("src").alias("id")).agg(F.expr(f"{through_paths} AS weight"))
     passable = materialize(counted.where("weight > 0"), like=edges)
-    pivots = passable.df
     if pass_no == 0:
-        pivots = pivots.selectExpr("max(struct(weight, id)).id AS id").dropna()
+        marks = _marks_of_one(two_way, passable.df.selectExpr("max(struct(weight, id)).id AS id"))
+    else:
+        marks = _marks_of_many(two_way, passable.df, pass_no)
+    return materialize(passable.df.select("id").join(marks, "id", "left"), like=passable)
+
+
+def _marks_of_one(two_way: DataFrame, pivot: DataFrame) -> DataFrame:
+    """Mark what a single pivot reaches, and what reaches it, by two plain searches in one loop."""
+    pivot_id = F.lit(pivot.first().id).cast(pivot.schema["id"].dataType)
+    starts = pivot.dropna().selectExpr("id", "explode(array(0, 1)) AS lane")
+    with Graph(two_way) as graph:
+        visits = search_lanes(graph, starts, open_lanes=ALTERNATING_DIRECTIONS)
+    return visits.groupBy("id").agg(
+        F.when(F.expr("bool_or(lane = 1)"), pivot_id).alias("ahead"),
+        F.when(F.expr("bool_or(lane = 0)"), pivot_id).alias("behind"),
+    )
+
+
+def _marks_of_many(two_way: DataFrame, pivots: DataFrame, pass_no: int) -> DataFrame:
+    """Spread all pivots both ways; each vertex keeps the one of lowest hash from either side."""
     rank = f"xxhash64({pass_no}, id) AS rank"
     start = pivots.selectExpr("id", "id AS pivot", rank, E.IN_BOTH_DIRECTIONS)
-    rule = Rule(
-        {"pivot": "min_by(pivot, rank)", "rank": "min(rank)"},
-        lanes=["direction"],
-        along=E.ALONG_DIRECTION,
-        lowers="rank" if pass_no else None,
-    )
-    visits = traverse(two_way, start, rule)
-    marks = visits.df.groupBy("id").agg(
+    carry = {"pivot": "min_by(pivot, rank)", "rank": "min(rank)"}
+    rule = Rule(carry, lanes=["direction"], along=E.ALONG_DIRECTION, lowers="rank")
+    visits = traverse(two_way, start, rule).df
+    return visits.groupBy("id").agg(
         F.expr(f"min_by(pivot, rank) FILTER (WHERE direction = {E.BACKWARD}) AS ahead"),
         F.expr(f"min_by(pivot, rank) FILTER (WHERE direction = {E.FORWARD}) AS behind"),
     )
-    return materialize(passable.df.select("id").join(marks, "id", "left"), like=passable)

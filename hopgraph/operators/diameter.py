@@ -14,6 +14,8 @@ from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.skew import skew_join
 
 _FIRST_PROBES = 4
+# Bounds a vertex's distance to every other that is no farther from the hub than itself.
+_LONGEST_AS_DEEPER_END = "least(cap, 2 * depth)"
 
 
 def diameter_bounds(edges: DataFrame, tolerance: float = 1.25) -> DataFrame:
@@ -61,7 +63,7 @@ def _tighten(graph: Graph, component: Materialized, tolerance: float) -> tuple:
     caps = component.df.selectExpr("id", "dist AS depth", f"{2 * component.rows}L AS cap")
     pairs, target, n_probes = [], 0, _FIRST_PROBES
     while True:
-        loose = caps.where(f"cap > {target} AND 2 * depth > {target}")
+        loose = caps.where(f"{_LONGEST_AS_DEEPER_END} > {target}")
         probes = loose.orderBy(F.desc("cap"), F.desc("depth"), F.xxhash64("id")).limit(n_probes)
         visits = search_from_each(graph, probes)
         eccentricities = materialize(
@@ -71,8 +73,7 @@ def _tighten(graph: Graph, component: Materialized, tolerance: float) -> tuple:
         lower, *ends = max(pairs)
         target = math.ceil(tolerance * lower)
         caps = _lower_caps(caps, skew_join(visits, eccentricities, ["source_id"]))
-        bound = f"max(IF(cap <= {target}, least(cap, 2 * depth), 2 * depth))"
-        upper = caps.selectExpr(bound).first()[0]
+        upper = caps.selectExpr(f"max({_LONGEST_AS_DEEPER_END})").first()[0]
         if upper <= target:
             return lower, upper, *sorted(ends)
         n_probes = min(4 * n_probes, LANES_PER_BLOCK)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.edges import complete_edges
+from hopgraph.plans.materialize import materialize
 
 _IS_VALID = (
     "src IS NOT NULL AND dst IS NOT NULL AND event_ts IS NOT NULL"
@@ -32,12 +33,12 @@ def deciding_events(events: DataFrame, *within: str) -> DataFrame:
 
 
 def edges_after(edges: DataFrame, events: DataFrame) -> DataFrame:
-    """The distinct edges that exist once all events are applied."""
-    untouched = complete_edges(edges).selectExpr("src", "dst", "CAST(NULL AS BOOLEAN) AS present")
-    return (
-        untouched.unionByName(deciding_events(events).select("src", "dst", "present"))
-        .groupBy("src", "dst")
-        .agg(F.expr("coalesce(max(present), true) AS present"))
-        .where("present")
-        .drop("present")
-    )
+    """The edges that exist once all events are applied. An edge may occur more than once.
+
+    While the unfollows are few, they are broadcast and the edges are not shuffled.
+    """
+    decided = materialize(deciding_events(events), active="NOT present")
+    removed = decided.active.select("src", "dst")
+    before = complete_edges(edges) if removed.small else complete_edges(edges).distinct()
+    kept = before.join(removed.hinted(), ["src", "dst"], "anti")
+    return kept.unionByName(decided.df.where("present").select("src", "dst"))

@@ -25,7 +25,14 @@ _MAX_CHECKPOINT_CHAIN = 6
 
 @dataclass(frozen=True)
 class Materialized:
-    """A stored result with upper bounds on its rows and on its bytes in memory."""
+    """A stored result of known size.
+
+    Attributes:
+        rows: its number of rows, or an upper bound if it was filtered afterwards.
+        size: likewise, its bytes in memory.
+        metrics: the aggregates that were evaluated while it was written.
+        active: a subset that was measured separately, such as a search's frontier.
+    """
 
     df: DataFrame
     rows: int

@@ -10,7 +10,7 @@ _POSITION_BITS = 33
 
 
 def number_rows(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``column``, holding each number from 0 to n - 1 once, in no particular order.
+    """Add ``column``, holding each number from 0 to n - 1 once, in the order of the rows.
 
     Positions within partitions are stored before they are counted, so a retried task cannot shift
     them. The running total covers one row per partition.

@@ -101,7 +101,7 @@ def edge_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EDGE_FILE_VALIDATION_SQL = r"""
-WITH judged AS (
+WITH checked AS (
     SELECT file_name, line_no,
            string_split(line, chr(9)) AS fields, regexp_extract_all(line, '[^ \t\f]+') AS tokens,
            len(fields) <> 2 AS bad_fields, len(tokens) < 2 AS bad_tokens,
@@ -112,7 +112,7 @@ SELECT file_name, count(*) AS n_lines,
        count(*) FILTER (bad_fields) AS n_bad_fields, count(*) FILTER (bad_tokens) AS n_bad_tokens,
        count(*) FILTER (differing) AS n_differing, count(*) FILTER (not_numeric) AS n_not_numeric,
        min(line_no) FILTER (bad_fields OR bad_tokens OR differing OR not_numeric) AS first_bad_line
-FROM judged GROUP BY file_name
+FROM checked GROUP BY file_name
 """
 
 

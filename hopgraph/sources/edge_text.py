@@ -81,10 +81,10 @@ def _screen(split: DataFrame, is_misshapen: str, complaint: str, reserved: str)
     if reserved:
         clashes = F.expr("concat(get(ids, 0), get(ids, 1))").rlike(f"[{re.escape(reserved)}]")
         reason = reason.when(clashes, "reserved character in an id")
-    judged = split.withColumn("reason", reason)
+    checked = split.withColumn("reason", reason)
     return Screened(
-        accepted=judged.where("reason IS NULL").selectExpr(
+        accepted=checked.where("reason IS NULL").selectExpr(
             "get(ids, 0) AS src", "nullif(get(ids, 1), '') AS dst"
         ),
-        rejected=judged.where("reason IS NOT NULL").drop("ids"),
+        rejected=checked.where("reason IS NOT NULL").drop("ids"),
     )

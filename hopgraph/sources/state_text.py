@@ -35,10 +35,10 @@ def parse_state_lines(lines: DataFrame) -> Screened:
     reason = F.when(~F.col("line").rlike(_STATE_LINE), "not id<TAB>dist|color|list").when(
         F.expr("try_cast(substring_index(value, '|', 1) AS BIGINT) IS NULL"), "distance too large"
     )
-    judged = split.withColumn("reason", reason)
+    checked = split.withColumn("reason", reason)
     return Screened(
-        accepted=_unpack(judged.where("reason IS NULL")),
-        rejected=judged.where("reason IS NOT NULL").drop("id", "value"),
+        accepted=_unpack(checked.where("reason IS NULL")),
+        rejected=checked.where("reason IS NOT NULL").drop("id", "value"),
     )
 
 
@@ -78,15 +78,15 @@ def screen_for_text(state: DataFrame, reserved: str) -> Screened:
         "CAST(id AS STRING) AS id", "dist", "color", "CAST(neighbors AS ARRAY<STRING>) AS neighbors"
     )
     reason = F.when(~F.coalesce(writable(F.col("id")), F.lit(False)), "unwritable id")
-    judged = typed.withColumn("reason", reason.when(F.col("dist") < 0, "negative distance"))
-    sound = judged.where("reason IS NULL").drop("reason")
+    checked = typed.withColumn("reason", reason.when(F.col("dist") < 0, "negative distance"))
+    sound = checked.where("reason IS NULL").drop("reason")
     bad_entries = sound.select(
         "id",
         F.explode(F.filter("neighbors", lambda entry: ~writable(entry))).alias("entry"),
         F.lit("unwritable entry").alias("reason"),
     )
     text = F.array_join(F.sort_array(F.filter("neighbors", writable)), ",")
-    bad_rows = judged.where("reason IS NOT NULL")
+    bad_rows = checked.where("reason IS NOT NULL")
     return Screened(
         accepted=sound.withColumn("neighbors", text),
         rejected=bad_rows.unionByName(bad_entries, allowMissingColumns=True),

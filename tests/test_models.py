@@ -130,7 +130,9 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     requests = frame(spark, [(1, 5, 6), (2, 5, 5), (3, 7, 7), (4, None, 5)], "distance_requests")
     scores = spam.spam_scores(accounts, edges, sources, str(tmp_path / "a"))
     areas = home_area.infer_home_areas(accounts, edges, str(tmp_path / "b"))
-    hops = distance_model.estimate_distances(edges, sources, requests, str(tmp_path / "c"))
+    quality = distance_model.train_distance_model(edges, sources, str(tmp_path / "c"))
+    hops = distance_model.estimate_distances(str(tmp_path / "c"), requests)
+    assert quality == {"held_out_mean_absolute_error": None}
     assert by_id(scores.rows) == {5: (True, 0.5), 6: (False, 0.5)}
     assert by_id(areas.rows) == {5: (True, None), 6: (False, None)}
-    assert by_id(hops.rows) == {1: 1, 2: 0, 3: None, 4: None}
+    assert by_id(hops) == {1: 1, 2: 0, 3: None, 4: None}

@@ -118,6 +118,16 @@ def test_more_sources_than_fit_one_mask(spark, at_any_size):
     assert rows_of(found) == sorted((s, v, d) for s in users for v, d in expected[s].items())
 
 
+def test_the_last_lane_goes_on_alone_after_the_others_have_ended(spark, at_any_size):
+    # Lane 63 is the sign bit. It leaves a finished star behind, with edges leading back into it.
+    edges = [(1, leaf) for leaf in range(10, 30)] + [(10, 2), (2, 3), (3, 11), (3, 4), (4, 1)]
+    starts = frame(spark, [(63, 1), (0, 29)], "lane BIGINT, id BIGINT")
+    with Graph(edge_frame(spark, edges)) as graph:
+        found = rows_of(search_lanes(graph, starts))
+    expected = brute_force.distances(brute_force.followers(edges), 1)
+    assert found == [(0, 29, 0), *((63, *visit) for visit in sorted(expected.items()))]
+
+
 def test_an_edge_can_be_open_to_a_range_of_lanes(spark):
     starts = spark.range(140).selectExpr("id AS lane", "1L AS id")
     with Graph(edge_frame(spark, [(1, 2)])) as graph:
