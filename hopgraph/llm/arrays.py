@@ -92,6 +92,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+def distinct_per_list(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A ragged array with each list sorted and without repeats."""
+    ordered, bounds = values.copy(), offsets.tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        ordered[start:end].sort()
+    new = np.append(changes(ordered), True)
+    new[offsets] = True
+    return ordered[new[:-1]], offsets_of(list_sums(new[:-1], offsets))
+
+
 def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The position of each value in an ascending array, or -1."""
     if not len(ordered):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.llm.arrays import changes, mix, offsets_of, runs, spread, window_minima
 from hopgraph.llm.parcels import PARCELS, Post, keyed_layout, records, shared_records
-from hopgraph.llm.tasks import Columns, map_groups, store, text_slices
+from hopgraph.llm.tasks import Columns, map_groups, store, text_slices, unused_name
 from hopgraph.llm.texts import Texts
 from hopgraph.plans.materialize import Materialized
 
@@ -42,27 +42,37 @@ def whole_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def total_bytes(texts: DataFrame) -> int:
+    """The size of all excerpts together."""
+    return texts.agg(F.sum(F.length("text"))).first()[0] or 0
+
+
 def read_spans(texts: DataFrame, spans: Materialized) -> DataFrame:
     """The excerpts of ``whole_texts`` that a span table names, in the same columns."""
     cut = "(s, e) -> named_struct('offset', s, 'text', substring(text, s + 1, e - s))"
-    joined = texts.join(_lookup(spans), ["doc_id", "version"])
+    joined = texts.join(lookup_side(spans), ["doc_id", "version"])
     return joined.selectExpr("doc_id", "version", f"inline(zip_with(starts, ends, {cut}))")
 
 
-def cut_spans(texts: DataFrame, spans: Materialized) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, spans, kept_bytes)`` plus any ``extra`` column of ``texts``."""
-    found = texts.join(_lookup(spans), ["doc_id", "version"], "left").withColumns(
-        {name: F.expr(f"coalesce({name}, array())") for name in ("starts", "ends")}
-    )
-    gap = "(s, e) -> CAST(substring(text, s + 1, e - s) AS STRING)"
-    gaps = f"zip_with(array_prepend(ends, 0), array_append(starts, length(text)), {gap})"
-    return found.selectExpr(
-        "* EXCEPT (version, offset, text, starts, ends)",
-        "CAST(length(text) AS BIGINT) AS n_bytes",
-        "aggregate(zip_with(starts, ends, (s, e) -> e - s), 0L, (a, n) -> a + n) AS n_removed",
-        "zip_with(starts, ends, (s, e) -> named_struct('start', s, 'end', e)) AS spans",
-        f"CAST(array_join({gaps}, '') AS BINARY) AS kept_bytes",
+def cut_spans(docs: DataFrame, spans: Materialized) -> DataFrame:
+    """The documents with ``n_removed`` bytes, their ``spans`` and the ``kept_bytes`` around them."""
+    holder = unused_name(docs)
+    found, text = F.col(holder), text_bytes()
+    table = lookup_side(spans.subset(spans.df.select(F.struct("*").alias(holder))))
+    same = (found.doc_id == F.col("doc_id")) & (found.version == F.hash(text))
+    starts, ends = F.coalesce(found.starts, F.array()), F.coalesce(found.ends, F.array())
+    ranges = F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), e.alias("end")))
+    gaps = F.zip_with(
+        F.array_prepend(ends, 0),
+        F.array_append(starts, F.length(text)),
+        lambda s, e: F.substring(text, s + 1, e - s).cast("string"),
     )
+    added = {
+        "n_removed": F.aggregate(ranges, F.lit(0).cast("bigint"), lambda n, r: n + r.end - r.start),
+        "spans": ranges,
+        "kept_bytes": F.array_join(gaps, "").cast("binary"),
+    }
+    return docs.join(table, same, "left").withColumns(added).drop(holder)
 
 
 def anchored_runs(
@@ -170,6 +180,6 @@ def span_table(parcels: DataFrame, by_document: Post) -> Materialized:
     return store(merged, covered=f"coalesce(sum({covered}), 0)")
 
 
-def _lookup(spans: Materialized) -> DataFrame:
-    """A span table as the build side of a join, so that the texts need not be sorted."""
-    return spans.hinted() if spans.small else spans.df.hint("shuffle_hash")
+def lookup_side(table: Materialized) -> DataFrame:
+    """A table as the build side of a join with texts, which then need not be sorted."""
+    return table.hinted() if table.small else table.df.hint("shuffle_hash")

@@ -28,7 +28,7 @@ from hopgraph.llm.arrays import find, mix, offsets_of, owners, runs, spread, win
 from hopgraph.llm.bwt import Interleave, Transform
 from hopgraph.llm.parcels import PARCELS, Post, bucket_count, buffered, records
 from hopgraph.llm.tasks import Columns, map_batches, map_groups, map_texts, text_slices
-from hopgraph.llm.texts import Texts
+from hopgraph.llm.texts import Texts, hash_ranges
 
 SHARDS_PER_RANGE = 4
 # The most crowded anchors that tasks are told about: 8 bytes each.
@@ -48,23 +48,24 @@ def remove_repeated_bytes(
 
     Texts are UTF-8 bytes and a null text is empty. Matches never cross documents, may overlap and
     are judged on the input. Every input row gets a result. Rows with the same id never count
-    against each other, a row without an id neither loses nor causes anything, and other columns
-    are ignored. A task needs memory in proportion to the longest text.
+    against each other, and a row without an id neither loses nor causes anything. A task needs
+    memory in proportion to the longest text.
 
     Args:
         crowded_segments: an anchor with about this many different segments is split by window.
             This only balances the work.
 
     Returns:
-        ``(doc_id, n_bytes, n_removed, spans, kept_bytes)``. ``spans`` are the maximal removed
-        ranges ``(start, end)``. A cut may fall inside a character, so what is kept stays binary.
+        The input with ``n_removed``, ``spans`` (the maximal removed ranges, as ``start`` and
+        ``end``) and ``kept_bytes``, which replace any columns of those names. A cut may fall
+        inside a character, so what is kept stays binary.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spark, texts = docs.sparkSession, S.whole_texts(docs)
     cutter = _Segmenter(min_bytes)
     cutter = replace(cutter, crowded=_crowded_anchors(texts, cutter, crowded_segments))
-    n_segments = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) * cutter.density
+    n_segments = S.total_bytes(texts) * cutter.density
     by_document = Post.sized(spark, S.SPAN, n_segments)
     suspects = S.span_table(S.shared_spans(texts, cutter, by_document, n_segments), by_document)
 
@@ -77,7 +78,7 @@ def remove_repeated_bytes(
 
     removed = S.span_table(map_groups(shards, "part", merge, PARCELS), by_document)
     suspects.discard()
-    return S.cut_spans(texts, removed)
+    return S.cut_spans(docs, removed)
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ class _Segmenter:
         keys, firsts, counts = S.anchored_runs(hashes, texts.offsets, self.width, self.anchor_width)
         split = find(self.crowded, keys) >= 0
         singles = spread(firsts[split], counts[split])
-        own_keys = texts.hash_ranges(singles, np.full(len(singles), self.width))
+        own_keys = hash_ranges(texts.data, singles, np.full(len(singles), self.width))
         return (
             np.concatenate([keys[~split], own_keys]),
             np.concatenate([firsts[~split], singles]),
@@ -123,7 +124,7 @@ def _crowded_anchors(texts: DataFrame, cutter: _Segmenter, threshold: int) -> np
     def segments(batch: pa.RecordBatch) -> Columns:
         part = Texts.of(batch["text"])
         keys, starts, ends = cutter(part)
-        contents = part.hash_ranges(starts, ends - starts)
+        contents = hash_ranges(part.data, starts, ends - starts)
         return {"anchor": keys.view(np.int64), "content": contents.view(np.int64)}
 
     fraction = min(1.0, _SEEN_AT_THRESHOLD / threshold)
@@ -152,7 +153,7 @@ def _transform_shards(excerpts: DataFrame, cutter: _Segmenter, n_ranges: int) ->
         lengths = (ends - starts).astype(np.int32)
         content = sliding_window_view(np.pad(texts.data, (0, len(columns))), len(columns))[starts]
         content *= columns < lengths[:, None]
-        shard = texts.hash_ranges(starts, lengths) % SHARDS_PER_RANGE
+        shard = hash_ranges(texts.data, starts, lengths) % SHARDS_PER_RANGE
         segments = records(layout, content=content, **S.locate(batch, texts, starts, ends))
         route = mix(keys) % n_ranges * SHARDS_PER_RANGE + shard
         return records(routed, route=route, segment=segments)

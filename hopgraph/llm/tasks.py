@@ -35,6 +35,14 @@ def valid_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.col(column).cast("string"))
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    name = "added"
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Row ranges that each hold about ``limit`` bytes of text or list entries, or one long row."""
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
@@ -63,9 +71,7 @@ def annotate(
 
     # The marking keeps Catalyst from evaluating it again for a filter on one of the fields.
     added = F.arrow_udf(evaluate, struct).asNondeterministic()(source)
-    holder = "added"
-    while holder in map(str.lower, rows.columns):
-        holder += "_"
+    holder = unused_name(rows)
     fields = {name: F.col(holder)[name] for name in struct.names}
     return rows.withColumn(holder, added).withColumns(fields).drop(holder)
 

@@ -15,6 +15,20 @@ SPACE = 0x20
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each range, read eight at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    octets = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    hashes = mix(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    rows, skip = np.repeat(long, n_more), 8 * spread(1, n_more)
+    more = octets[starts[rows] + skip] & _LOW_BYTES[np.minimum(lengths[rows] - skip, 8)]
+    placed = mix(mix(more) + skip.astype(np.uint64) * GOLDEN)
+    hashes[long] += list_sums(placed, offsets_of(n_more), np.uint64)
+    return hashes + lengths.astype(np.uint64) * GOLDEN
+
+
 class Texts:
     """The UTF-8 bytes of several texts, end to end. A null text is empty.
 
@@ -82,19 +96,6 @@ class Texts:
         """How many bytes of each text are flagged."""
         return list_sums(flags, self.offsets)
 
-    def hash_ranges(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes in each range, read eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        octets = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        hashes = mix(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        n_more = (lengths[long] - 1) // 8
-        rows, skip = np.repeat(long, n_more), 8 * spread(1, n_more)
-        more = octets[starts[rows] + skip] & _LOW_BYTES[np.minimum(lengths[rows] - skip, 8)]
-        placed = mix(mix(more) + skip.astype(np.uint64) * GOLDEN)
-        hashes[long] += list_sums(placed, offsets_of(n_more), np.uint64)
-        return hashes + lengths.astype(np.uint64) * GOLDEN
-
     def split(self, inside: np.ndarray) -> Tokens:
         """The maximal runs of flagged bytes within each text."""
         border = np.ones(len(inside) + 1, bool)
@@ -102,7 +103,7 @@ class Texts:
         border[self.offsets] = True
         starts = np.flatnonzero(border[:-1] & inside)
         ends = np.flatnonzero(border[1:] & inside) + 1
-        return Tokens(self, starts, ends, np.searchsorted(starts, self.offsets))
+        return Tokens(self.data, starts, ends, np.searchsorted(starts, self.offsets))
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -125,10 +126,12 @@ class Texts:
         points = np.frombuffer(self.data.tobytes().decode().encode("utf-32-le"), "<u4")
         return points, offsets_of(self.count(self.starts_character))
 
+    @cached_property
     def words(self) -> Tokens:
         """The runs between ASCII white space."""
         return self.split(self.in_word)
 
+    @cached_property
     def lines(self) -> Tokens:
         """The non-empty runs between line feeds."""
         return self.split(self.data != ord("\n"))
@@ -138,7 +141,7 @@ class Texts:
 class Tokens:
     """Byte ranges of a batch; those of text ``i`` are numbered from ``offsets[i]``."""
 
-    texts: Texts
+    data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
@@ -156,7 +159,7 @@ class Tokens:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each token."""
-        return self.texts.hash_ranges(self.starts, self.ends - self.starts)
+        return hash_ranges(self.data, self.starts, self.ends - self.starts)
 
     def count(self, flags: np.ndarray) -> np.ndarray:
         """How many tokens of each text are flagged."""
