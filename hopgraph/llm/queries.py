@@ -1,17 +1,119 @@
-"""Each corpus operator, with production settings, as a query over a folder of tables."""
+"""Each corpus operator, with production settings, as a query over a folder of tables.
+
+The queries that learn hold one fold of the documents out, so that their accuracy can be measured.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hopgraph.llm import warc
+from hopgraph.llm.decontamination import find_contamination
+from hopgraph.llm.language_id import identify_language, train_language_model
+from hopgraph.llm.minhash import MinHash
+from hopgraph.llm.near_dedup import near_duplicates
+from hopgraph.llm.paragraph_dedup import remove_repeated_passages
+from hopgraph.llm.quality_classifier import score_quality, train_quality_model
+from hopgraph.llm.quality_rules import apply_quality_rules
 from hopgraph.llm.suffix_dedup import remove_repeated_bytes
-from hopgraph.llm.tables import read_table
+from hopgraph.llm.tables import in_fold, read_table
+from hopgraph.llm.toxicity import learn_lexicon, score_toxicity
+from hopgraph.llm.unigram import decode_tokens, encode_texts, load_tokenizer
+from hopgraph.plans.scratch import scratch_path
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that was extended from four fifths of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "n_matches"
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and report what the archives hold."""
+    folder = output_dir or scratch_path(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    return warc.resolve_revisits(warc.read_warc(spark, folder, payloads=False)).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when 50-byte strings of earlier documents are removed from it."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), 50).selectExpr(
         "doc_id",
-        "n_bytes",
+        "CAST(coalesce(octet_length(text), 0) AS BIGINT) AS n_bytes",
         "n_removed",
         "CAST(array_size(spans) AS BIGINT) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and 50-word passages of earlier documents."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_removed > 0 AS has_repeats",
+        "n_removed",
+        "CAST(array_size(spans) AS BIGINT) AS n_spans",
+        "text",
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base measurements, and whether the cascade of quality rules keeps it."""
+    return apply_quality_rules(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    return identify_language(docs, train_language_model(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives back its text."""
+    tokenizer = load_tokenizer(model_path)
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
+    return decode_tokens(encoded, tokenizer).selectExpr(
+        "doc_id",
+        "token_ids",
+        "CAST(coalesce(array_size(token_ids), 0) AS BIGINT) AS n_tokens",
+        "decoded <=> text AS round_trip",
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.8 on 4-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned from two thirds of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds and their largest overlap."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.array_size("matches").alias("n_items"),
+        F.coalesce(F.array_max("matches.question_overlap"), F.lit(0.0)).alias("overlap"),
+        "matches",
+    )
