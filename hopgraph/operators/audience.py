@@ -1,12 +1,15 @@
-"""The audiences of a shortlist of sources, from their ``(source_id, id, dist)`` distances."""
+"""The audiences of a list of sources, from their ``(source_id, id, dist)`` distances."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.plans.materialize import materialize
+from hopgraph.functions.fingerprints import set_fingerprint
+from hopgraph.plans.materialize import Materialized, materialize, supersede
+from hopgraph.plans.sizes import task_count
+from hopgraph.plans.skew import skew_join
 
-# Comparing every two sources only makes sense for a shortlist; a longer one is refused.
-MAX_SHORTLIST = 1_000
+# The sources that reach a vertex are paired up in square tiles with this many on a side.
+_TILE_SIDE = 256
 
 
 def audience_by_hop(distances: DataFrame, n_vertices: int) -> DataFrame:
@@ -41,18 +44,33 @@ def audience_overlap(distances: DataFrame) -> DataFrame:
     """``(source_a, source_b, n_a, n_b, n_shared, jaccard)`` for every two sources.
 
     Pairs are formed once per distinct combination of sources, not once per vertex. A combination
-    of all sources with no vertex in it gives a row to the pairs that share nothing.
+    of all sources with no vertex in it gives a row to the pairs that share nothing. The pairs of
+    a large combination are spread over a grid of tasks.
     """
     sizes = materialize(distances.groupBy("source_id").count(), few_rows=True)
-    _require_shortlist(sizes.rows)
-    all_sources = sizes.df.selectExpr("sort_array(collect_list(source_id)) AS sources", "0L AS n")
+    nobody = sizes.df.selectExpr("source_id", f"{sizes.rows}L AS n_sources", "0L AS n")
+    members = _source_combinations(distances).df.unionByName(nobody, allowMissingColumns=True)
+    n_tiles = f"ceil(n_sources / {_TILE_SIDE})"
+    first, second = (
+        members.selectExpr(
+            "struct(id) AS combination",
+            f"pmod(xxhash64(source_id), {n_tiles}) AS tile_{own}",
+            f"explode(sequence(0, {n_tiles} - 1)) AS tile_{other}",
+            f"source_id AS source_{own}",
+            f"n AS n_{own}",
+        )
+        for own, other in ("ab", "ba")
+    )
+    cell = ["combination", "tile_a", "tile_b"]
+    # The number of tasks follows the pairs that come out, not the few rows that go in.
+    spark = distances.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, task_count(spark, 32 * sizes.rows**2))
     shared = (
-        _source_combinations(distances)
-        .unionByName(all_sources)
-        .selectExpr("sources", "n", "posexplode(sources) AS (at, source_a)")
-        .selectExpr("source_a", "explode(slice(sources, at + 2, size(sources))) AS source_b", "n")
+        first.repartition(n_tasks, *cell)
+        .join(second.repartition(n_tasks, *cell).hint("merge"), cell)
+        .where("source_a < source_b")
         .groupBy("source_a", "source_b")
-        .agg(F.expr("sum(n) AS n_shared"))
+        .agg(F.expr("sum(n_a) AS n_shared"))
     )
     for end in "ab":
         size = sizes.select(f"source_id AS source_{end}", f"count AS n_{end}")
@@ -67,17 +85,18 @@ def greedy_coverage(distances: DataFrame, n_picks: int) -> DataFrame:
     Ties go to the smallest id, and picking stops early once no source adds anything. The vertices
     are counted once per combination of sources; every pick then reads only those counts.
     """
-    _require_shortlist(distances.select("source_id").distinct().count())
-    uncovered = materialize(_source_combinations(distances)).df
+    uncovered = _source_combinations(distances)
     picks, n_covered = [], 0
     for pick_no in range(1, n_picks + 1):
-        gains = uncovered.selectExpr("explode(sources) AS source_id", "n").groupBy("source_id")
-        best = gains.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source_id").first()
+        gains = uncovered.df.groupBy("source_id").agg(F.sum("n").alias("n"))
+        best = gains.orderBy(F.desc("n"), "source_id").first()
         if best is None:
             break
         n_covered += best.n
         picks.append((pick_no, best.source_id, best.n, n_covered))
-        uncovered = uncovered.where(~F.array_contains("sources", best.source_id))
+        taken = uncovered.df.where(F.col("source_id") == best.source_id).select("id")
+        rest = skew_join(uncovered.df, uncovered.subset(taken), ["id"], "anti")
+        uncovered = supersede(uncovered, rest)
     id_type = dict(distances.dtypes)["source_id"]
     schema = f"pick_no INT, source_id {id_type}, n_added BIGINT, n_covered BIGINT"
     return distances.sparkSession.createDataFrame(picks, schema)
@@ -87,13 +106,12 @@ def _hop_histogram(distances: DataFrame) -> DataFrame:
     return distances.groupBy("source_id", "dist").agg(F.expr("count(1) AS n"))
 
 
-def _require_shortlist(n_sources: int) -> None:
-    if n_sources > MAX_SHORTLIST:
-        raise ValueError(f"expected at most {MAX_SHORTLIST} sources, got {n_sources}")
-
-
-def _source_combinations(distances: DataFrame) -> DataFrame:
-    """``(sources, n)``: how many vertices are reached by exactly these sources."""
-    sources = F.expr("sort_array(collect_list(source_id)) AS sources")
-    per_vertex = distances.groupBy("id").agg(sources)
-    return per_vertex.groupBy("sources").agg(F.expr("count(1) AS n"))
+def _source_combinations(distances: DataFrame) -> Materialized:
+    """``(id, source_id, n_sources, n)``: one vertex stands for all ``n`` with the same sources."""
+    per_vertex = distances.groupBy("id").agg(
+        set_fingerprint("source_id").alias("sources"), F.expr("count(1) AS n_sources")
+    )
+    standing = per_vertex.groupBy("sources", "n_sources").agg(
+        F.expr("min(id) AS id"), F.expr("count(1) AS n")
+    )
+    return materialize(skew_join(distances.select("id", "source_id"), standing.drop("sources"), ["id"]))

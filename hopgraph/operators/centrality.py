@@ -1,25 +1,32 @@
 """Which accounts matter: by the rank that flows to them, and by the paths that cross them."""
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.functions.draws import uniform_sql
 from hopgraph.operators import edges as E
+from hopgraph.operators.components import weak_components
 from hopgraph.operators.graph import Graph
 from hopgraph.operators.pairs import shortest_paths
 from hopgraph.operators.profile import degrees
 from hopgraph.operators.search import usable_sources
 from hopgraph.operators.traversal import AT_START, COUNT_PATHS, Rule, frontiers
-from hopgraph.plans.materialize import Materialized, Pile, materialize, supersede
+from hopgraph.plans.materialize import Materialized, Pile, materialize, stack, supersede
+from hopgraph.plans.numbering import number_rows
+from hopgraph.plans.skew import skew_join
 
 # Path sampling goes on until the total has this relative standard error, and the leading
 # vertices have been hit this often on average.
 _TARGET_ERROR = 0.025
 _N_LEADERS = 10
 _HITS_PER_LEADER = 100
-_MAX_SAMPLE_GROWTH = 64
-# Which vertices can be the start and the end of a path.
-_PATH_ENDS = {"from_id": "n_followers > 0", "to_id": "n_followed > 0"}
+# From one batch to the next, the sample grows by a factor in this range.
+_GROWTH = (2, 16)
+# Passes over all pairs agree once the leaders of the earlier ones do this well in the last.
+_AGREEMENT = 0.97
 
 
 def pagerank(edges: DataFrame, n_rounds: int = 20, damping: float = 0.85) -> DataFrame:
@@ -81,32 +88,73 @@ def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0) -> DataFrame:
     """``(id, betweenness)``: each vertex's estimated share of the paths between all ordered pairs.
 
-    Pairs are drawn uniformly, and for each one shortest path, uniformly, from the whole graph
-    (Riondato and Kornaropoulos, 2016). The standard error of a value is at most
-    ``0.5 / sqrt(n_samples)`` however large the graph is. Where few pairs are connected, or no
-    vertex stands out, the sample is doubled until the total and the leaders are reliable too.
+    Pairs are drawn evenly from all that lie within a weak component, and for each one shortest
+    path, uniformly (Riondato and Kornaropoulos, 2016). The standard error of a value is at most
+    about ``0.5 / sqrt(n_samples)`` however large the graph is. Where few pairs are connected, or no
+    vertex stands out, the sample grows until the total and the leaders are reliable too. If that
+    takes as many pairs as there are, every pair is taken, equally often.
     """
-    counts = {end: f"count_if({can_be})" for end, can_be in _PATH_ENDS.items()}
-    counts["n_relays"] = f"count_if({' AND '.join(_PATH_ENDS.values())})"
-    vertices = materialize(degrees(edges), metrics=counts)
-    if vertices.rows < 3 or not vertices.metrics["n_relays"]:
+    vertices = materialize(degrees(edges).join(weak_components(edges), "id"))
+    starts, ends = _path_ends(vertices.df)
+    if not (n_pairs := starts.metrics["n_pairs"]):
         return vertices.df.selectExpr("id", "0D AS betweenness")
 
-    crossed, n_drawn = Pile(), 0
-    while n_drawn < _MAX_SAMPLE_GROWTH * n_samples:
-        batch_size = max(n_samples, n_drawn)
-        paths = shortest_paths(edges, _draw_pairs(vertices, batch_size, f"{seed}, {n_drawn}"))
-        relays = "slice(path, 2, size(path) - 2) AS relays"
-        crossed.add(materialize(paths.where("size(path) > 2").selectExpr(relays), few_rows=True))
-        n_drawn += batch_size
-        if _is_reliable(crossed.all.df, n_drawn):
+    batches, n_drawn, exhaustive, rate = [], 0, False, n_samples / n_pairs
+    for batch_no in itertools.count():
+        if rate > 0.5 and not exhaustive:
+            batches, n_drawn, exhaustive = [], 0, True
+            rate = max(1.0, n_samples / n_pairs)
+        rate = math.ceil(rate) if exhaustive else rate
+        pairs = materialize(_draw_pairs(starts.df, ends, rate, f"{seed}, {batch_no}"))
+        paths = shortest_paths(edges, pairs.df).where("size(path) > 2")
+        batches.append(materialize(paths.selectExpr("slice(path, 2, size(path) - 2) AS relays")))
+        n_drawn += pairs.rows
+        shortfall = _shortfall(stack(batches).df, n_drawn, exhaustive)
+        if shortfall <= 1 or exhaustive and _passes_agree(batches):
             break
+        growth = _GROWTH[0] if exhaustive else min(max(shortfall, _GROWTH[0]), _GROWTH[1])
+        rate = (growth - 1) * max(n_drawn, n_samples) / n_pairs
 
-    # Only pairs with a possible start and end were drawn; all others have no path.
-    drawable = vertices.metrics["from_id"] * vertices.metrics["to_id"]
-    weight = drawable / (vertices.rows * (vertices.rows - 1)) / n_drawn
+    weight = n_pairs / (vertices.rows * (vertices.rows - 1)) / n_drawn
     estimate = f"least(1D, coalesce(n_hits, 0) * {weight!r}D) AS betweenness"
-    return vertices.df.join(_hits(crossed.all.df), "id", "left").selectExpr("id", estimate)
+    return vertices.df.join(_hits(stack(batches).df), "id", "left").selectExpr("id", estimate)
+
+
+def _path_ends(vertices: DataFrame) -> tuple[Materialized, Materialized]:
+    """The possible starts and ends of paths with an inner vertex.
+
+    The ends are numbered by component, and each start knows the range of its own component's.
+    """
+    ordered = vertices.where("n_followed > 0").orderBy("component", F.xxhash64("id"))
+    ends = materialize(number_rows(ordered.select("id", "component", "n_followers"), "end_no"))
+    ranges = ends.df.groupBy("component").agg(
+        F.expr("min(end_no) AS first_end"),
+        F.expr("count(1) AS n_ends"),
+        F.expr("max(n_followers) > 0 AS has_relay"),
+    )
+    senders = vertices.where("n_followers > 0 AND component_size > 2").select("id", "component")
+    starts = skew_join(senders, ranges.where("has_relay"), ["component"])
+    total = {"n_pairs": "sum(CAST(n_ends AS DOUBLE))"}
+    return materialize(starts, metrics=total), ends.select("id AS to_id", "end_no")
+
+
+def _draw_pairs(starts: DataFrame, ends: Materialized, rate: float, salt: str) -> DataFrame:
+    """``(pair_id, from_id, to_id)``, each pair ``rate`` times: on average, or exactly if whole.
+
+    Every start steps through the ends of its component at even strides from a random offset.
+    """
+    steps = (
+        starts.selectExpr("*", f"{uniform_sql(f'{salt}, id')} AS phase")
+        .selectExpr("*", f"ceil({rate!r}D * n_ends - phase) AS n_steps")
+        .where("n_steps > 0")
+        .selectExpr("*", "explode(sequence(0, n_steps - 1)) AS step")
+        .selectExpr(
+            f"xxhash64({salt}, id, step) AS pair_id",
+            "id AS from_id",
+            f"first_end + floor((step + phase) / {rate!r}D) AS end_no",
+        )
+    )
+    return skew_join(steps, ends, ["end_no"]).drop("end_no")
 
 
 def _hits(crossed: DataFrame) -> DataFrame:
@@ -114,25 +162,27 @@ def _hits(crossed: DataFrame) -> DataFrame:
     return relays.groupBy("id").agg(F.expr("count(1) AS n_hits"))
 
 
-def _is_reliable(crossed: DataFrame, n_drawn: int) -> bool:
-    """Whether the sample pins down both the total betweenness and who leads in it."""
+def _leaders(hits: DataFrame) -> dict[E.VertexId, int]:
+    return dict(map(tuple, hits.orderBy(F.desc("n_hits"), "id").take(_N_LEADERS)))
+
+
+def _shortfall(crossed: DataFrame, n_drawn: int, exhaustive: bool) -> float:
+    """How many times larger the sample must be to pin down the total and who leads in it.
+
+    Passes over all pairs give the total exactly, since a pair's shortest paths are equally long.
+    """
     total, squares = crossed.selectExpr("sum(size(relays))", "sum(pow(size(relays), 2))").first()
-    if not total or squares - total**2 / n_drawn > (_TARGET_ERROR * total) ** 2:
+    if not total:
+        return 0.0 if exhaustive else math.inf
+    for_total = 0 if exhaustive else (squares - total**2 / n_drawn) / (_TARGET_ERROR * total) ** 2
+    leaders = _leaders(_hits(crossed))
+    return max(for_total, _N_LEADERS * _HITS_PER_LEADER / sum(leaders.values()))
+
+
+def _passes_agree(batches: list[Materialized]) -> bool:
+    """Whether the choice among equally short paths, the only chance left, spares the leaders."""
+    if len(batches) < 2:
         return False
-    leaders = _hits(crossed).orderBy(F.desc("n_hits")).take(_N_LEADERS)
-    return sum(row.n_hits for row in leaders) >= _N_LEADERS * _HITS_PER_LEADER
-
-
-def _draw_pairs(vertices: Materialized, n_pairs: int, salt: str) -> DataFrame:
-    """``n_pairs`` random ``(pair_id, from_id, to_id)``, the same for any order of the rows."""
-    numbers = vertices.df.sparkSession.range(n_pairs)
-    pairs = numbers.selectExpr("id", f"xxhash64({salt}, id) AS pair_id")
-    for end, can_be in _PATH_ENDS.items():
-        n_eligible, order = vertices.metrics[end], uniform_sql(f"{salt}, '{end}', id")
-        # Only the vertices with the lowest hashes are numbered: about twice as many as needed.
-        share = (2 * n_pairs + 100) / n_eligible
-        lowest = vertices.df.where(f"{can_be} AND {order} <= {share!r}D")
-        slots = lowest.selectExpr(f"id AS {end}", f"row_number() OVER (ORDER BY {order}) AS slot")
-        slot = "id" if n_eligible >= n_pairs else f"pmod(xxhash64(pair_id, '{end}'), {n_eligible})"
-        pairs = pairs.withColumn("slot", F.expr(f"{slot} + 1")).join(slots, "slot")
-    return materialize(pairs.select("pair_id", *_PATH_ENDS)).df
+    earlier, last = _leaders(_hits(stack(batches[:-1]).df)), _hits(batches[-1].df)
+    confirmed = _leaders(last.where(F.col("id").isin(list(earlier))))
+    return sum(confirmed.values()) >= _AGREEMENT * sum(_leaders(last).values())

@@ -18,8 +18,7 @@ class Graph:
 
     A small frontier is broadcast to the edges where they lie. The first large frontier has the
     edges partitioned and sorted by ``src``, once, with hot users split into shards; from then on
-    only frontiers move. That step also drops exact copies of a hot user's edges, so a computation
-    that counts edges must pass distinct ones.
+    only frontiers move. Both ways give the same rows, repeated edges included.
 
     Use it as a context manager, which releases the cache. A lost cache block is recomputed from
     the input.
@@ -93,8 +92,9 @@ class Graph:
     def _sharded(self) -> tuple[HotKeys, DataFrame]:
         hot_users = HotKeys(self.edges, ["src"])
         keys = ["src", *hot_users.shard_columns]
-        hot, ordinary = hot_users.split(self.edges)
-        scattered = hot_users.scatter(ordinary.union(hot.distinct()))
+        # Copies of one edge are spread over the shards as they were over the input.
+        placed = self.edges.withColumn("origin", F.spark_partition_id())
+        scattered = hot_users.scatter(placed).drop("origin")
         laid_out = scattered.repartition(self._n_tasks, *keys).sortWithinPartitions(*keys)
         self.edges = self._cache_instead(laid_out).drop(*hot_users.shard_columns)
         return hot_users, laid_out

@@ -77,3 +77,15 @@ def test_betweenness_draws_more_pairs_where_few_are_connected(spark):
     edges = [edge for at in range(0, 12, 3) for edge in ((at, at + 1), (at + 1, at + 2))]
     estimates = by_id(centrality.approx_betweenness(edge_frame(spark, edges)))
     assert sum(estimates.values()) == pytest.approx(4 / (12 * 11), rel=0.1)
+
+
+def test_betweenness_of_many_separate_chains(spark):
+    edges = [edge for at in range(0, 60_000, 3) for edge in ((at, at + 1), (at + 1, at + 2))]
+    estimates = by_id(centrality.approx_betweenness(edge_frame(spark, edges)))
+    truth = {vertex: (vertex % 3 == 1) / (60_000 * 59_999) for vertex in range(60_000)}
+    assert estimates == pytest.approx(truth, rel=0.1, abs=0)
+
+
+def test_betweenness_ends_where_no_path_has_an_inner_vertex(spark):
+    edges = edge_frame(spark, [(1, 2), (2, 3), (1, 3)])
+    assert by_id(centrality.approx_betweenness(edges)) == {1: 0, 2: 0, 3: 0}

@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 
 from hopgraph.operators import centrality, distance_index, pairs, paths
+from hopgraph.plans.sizes import HOT_KEY_SETTING
 from hopgraph.queries import many_sources, whole_graph
 from tests import brute_force
-from tests.graphs import by_id, edge_frame, frame, messy_graph, source_frame, table_rows
+from tests.graphs import by_id, edge_frame, frame, messy_graph, rows_of, source_frame, table_rows
 
 PAIRS = "pair_id BIGINT, from_id BIGINT, to_id BIGINT"
 
@@ -85,6 +86,39 @@ def test_paths_through_giants_are_drawn_as_often_as_others(spark, as_if_large):
     assert len(drawn) == 4 and all(420 < count < 580 for count in drawn.values())
 
 
+def test_every_relay_behind_a_giant_gets_drawn(spark, configure):
+    configure(HOT_KEY_SETTING, "500")
+    edges = [edge for relay in range(10, 1_010) for edge in ((1, relay), (relay, 2))]
+    asked = frame(spark, [(at, 1, 2) for at in range(20_000)], PAIRS)
+    found = pairs.shortest_paths(edge_frame(spark, edges), asked)
+    drawn = Counter(path[1] for path in by_id(found).values())
+    assert len(drawn) == 1_000 and max(drawn.values()) < 45
+
+
+def test_pairs_with_a_busy_end_share_one_search(spark, monkeypatch):
+    monkeypatch.delattr(pairs, "_grow")
+    edges = messy_graph(2)
+    requests = [(at, 1, end) for at, end in enumerate(brute_force.vertices(edges))]
+    asked = frame(spark, requests, "distance_requests")
+    answers = by_id(pairs.answer_requests(edge_frame(spark, edges), asked))
+    assert_shortest_paths(edges, requests, answers)
+
+
+def test_index_blocks_are_split_until_they_fit(spark, monkeypatch):
+    edges = edge_frame(spark, messy_graph(12, n_vertices=12, n_edges=30))
+    expected, block_counts = rows_of(distance_index.build_index(edges)), []
+    count_blocks = distance_index._block_count
+
+    def recording(*tables):
+        block_counts.append(count_blocks(*tables))
+        return block_counts[-1]
+
+    monkeypatch.setattr(distance_index, "BLOCK_BYTES", 1_500)
+    monkeypatch.setattr(distance_index, "_block_count", recording)
+    assert rows_of(distance_index.build_index(edges)) == expected
+    assert max(block_counts) > 2
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_gatekeepers_match_deleting_each_vertex(spark, at_any_size, seed):
     # A long way round bypasses 50 for 51 and all behind it, which shortest paths alone would miss.

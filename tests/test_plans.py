@@ -145,6 +145,14 @@ def test_a_large_frontier_moves_but_the_edges_do_not(spark, configure, capsys):
     assert "shard" in above_cache and "Exchange" not in above_cache
 
 
+def test_repeated_edges_expand_alike_for_any_frontier(spark, at_any_size):
+    edges = frame(spark, [*[(1, 2)] * 30, (1, 3), (4, 5), (4, 5)], "follows")
+    with Graph(edges) as graph:
+        for n_senders in (5, 50, 5):
+            offers = graph.expand(materialize(spark.range(n_senders)))
+            assert rows_of(offers.select("src", "id")) == rows_of(edges)
+
+
 def test_a_graph_releases_its_own_cache_only(spark):
     own, foreign = skewed_edges(spark, 10), skewed_edges(spark, 20).persist()
     with Graph(own), Graph(foreign):

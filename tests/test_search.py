@@ -149,7 +149,14 @@ def test_greedy_coverage_breaks_ties_by_id_and_stops_early(spark):
     assert rows_of(picks) == [(1, 3, 3, 3), (2, 4, 2, 5), (3, 9, 1, 6)]
 
 
-def test_overlap_refuses_more_than_a_shortlist(spark):
-    distances = spark.range(audience.MAX_SHORTLIST + 1).selectExpr("id AS source_id", "id")
-    with pytest.raises(ValueError, match="at most"):
-        audience.audience_overlap(distances)
+def test_audiences_of_two_thousand_sources(spark):
+    # Each source reaches itself and the common vertex of its remainder; all but one reach -9.
+    distances = spark.range(2_000).selectExpr(
+        "id AS source_id", "explode(array(id, -1 - id % 4, IF(id = 0, -8, -9))) AS id"
+    )
+    n_shared = "int(source_a % 4 = source_b % 4) + int(source_a > 0)"
+    overlap = audience.audience_overlap(distances).selectExpr(
+        "count(1)", f"count_if(source_a < source_b AND n_a = 3 AND n_shared = {n_shared})"
+    )
+    assert rows_of(overlap) == [(1_999_000, 1_999_000)]
+    assert rows_of(audience.greedy_coverage(distances, 3)) == [(1, 0, 3, 3), (2, 1, 3, 6), (3, 2, 2, 8)]
