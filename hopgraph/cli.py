@@ -31,7 +31,8 @@ def _parser() -> argparse.ArgumentParser:
 
     search = add("search", edge_files.search_edge_files, "input_dir", "source", "output_dir")
     search.add_argument("--single-file", action="store_true", help="write exactly one data file")
-    add("preview", _preview, "input_dir", "source", "separator", "quarantine_dir")
+    preview = add("preview", _preview, "input_dir", "source", "separator", "quarantine_dir")
+    preview.add_argument("--output-dir", help="also write the whole state there, as state files")
     add("init", edge_files.write_initial_state, "input_dir", "source", "output_dir")
     add("fixpoint", state_files.run_state_files, "state_dir", "output_root")
     add("two-phase", state_files.two_phase_search, "input_dir", "source", "output_root")

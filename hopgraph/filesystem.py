@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any Hadoop-compatible file system."""
 
+import itertools
 import json
+from collections.abc import Callable, Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -13,6 +15,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    system, location = hadoop_path(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     system, location = hadoop_path(spark, path)
@@ -25,27 +33,40 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
-def can_splice(spark: SparkSession, folder: str, target: str) -> bool:
-    """Whether both paths lie on one file system that can join files itself, as HDFS does."""
-    (system, location), (other, _) = hadoop_path(spark, folder), hadoop_path(spark, target)
-    has_concat = system.hasPathCapability(location, "fs.capability.paths.concat")
-    return has_concat and system.getUri() == other.getUri()
+def attempts(path: str) -> Iterator[str]:
+    """``path``, then ``path.retry-1`` and so on."""
+    yield path
+    yield from (f"{path}.retry-{retry}" for retry in itertools.count(1))
+
 
+def first_free(spark: SparkSession, path: str) -> str:
+    """The first of a path's ``attempts`` that no earlier run has taken."""
+    return next(option for option in attempts(path.rstrip("/")) if not exists(spark, option))
 
-def splice(spark: SparkSession, folder: str, target: str) -> None:
-    """Join the part files in ``folder`` into the new file ``target``; HDFS moves no data for it."""
-    system, pattern = hadoop_path(spark, f"{folder}/part-*")
-    parts = [status.getPath() for status in system.globStatus(pattern) if status.getLen()]
-    _, joined = hadoop_path(spark, f"{folder}/joined")
-    system.create(joined, False).close()
+
+def publish_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Make the folder ``path`` unless it exists, so that it appears whole or not at all.
+
+    Each attempt is written beside the folder's parent, where no reader of the parent finds it.
+    """
+    system, location = hadoop_path(spark, path)
+    if system.exists(location):
+        return
+    draft = location.getParent().suffix(f"-drafts/{uuid4().hex}")
+    write(draft.toString())
+    if not (system.mkdirs(location.getParent()) and system.rename(draft, location)):
+        raise OSError(f"could not create {path}")
+
+
+def concatenate(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Join files into a new one, on a file system that can do so itself, as HDFS does."""
+    system, location = hadoop_path(spark, target)
+    system.create(location, False).close()
     if parts:
         sources = spark.sparkContext._gateway.new_array(_path_class(spark), len(parts))
         for at, part in enumerate(parts):
-            sources[at] = part
-        system.concat(joined, sources)
-    _, destination = hadoop_path(spark, target)
-    if not (system.mkdirs(destination.getParent()) and system.rename(joined, destination)):
-        raise OSError(f"could not create {target}")
+            sources[at] = _path_class(spark)(part)
+        system.concat(location, sources)
 
 
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:

@@ -1,12 +1,15 @@
 """Stored hop distances that are brought up to date by writing only what differs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopgraph.operators import search
 from hopgraph.operators.edges import VertexId
-from hopgraph.plans.materialize import materialize
+from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.scratch import scratch_scope
+from hopgraph.plans.skew import skew_join
 from hopgraph.sources.keyed_table import KeyedTable
+from hopgraph.sources.versions import Versions
 
 _EFFECT = """CASE WHEN old_dist IS NULL THEN 'gained' WHEN new_dist IS NULL THEN 'lost'
                   WHEN new_dist < old_dist THEN 'closer' ELSE 'farther' END"""
@@ -38,25 +41,43 @@ class DistanceTable:
 
 
 class SourceDistanceTable:
-    """``(source_id, id, dist)`` for many sources."""
+    """``(source_id, id, dist)`` for many sources.
+
+    Each run writes a folder of its own, with a small table that names the last run of every
+    source. Rerunning a source therefore reads and rewrites no distance of any other.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, ["source_id", "id"])
+        self._spark = spark
+        self._path = path
+        self._runs = Versions(spark, path, "run")
 
     def read(self) -> DataFrame:
         """The stored distances."""
-        return self._table.read()
+        if (latest := self._runs.latest()) is None:
+            raise FileNotFoundError(f"no table at {self._path}")
+        live = {latest.number, *latest.facts["live"]}
+        rows = self._spark.read.parquet(*(f"{self._runs.find(run).path}/distances" for run in live))
+        if len(live) > 1:
+            owners = self._spark.read.parquet(f"{latest.path}/sources")
+            measured = Materialized(owners, latest.facts["rows"], latest.facts["size"])
+            rows = skew_join(rows, measured, ["source_id", "run"], "semi")
+        return rows.select("source_id", "id", "dist")
 
     @scratch_scope()
     def refresh(self, edges: DataFrame, sources: DataFrame) -> None:
         """Replace the rows of these sources with a new search, and leave all other rows alone."""
+        latest, run = self._runs.latest(), self._runs.next_number()
+        path = self._runs.free_path(run)
         found = search.distances_from_each(edges, sources)
-        if not self._table.exists():
-            self._table.commit(found)
-            return
-        listed = materialize(sources.select("source_id").distinct())
-        stored = self._table.read().join(listed.hinted(), "source_id", "semi")
-        _synchronize(self._table, stored, found)
+        found.withColumn("run", F.lit(run)).write.parquet(f"{path}/distances")
+        listed = sources.select("source_id", F.lit(run).alias("run"))
+        if latest is not None:
+            listed = listed.unionByName(self._spark.read.parquet(f"{latest.path}/sources"))
+        last_runs = listed.groupBy("source_id").agg(F.max("run").alias("run"))
+        owners = materialize(last_runs, path=f"{path}/sources")
+        live = [row.run for row in owners.df.select("run").distinct().collect()] if latest else []
+        self._runs.seal(run, path, live=live, rows=owners.rows, size=owners.size)
 
 
 def _synchronize(table: KeyedTable, stored: DataFrame, found: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each takes a ``quarantine_dir`` for rejected lines, by default beside its output, and a ``strict``
 switch with which any rejected line fails the job before a result is written. None of them writes
-into an existing folder.
+into an existing folder, and one that failed before making its output can simply be run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,15 +73,25 @@ def preview_first_round(
     separator: str,
     quarantine_dir: str,
     *,
+    output_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """``(id, dist, color, neighbors)`` after one round on files with a literal ``separator``."""
+    """``(id, dist, color, neighbors)`` after one round on files with a literal ``separator``.
+
+    With an ``output_dir``, the whole state is also written there as state files.
+    """
+    if output_dir is not None:
+        require_absent(spark, output_dir)
     lines = read_lines(spark, input_dir)
     parsed = edge_text.parse_fields(lines, separator, reserved=state_text.STATE_RESERVED)
     edges = materialize(parsed.quarantine(quarantine_dir, strict))
-    return _searched_state(edges.df, source, max_rounds=1)
+    state = _searched_state(edges.df, source, max_rounds=1)
+    if output_dir is not None:
+        write_lines(state_text.state_lines(state), output_dir)
+    return state
 
 
+@scratch_scope()
 def write_initial_state(
     spark: SparkSession,
     input_dir: str,
@@ -94,8 +104,8 @@ def write_initial_state(
     """Turn whitespace-separated edge files into state files, with ``source`` on the frontier."""
     require_absent(spark, output_dir)
     parsed = edge_text.parse_tokens(read_lines(spark, input_dir), state_text.STATE_RESERVED)
-    edges = parsed.quarantine(quarantine_dir or quarantine_beside(output_dir), strict)
-    write_lines(state_text.state_lines(init_state(adjacency_text(edges), source)), output_dir)
+    edges = materialize(parsed.quarantine(quarantine_dir or quarantine_beside(output_dir), strict))
+    write_lines(state_text.state_lines(init_state(adjacency_text(edges.df), source)), output_dir)
 
 
 def _searched_state(edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:

@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopgraph.filesystem import publish_once
 from hopgraph.operators.edges import complete_edges
 from hopgraph.operators.events import deciding_events, invalid_events
 from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources.keyed_table import KeyedTable
-from hopgraph.sources.versions import Versions
 
 
 class EdgeStore:
@@ -21,7 +21,7 @@ class EdgeStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = KeyedTable(spark, f"{root}/edges", ["src", "dst"])
-        self._rejected = Versions(spark, f"{root}/rejected", "batch")
+        self._root = root
 
     def create(self, edges: DataFrame) -> None:
         """Store the starting edges. A store that already has them is left as it is."""
@@ -52,13 +52,14 @@ class EdgeStore:
         """
         if self._table.has_batch(batch_id):
             return
-        self._rejected.once(invalid_events(events).write.parquet, number=batch_id)
+        rejected = f"{self._root}/rejected/batch-{batch_id:05d}"
+        publish_once(events.sparkSession, rejected, invalid_events(events).write.parquet)
         changes = self._newly_decided(events)
         if before_commit is not None:
             before = self._table.lookup(changes).selectExpr("src", "dst", "present AS was_present")
             compared = changes.df.join(before, self._table.keys, "left")
             before_commit(compared.where("present <> coalesce(was_present, false)"))
-        self._table.commit(changes.df, batch_id=batch_id)
+        self._table.commit(changes, batch_id=batch_id)
 
     def _newly_decided(self, events: DataFrame) -> Materialized:
         """The events that outrank what is stored. The scan skips edges that no event touched."""

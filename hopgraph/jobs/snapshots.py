@@ -1,11 +1,14 @@
 """The state after every round of a search, kept for inspection and for resuming."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.filesystem import require_absent
 from hopgraph.functions.colors import IS_GRAY
 from hopgraph.operators import state as S
 from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.sources.versions import Versions
 
 
@@ -18,12 +21,16 @@ class Snapshots:
         self._lists_dir = f"{root}/neighbors"
         self._rounds = Versions(spark, root, "round")
 
+    @scratch_scope()
     def record(self, state: DataFrame) -> int:
         """Store ``state`` as round 0, run it until nothing is gray, and return the last round."""
         require_absent(self._spark, self._root)
         S.lists_of(state).write.parquet(self._lists_dir)
-        start = self._store(S.marks_of(state))
-        return sum(1 for _ in S.advance(state, start, lambda _, marks: self._store(marks)))
+        start = self._store(0, S.marks_of(state))
+        timeline = materialize(S.with_offers(S.marks_of(state), S.all_offers(state)), like=start)
+        for round_no in itertools.count(1):
+            if not self._store(round_no, S.after_round(timeline.df, round_no)).active.rows:
+                return round_no
 
     def history(self) -> DataFrame:
         """``(round_no, id, dist, color)`` for all complete rounds."""
@@ -31,14 +38,12 @@ class Snapshots:
 
     def state_after(self, round_no: int) -> DataFrame:
         """The whole state after one round, lists included, ready to be resumed."""
-        paths = {stored.number: stored.path for stored in self._rounds.complete()}
-        if round_no not in paths:
+        if (stored := self._rounds.find(round_no)) is None:
             raise LookupError(f"{self._root} holds no complete round {round_no}")
-        marks = self._spark.read.parquet(paths[round_no])
+        marks = self._spark.read.parquet(stored.path)
         return S.with_lists(marks, self._spark.read.parquet(self._lists_dir))
 
-    def _store(self, marks: DataFrame) -> Materialized:
-        number = len(self._rounds.complete())
+    def _store(self, number: int, marks: DataFrame) -> Materialized:
         path = self._rounds.free_path(number)
         numbered = marks.selectExpr(f"{number} AS round_no", *S.MARKS)
         stored = materialize(numbered, path=path, active=IS_GRAY)

@@ -13,9 +13,8 @@ from hopgraph.functions.colors import IS_GRAY
 from hopgraph.jobs.edge_files import write_initial_state
 from hopgraph.operators import state as S
 from hopgraph.operators.adjacency import adjacency_text
-from hopgraph.plans.materialize import materialize
+from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.scratch import scratch_scope
-from hopgraph.plans.skew import pinned
 from hopgraph.sources import state_text
 from hopgraph.sources.text import quarantine_beside, read_lines, write_lines
 from hopgraph.sources.versions import Version, Versions
@@ -81,7 +80,8 @@ def run_state_files(
 
     Lines that share an id are merged first. Round ``k`` is written whole, as state text, to
     ``<output_root>/round-<k>``, and rejected lines to ``<output_root>/rejected-00000``. Called
-    again on the same root, the job goes on after the last complete round.
+    again on the same root, the job goes on after the last complete round, and fails if that one
+    has been damaged.
     """
     parsed = state_text.parse_state_lines(read_lines(spark, state_dir))
     if strict:
@@ -115,7 +115,7 @@ def _writable(
 
 
 def _read_state(spark: SparkSession, stored: Version) -> DataFrame:
-    return state_text.parse_state_lines(read_lines(spark, stored.path)).accepted
+    return state_text.parse_own_state_lines(read_lines(spark, stored.path))
 
 
 def _merge_lines(rows: DataFrame) -> DataFrame:
@@ -132,32 +132,35 @@ def _run_to_end(
     rounds = Versions(spark, output_root, "round", first=1)
     last = rounds.latest()
     if last is None:
-        _write_rounds(first_state(), rounds, first_round=1)
-    elif not last.facts["unchanged"]:
-        _write_rounds(_read_state(spark, last), rounds, first_round=last.number + 1)
+        _write_rounds(materialize(first_state(), active=IS_GRAY), rounds)
+    else:
+        resumed = materialize(_read_state(spark, last), active=IS_GRAY)
+        last.require(n_lines=resumed.rows)
+        if not last.facts["unchanged"]:
+            _write_rounds(resumed, rounds)
     last = rounds.latest()
     log.info("the state stopped changing after %d rounds", last.number)
     return Fixpoint(last.number, last.path, _read_state(spark, last))
 
 
-def _write_rounds(state: DataFrame, rounds: Versions, first_round: int) -> None:
-    """Write round after round. The lists are laid out once, and never shuffled again.
+def _write_rounds(start: Materialized, rounds: Versions) -> None:
+    """Search on typed rows, then write each round's text from the result. None is read back.
 
     A round changes the state exactly if it starts with a gray vertex, since that one turns black.
     Counting gray rows while writing therefore replaces comparing two whole states.
     """
-    start = materialize(state, active=IS_GRAY)
-    state, n_gray = start.df, start.active.rows
-    with pinned(start.select("id", "neighbors"), "id") as lists:
-        for round_no in itertools.count(first_round):
-            unchanged = round_no > 1 and n_gray == 0
-            following = S.with_lists(S.next_marks(state_text.with_list_arrays(state)), lists)
-            seen = Observation()
-            counted = following.observe(seen, F.expr(f"count_if({IS_GRAY}) AS n_gray"))
-            path = rounds.free_path(round_no)
-            write_lines(state_text.state_lines(counted), path)
-            stored = rounds.seal(round_no, path, unchanged=unchanged)
-            state, n_gray = _read_state(state.sparkSession, stored), seen.get["n_gray"]
-            log.info("round %d: %d on the frontier", round_no, n_gray)
-            if unchanged:
-                return
+    offers = S.all_offers(state_text.with_list_arrays(start.df))
+    timeline = materialize(S.with_offers(start.df, offers).fillna({"neighbors": ""}), like=start)
+    n_gray = start.active.rows
+    for n_run, round_no in enumerate(itertools.count(rounds.next_number()), start=1):
+        unchanged, seen = round_no > 1 and n_gray == 0, Observation()
+        counted = S.after_round(timeline.df, n_run).observe(
+            seen, F.expr(f"count_if({IS_GRAY}) AS n_gray"), F.expr("count(1) AS n_lines")
+        )
+        path = rounds.free_path(round_no)
+        write_lines(state_text.state_lines(counted), path)
+        rounds.seal(round_no, path, unchanged=unchanged, n_lines=seen.get["n_lines"])
+        n_gray = seen.get["n_gray"]
+        log.info("round %d: %d on the frontier", round_no, n_gray)
+        if unchanged:
+            return

@@ -1,7 +1,6 @@
 """Hop distances from one source, from the nearest of many, or from each of many."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hopgraph.functions.colors import color_after_sql
 from hopgraph.operators import edges as E
@@ -77,8 +76,14 @@ def usable_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, dist, source_id)``: each reachable vertex's nearest source, the smallest on ties."""
-    start = usable_sources(edges, sources).selectExpr("id", AT_START, "id AS source_id")
-    return traverse(E.proper_edges(edges), start, Rule({**HOPS, "source_id": "min(source_id)"})).df
+    nearest = nearest_start(edges, usable_sources(edges, sources))
+    return nearest.withColumnRenamed("start_id", "source_id")
+
+
+def nearest_start(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, dist, start_id)`` from distinct start ``ids``, which need not have any edge."""
+    start = ids.selectExpr("id", AT_START, "id AS start_id")
+    return traverse(E.proper_edges(edges), start, Rule({**HOPS, "start_id": "min(start_id)"})).df
 
 
 def distances_from_each(
@@ -89,28 +94,5 @@ def distances_from_each(
         return search_from_each(graph, usable_sources(edges, sources), max_hops=max_hops)
 
 
-def improve_distances(
-    distances: DataFrame, edges: DataFrame, added: DataFrame, source: VertexId | None
-) -> DataFrame:
-    """``(id, dist)`` for the vertices that new edges bring closer or connect for the first time.
-
-    ``distances`` were right before the distinct rows ``added`` became part of ``edges``. The search
-    starts at the ends of the new edges and goes only as far as distances fall.
-    """
-    known = materialize(distances)
-    rule = Rule(lowers="dist")
-    shortcuts = skew_join(E.proper_edges(added), known.select("id AS src", "dist"), ["src"])
-    offers = (
-        shortcuts.selectExpr("dst AS id", "dist + 1 AS dist")
-        .unionByName(E.find_user(added, source).selectExpr("id", AT_START))
-        .groupBy("id")
-        .agg(F.min("dist").alias("dist"))
-    )
-    start = offers.alias("new").join(known.hinted().alias("past"), rule.is_stale(), "anti")
-    visits = traverse(E.proper_edges(edges), start, rule, known=[known])
-    known.discard()
-    return visits.df.groupBy("id").agg(F.min("dist").alias("dist"))
-
-
 def _from_start(edges: DataFrame, start: DataFrame, max_hops: int | None = None) -> Materialized:
     return traverse(edges, start.selectExpr("id", AT_START), max_rounds=max_hops)

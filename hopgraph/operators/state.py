@@ -9,9 +9,6 @@ then keeps its smallest distance and, independently, its darkest color. A black
 get closer, but never offers again.
 """
 
-import itertools
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +17,8 @@ from hopgraph.functions.colors import BLACK, GRAY, IS_GRAY
 from hopgraph.functions.lists import NEIGHBORS_TEXT, REAL_NEIGHBORS
 from hopgraph.operators.edges import VertexId
 from hopgraph.operators.graph import Graph
-from hopgraph.plans.materialize import Materialized, materialize, supersede
+from hopgraph.operators.traversal import Rule, traverse
+from hopgraph.plans.materialize import materialize
 
 MARKS = ("id", "dist", "color")
 
@@ -29,10 +27,11 @@ _OFFER = ("try_add(dist, 1L) AS dist", f"'{GRAY}' AS color")
 
 
 def init_state(lists: DataFrame, source: VertexId | None) -> DataFrame:
-    """Start a search on ``(id, neighbors)`` rows: the source is gray at 0, all others white."""
+    """Start a search on follower lists, whole or in parts: only the source is gray, at 0."""
     is_source = F.col("id") == F.lit(source).cast(lists.schema["id"].dataType)
     seeded = lists.withColumn("dist", F.when(is_source, F.lit(0).cast("bigint")))
-    return seeded.selectExpr("id", "dist", f"{colors.color_after_sql(0)} AS color", "neighbors")
+    color = f"{colors.color_after_sql(0)} AS color"
+    return seeded.selectExpr("id", "dist", color, "* EXCEPT (id, dist)")
 
 
 def marks_of(state: DataFrame) -> DataFrame:
@@ -111,30 +110,52 @@ def step(state: DataFrame) -> DataFrame:
     return with_lists(next_marks(state), lists_of(state))
 
 
-def advance(
-    state: DataFrame, marks: Materialized, store: Callable[[Materialized, DataFrame], Materialized]
-) -> Iterator[Materialized]:
-    """Yield the marks after each round, from the first until one leaves no gray vertex.
+def all_offers(state: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``(id, round_no, dist)``: the best offer that each vertex gets in each round from now on.
 
-    Args:
-        marks: the state's marks, with the gray rows as ``active``.
-        store: given the previous marks and the plan of the next, keeps those in the same way.
+    A vertex offers once, in the round after it turns gray, and at the distance that it has then.
+    So the loop needs only the vertices that turn gray, and stores nothing else. The offers that
+    merely bring a black vertex closer follow from these in one last pass over the edges.
     """
-    # Black vertices never offer again. The shuffle spreads long lists over all tasks.
-    edges = edges_of(state.where(f"{colors.KNOWN_COLOR} <> '{BLACK}'")).distinct()
+    # The shuffle spreads long lists over all tasks.
+    edges = (
+        state.where(f"{colors.KNOWN_COLOR} <> '{BLACK}'")
+        .selectExpr("id AS src", f"explode({REAL_NEIGHBORS}) AS dst", "dist AS own_dist")
+        .distinct()
+    )
+    offer = {"dist": "try_add(min(least(dist, own_dist)), 1L)", "round_no": "min(round_no) + 1"}
+    start = frontier(state).selectExpr("id", "dist", "1 AS round_no")
     with Graph(edges) as graph:
-        while True:
-            offers = graph.expand(marks.active).selectExpr("id", *_OFFER)
-            marks = store(marks, best_marks(records_of(settle_frontier(marks.df), offers)))
-            yield marks
-            if not marks.active.rows:
-                return
+        turns = None if max_rounds is None else max_rounds - 1
+        senders = traverse(graph, start, Rule(offer), max_rounds=turns)
+        offers = graph.expand(senders).groupBy("id", "round_no")
+        return materialize(offers.agg(F.expr(f"{offer['dist']} AS dist")), like=senders).df
 
 
 def run_to_fixpoint(state: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Run rounds until the state stops changing. Several gray rows make a multi-source search."""
-    marks = materialize(marks_of(state), active=IS_GRAY)
-    rounds = advance(state, marks, lambda last, plan: supersede(last, plan, active=IS_GRAY))
-    for latest in itertools.islice(rounds, max_rounds):
-        marks = latest
-    return with_lists(marks.df, lists_of(state))
+    if max_rounds == 0:
+        return with_lists(marks_of(state), lists_of(state))
+    in_last_round = "false" if max_rounds is None else f"round_no = {max_rounds}"
+    color = F.expr(f"IF({in_last_round}, '{GRAY}', '{BLACK}')")
+    offers = all_offers(state, max_rounds).withColumn("color", color)
+    return merge_candidates(settle_frontier(state), offers)
+
+
+def with_offers(rows: DataFrame, offers: DataFrame) -> DataFrame:
+    """Give the rows of a state their ``all_offers``, from which ``after_round`` tells any round."""
+    listed = offers.groupBy("id").agg(F.expr("collect_list(struct(round_no, dist)) AS offers"))
+    return rows.withColumn("color", F.expr(colors.KNOWN_COLOR)).join(listed, "id", "full")
+
+
+def after_round(timeline: DataFrame, round_no: int) -> DataFrame:
+    """The rows of ``with_offers`` as they are after one or more rounds. This needs no shuffle."""
+    first = "array_min(offers.round_no)"
+    so_far = f"filter(offers, offer -> offer.round_no <= {round_no})"
+    color = (
+        f"CASE WHEN color IN ('{GRAY}', '{BLACK}') OR {first} < {round_no} THEN '{BLACK}'"
+        f" WHEN {first} = {round_no} THEN '{GRAY}' ELSE color END"
+    )
+    marks = {"dist": F.expr(f"least(dist, array_min({so_far}.dist))"), "color": F.expr(color)}
+    known = timeline.where(f"color IS NOT NULL OR {first} <= {round_no}")
+    return known.withColumns(marks).drop("offers")

@@ -7,6 +7,7 @@ from hopgraph.plans.materialize import materialize
 
 # monotonically_increasing_id keeps the position within a partition in its low 33 bits.
 _POSITION_BITS = 33
+POSITION_IN_PARTITION = f"monotonically_increasing_id() % {1 << _POSITION_BITS}"
 
 
 def number_rows(rows: DataFrame, column: str) -> DataFrame:

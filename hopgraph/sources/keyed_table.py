@@ -1,18 +1,35 @@
 """A Parquet table that takes upserts and deletes without being rewritten each time."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hopgraph.filesystem import qualified
 from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.scratch import scratch_scope
-from hopgraph.sources.versions import Version, Versions
+from hopgraph.plans.sizes import hot_key_rows
+from hopgraph.sources.buckets import SLOT, read_buckets, write_buckets
+from hopgraph.sources.versions import Versions
 
-# Once this many change sets have piled up, the next commit also writes a fresh snapshot.
+# Once this many change sets have piled up, the newest ones are folded into one.
 MAX_CHANGE_SETS = 8
+# Up to this many wanted keys are handed to the scan, which then skips buckets and row groups.
+MAX_PUSHED_KEYS = 1_000
+# A bucket holds about this many times the rows of one shard of a hot key.
+_SHARDS_PER_BUCKET = 40
+
+
+class _Layer(NamedTuple):
+    number: int
+    path: str
+    rows: int
+    size: int
+    n_buckets: int
 
 
 class KeyedTable:
@@ -21,13 +38,20 @@ class KeyedTable:
     A commit writes only the rows that change, and becomes visible all at once, so a failed one
     leaves the previous content readable. A commit can carry a ``batch_id``, which lets a restarted
     job see that it has already applied a batch.
+
+    Every layer is bucketed by a hash of ``found_by``, which are the keys or some of them. Looking
+    up a few rows reads only their buckets, and looking up many shuffles only the wanted keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], found_by: Sequence[str] = ()
+    ) -> None:
         self._spark = spark
         self._path = path
         self.keys = list(keys)
-        self._versions = Versions(spark, path, "version")
+        self._found_by = list(found_by or keys)
+        self._versions = Versions(spark, qualified(spark, path), "version")
+        self._loaded: dict[_Layer, DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -35,53 +59,55 @@ class KeyedTable:
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a commit with this id is already part of the table."""
-        applied = (version.facts["batch_id"] for version in self._versions.complete())
-        return batch_id is not None and batch_id in applied
+        applied = () if batch_id is None else self._recorded("batches")
+        return any(low <= batch_id <= high for low, high in applied)
 
     def read(self) -> DataFrame:
-        """The current rows. The snapshot is not shuffled while the change sets are small."""
-        snapshot, *change_sets = self._live_versions()
-        rows = self._load(snapshot)
-        if change_sets:
-            changes = reduce(DataFrame.unionByName, map(self._load, change_sets))
-            newer = Materialized(
-                changes.select(*self.keys, "version_no"),
-                rows=sum(version.facts["rows"] for version in change_sets),
-                size=sum(version.facts["size"] for version in change_sets),
-            )
-            outdated = self._same_key() & F.expr("mine.version_no < other.version_no")
-            everything = rows.unionByName(changes).alias("mine")
-            rows = everything.join(newer.hinted().alias("other"), outdated, "anti")
-        return rows.where("NOT is_deleted").drop("is_deleted", "version_no")
+        """The current rows. The snapshot is never shuffled for this."""
+        return self._visible(self._newest(self._layers()))
+
+    def scan(self, wanted: Materialized) -> DataFrame:
+        """Every stored row, outdated or not, of the buckets in which ``wanted`` rows would lie."""
+        return self._visible(reduce(DataFrame.unionByName, self._pruned(wanted)))
 
     def lookup(self, wanted: Materialized, among: str = "true") -> DataFrame:
-        """The current rows whose keys occur in ``wanted``. If that is small, only they move.
+        """The current rows that agree with a row of ``wanted`` in the ``found_by`` columns.
 
         ``among`` is pushed into the scan. It must be a condition that no update makes false again.
         """
-        keys = wanted.select(*self.keys).hinted().alias("other")
-        history = reduce(DataFrame.unionByName, map(self._load, self._live_versions()))
-        newest = f"max(version_no) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
-        return (
-            history.where(among)
-            .alias("mine")
-            .join(keys, self._same_key(), "semi")
-            .selectExpr("*", newest)
-            .where("version_no = newest AND NOT is_deleted")
-            .drop("is_deleted", "version_no", "newest")
+        keys = wanted.subset(self._slotted(wanted.df)).hinted().alias("other")
+        matches = (
+            layer.where(among).alias("mine").join(keys, _same(self._found_by), "semi")
+            for layer in self._pruned(wanted)
         )
+        newest = f"max(version_no) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
+        history = reduce(DataFrame.unionByName, matches).selectExpr("*", newest)
+        return self._visible(history.where("version_no = newest").drop("newest"))
 
+    @scratch_scope()
     def commit(
-        self, changes: DataFrame, *, delete_where: str = "false", batch_id: int | None = None
+        self,
+        changes: DataFrame | Materialized,
+        *,
+        delete_where: str = "false",
+        batch_id: int | None = None,
     ) -> None:
         """Upsert ``changes``, one row per key; those that match ``delete_where`` delete their key.
 
-        The first commit creates the table.
+        The first commit creates the table. A layer is rewritten only once those above it have
+        grown to its own size, so each row is copied a logarithmic number of times.
         """
-        flagged = changes.withColumn("is_deleted", F.expr(delete_where))
-        self._write(flagged, batch_id, is_snapshot=not self.exists())
-        if len(self._live_versions()) > MAX_CHANGE_SETS:
-            self.compact()
+        measured = materialize(changes) if isinstance(changes, DataFrame) else changes
+        flagged = measured.df.withColumns(
+            {"is_deleted": F.expr(delete_where), SLOT: F.hash(*self._found_by)}
+        )
+        below = [_Layer(*layer) for layer in self._recorded("layers")]
+        self._write(flagged, measured.rows, measured.size, below, batch_id)
+        if len(layers := self._layers()) > MAX_CHANGE_SETS:
+            first = len(layers) - 2
+            while first and sum(layer.rows for layer in layers[first:]) >= layers[first - 1].rows:
+                first -= 1
+            self.compact(first)
 
     @scratch_scope()
     def add_counts(self, deltas: DataFrame, batch_id: int | None = None) -> None:
@@ -96,36 +122,85 @@ class KeyedTable:
         all_zero = " AND ".join(f"{name} = 0" for name in counters)
         self.commit(deltas, delete_where=all_zero, batch_id=batch_id)
 
-    def compact(self) -> None:
-        """Write the current rows as a new snapshot. Earlier folders are no longer read after it."""
-        self._write(self.read().withColumn("is_deleted", F.lit(False)), None, is_snapshot=True)
+    def compact(self, first: int = 0) -> None:
+        """Rewrite the layers from ``first`` up as one. Their folders are no longer read after it."""
+        below, folded = self._layers()[:first], self._layers()[first:]
+        rows = self._newest(folded).where("true" if below else "NOT is_deleted")
+        self._write(rows, sum(x.rows for x in folded), sum(x.size for x in folded), below, None)
 
-    def _write(self, rows: DataFrame, batch_id: int | None, is_snapshot: bool) -> None:
-        latest = self._versions.latest()
-        number = 0 if latest is None else latest.number + 1
+    def _write(
+        self, rows: DataFrame, n_rows: int, size: int, below: list[_Layer], batch_id: int | None
+    ) -> None:
+        number = self._versions.next_number()
         path = self._versions.free_path(number)
-        written = materialize(rows, path=path)
+        n_buckets = max(1, math.ceil(n_rows / (_SHARDS_PER_BUCKET * hot_key_rows(self._spark))))
+        write_buckets(rows, path, n_buckets)
         self._versions.seal(
             number,
             path,
-            is_snapshot=is_snapshot,
-            batch_id=batch_id,
-            rows=written.rows,
-            size=written.size,
+            layers=[*below, _Layer(number, path, n_rows, size, n_buckets)],
+            batches=_with_batch(self._recorded("batches"), batch_id),
             schema=rows.schema.jsonValue(),
         )
+        self._loaded = {layer: self._loaded[layer] for layer in below if layer in self._loaded}
 
-    def _live_versions(self) -> list[Version]:
-        versions = self._versions.complete()
-        if not versions:
-            raise FileNotFoundError(f"no table at {self._path}")
-        start = max(at for at, version in enumerate(versions) if version.facts["is_snapshot"])
-        return versions[start:]
-
-    def _load(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.facts["schema"])
-        rows = self._spark.read.schema(schema).parquet(version.path)
-        return rows.selectExpr("*", f"{version.number} AS version_no")
+    def _recorded(self, fact: str) -> list:
+        latest = self._versions.latest()
+        return [] if latest is None else latest.facts[fact]
 
-    def _same_key(self) -> Column:
-        return F.expr(" AND ".join(f"mine.{key} <=> other.{key}" for key in self.keys))
+    def _layers(self) -> list[_Layer]:
+        if not (layers := self._recorded("layers")):
+            raise FileNotFoundError(f"no table at {self._path}")
+        return [_Layer(*layer) for layer in layers]
+
+    def _load(self, layer: _Layer) -> DataFrame:
+        if layer not in self._loaded:
+            schema = StructType.fromJson(self._recorded("schema"))
+            rows = read_buckets(self._spark, layer.path, schema, layer.n_buckets)
+            self._loaded[layer] = rows.withColumn("version_no", F.lit(layer.number))
+        return self._loaded[layer]
+
+    def _newest(self, layers: list[_Layer]) -> DataFrame:
+        """The last row of each key in these layers, deletions included."""
+        parts = [self._load(layers[-1])]
+        for at, layer in enumerate(layers[:-1], start=1):
+            above = layers[at:]
+            keys = reduce(DataFrame.unionByName, map(self._load, above)).select(SLOT, *self.keys)
+            newer = Materialized(keys, sum(x.rows for x in above), sum(x.size for x in above))
+            mine, other = self._load(layer).alias("mine"), newer.hinted().alias("other")
+            parts.append(mine.join(other, _same(self.keys), "anti"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _pruned(self, wanted: Materialized) -> list[DataFrame]:
+        layers, condition = self._layers(), "true"
+        if wanted.rows <= MAX_PUSHED_KEYS and any(layer.n_buckets > 1 for layer in layers):
+            slots = {row[SLOT] for row in self._slotted(wanted.df).select(SLOT).collect()}
+            condition = f"{SLOT} IN ({', '.join(map(str, slots))})" if slots else "false"
+        return [self._load(layer).where(condition) for layer in layers]
+
+    def _slotted(self, wanted: DataFrame) -> DataFrame:
+        """The ``found_by`` columns in the table's own types, and their slot."""
+        schema = StructType.fromJson(self._recorded("schema"))
+        typed = wanted.select(*(F.col(name).cast(schema[name].dataType) for name in self._found_by))
+        return typed.withColumn(SLOT, F.hash(*self._found_by))
+
+    @staticmethod
+    def _visible(rows: DataFrame) -> DataFrame:
+        return rows.where("NOT is_deleted").drop("is_deleted", "version_no", SLOT)
+
+
+def _same(keys: Sequence[str]) -> Column:
+    """Null-safe equality, written so that the slot is the only key that the join partitions by."""
+    tests = (f"coalesce(mine.{k} = other.{k}, mine.{k} IS NULL AND other.{k} IS NULL)" for k in keys)
+    return F.expr(" AND ".join([f"mine.{SLOT} = other.{SLOT}", *tests]))
+
+
+def _with_batch(ranges: list[list[int]], batch_id: int | None) -> list[list[int]]:
+    """Add an id to ascending ``[low, high]`` ranges. A stream's ids all fall into a single one."""
+    merged: list[list[int]] = []
+    for low, high in sorted(ranges if batch_id is None else [*ranges, [batch_id, batch_id]]):
+        if merged and low <= merged[-1][1] + 1:
+            merged[-1][1] = max(high, merged[-1][1])
+        else:
+            merged.append([low, high])
+    return merged

@@ -29,19 +29,19 @@ _STATE_LINE = rf"\A[^\t,|]+\t[0-9]+\|({'|'.join(COLOR_WORDS.values())})\|[^\t|]*
 
 def parse_state_lines(lines: DataFrame) -> Screened:
     """One ``(id, dist, color, neighbors)`` row per well-formed line, with ``neighbors`` as text."""
-    split = lines.selectExpr(
-        "*", r"substring_index(line, '\t', 1) AS id", r"substring_index(line, '\t', -1) AS value"
-    )
-    reason = F.when(~F.col("line").rlike(_STATE_LINE), "not id<TAB>dist|color|list").when(
-        F.expr("try_cast(substring_index(value, '|', 1) AS BIGINT) IS NULL"), "distance too large"
-    )
-    checked = split.withColumn("reason", reason)
+    checked = _check(lines)
     return Screened(
         accepted=_unpack(checked.where("reason IS NULL")),
         rejected=checked.where("reason IS NOT NULL").drop("id", "value"),
     )
 
 
+def parse_own_state_lines(lines: DataFrame) -> DataFrame:
+    """The same rows for files that a job wrote, where a malformed line fails whatever reads it."""
+    failure = "raise_error(concat('damaged state file ', file, ': ', reason))"
+    return _unpack(_check(lines).where(f"IF(reason IS NULL, true, {failure} IS NULL)"))
+
+
 def parse_tuple_lines(lines: DataFrame) -> DataFrame:
     """``(id, dist, color, neighbors, line)`` from the lines that ``tuple_lines`` makes."""
     quoted = F.split("line", "'")
@@ -93,6 +93,16 @@ def screen_for_text(state: DataFrame, reserved: str) -> Screened:
     )
 
 
+def _check(lines: DataFrame) -> DataFrame:
+    split = lines.selectExpr(
+        "*", r"substring_index(line, '\t', 1) AS id", r"substring_index(line, '\t', -1) AS value"
+    )
+    reason = F.when(~F.col("line").rlike(_STATE_LINE), "not id<TAB>dist|color|list").when(
+        F.expr("try_cast(substring_index(value, '|', 1) AS BIGINT) IS NULL"), "distance too large"
+    )
+    return split.withColumn("reason", reason)
+
+
 def _packed_sql(infinity: int) -> str:
     cases = " ".join(f"WHEN '{color}' THEN '{word}'" for color, word in COLOR_WORDS.items())
     word = f"CASE {KNOWN_COLOR} {cases} END"

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph import filesystem
-from hopgraph.plans.scratch import ScratchFolder
+from hopgraph.plans.numbering import POSITION_IN_PARTITION
+from hopgraph.sources.single_file import write_single_file
 
 log = logging.getLogger(__name__)
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 class MalformedInputError(ValueError):
     """A strict job met a line that it cannot accept."""
@@ -26,11 +29,12 @@ class Screened:
     def quarantine(self, folder: str, strict: bool = False) -> DataFrame:
         """Write the rejected rows to a new Parquet folder, and return the accepted ones.
 
-        With ``strict``, nothing is written and any rejected row fails the job.
+        If an earlier attempt took the folder, they go to ``<folder>.retry-1`` and so on. With
+        ``strict``, nothing is written and any rejected row fails the job.
         """
         if strict:
             return self.require_clean()
-        seen = Observation()
+        folder, seen = filesystem.first_free(self.rejected.sparkSession, folder), Observation()
         self.rejected.observe(seen, F.expr("count(1) AS n")).write.parquet(folder)
         log.info("%d rejected rows written to %s", seen.get["n"], folder)
         return self.accepted
@@ -56,21 +60,16 @@ def with_file_names(text: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the ``line`` column as UTF-8 text into a new folder.
 
-    A ``single_file`` is written in parallel parts that the file system then joins. Where it cannot
-    do that, the lines are still computed in parallel, and one last task copies them out.
+    Readers drop a U+FEFF at the very start of a file. A first line that begins with that character
+    therefore gets a byte order mark in front, and reads back unchanged.
     """
-    spark, text = lines.sparkSession, lines.select("line")
-    if not single_file:
-        text.write.text(path)
+    if single_file:
+        write_single_file(lines.select("line"), path)
         return
-    filesystem.require_absent(spark, path)
-    parts = ScratchFolder(spark)
-    if filesystem.can_splice(spark, parts.path, path):
-        text.write.text(parts.path)
-        filesystem.splice(spark, parts.path, f"{path}/part-00000.txt")
-        parts.remove()
-    else:
-        text.repartition(1).write.text(path)
+    line = F.col("line")
+    at_risk = (F.expr(POSITION_IN_PARTITION) == 0) & line.startswith(_BYTE_ORDER_MARK)
+    marked = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.select(marked.alias("line")).write.text(path)
 
 
 def quarantine_beside(output_dir: str) -> str:

@@ -1,7 +1,6 @@
 """Numbered output folders that count only once they are marked complete."""
 
-import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -38,11 +37,11 @@ class Versions:
         self._spark = spark
         self._stem = f"{root.rstrip('/')}/{name}"
         self._first = first
-        self._complete: list[Version] = []
+        self._latest: Version | None = None
 
     def find(self, number: int) -> Version | None:
         """The complete folder with this number, if there is one."""
-        for path in self._attempts(number):
+        for path in filesystem.attempts(self._path(number)):
             if not filesystem.exists(self._spark, path):
                 break
             facts = filesystem.read_json(self._spark, f"{path}/{MARKER}")
@@ -51,36 +50,42 @@ class Versions:
         return None
 
     def complete(self) -> list[Version]:
-        """The unbroken run of complete folders, from the first on."""
-        while version := self.find(self._first + len(self._complete)):
-            self._complete.append(version)
-        return list(self._complete)
+        """All complete folders, from the first on."""
+        return [self.find(number) for number in range(self._first, self.next_number())]
 
     def latest(self) -> Version | None:
-        """The last folder of that run, if there is one."""
-        return next(reversed(self.complete()), None)
+        """The last complete folder, found in a logarithmic number of steps; they have no gaps."""
+        stride = 1
+        while stride:
+            known = self._first - 1 if self._latest is None else self._latest.number
+            if found := self.find(known + stride):
+                self._latest = found
+            stride = 2 * stride if found else stride // 2
+        return self._latest
+
+    def next_number(self) -> int:
+        """The number that follows those of the complete folders."""
+        latest = self.latest()
+        return self._first if latest is None else latest.number + 1
 
     def free_path(self, number: int) -> str:
         """Where to write version ``number``."""
-        attempts = self._attempts(number)
-        return next(path for path in attempts if not filesystem.exists(self._spark, path))
+        return filesystem.first_free(self._spark, self._path(number))
 
     def seal(self, number: int, path: str, **facts: Any) -> Version:
         """Mark a written folder as complete."""
         filesystem.write_json(self._spark, f"{path}/{MARKER}", facts)
         return Version(number, path, facts)
 
-    def once(self, write: Callable[[str], object], number: int = 0, **facts: Any) -> Version:
-        """A version made by ``write``, unless an earlier run with the same ``facts`` made it."""
-        version = self.find(number)
+    def once(self, write: Callable[[str], object], **facts: Any) -> Version:
+        """The first version, made by ``write`` unless a run with the same ``facts`` made it."""
+        version = self.find(self._first)
         if version is not None:
             version.require(**facts)
             return version
-        path = self.free_path(number)
+        path = self.free_path(self._first)
         write(path)
-        return self.seal(number, path, **facts)
+        return self.seal(self._first, path, **facts)
 
-    def _attempts(self, number: int) -> Iterator[str]:
-        yield f"{self._stem}-{number:05d}"
-        for retry in itertools.count(1):
-            yield f"{self._stem}-{number:05d}.retry-{retry}"
+    def _path(self, number: int) -> str:
+        return f"{self._stem}-{number:05d}"

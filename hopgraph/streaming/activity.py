@@ -15,14 +15,15 @@ from hopgraph.streaming.inbox import Inbox
 class ActivityByHop:
     """Counts each event once and adds it to its own hour, however late it comes.
 
-    Because no event may be dropped, there is no watermark, and the state store keeps every event
-    id. Use the RocksDB state store provider for long streams.
+    Because no event may be dropped, there is no watermark. The ids of the counted events are kept
+    in a bucketed table instead of executor memory, and each batch looks up only its own.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
         self._distances = KeyedTable(spark, f"{root}/distances", ["id"])
+        self._counted = KeyedTable(spark, f"{root}/counted", ["event_id"])
         self._counts = KeyedTable(spark, f"{root}/counts", ["hour_start", "dist"])
 
     def create(self, distances: DataFrame) -> None:
@@ -33,21 +34,28 @@ class ActivityByHop:
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start, or go on from the saved progress."""
         events = valid_events(inbox.rows(self._spark, SCHEMAS["follow_events"]))
-        return inbox.start(_first_deliveries(events), self._apply_batch, self._root)
+        return inbox.start(events, self._apply_batch, self._root)
 
     def read(self) -> DataFrame:
         """The stored ``(hour_start, dist, n_follows, n_unfollows)``; null ``dist`` is unreached."""
         return self._counts.read()
 
     def _apply_batch(self, events: DataFrame, batch_id: int) -> None:
-        # Counting per user first leaves a hot user one row per hour. It also consumes the whole
-        # batch, which the state store needs even when the batch turns out to be a repeat.
+        """Counts commit before the ids, so a repeat after a failure sees the same new events."""
+        if self._counted.has_batch(batch_id):
+            return
+        new = materialize(events.distinct())
+        if self._counted.exists():
+            repeats = new.subset(self._counted.lookup(new))
+            new = materialize(new.df.join(repeats.hinted(), "event_id", "anti"), like=new)
+        # Counting per user first leaves a hot user one row per hour.
         hour = F.expr(f"{utc_hour_sql('event_ts')} AS hour_start")
         per_user = materialize(
-            events.groupBy(hour, F.expr("src AS id")).agg(
+            new.df.groupBy(hour, F.expr("src AS id")).agg(
                 F.expr("count_if(kind = 'follow') AS n_follows"),
                 F.expr("count_if(kind = 'unfollow') AS n_unfollows"),
-            )
+            ),
+            like=new,
         )
         per_hop = (
             per_user.df.join(self._distances.lookup(per_user), "id", "left")
@@ -55,18 +63,4 @@ class ActivityByHop:
             .agg(F.sum("n_follows").alias("n_follows"), F.sum("n_unfollows").alias("n_unfollows"))
         )
         self._counts.add_counts(per_hop, batch_id)
-
-
-def _first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once, in the first batch that holds it.
-
-    Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a flood of one
-    event does not end up in one task. In a stream, ``current_timestamp`` identifies the batch, and
-    is the same again when the batch is repeated after a failure.
-    """
-    return (
-        events.withColumn("batch", F.current_timestamp())
-        .groupBy(*events.columns)
-        .agg(F.expr("min(batch) = max(batch) AS is_new"))
-        .where("is_new")
-    )
+        self._counted.commit(new.select("event_id"), batch_id=batch_id)

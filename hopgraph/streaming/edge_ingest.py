@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hopgraph.filesystem import publish_once
 from hopgraph.sources.edge_text import parse_fields
 from hopgraph.sources.keyed_table import KeyedTable
-from hopgraph.sources.versions import Versions
 from hopgraph.streaming.inbox import Inbox
 
 
@@ -17,7 +17,6 @@ class EdgeIngest:
         self._spark = spark
         self._root = root
         self._edges = KeyedTable(spark, f"{root}/edges", ["src", "dst"])
-        self._rejected = Versions(spark, f"{root}/rejected", "batch")
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start, or go on from the saved progress."""
@@ -26,7 +25,7 @@ class EdgeIngest:
     def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Take in one batch of ``(file, line)`` rows."""
         parsed = parse_fields(lines)
-        self._rejected.once(parsed.quarantine, number=batch_id)
+        publish_once(self._spark, f"{self._root}/rejected/batch-{batch_id:05d}", parsed.quarantine)
         counts = parsed.accepted.groupBy("src", "dst").agg(F.expr("count(1) AS n_lines"))
         self._edges.add_counts(counts, batch_id)
 

@@ -1,10 +1,14 @@
 """Hop distances from one source, kept right while the edges of a crawl stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hopgraph.operators.edges import VertexId
-from hopgraph.operators.search import improve_distances, reach
+from hopgraph.operators import edges as E
+from hopgraph.operators.search import reach
+from hopgraph.operators.traversal import AT_START
+from hopgraph.plans.materialize import Materialized, Pile, materialize
+from hopgraph.plans.skew import skew_join
 from hopgraph.sources.keyed_table import KeyedTable
 from hopgraph.sources.tables import SCHEMAS
 from hopgraph.sources.versions import Versions
@@ -12,20 +16,22 @@ from hopgraph.streaming.inbox import Inbox
 
 
 class LiveDistances:
-    """Appends each batch to the stored edges, and upserts only the distances that it lowers."""
+    """Adds each batch to the stored edges, and upserts only the distances that it lowers.
 
-    def __init__(self, spark: SparkSession, root: str, source: VertexId | None) -> None:
+    The search starts at the new edges and goes only as far as distances fall. Edges are bucketed
+    by ``src`` and distances by ``id``, so a small change reads only the buckets that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, source: E.VertexId | None) -> None:
         self._spark = spark
         self._root = root
         self._source = source
-        self._edges = Versions(spark, f"{root}/edges", "batch")
+        self._edges = KeyedTable(spark, f"{root}/edges", ["src", "dst"], found_by=["src"])
         self._distances = KeyedTable(spark, f"{root}/distances", ["id"])
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start, or go on from the saved progress, which must be for the same source."""
-        latest = self._edges.latest()
-        if latest is not None:
-            latest.require(source=self._source)
+        Versions(self._spark, self._root, "settings").once(lambda _: None, source=self._source)
         rows = inbox.rows(self._spark, SCHEMAS["follows"])
         return inbox.start(rows, self.apply_batch, self._root)
 
@@ -33,17 +39,47 @@ class LiveDistances:
         """Take in one batch of ``(src, dst)`` rows."""
         if self._distances.has_batch(batch_id):
             return
-        users_rows = rows.where("src IS NOT NULL").distinct()
-        batch = self._edges.once(users_rows.write.parquet, number=batch_id, source=self._source)
-        reader = self._spark.read.schema(rows.schema)
-        added = reader.parquet(batch.path)
+        added = materialize(E.simple_edges(rows))
+        if not self._edges.has_batch(batch_id):
+            self._edges.commit(added, batch_id=batch_id)
         if self._distances.exists():
-            edges = reader.parquet(*(stored.path for stored in self._edges.complete()))
-            lowered = improve_distances(self._distances.read(), edges, added, self._source)
+            senders = materialize(E.users(added.df), like=added)
+            offers = _offers(added.df, materialize(self._distances.lookup(senders), like=senders))
+            itself = E.find_user(rows, self._source).selectExpr("id", AT_START)
+            lowered = self._spread(offers.unionByName(itself))
         else:
-            lowered = reach(added, self._source).df
+            lowered = reach(rows, self._source)
         self._distances.commit(lowered, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The stored ``(id, dist)`` of all reached vertices."""
         return self._distances.read()
+
+    def _spread(self, offers: DataFrame) -> DataFrame:
+        """``(id, dist)`` for the vertices that some offers bring closer, directly or in turn."""
+        lowered, frontier = Pile(), None
+        while frontier is None or frontier.rows:
+            best = materialize(_shortest(offers), like=frontier)
+            known = self._distances.lookup(best)
+            if lowered.all is not None:
+                again = lowered.all.df.join(best.select("id").hinted(), "id", "semi")
+                known = known.unionByName(again)
+            contest = best.df.withColumn("is_new", F.lit(True)).unionByName(known, True)
+            winners = contest.groupBy("id").agg(
+                F.expr("min(dist) FILTER (WHERE is_new) AS dist"),
+                F.expr("min(dist) FILTER (WHERE is_new IS NULL) AS old"),
+            )
+            closer = winners.where("old IS NULL OR dist < old").drop("old")
+            frontier = materialize(closer, like=best)
+            lowered.add(frontier)
+            offers = _offers(self._edges.scan(frontier.select("id AS src")), frontier)
+        return _shortest(lowered.all.df)
+
+
+def _offers(edges: DataFrame, senders: Materialized) -> DataFrame:
+    sent = skew_join(edges, senders.select("id AS src", "dist"), ["src"])
+    return sent.selectExpr("dst AS id", "dist + 1 AS dist")
+
+
+def _shortest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("id").agg(F.min("dist").alias("dist"))

@@ -10,7 +10,8 @@ from hopgraph.jobs import edge_files, state_files
 from hopgraph.queries.many_sources import snowball_sample
 from hopgraph.queries.single_source import neighborhood_subgraph
 from hopgraph.sources import edge_text
-from hopgraph.sources.text import MalformedInputError, write_lines
+from hopgraph.sources.text import MalformedInputError, Screened, write_lines
+from hopgraph.sources.versions import Versions
 from tests.graphs import WITH_SINKS, by_id, file_lines, file_stamps, frame, rows_of, write_file
 
 EDGE_LINES = [f"{src}\t{dst}" for src, dst in WITH_SINKS]
@@ -112,8 +113,12 @@ def file_system_that_can_concat(spark):
         settings.unset(name)
 
 
+@pytest.mark.parametrize("can_concat", [True, False])
 @pytest.mark.parametrize("n_lines", [0, 2, 1_000])
-def test_a_single_file_is_spliced_from_parts(spark, out, file_system_that_can_concat, n_lines):
+def test_a_single_file_is_spliced_from_parts(spark, out, request, monkeypatch, n_lines, can_concat):
+    if can_concat:
+        request.getfixturevalue("file_system_that_can_concat")
+    monkeypatch.setattr(type(spark.range(0)), "repartition", None)
     lines = spark.range(n_lines, numPartitions=4).selectExpr("concat('é', id) AS line")
     write_lines(lines, out, single_file=True)
     assert [file.name for file in Path(out).iterdir()] == ["part-00000.txt"]
@@ -196,6 +201,46 @@ def test_two_phases_restart_after_a_failed_round(spark, dirty, out, monkeypatch)
         state_files.two_phase_search(spark, dirty, "7", out)
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_a_job_can_be_run_again_after_dying_behind_its_quarantine(spark, dirty, out, monkeypatch, job):
+    quarantine = Screened.quarantine
+
+    def quarantine_and_die(*arguments):
+        quarantine(*arguments)
+        raise OSError("machine lost")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
+        patched.setattr(Screened, "quarantine", quarantine_and_die)
+        JOBS[job](spark, dirty, out)
+    JOBS[job](spark, dirty, out)
+    assert any(Path(out).rglob("_SUCCESS"))
+
+
+@pytest.mark.parametrize("lines", [[*FINAL_STATE[:-1], "7\t21474"], FINAL_STATE[1:]])
+def test_a_damaged_round_fails_the_restart(spark, clean, out, lines):
+    rounds = Versions(spark, out, "round", first=1)
+    Path(out).mkdir()
+    rounds.seal(1, write_file(Path(rounds.free_path(1)), "part-0", lines), unchanged=False, n_lines=5)
+    with pytest.raises(Exception, match="damaged state file|has n_lines 5, not 4"):
+        state_files.two_phase_search(spark, clean, "1", out)
+
+
+def test_a_resumed_search_goes_on_from_its_gray_vertices(spark, clean, out):
+    rounds = Versions(spark, out, "round", first=1)
+    lines = [FINAL_STATE[0], "2\t1|GRIS|2,4", "3\t1|GRIS|1,4", FINAL_STATE[-1]]
+    Path(out).mkdir()
+    rounds.seal(1, write_file(Path(rounds.free_path(1)), "part-0", lines), unchanged=False, n_lines=4)
+    end = state_files.two_phase_search(spark, clean, "1", out)
+    assert "4\t2|GRIS|" in file_lines(f"{out}/round-00002")
+    assert (end.last_round, file_lines(end.folder)) == (4, FINAL_STATE)
+
+
+def test_an_id_that_starts_like_a_byte_order_mark_survives(spark, tmp_path, out):
+    folder = write_file(tmp_path / "edges", "edges.tsv", ["", "\ufeff1\t\ufeff2"])
+    end = state_files.two_phase_search(spark, folder, "\ufeff1", out)
+    assert by_id(end.state.select("id", "dist")) == {"\ufeff1": 0, "\ufeff2": 1}
+
+
 def test_two_rounds_confirm_that_nothing_is_reached(spark, clean, out):
     end = state_files.two_phase_search(spark, clean, "4", out)
     assert end.last_round == 2
@@ -215,3 +260,10 @@ def test_the_phases_from_the_command_line(spark, clean, tmp_path, out, monkeypat
     assert file_lines(f"{out}/round-00004") == FINAL_STATE
     with pytest.raises(SystemExit, match="already exists"):
         cli.main(["search", clean, "1", out])
+
+
+def test_a_preview_can_write_its_whole_state(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    folder = write_file(tmp_path / "edges", "star.txt", [f"0;{n}" for n in range(1, 30)])
+    cli.main(["preview", folder, "0", ";", str(tmp_path / "rejected"), "--output-dir", out])
+    assert file_lines(out)[1:] == sorted(f"{n}\t1|GRIS|" for n in range(1, 30))

@@ -1,5 +1,7 @@
 """Rounds on a typed search state."""
 
+import random
+
 import pytest
 
 from hopgraph.jobs.snapshots import Snapshots
@@ -53,6 +55,31 @@ def test_a_black_vertex_gets_closer_but_never_offers_again(spark, at_any_size):
     assert by_id(S.run_to_fixpoint(final)) == by_id(final)
 
 
+def test_only_the_offers_are_stored_however_large_the_state(spark):
+    idle = {f"idle {n}": (None, "WHITE", ["a"]) for n in range(100)}
+    offers = S.all_offers(state_frame(spark, HAND_EDITED | idle))
+    assert rows_of(offers) == [("b", 1, 1), ("c", 2, 2), ("d", 1, 6), ("f", 1, None)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_number_of_rounds_on_an_edited_state(spark, seed):
+    draw, ids = random.Random(seed), "abcdefghijklmnopqr"
+    expected = {
+        vertex: (
+            draw.choice([None, *range(9)]),
+            draw.choice(["GRAY", "BLACK", *["WHITE"] * 4]),
+            draw.choices(ids + "xyz", k=2),
+        )
+        for vertex in ids
+    }
+    state = state_frame(spark, expected)
+    timeline = S.with_offers(S.marks_of(state), S.all_offers(state))
+    for round_no in range(1, 5):
+        expected = brute_force.step(expected)
+        assert by_id(S.run_to_fixpoint(state, round_no)) == expected
+        assert by_id(S.after_round(timeline, round_no)) == {v: r[:2] for v, r in expected.items()}
+
+
 def test_an_overflowing_distance_becomes_infinite(spark):
     state = state_frame(spark, {"a": (2**63 - 1, "GRAY", ["b"])})
     assert by_id(S.step(state))["b"] == (None, "GRAY", [])

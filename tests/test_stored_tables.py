@@ -1,16 +1,20 @@
 """Tables that are updated in place, and jobs that restart."""
 
+import itertools
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hopgraph import filesystem
 from hopgraph.jobs.distance_tables import DistanceTable, SourceDistanceTable
 from hopgraph.jobs.edge_store import EdgeStore
 from hopgraph.jobs.graph_tables import encode_ids
 from hopgraph.jobs.resumable_search import resumable_search
 from hopgraph.jobs.state_store import StateStore
+from hopgraph.plans.materialize import materialize
+from hopgraph.plans.sizes import HOT_KEY_SETTING
 from hopgraph.sources import keyed_table
 from hopgraph.sources.keyed_table import KeyedTable
 from hopgraph.sources.versions import Versions
@@ -45,6 +49,58 @@ def test_a_batch_counts_once_even_across_a_compaction(spark, root, monkeypatch):
     assert not any("version-00000" in file for file in current.inputFiles())
 
 
+@pytest.fixture
+def bucketed(spark, root, configure):
+    """A table of 20,000 rows in ten buckets, with one small change set."""
+    configure(HOT_KEY_SETTING, "50")
+    KeyedTable(spark, root, ["id"]).commit(spark.range(20_000).withColumn("n", F.lit(0)))
+    KeyedTable(spark, root, ["id"]).commit(spark.range(8).withColumn("n", F.lit(1)))
+    return KeyedTable(spark, root, ["id"])
+
+
+def plan_around_snapshot(df, capsys):
+    """The physical plan from the scan of the snapshot up to the join that it feeds."""
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    scan_end = plan.index("\n", plan.index("Bucketed: true"))
+    return plan[plan.rindex("Join", 0, scan_end) : scan_end]
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, bucketed, capsys):
+    found = bucketed.lookup(materialize(frame(spark, [(7,)], "id INT")))
+    assert "SelectedBucketsCount: 1 out of 10" in plan_around_snapshot(found, capsys)
+    assert by_id(found) == {7: 1}
+
+
+def test_a_large_batch_does_not_shuffle_the_snapshot(spark, bucketed, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    some = bucketed.lookup(materialize(spark.range(5_000)))
+    for found, n_rows in [(some, 5_000), (bucketed.read(), 20_000)]:
+        assert "Exchange" not in plan_around_snapshot(found, capsys)
+        assert rows_of(found.selectExpr("count(1)", "sum(n)")) == [(n_rows, 8)]
+    assert spark.catalog.listTables() == []
+
+
+def test_small_changes_fold_without_rewriting_the_snapshot(spark, bucketed, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+    for key in range(4):
+        bucketed.commit(frame(spark, [(key, 0)], "id BIGINT, n INT"), delete_where="true")
+    current = bucketed.read()
+    assert rows_of(current.selectExpr("count(1)", "sum(n)")) == [(19_996, 4)]
+    folders = {Path(file).parent.name for file in current.inputFiles()}
+    assert len(folders) == 2 and "version-00000" in folders
+
+
+def test_a_restart_reads_few_markers(spark, root, monkeypatch):
+    writer, read_json, n_read = Versions(spark, root, "v"), filesystem.read_json, itertools.count()
+    for number in range(100):
+        writer.seal(number, writer.free_path(number))
+    monkeypatch.setattr(filesystem, "read_json", lambda *a: (next(n_read), read_json(*a))[1])
+    assert Versions(spark, root, "v").latest().number == 99
+    assert next(n_read) < 15
+
+
 def test_a_failed_commit_leaves_the_table_readable(spark, root):
     table = KeyedTable(spark, root, ["id"])
     table.commit(counts(spark, ("a", 1)))

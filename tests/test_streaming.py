@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hopgraph.jobs.state_store import StateStore
+from hopgraph.plans.sizes import HOT_KEY_SETTING
 from hopgraph.sources.keyed_table import KeyedTable
+from hopgraph.sources.text import Screened
 from hopgraph.streaming.activity import ActivityByHop
 from hopgraph.streaming.candidate_merge import start_candidate_merge
 from hopgraph.streaming.edge_ingest import EdgeIngest
@@ -14,6 +16,7 @@ from hopgraph.streaming.follower_counts import FollowerCounts
 from hopgraph.streaming.inbox import Inbox
 from hopgraph.streaming.live_distances import LiveDistances
 from hopgraph.streaming.replay import split_into_batches
+from tests import brute_force
 from tests.graphs import by_id, edge_frame, event, frame, messy_graph, rows_of, write_file
 
 
@@ -65,6 +68,22 @@ def test_ingest_counts_and_quarantines_each_line_once(spark, root, inbox, monkey
     assert rows_of(rejected) == [("bad a",), ("bad b",), ("bad c",)]
 
 
+def test_a_crash_while_quarantining_leaves_each_line_once(spark, root, inbox, monkeypatch):
+    quarantine = Screened.quarantine
+
+    def quarantine_and_die(*arguments):
+        quarantine(*arguments)
+        raise OSError("machine lost")
+
+    # A made-up edge file with a malformed line.
+    write_file(Path(inbox.path), "a.tsv", ["1\t2", "bad"])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
+        patched.setattr(Screened, "quarantine", quarantine_and_die)
+        EdgeIngest(spark, root).start(inbox).awaitTermination()
+    EdgeIngest(spark, root).start(inbox).awaitTermination()
+    assert rows_of(spark.read.parquet(f"{root}/rejected/*").select("line")) == [("bad",)]
+
+
 def test_counts_survive_a_crash_between_their_two_tables(spark, root, inbox, monkeypatch):
     FollowerCounts(spark, root).create(edge_frame(spark, [(1, 2), (1, 2), (5, 6), (7, 7)]))
     first = [
@@ -94,6 +113,14 @@ def test_distances_are_right_after_every_batch(spark, root, inbox):
         LiveDistances(spark, root, 2).start(inbox)
 
 
+def test_distances_over_bucketed_edges(spark, root, configure):
+    configure(HOT_KEY_SETTING, "1")
+    edges, job = messy_graph(1, n_vertices=60, n_edges=120), LiveDistances(spark, root, 1)
+    for batch_id, batch in enumerate([edges[8:], edges[:8]]):
+        job.apply_batch(edge_frame(spark, batch), batch_id)
+    assert by_id(job.read()) == brute_force.distances(brute_force.followers(edges), 1)
+
+
 def test_streamed_candidates_keep_the_lists(spark, root, inbox, monkeypatch):
     StateStore(spark, root).create(frame(spark, [("a", None, "WHITE", ["b"])], "vertex_states"))
     deliver(spark, inbox, "candidates", [("a", 4, "GRAY"), ("b", 1, "GRAY")])
