@@ -54,6 +54,17 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return name_groups(E.vertices(edges), found.all, "component")
 
 
+def fewest_starts(edges: DataFrame) -> DataFrame:
+    """The ``id`` of the fewest vertices that together reach all others.
+
+    These are the smallest ids of the strong components that no edge enters from outside.
+    """
+    groups = materialize(strong_components(edges).selectExpr("id", "component AS label"))
+    between = E.proper_edges(relabel(materialize(E.simple_edges(edges)).df, groups))
+    entered = between.selectExpr("dst AS id").distinct()
+    return groups.df.where("id = label").select("id").join(entered, "id", "anti")
+
+
 def relabel(edges: DataFrame, labels: Materialized) -> DataFrame:
     """Replace both ends of each edge with their labels, from ``(id, label)``."""
     return join_both_ends(edges, labels).selectExpr(

@@ -3,9 +3,10 @@
 Listing every chain ``a -> b -> c`` is quadratic in a *hub*, a ``b`` that both has many followers
 and follows many. The counts here are exact, yet chains are listed only through the other ``b``:
 
-* Accounts that follow the same set of hubs form a *cohort*, whose counts through those hubs are
-  worked out once.
-* A candidate found through another ``b`` looks its hub count up there.
+* An account's *main* hub, the one that follows most, is never listed. Candidates found otherwise
+  ask whether it follows them. All its other candidates count 1, so only its smallest ids can place.
+* Accounts that follow the same set of hubs form a *cohort*, whose counts through the remaining
+  hubs are worked out once. A candidate found through another ``b`` looks its count up there.
 * Any other candidate can place only if it is near the top of the cohort's ranking, so only that
   top is handed to each member. A member who already follows most of it gets the whole ranking.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from hopgraph.functions.fingerprints import set_fingerprint
 from hopgraph.operators import edges as E
 from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.numbering import number_rows
 from hopgraph.plans.skew import many_to_many, skew_join
 
 _PAIR = ["id", "suggested_id"]
@@ -32,13 +34,18 @@ def follow_suggestions(edges: DataFrame, n_suggestions: int, hub_degree: int = 6
     follows = materialize(E.simple_edges(edges).selectExpr("dst AS id", "src AS via"))
     onward = follows.select("id AS via", "via AS suggested_id")
     ends = follows.df.selectExpr("stack(2, id, true, via, false) AS (via, is_follower)")
-    smaller_degree = F.expr("least(count_if(is_follower), count_if(NOT is_follower)) AS degree")
-    hubs = materialize(ends.groupBy("via").agg(smaller_degree).where(f"degree > {hub_degree}"))
+    degrees = ends.groupBy("via").agg(
+        F.expr("count_if(is_follower) AS n_followed"),
+        F.expr("count_if(NOT is_follower) AS n_followers"),
+    )
+    hubs = materialize(degrees.where(f"least(n_followed, n_followers) > {hub_degree}"))
 
     if hubs.rows:
         ordinary = _chains(skew_join(follows.df, hubs, ["via"], "anti"), onward)
-        hub_follows = materialize(skew_join(follows.df, hubs, ["via"], "semi"))
-        counts = _count_with_hubs(ordinary, hub_follows, follows, onward, n_suggestions)
+        hub_follows = materialize(skew_join(follows.df, hubs.select("via", "n_followed"), ["via"]))
+        by_hub = skew_join(onward.df, hubs, ["via"], "semi").orderBy("via", "suggested_id")
+        hub_lists = materialize(number_rows(by_hub, "entry_no"))
+        counts = _count_with_hubs(ordinary, hub_follows, hub_lists, follows, n_suggestions)
     else:
         counts = _not_yet_followed(_count(_chains(follows.df, onward)), follows)
     return _top(counts, n_suggestions).select("id", "place", "suggested_id", "n_common")
@@ -67,25 +74,50 @@ def _top(counts: DataFrame, n_places: int) -> DataFrame:
 def _count_with_hubs(
     ordinary_chains: DataFrame,
     hub_follows: Materialized,
+    hub_lists: Materialized,
     follows: Materialized,
-    onward: Materialized,
     n_suggestions: int,
 ) -> DataFrame:
     """Full counts for the ordinary candidates, plus every hub-only candidate that could place."""
     cohorts = _cohorts(hub_follows.df)
-    leaders = cohorts.where("id = cohort").select("id")
-    leader_steps = skew_join(hub_follows.df, leaders, ["id"], "semi")
-    rankings = materialize(_count(_chains(leader_steps, onward)))
+    leaders = cohorts.where("id = cohort").select("id", "main")
+    leader_steps = skew_join(hub_follows.df, leaders, ["id"]).where("via <> main")
+    listed = materialize(_count(_chains(leader_steps, hub_lists)))
+    rankings = materialize(_with_main(skew_join(listed.df, leaders, ["id"]), hub_lists))
 
-    hub_only = _hub_candidates(cohorts.df, rankings.df, follows, n_suggestions)
+    hub_only = _hub_candidates(cohorts.df, rankings.df, follows, n_suggestions).unionByName(
+        _first_of_main(cohorts.df, hub_lists, follows.df, n_suggestions)
+    )
     chains = ordinary_chains.unionByName(hub_only.withColumn("n", F.lit(0)))
     candidates = _not_yet_followed(_count(chains), follows)
-    if not (cohorts.small and rankings.small):
+    if not (cohorts.small and listed.small and hub_lists.small):
         candidates = materialize(candidates).df
     with_cohort = skew_join(candidates, cohorts, ["id"], "left")
-    by_cohort = rankings.select("id AS cohort", "suggested_id", "n_common AS n_by_hubs")
+    by_cohort = listed.select("id AS cohort", "suggested_id", "n_common AS n_by_hubs")
     with_hubs = skew_join(with_cohort, by_cohort, ["cohort", "suggested_id"], "left")
-    return with_hubs.selectExpr(*_PAIR, "n_common + coalesce(n_by_hubs, 0) AS n_common")
+    total = "n_common + coalesce(n_by_hubs, 0) AS n_common"
+    return _with_main(with_hubs.selectExpr(*_PAIR, "main", total), hub_lists)
+
+
+def _with_main(counts: DataFrame, hub_lists: Materialized) -> DataFrame:
+    """Count one more for each candidate that the account's ``main`` hub follows."""
+    entries = hub_lists.select("via AS main", "suggested_id", "1 AS by_main")
+    asked = skew_join(counts, entries, ["main", "suggested_id"], "left")
+    return asked.selectExpr(*_PAIR, "n_common + coalesce(by_main, 0) AS n_common")
+
+
+def _first_of_main(
+    cohorts: DataFrame, hub_lists: Materialized, follows: DataFrame, n_suggestions: int
+) -> DataFrame:
+    """Each account with so many of its main hub's smallest ids that enough are new to it."""
+    ranges = hub_lists.df.groupBy(F.col("via").alias("main")).agg(
+        F.min("entry_no").alias("first"), F.max("entry_no").alias("last")
+    )
+    members = materialize(cohorts.join(follows.groupBy("id").count(), "id")).df
+    wanted = skew_join(members, ranges, ["main"]).selectExpr(
+        "id", f"explode(sequence(first, least(last, first + count + {n_suggestions}))) AS entry_no"
+    )
+    return skew_join(wanted, hub_lists, ["entry_no"]).select(*_PAIR)
 
 
 def _hub_candidates(
@@ -106,7 +138,8 @@ def _hub_candidates(
 
 
 def _cohorts(hub_follows: DataFrame) -> Materialized:
-    """``(id, cohort)``: accounts that follow the same hubs go by the smallest id among them."""
-    prints = materialize(hub_follows.groupBy("id").agg(set_fingerprint("via").alias("hubs")))
+    """``(id, cohort, main)``: accounts that follow the same hubs go by their smallest id."""
+    main = F.expr("max(struct(n_followed, via)).via AS main")
+    prints = materialize(hub_follows.groupBy("id").agg(set_fingerprint("via").alias("hubs"), main))
     leaders = prints.df.groupBy("hubs").agg(F.min("id").alias("cohort"))
-    return materialize(skew_join(prints.df, leaders, ["hubs"]).select("id", "cohort"))
+    return materialize(skew_join(prints.df, leaders, ["hubs"]).select("id", "cohort", "main"))

@@ -59,6 +59,15 @@ def betweenness(lists, sources):
     return totals
 
 
+def suggestions(edges, n_places):
+    followed, rows = followers([(dst, src) for src, dst in edges]), []
+    for account, own in sorted(followed.items()):
+        votes = Counter(c for b in own for c in followed.get(b, ()) if c not in {account, *own})
+        ranked = sorted(votes.items(), key=lambda vote: (-vote[1], vote[0]))[:n_places]
+        rows += [(account, at + 1, *vote) for at, vote in enumerate(ranked)]
+    return rows
+
+
 def step(state):
     """One round on ``{id: (dist, color, neighbors)}``."""
     records = defaultdict(list)

@@ -1,4 +1,4 @@
-"""Components, diameter, communities, similar users, suggestions and samples."""
+"""Components, cores, triangles, diameter, communities, similar users, suggestions and samples."""
 
 import itertools
 import math
@@ -7,7 +7,17 @@ from collections import Counter
 
 import pytest
 
-from hopgraph.operators import communities, components, diameter, sampling, similarity, suggestions
+from hopgraph.jobs.full_reach import search_until_all_reached
+from hopgraph.operators import (
+    cohesion,
+    communities,
+    components,
+    diameter,
+    sampling,
+    similarity,
+    suggestions,
+)
+from hopgraph.plans.materialize import materialize
 from hopgraph.queries import many_sources, whole_graph
 from tests import brute_force
 from tests.graphs import by_id, edge_frame, messy_graph, rows_of, source_frame, table_rows
@@ -96,14 +106,57 @@ def test_suggestions_are_exact_whichever_accounts_are_hubs(spark, at_any_size, h
     edges += [(user, 3) for user in range(100, 115)]
     followed = brute_force.followers([(dst, src) for src, dst in edges])
     edges += [(user, 80) for user in sorted(followed[3])[:-2]]
-    followed = brute_force.followers([(dst, src) for src, dst in edges])
-    expected = []
-    for account, own in sorted(followed.items()):
-        votes = Counter(c for b in own for c in followed.get(b, ()) if c not in {account, *own})
-        ranked = sorted(votes.items(), key=lambda vote: (-vote[1], vote[0]))[:2]
-        expected += [(account, at + 1, *vote) for at, vote in enumerate(ranked)]
     found = suggestions.follow_suggestions(edge_frame(spark, edges), 2, hub_degree)
-    assert rows_of(found) == expected
+    assert rows_of(found) == brute_force.suggestions(edges, 2)
+
+
+def test_doubling_a_hub_doubles_the_rows_stored_for_suggestions(spark, monkeypatch):
+    def recording(*arguments, **options):
+        stored.append(materialize(*arguments, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(suggestions, "materialize", recording)
+    totals = []
+    for size in (200, 400):
+        # Hub 0 follows as many as follow it, and each of those follows two other hubs of its own.
+        other_hubs = itertools.combinations(range(1, 31), 2)
+        edges = [(hub, 1_000 + n) for n, own in zip(range(size), other_hubs) for hub in (0, *own)]
+        edges += [(2_000 + n, 0) for n in range(size)]
+        edges += [(2_000 + 7 * hub + n, hub) for hub in range(1, 31) for n in range(4)]
+        stored = []
+        found = suggestions.follow_suggestions(edge_frame(spark, edges), 10, hub_degree=3)
+        assert rows_of(found) == brute_force.suggestions(edges, 10)
+        totals.append(sum(table.rows for table in stored))
+    assert totals[1] < 2.2 * totals[0]
+
+
+def test_triangles_match_trying_all_triples(spark, at_any_size):
+    edges = messy_graph(3, n_edges=90)
+    lists, expected = brute_force.undirected(edges), {}
+    for vertex in brute_force.vertices(edges):
+        closed = [b in lists[a] for a, b in itertools.combinations(lists[vertex], 2)]
+        share = pytest.approx(sum(closed) / max(len(closed), 1))
+        expected[vertex] = (len(lists[vertex]), sum(closed), share)
+    assert by_id(cohesion.triangle_clustering(edge_frame(spark, edges))) == expected
+
+
+def test_core_numbers_match_peeling(spark, at_any_size):
+    edges = messy_graph(4) + [*itertools.combinations(range(50, 57), 2), (50, 1), *ring(60, 5)]
+    lists, core, expected = brute_force.undirected(edges), brute_force.vertices(edges), {}
+    for k in range(len(core)):
+        while thin := {vertex for vertex in core if len(lists[vertex] & core) < k}:
+            core -= thin
+        expected |= dict.fromkeys(core, k)
+    assert by_id(cohesion.core_numbers(edge_frame(spark, edges))) == expected
+
+
+@pytest.mark.parametrize("edges", [[], messy_graph(6, n_edges=25) + ring(60, 4)])
+def test_the_fewest_starts_reach_everyone(spark, tmp_path, edges):
+    reach = brute_force.all_distances(edges)
+    starts = [v for v in reach if all(u in reach[v] and u >= v for u in reach if v in reach[u])]
+    found = search_until_all_reached(edge_frame(spark, edges), f"{tmp_path}/out")
+    assert by_id(found) == {v: min((reach[s][v], s) for s in starts if v in reach[s]) for v in reach}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/starts")) == [(s,) for s in sorted(starts)]
 
 
 def test_snowball_keeps_the_right_number_of_edges_in_each_wave(spark, small_dir):
