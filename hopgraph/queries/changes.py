@@ -17,10 +17,12 @@ _OLD_EDGES = """old_edges AS (
     SELECT DISTINCT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL)"""
 
 
-def apply_follow_events(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+def apply_follow_events(
+    spark: SparkSession, data_dir: str, n_batches: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """The stored edge table after the events are merged into it, batch by batch."""
     follows, events = read_tables(spark, data_dir, *_TABLES)
-    store = EdgeStore(spark, scratch_path(spark, "graph"))
+    store = EdgeStore(spark, output_dir or scratch_path(spark, "graph"))
     store.create(follows)
     for batch_id, batch in enumerate(split_into_batches(events, n_batches, "event_id")):
         store.apply(batch, batch_id)
@@ -37,11 +39,13 @@ FROM old_edges FULL JOIN decided USING (src, dst) WHERE kind IS DISTINCT FROM 'u
 """
 
 
-def refresh_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_distances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A stored distance table brought up to date, and the accounts whose distance changed."""
     follows, events = read_tables(spark, data_dir, *_TABLES)
     source = main_source(spark, data_dir)
-    table = DistanceTable(spark, scratch_path(spark, "distances"))
+    table = DistanceTable(spark, output_dir or scratch_path(spark, "distances"))
     table.refresh(complete_edges(follows), source)
     return table.refresh(edges_after(follows, events), source)
 

@@ -117,9 +117,11 @@ WITH {sql.RECORDS} SELECT id, {sql.color("max(shade)")} AS color FROM records GR
 """
 
 
-def merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_candidates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A stored copy of the state after all candidates are upserted into it."""
-    store = StateStore(spark, scratch_path(spark, "state"))
+    store = StateStore(spark, output_dir or scratch_path(spark, "state"))
     store.create(_state(spark, data_dir))
     store.merge(read_table(spark, data_dir, "candidates"))
     return S.with_list_text(store.state())
@@ -149,9 +151,9 @@ def bfs_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 BFS_FIXPOINT_SQL = f"{_HISTORY} {sql.state_after()}"
 
 
-def round_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every vertex's distance and color after every round to the end, read back from storage."""
-    snapshots = Snapshots(spark, scratch_path(spark, "snapshots"))
+    snapshots = Snapshots(spark, output_dir or scratch_path(spark, "snapshots"))
     snapshots.record(_state(spark, data_dir))
     return snapshots.history()
 

@@ -19,9 +19,11 @@ from hopgraph.streaming.live_distances import LiveDistances
 from hopgraph.streaming.replay import replay
 
 
-def stream_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edge_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The validated edge table, without repeats, after all edge files have arrived."""
-    job = EdgeIngest(spark, scratch_path(spark, "ingest"))
+    job = EdgeIngest(spark, output_dir or scratch_path(spark, "ingest"))
     replay(read_table(spark, data_dir, "edge_lines"), job.start, arrival="line_no", as_text=True)
     return job.read()
 
@@ -33,10 +35,12 @@ WHERE len(fields) = 2 GROUP BY src, dst
 """
 
 
-def stream_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_follower_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every user's follower count after all events have arrived."""
     follows, events = read_tables(spark, data_dir, "follows", "follow_events")
-    job = FollowerCounts(spark, scratch_path(spark, "counts"))
+    job = FollowerCounts(spark, output_dir or scratch_path(spark, "counts"))
     job.create(follows)
     replay(events, job.start, arrival="event_id")
     return job.read()
@@ -48,9 +52,12 @@ WHERE src <> dst GROUP BY src
 """
 
 
-def stream_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored distances from the source after all edges have arrived."""
-    job = LiveDistances(spark, scratch_path(spark, "distances"), main_source(spark, data_dir))
+    folder = output_dir or scratch_path(spark, "distances")
+    job = LiveDistances(spark, folder, main_source(spark, data_dir))
     replay(read_table(spark, data_dir, "follows"), job.start)
     return job.read()
 
@@ -58,10 +65,12 @@ def stream_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DISTANCES_SQL = f"WITH RECURSIVE {sql.hops('reached')} SELECT id, dist FROM reached"
 
 
-def stream_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_candidates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The vertices of the stored search that the arriving candidates added or changed."""
     state, candidates = read_tables(spark, data_dir, "vertex_states", "candidates")
-    root = scratch_path(spark, "state")
+    root = output_dir or scratch_path(spark, "state")
     store = StateStore(spark, root)
     store.create(state)
     replay(candidates, partial(start_candidate_merge, spark, root))
@@ -78,10 +87,12 @@ WHERE m.dist IS DISTINCT FROM s.dist OR m.shade IS DISTINCT FROM s.shade
 """
 
 
-def stream_activity_by_hop(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_by_hop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follows and unfollows per hour, by how far the followed user is from the source."""
     follows, events = read_tables(spark, data_dir, "follows", "follow_events")
-    job = ActivityByHop(spark, scratch_path(spark, "activity"))
+    job = ActivityByHop(spark, output_dir or scratch_path(spark, "activity"))
     job.create(reach(follows, main_source(spark, data_dir)).df)
     replay(events, job.start, arrival="event_id")
     return job.read()

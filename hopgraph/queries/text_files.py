@@ -54,8 +54,11 @@ _STATE_ROWS = r"""state_rows AS (
     WHERE try_cast(f.dist AS BIGINT) IS NOT NULL)"""
 
 
-def _load_edges(spark: SparkSession, data_dir: str, table: str, separator: str | None) -> DataFrame:
-    files, output = unpack_lines(spark, data_dir, table), scratch_path(spark, "edges")
+def _load_edges(
+    spark: SparkSession, data_dir: str, table: str, separator: str | None, output_dir: str | None
+) -> DataFrame:
+    files = unpack_lines(spark, data_dir, table)
+    output = output_dir or scratch_path(spark, "edges")
     return edge_files.load_edge_table(spark, files, output, separator=separator)
 
 
@@ -63,31 +66,38 @@ def _state_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, folder).selectExpr(r"substring_index(line, '\t', 1) AS id", "line")
 
 
-def _exported_tuples(spark: SparkSession, data_dir: str, single_file: bool) -> DataFrame:
-    state, output = read_table(spark, data_dir, "vertex_states"), scratch_path(spark, "tuples")
+def _exported_tuples(
+    spark: SparkSession, data_dir: str, single_file: bool, output_dir: str | None
+) -> DataFrame:
+    state = read_table(spark, data_dir, "vertex_states")
+    output = output_dir or scratch_path(spark, "tuples")
     state_files.export_tuples(state, output, single_file=single_file)
     return state_text.parse_tuple_lines(read_lines(spark, output)).select("id", "line")
 
 
-def read_edges_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_edges_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tab-separated edge files loaded into a typed table, with malformed lines set aside."""
-    return _load_edges(spark, data_dir, "edge_lines", edge_text.TAB)
+    return _load_edges(spark, data_dir, "edge_lines", edge_text.TAB, output_dir)
 
 
 READ_EDGES_TSV_SQL = f"WITH {_field_edges()} SELECT src, dst FROM edges"
 
 
-def read_edges_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_edges_whitespace(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Edge files loaded by the first two whitespace-separated tokens of each line."""
-    return _load_edges(spark, data_dir, "edge_lines", None)
+    return _load_edges(spark, data_dir, "edge_lines", None, output_dir)
 
 
 READ_EDGES_WHITESPACE_SQL = f"WITH {_token_edges()} SELECT src, dst FROM edges"
 
 
-def read_edges_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_edges_delimited(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Edge files in the older layout, with four spaces between the ids, loaded into a table."""
-    return _load_edges(spark, data_dir, "spaced_lines", edge_text.FOUR_SPACES)
+    return _load_edges(spark, data_dir, "spaced_lines", edge_text.FOUR_SPACES, output_dir)
 
 
 READ_EDGES_DELIMITED_SQL = f"""
@@ -116,18 +126,21 @@ FROM checked GROUP BY file_name
 """
 
 
-def encode_vertex_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_vertex_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Dense numbers for the text ids of the edge files, stored along with the renumbered edges."""
     edges = edge_text.parse_fields(read_table(spark, data_dir, "edge_lines")).accepted
-    dictionary, _ = graph_tables.encode_ids(edges, scratch_path(spark, "encoded"))
+    dictionary, _ = graph_tables.encode_ids(edges, output_dir or scratch_path(spark, "encoded"))
     return dictionary
 
 
 def edge_files_to_distances(
-    spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE
+    spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE, output_dir: str | None = None
 ) -> DataFrame:
     """Tab-separated edge files searched from one source, written as tuple lines and read back."""
-    files, output = unpack_lines(spark, data_dir, "edge_lines"), scratch_path(spark, "result")
+    files = unpack_lines(spark, data_dir, "edge_lines")
+    output = output_dir or scratch_path(spark, "result")
     return edge_files.search_edge_files(spark, files, source, output).drop("line")
 
 
@@ -139,10 +152,11 @@ FROM lists FULL JOIN reached USING (id)
 
 
 def edge_files_to_single_file(
-    spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE
+    spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE, output_dir: str | None = None
 ) -> DataFrame:
     """The lines of the same search, delivered as exactly one text file."""
-    files, output = unpack_lines(spark, data_dir, "edge_lines"), scratch_path(spark, "result")
+    files = unpack_lines(spark, data_dir, "edge_lines")
+    output = output_dir or scratch_path(spark, "result")
     result = edge_files.search_edge_files(spark, files, source, output, single_file=True)
     return result.select("id", "line")
 
@@ -155,10 +169,11 @@ FROM ({EDGE_FILES_TO_DISTANCES_SQL})
 
 
 def edge_files_to_initial_state(
-    spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE
+    spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE, output_dir: str | None = None
 ) -> DataFrame:
     """The lines of the state files with which a search of the edge files begins."""
-    files, output = unpack_lines(spark, data_dir, "edge_lines"), scratch_path(spark, "initial")
+    files = unpack_lines(spark, data_dir, "edge_lines")
+    output = output_dir or scratch_path(spark, "initial")
     edge_files.write_initial_state(spark, files, source, output)
     return _state_file_lines(spark, output)
 
@@ -186,9 +201,12 @@ FROM lists FULL JOIN (FROM reached WHERE dist <= 1) USING (id)
 """
 
 
-def two_phase_search(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+def two_phase_search(
+    spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE, output_dir: str | None = None
+) -> DataFrame:
     """Edge files to stored initial state to final distances, restartable at every step."""
-    files, output = unpack_lines(spark, data_dir, "edge_lines"), scratch_path(spark, "search")
+    files = unpack_lines(spark, data_dir, "edge_lines")
+    output = output_dir or scratch_path(spark, "search")
     end = state_files.two_phase_search(spark, files, source, output)
     return end.state.select("id", "dist", "color", F.lit(end.last_round).alias("last_round"))
 
@@ -200,9 +218,10 @@ FROM lists FULL JOIN reached USING (id)
 """
 
 
-def read_state_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_state_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """State files, with either infinity marker, loaded into a typed table."""
-    files, output = unpack_lines(spark, data_dir, "state_lines"), scratch_path(spark, "state")
+    files = unpack_lines(spark, data_dir, "state_lines")
+    output = output_dir or scratch_path(spark, "state")
     return with_list_text(state_files.load_state_table(spark, files, output))
 
 
@@ -212,9 +231,12 @@ SELECT id, dist, {sql.color()} AS color, {sql.list_text()} AS neighbors FROM sta
 """
 
 
-def state_files_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_files_to_fixpoint(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """State files run round by round, each one stored, until the state stops changing."""
-    files, output = unpack_lines(spark, data_dir, "state_lines"), scratch_path(spark, "search")
+    files = unpack_lines(spark, data_dir, "state_lines")
+    output = output_dir or scratch_path(spark, "search")
     return state_files.run_state_files(spark, files, output).state
 
 
@@ -228,9 +250,11 @@ state AS (
 """
 
 
-def write_state_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_state_text(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The lines of ``vertex_states`` exported as state files."""
-    output = scratch_path(spark, "state")
+    output = output_dir or scratch_path(spark, "state")
     state_files.export_state(read_table(spark, data_dir, "vertex_states"), output)
     return _state_file_lines(spark, output)
 
@@ -241,9 +265,11 @@ SELECT id, id || chr(9) || value AS line FROM packed
 """
 
 
-def write_result_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_result_tuples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The lines of ``vertex_states`` exported as tuples, in one file per task."""
-    return _exported_tuples(spark, data_dir, single_file=False)
+    return _exported_tuples(spark, data_dir, single_file=False, output_dir=output_dir)
 
 
 WRITE_RESULT_TUPLES_SQL = f"""
@@ -252,9 +278,11 @@ SELECT id, '(''' || id || ''', ''' || value || ''')' AS line FROM packed
 """
 
 
-def write_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_single_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The lines of ``vertex_states`` exported as tuples, in exactly one file."""
-    return _exported_tuples(spark, data_dir, single_file=True)
+    return _exported_tuples(spark, data_dir, single_file=True, output_dir=output_dir)
 
 
 WRITE_SINGLE_FILE_SQL = WRITE_RESULT_TUPLES_SQL

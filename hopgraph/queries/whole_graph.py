@@ -1,11 +1,15 @@
 """Questions about the ``follows`` table as a whole."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hopgraph.functions.lists import comma_joined_sql
+from hopgraph.jobs import full_reach
 from hopgraph.jobs.graph_tables import store_adjacency, store_distance_index
 from hopgraph.operators import (
     adjacency,
     centrality,
+    cohesion,
     components,
     diameter,
     neighborhoods,
@@ -23,9 +27,10 @@ def _follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "follows")
 
 
-def adjacency_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjacency_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's whole follower list, stored as a table and read back."""
-    stored = store_adjacency(_follows(spark, data_dir), scratch_path(spark, "adjacency"))
+    folder = output_dir or scratch_path(spark, "adjacency")
+    stored = store_adjacency(_follows(spark, data_dir), folder)
     return adjacency.parts_as_text(stored)
 
 
@@ -37,16 +42,13 @@ FROM follows WHERE src IS NOT NULL GROUP BY src
 
 
 def init_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state with which a search from the smallest of the ``search_sources`` begins."""
-    lists = adjacency.adjacency_text(_follows(spark, data_dir))
-    return state.init_state(lists, main_source(spark, data_dir))
+    """The state with which a search from the smallest of the ``search_sources`` begins.
 
-
-INIT_STATE_SQL = f"""
-SELECT id, if(id = {sql.SOURCE}, 0::BIGINT, NULL) AS dist,
-       if(id = {sql.SOURCE}, 'GRAY', 'WHITE') AS color, neighbors
-FROM ({ADJACENCY_LIST_SQL})
-"""
+    A very popular user's list comes in several rows of bounded length, ordered by ``part_no``.
+    """
+    parts = adjacency.adjacency_parts(_follows(spark, data_dir))
+    lists = parts.withColumn("neighbors", F.expr(comma_joined_sql("neighbors")))
+    return state.init_state(lists.fillna({"part_no": 0}), main_source(spark, data_dir))
 
 
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +111,37 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.strong_components(_follows(spark, data_dir))
 
 
+def search_until_all_reached(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every account's distance from the fewest start vertices that together reach them all."""
+    folder = output_dir or scratch_path(spark, "full-reach")
+    return full_reach.search_until_all_reached(_follows(spark, data_dir), folder)
+
+
+def triangle_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's triangles, and the share of its neighbors' pairs that are linked."""
+    return cohesion.triangle_clustering(_follows(spark, data_dir))
+
+
+TRIANGLE_CLUSTERING_SQL = f"""
+WITH {sql.VERTICES}, {sql.EDGES}, links AS {sql.undirected("edges")},
+corners AS (
+    SELECT unnest([a.src, b.src, b.dst]) AS corner
+    FROM links a JOIN links b ON b.src = a.dst JOIN links c ON c.src = a.src AND c.dst = b.dst
+    WHERE a.src < a.dst AND b.src < b.dst)
+SELECT id, (SELECT count(*) FROM links WHERE src = id) AS n_links,
+       (SELECT count(*) FROM corners WHERE corner = id) AS n_triangles,
+       if(n_links < 2, 0, 2 * n_triangles / (n_links * (n_links - 1))) AS clustering
+FROM vertices
+"""
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's core number, which tells the dense center from the thin fringe."""
+    return cohesion.core_numbers(_follows(spark, data_dir))
+
+
 def follower_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's influence, by 20 rounds of PageRank."""
     return centrality.pagerank(_follows(spark, data_dir))
@@ -165,9 +198,12 @@ GROUP BY a.src, a.size, b.src, b.size HAVING jaccard >= 0.5
 """
 
 
-def exact_distance_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_distance_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A stored index of hubs, from which any pair's exact distance follows without a search."""
-    return store_distance_index(_follows(spark, data_dir), scratch_path(spark, "distance-index"))
+    folder = output_dir or scratch_path(spark, "distance-index")
+    return store_distance_index(_follows(spark, data_dir), folder)
 
 
 def diameter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

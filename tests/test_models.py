@@ -11,7 +11,7 @@ import pytest
 
 from hopgraph.models import distance_model, embeddings, follow_back, home_area, spam
 from hopgraph.queries import learned
-from hopgraph.sources.tables import read_tables
+from hopgraph.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.graphs import by_id, edge_frame, event, frame, messy_graph, source_frame, table_rows
 
@@ -51,10 +51,12 @@ def test_home_areas(spark, medium_dir):
     assert statistics.mean(area == areas[at] for at, (held, area) in found.items() if held) >= 0.6
 
 
-def test_distance_estimates(spark, medium_dir):
+def test_distance_estimates(spark, medium_dir, tmp_path):
     edges = table_rows(medium_dir, "follows")
     ids, lists = brute_force.vertices(edges), brute_force.followers(edges)
-    estimates, scored = by_id(learned.learned_distance_estimates(spark, medium_dir)), []
+    folder, requests = f"{tmp_path}/model", read_table(spark, medium_dir, "distance_requests")
+    estimates, scored = by_id(learned.learned_distance_estimates(spark, medium_dir, folder)), []
+    assert by_id(distance_model.estimate_distances(folder, requests)) == estimates
     for request_id, start, end in table_rows(medium_dir, "distance_requests"):
         estimate = estimates.pop(request_id)
         if start not in ids or end not in ids:
