@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hopgraph.llm.arrays import changes, offsets_of
+from hopgraph.llm.arrays import changes, offsets_of, runs
 
 _SYMBOL_BITS = 9
 _SEED_SYMBOLS = 4
@@ -31,7 +31,7 @@ class Transform:
 
     @classmethod
     def of(cls, data: np.ndarray, lengths: np.ndarray) -> Transform:
-        """Transform one or more strings that lie end to end in ``data``, by prefix doubling."""
+        """Transform strings that lie end to end in ``data``, by prefix doubling."""
         bounds = offsets_of(lengths + 1)
         positions = np.arange(bounds[-1])
         terminators = np.repeat(bounds[1:] - 1, lengths + 1)
@@ -43,11 +43,17 @@ class Transform:
             keys <<= _SYMBOL_BITS
             keys |= symbols.take(np.minimum(positions + skip, terminators))
         order, keys = _stable_sort(keys)
-        ranks, depth = np.empty_like(positions), _SEED_SYMBOLS
-        while depth < lengths.max():
-            ranks[order] = np.cumsum(changes(keys))
-            ahead = ranks.take(np.minimum(positions + depth, terminators))
-            order, keys = _stable_sort(ranks * (len(ranks) + 1) + ahead)
+        # Each round sorts only the rows that are still tied and have not met their terminator.
+        ranks, rows, suffixes, depth = np.empty_like(positions), positions, order, _SEED_SYMBOLS
+        while True:
+            starts, sizes = runs(keys)
+            ranks[suffixes] = own = np.repeat(rows.take(starts), sizes)
+            tied = np.repeat(sizes > 1, sizes) & (suffixes + depth <= terminators.take(suffixes))
+            if not len(tied := np.flatnonzero(tied)):
+                break
+            rows, suffixes = rows.take(tied), suffixes.take(tied)
+            moved, keys = _stable_sort(own.take(tied) * len(ranks) + ranks.take(suffixes + depth))
+            order[rows] = suffixes = suffixes.take(moved)
             depth *= 2
         ranks[order] = positions
         return cls((symbols.take(order - 1) - 1).astype(np.uint8), ranks[bounds[:-1]])
@@ -105,6 +111,16 @@ class Interleave:
             blocks[self.order] = np.cumsum(changes(pairs.take(self.order)), dtype=np.int32)
             ahead = ahead.take(ahead)
 
+    def leading_rows(self, counts: np.ndarray) -> np.ndarray:
+        """For each string in turn, the rows of its first ``counts`` suffixes, at least one."""
+        offsets = offsets_of(counts)
+        rows, slots, ends, cursors = np.empty(offsets[-1], int), offsets[:-1], offsets[1:], self.heads
+        while len(slots):
+            rows[slots] = cursors
+            going = slots + 1 < ends
+            slots, ends, cursors = slots[going] + 1, ends[going], self.following[cursors[going]]
+        return rows
+
     def common_prefixes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many bytes, up to ``depth``, the suffixes of two different rows have in common."""
         lengths = np.zeros(len(left), np.int64)
@@ -121,16 +137,21 @@ class Interleave:
         slots[rows] = np.arange(len(rows))
         merged = slots.take(self.order)
         merged = merged[merged >= 0]
-        shared = self.common_prefixes(rows[merged[:-1]], rows[merged[1:]])
-        numbers = np.zeros(len(rows), np.int64)
-        numbers[merged[1:]] = np.cumsum(shared < self.depth)
+        ordered = rows.take(merged)
+        # The last pass settles most neighbors: they differ before ``depth`` or agree beyond it.
+        _, blocks, ahead = self._passes[-1]
+        opens = changes(blocks.take(ordered))
+        unsure = np.flatnonzero(~opens & changes(blocks.take(ahead.take(ordered))))
+        opens[unsure] = self.common_prefixes(ordered[unsure - 1], ordered[unsure]) < self.depth
+        numbers = np.empty(len(rows), np.int64)
+        numbers[merged] = np.cumsum(opens) - 1
         return numbers
 
 
 def _stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of non-negative keys, and the keys in that order."""
     index_bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + index_bits > 63:
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
         order = np.argsort(keys, kind="stable")
         return order, keys[order]
     # With the position in its low bits, a plain vectorized sort does the job several times faster.

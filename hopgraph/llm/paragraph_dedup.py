@@ -56,7 +56,7 @@ def remove_repeated_passages(
         raise ValueError("min_words must be positive")
     texts = S.whole_texts(docs)
     n_words = S.total_bytes(texts) / _BYTES_PER_WORD
-    by_document = Post.sized(docs.sparkSession, S.SPAN, n_words / 4)
+    by_document = Post.sized(docs.sparkSession, S.TAGGED_SPAN, n_words / 4)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

@@ -128,13 +128,18 @@ def shared_records(
     return map_groups(map_batches(rows, send, PARCELS), "bucket", receive, schema)
 
 
-def _mark_shared(items: np.ndarray, spare_first: bool) -> np.ndarray:
-    """Set ``shared`` where these records prove it. Returns which have a smaller owner too."""
-    keys = np.ascontiguousarray(items["key"])
+def repeated_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of the keys that occur more than once, by key, and each key's run in them."""
+    keys = np.ascontiguousarray(keys)
     order = np.argsort(keys)
     _, lengths = runs(keys[order])
     order = order[np.repeat(lengths > 1, lengths)]
-    starts, lengths = runs(keys[order])
+    return order, *runs(keys[order])
+
+
+def _mark_shared(items: np.ndarray, spare_first: bool) -> np.ndarray:
+    """Set ``shared`` where these records prove it. Returns which have a smaller owner too."""
+    order, starts, lengths = repeated_keys(items["key"])
     holders = items["owner"][order]
     lowest, highest = np.minimum.reduceat(holders, starts), np.maximum.reduceat(holders, starts)
     later = np.zeros(len(items), bool)

@@ -1,8 +1,8 @@
 """Byte ranges of documents: finding those that documents share, reading them, cutting them out.
 
-A *span table* has one row per document with spans: ``(doc_id, version, starts, ends)``, where the
-half-open ranges are ascending and do not touch. ``version`` is a hash of the text, which keeps
-different texts apart if they were given the same id.
+A *span table* has one row per document with spans: ``(doc_id, version, tags, starts, ends)``. The
+half-open ranges of each tag are ascending and do not touch. ``version`` is a hash of the text,
+which keeps different texts apart if they were given the same id.
 """
 
 from collections.abc import Callable
@@ -23,8 +23,9 @@ KeyedRanges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _PLACE = [("version", "i4"), ("start", "i4"), ("length", "i4")]
 SPAN = np.dtype([("owner", "i8"), *_PLACE])
-_KEYED_SPAN = keyed_layout(*_PLACE)
-_SPAN_TABLE = "doc_id BIGINT, version INT, starts ARRAY<INT>, ends ARRAY<INT>"
+KEYED_SPAN = keyed_layout(*_PLACE)
+TAGGED_SPAN = np.dtype([*SPAN.descr, ("tag", "i4")])
+_SPAN_TABLE = "doc_id BIGINT, version INT, tags ARRAY<INT>, starts ARRAY<INT>, ends ARRAY<INT>"
 
 
 def text_bytes() -> Column:
@@ -48,10 +49,15 @@ def total_bytes(texts: DataFrame) -> int:
 
 
 def read_spans(texts: DataFrame, spans: Materialized) -> DataFrame:
-    """The excerpts of ``whole_texts`` that a span table names, in the same columns."""
-    cut = "(s, e) -> named_struct('offset', s, 'text', substring(text, s + 1, e - s))"
-    joined = texts.join(lookup_side(spans), ["doc_id", "version"])
-    return joined.selectExpr("doc_id", "version", f"inline(zip_with(starts, ends, {cut}))")
+    """The excerpts of ``whole_texts`` that a span table names, each with its ``tag``."""
+    return (
+        texts.drop("offset")
+        .join(lookup_side(spans), ["doc_id", "version"])
+        .selectExpr("*", "inline(arrays_zip(tags, starts, ends)) AS (tag, offset, stop)")
+        .selectExpr(
+            "doc_id", "version", "offset", "substring(text, offset + 1, stop - offset) AS text", "tag"
+        )
+    )
 
 
 def cut_spans(docs: DataFrame, spans: Materialized) -> DataFrame:
@@ -136,12 +142,12 @@ def shared_spans(
     def extract(batch: pa.RecordBatch) -> np.ndarray:
         texts = Texts.of(batch["text"])
         keys, starts, ends = ranges(texts)
-        return records(_KEYED_SPAN, key=keys, **locate(batch, texts, starts, ends))
+        return records(KEYED_SPAN, key=keys, **locate(batch, texts, starts, ends))
 
     return shared_records(
         excerpts.where("doc_id IS NOT NULL"),
         lambda batches: map(extract, text_slices(batches)),
-        Post.sized(excerpts.sparkSession, _KEYED_SPAN, n_ranges),
+        Post.sized(excerpts.sparkSession, KEYED_SPAN, n_ranges),
         lambda found: pack_spans(by_document, {name: found[name] for name in SPAN.names}),
         PARCELS,
         spare_first=spare_first,
@@ -150,7 +156,7 @@ def shared_spans(
 
 def pack_spans(by_document: Post, fields: Columns) -> Columns:
     """Parcels that bring the spans of each document together."""
-    return by_document.pack(records(SPAN, **fields), mix(fields["owner"]))
+    return by_document.pack(records(TAGGED_SPAN, **fields), mix(fields["owner"]))
 
 
 def span_table(parcels: DataFrame, by_document: Post) -> Materialized:
@@ -158,26 +164,23 @@ def span_table(parcels: DataFrame, by_document: Post) -> Materialized:
 
     def merge(bucket: pa.Table) -> Columns:
         spans = by_document.unpack(bucket["parcel"])
-        _, owner = np.unique(spans["owner"], return_inverse=True)
-        _, row = np.unique((owner << 32) + spans["version"], return_inverse=True)
-        starts = (row << 32) + spans["start"]
-        order = np.argsort(starts)
-        starts = starts[order]
-        reach = np.maximum.accumulate(starts + spans["length"][order])
+        spans = spans.take(np.lexsort([spans[name] for name in ("start", "tag", "version", "owner")]))
+        # A running number in the high bits keeps the spans of different texts and tags apart.
+        series = np.cumsum(changes(spans["owner"], spans["version"], spans["tag"]))
+        starts = (series << 32) + spans["start"]
+        reach = np.maximum.accumulate(starts + spans["length"])
         opens = np.flatnonzero(starts > np.append(-1, reach[:-1]))
-        ends = reach[np.append(opens[1:], len(starts)) - 1]
-        firsts, counts = runs(starts[opens] >> 32)
-        heads, bounds = spans[order[opens[firsts]]], offsets_of(counts)
-        return {
-            "doc_id": heads["owner"].copy(),
-            "version": heads["version"].copy(),
-            "starts": pa.ListArray.from_arrays(bounds, starts[opens].astype(np.int32)),
-            "ends": pa.ListArray.from_arrays(bounds, ends.astype(np.int32)),
+        merged, ends = spans.take(opens), reach[np.append(opens[1:], len(starts)) - 1]
+        firsts, counts = runs(merged["owner"], merged["version"])
+        lists = {"tags": merged["tag"], "starts": merged["start"], "ends": ends}
+        return {"doc_id": merged["owner"][firsts], "version": merged["version"][firsts]} | {
+            name: pa.ListArray.from_arrays(offsets_of(counts), values.astype(np.int32))
+            for name, values in lists.items()
         }
 
     covered = "aggregate(zip_with(starts, ends, (s, e) -> e - s), 0L, (a, n) -> a + n)"
-    merged = map_groups(parcels, "bucket", merge, _SPAN_TABLE)
-    return store(merged, covered=f"coalesce(sum({covered}), 0)")
+    table = map_groups(parcels, "bucket", merge, _SPAN_TABLE)
+    return store(table, covered=f"coalesce(sum({covered}), 0)")
 
 
 def lookup_side(table: Materialized) -> DataFrame:

@@ -1,13 +1,14 @@
 """Exact removal of repeated byte strings, through merged Burrows-Wheeler transforms.
 
-One suffix array of a whole corpus fits no machine, so the suffixes are dealt into independent
-ranges. Every window of ``min_bytes`` has an anchor that depends on its content only, and
-neighboring windows with the same anchor form a segment. All copies of a window therefore meet in
-the range of its anchor.
-
-1. Anchors alone are shuffled, to pass over segments whose anchor no other document has.
-2. The other segments go to one of the shards of their range. Each shard is transformed by itself.
-3. A range receives its shards' transforms, not their texts, and merges them by refining their
+One suffix array of a whole corpus fits no machine, so the text is dealt into independent *parts*,
+such that all copies of a window of ``min_bytes`` meet in one. Every window has an *anchor* that
+depends on its content only, and neighboring windows with the same anchor form a *segment*.
+
+1. Anchors alone are shuffled. One that only a single document has rules its segments out. Any
+   other is given the part of the place where it first occurs, so that the segments of a copied
+   passage share a part and join up into longer *stretches*.
+2. Each stretch goes to one of the shards of its part, and each shard is transformed by itself.
+3. A part receives its shards' transforms, not their texts, and merges them by refining their
    interleave. Neighboring suffixes with ``min_bytes`` in common form a repeated interval, and all
    windows in an interval but those of its smallest ``doc_id`` are removed.
 
@@ -19,30 +20,36 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.llm import spans as S
 from hopgraph.llm.arrays import find, mix, offsets_of, owners, runs, spread, window_hashes
 from hopgraph.llm.bwt import Interleave, Transform
-from hopgraph.llm.parcels import PARCELS, Post, bucket_count, buffered, records
+from hopgraph.llm.parcels import PARCELS, Post, bucket_count, buffered, records, repeated_keys
 from hopgraph.llm.tasks import Columns, map_batches, map_groups, map_texts, text_slices
 from hopgraph.llm.texts import Texts, hash_ranges
 
-SHARDS_PER_RANGE = 4
-# The most crowded anchors that tasks are told about: 8 bytes each.
-MAX_CROWDED_ANCHORS = 1 << 20
+SHARDS_PER_PART = 4
+# The most frequent anchors that tasks are told about, at 8 bytes each. Any other anchor has less
+# than a millionth of all segments.
+MAX_HOT_ANCHORS = 1 << 20
 
-_RANGE_BYTES = 1 << 20
+_PART_BYTES = 1 << 20
+_STRETCH_BYTES = 512
+# An anchor with more segments than this gets a part by its own hash, which bounds a part's size.
+_MOST_FOLLOWERS = 256
 _SEEN_AT_THRESHOLD = 20
+_REMEMBERED_STRETCHES = 200_000
+_STRETCHES = "bucket BIGINT, owner BIGINT, version INT, start INT, length INT, text BINARY"
 _SHARDS = "part BIGINT, last BINARY, heads BINARY, places BINARY"
 _PLACE = np.dtype([*S.SPAN.descr, ("string", "i4")])
 _FOLDED = -1
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 50, *, crowded_segments: int = 2_000
+    docs: DataFrame, min_bytes: int = 50, *, hot_segments: int = 2_000
 ) -> DataFrame:
     """Remove each byte covered by a ``min_bytes`` string that a smaller ``doc_id`` also holds.
 
@@ -52,7 +59,7 @@ def remove_repeated_bytes(
     memory in proportion to the longest text.
 
     Args:
-        crowded_segments: an anchor with about this many different segments is split by window.
+        hot_segments: the segments of an anchor with about this many are spread over many tasks.
             This only balances the work.
 
     Returns:
@@ -63,43 +70,44 @@ def remove_repeated_bytes(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spark, texts = docs.sparkSession, S.whole_texts(docs)
-    cutter = _Segmenter(min_bytes)
-    cutter = replace(cutter, crowded=_crowded_anchors(texts, cutter, crowded_segments))
-    n_segments = S.total_bytes(texts) * cutter.density
-    by_document = Post.sized(spark, S.SPAN, n_segments)
-    suspects = S.span_table(S.shared_spans(texts, cutter, by_document, n_segments), by_document)
+    size, cutter = S.total_bytes(texts), _with_hot_anchors(_Segmenter(min_bytes), texts, hot_segments)
+    by_anchor = Post.sized(spark, S.KEYED_SPAN, size * cutter.density)
+    by_document = Post.sized(spark, S.TAGGED_SPAN, size * cutter.density)
+    stretches = S.span_table(_tag_segments(texts, cutter, by_anchor, by_document), by_document)
 
-    size = suspects.metrics["covered"] * cutter.density * cutter.longest
-    n_ranges = bucket_count(spark, size, _RANGE_BYTES)
-    shards = _transform_shards(S.read_spans(texts, suspects), cutter, n_ranges)
+    n_parts = bucket_count(spark, stretches.metrics["covered"], _PART_BYTES)
+    shards = _transform_shards(S.read_spans(texts, stretches), n_parts)
 
-    def merge(group: pa.Table) -> Columns:
-        return S.pack_spans(by_document, _repeated_spans(group, min_bytes))
+    def merge(part: pa.Table) -> Columns:
+        return S.pack_spans(by_document, _repeated_spans(part, min_bytes))
 
     removed = S.span_table(map_groups(shards, "part", merge, PARCELS), by_document)
-    suspects.discard()
+    stretches.discard()
     return S.cut_spans(docs, removed)
 
 
+def _no_anchors() -> np.ndarray:
+    return np.empty(0, np.uint64)
+
+
 @dataclass(frozen=True)
 class _Segmenter:
     """Cuts texts into keyed segments, so that each window lies in exactly one.
 
-    A window whose anchor is ``crowded`` is a segment of its own, keyed by all its bytes.
+    Attributes:
+        hot: the anchors with very many segments.
+        crowded: those with very many different ones. Each of their windows is a segment of its
+            own, keyed by all its bytes.
     """
 
     width: int
-    crowded: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    hot: np.ndarray = field(default_factory=_no_anchors)
+    crowded: np.ndarray = field(default_factory=_no_anchors)
 
     @property
     def anchor_width(self) -> int:
         return max(1, 12 * self.width // 25)
 
-    @property
-    def longest(self) -> int:
-        """The most bytes in a segment."""
-        return 2 * self.width - self.anchor_width
-
     @property
     def density(self) -> float:
         """The expected number of segments per byte."""
@@ -118,8 +126,8 @@ class _Segmenter:
         )
 
 
-def _crowded_anchors(texts: DataFrame, cutter: _Segmenter, threshold: int) -> np.ndarray:
-    """The anchors that stand in very many different surroundings, estimated from a fraction."""
+def _with_hot_anchors(cutter: _Segmenter, texts: DataFrame, threshold: int) -> _Segmenter:
+    """Estimate from a fraction of the texts which anchors are hot, and which crowded."""
 
     def segments(batch: pa.RecordBatch) -> Columns:
         part = Texts.of(batch["text"])
@@ -128,111 +136,132 @@ def _crowded_anchors(texts: DataFrame, cutter: _Segmenter, threshold: int) -> np
         return {"anchor": keys.view(np.int64), "content": contents.view(np.int64)}
 
     fraction = min(1.0, _SEEN_AT_THRESHOLD / threshold)
-    drawn = texts.select("text").sample(fraction, seed=0)
-    crowded = (
+    drawn, many = texts.select("text").sample(fraction, seed=0), threshold * fraction
+    found = (
         map_texts(drawn, segments, "anchor BIGINT, content BIGINT")
         .groupBy("anchor")
-        .agg(F.count_distinct("content").alias("n"))
-        .where(F.col("n") >= threshold * fraction)
+        .agg(F.count("*").alias("n"), (F.count_distinct("content") >= many).alias("crowded"))
+        .where(F.col("n") >= many)
         .orderBy(F.desc("n"))
-        .limit(MAX_CROWDED_ANCHORS)
+        .limit(MAX_HOT_ANCHORS)
+        .toArrow()
     )
-    return np.sort(crowded.toArrow()["anchor"].to_numpy().view(np.uint64))
+    hot = found["anchor"].to_numpy().view(np.uint64)
+    return replace(cutter, hot=np.sort(hot), crowded=np.sort(hot[found["crowded"].to_numpy()]))
 
 
-def _transform_shards(excerpts: DataFrame, cutter: _Segmenter, n_ranges: int) -> DataFrame:
-    """One row per shard: the transform of its different segments, and where each one stands."""
-    layout = np.dtype([*S.SPAN.descr, ("folded", "?"), ("content", "u1", (cutter.longest,))])
-    post = Post(layout, n_ranges * SHARDS_PER_RANGE)
-    routed = np.dtype([("route", "u8"), ("segment", layout)])
-    columns = np.arange(cutter.longest, dtype=np.int32)
+def _tag_segments(
+    texts: DataFrame, cutter: _Segmenter, by_anchor: Post, by_document: Post
+) -> DataFrame:
+    """Span parcels of the segments that may repeat. All segments of an anchor get the same tag."""
 
     def cut(batch: pa.RecordBatch) -> np.ndarray:
-        texts = Texts.of(batch["text"])
-        keys, starts, ends = cutter(texts)
-        lengths = (ends - starts).astype(np.int32)
-        content = sliding_window_view(np.pad(texts.data, (0, len(columns))), len(columns))[starts]
-        content *= columns < lengths[:, None]
-        shard = hash_ranges(texts.data, starts, lengths) % SHARDS_PER_RANGE
-        segments = records(layout, content=content, **S.locate(batch, texts, starts, ends))
-        route = mix(keys) % n_ranges * SHARDS_PER_RANGE + shard
-        return records(routed, route=route, segment=segments)
+        part = Texts.of(batch["text"])
+        keys, starts, ends = cutter(part)
+        hot = find(cutter.hot, keys) >= 0
+        return records(S.KEYED_SPAN, key=keys, shared=hot, **S.locate(batch, part, starts, ends))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # A hot anchor's segments need not meet, since all are kept and tagged by the anchor.
         for held in buffered(map(cut, text_slices(batches))):
-            # Of a task's copies of a segment, only the earliest document's go to the segment's
-            # shard. The others are folded into them and travel empty, to any shard.
-            segments = held["segment"]
-            strings = _number_strings(segments)
-            folded = segments["owner"] > _smallest(strings, segments["owner"])[strings]
-            segments["folded"], segments["content"][folded] = folded, 0
-            anywhere = mix(held["route"] + mix(segments["owner"]))
-            yield post.pack(segments, np.where(folded, anywhere, held["route"]))
+            yield by_anchor.pack(held, mix(held["key"] + mix(held["owner"]) * held["shared"]))
+
+    def tag(bucket: pa.Table) -> Columns:
+        segments = by_anchor.unpack(bucket["parcel"])
+        kept, tags = segments["shared"].copy(), mix(segments["key"])
+        rows, starts, sizes = repeated_keys(segments["key"])
+
+        def least(values: np.ndarray) -> np.ndarray:
+            return np.repeat(np.minimum.reduceat(values, starts), sizes)
+
+        holders = segments["owner"][rows]
+        first = least(holders)
+        place = least(np.where(holders == first, segments["start"][rows], np.iinfo(np.int32).max))
+        follows = np.repeat(sizes <= _MOST_FOLLOWERS, sizes) & ~kept[rows]
+        tags[rows[follows]] = mix(mix(first) + mix(place // _STRETCH_BYTES))[follows]
+        kept[rows] |= ~least(holders == first)
+        fields = {name: segments[name][kept] for name in S.SPAN.names}
+        return S.pack_spans(by_document, {**fields, "tag": tags[kept] >> 33})
+
+    parcels = map_batches(texts.where("doc_id IS NOT NULL"), send, PARCELS)
+    return map_groups(parcels, "bucket", tag, PARCELS)
+
+
+def _transform_shards(stretches: DataFrame, n_parts: int) -> DataFrame:
+    """One row per shard: the transform of its different stretches, and where each one stands."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # A task folds a stretch into an equal one of an earlier document that it has sent already.
+        # The copy then travels without its bytes, and to any shard, so no shard fills with copies.
+        sent: dict[bytes, int] = {}
+        for batch in batches:
+            if len(sent) > _REMEMBERED_STRETCHES:
+                sent.clear()
+            batch = batch.sort_by("owner")
+            folded = np.zeros(len(batch), bool)
+            texts = batch["text"].to_numpy(zero_copy_only=False)
+            for at, (text, owner) in enumerate(zip(texts, batch["owner"].to_numpy().tolist())):
+                if sent.get(text, owner) < owner:
+                    folded[at] = True
+                else:
+                    sent[text] = owner
+            yield dict(zip(batch.column_names, batch.columns)) | {
+                "bucket": pc.if_else(folded, batch["anywhere"], batch["bucket"]),
+                "text": pc.if_else(folded, None, batch["text"]),
+            }
 
     def transform(bucket: pa.Table) -> Columns:
-        segments = post.unpack(bucket["parcel"])
-        places = records(_PLACE, **{name: segments[name] for name in S.SPAN.names})
-        places["string"] = _FOLDED
-        shard = Transform(np.empty(0, np.uint8), np.empty(0, np.int64))
-        if len(present := segments.compress(~segments["folded"])):
-            places["string"][~segments["folded"]] = strings = _number_strings(present)
-            firsts = present.take(np.unique(strings, return_index=True)[1])
-            content = firsts["content"][columns < firsts["length"][:, None]]
-            shard = Transform.of(content, firsts["length"])
+        strings = bucket["text"].combine_chunks().dictionary_encode()
+        fields = {name: bucket[name].to_numpy() for name in S.SPAN.names}
+        places = records(_PLACE, string=strings.indices.fill_null(_FOLDED).to_numpy(), **fields)
+        different = Texts.of(strings.dictionary)
+        shard = Transform.of(different.data, different.lengths)
         return {
-            "part": [bucket["bucket"][0].as_py() // SHARDS_PER_RANGE],
+            "part": [bucket["bucket"][0].as_py() // SHARDS_PER_PART],
             "last": [shard.last.tobytes()],
             "heads": [shard.heads.astype(np.int32).tobytes()],
             "places": [places.tobytes()],
         }
 
-    return map_groups(map_batches(excerpts, send, PARCELS), "bucket", transform, _SHARDS)
+    routed = stretches.selectExpr(
+        f"tag % {n_parts}L * {SHARDS_PER_PART} + pmod(hash(text), {SHARDS_PER_PART}) AS bucket",
+        f"pmod(xxhash64(doc_id, offset), {n_parts * SHARDS_PER_PART}) AS anywhere",
+        *("doc_id AS owner", "version", "offset AS start", "length(text) AS length", "text"),
+    )
+    return map_groups(map_batches(routed, send, _STRETCHES), "bucket", transform, _SHARDS)
 
 
 def _repeated_spans(shards: pa.Table, width: int) -> Columns:
-    """Merge the shards of one range, and list the spans that an earlier document also holds."""
-    transforms, parts, n_strings = [], [], 0
+    """Merge the shards of one part, and list the spans that an earlier document also holds."""
+    transforms, lists, n_strings = [], [], 0
     for shard in shards.to_pylist():
         heads = np.frombuffer(shard["heads"], np.int32)
         transforms.append(Transform(np.frombuffer(shard["last"], np.uint8), heads))
-        parts.append(np.frombuffer(shard["places"], _PLACE).copy())
-        parts[-1]["string"][parts[-1]["string"] != _FOLDED] += n_strings
+        lists.append(np.frombuffer(shard["places"], _PLACE).copy())
+        lists[-1]["string"][lists[-1]["string"] != _FOLDED] += n_strings
         n_strings += len(heads)
-    everything = np.concatenate(parts)
+    everything = np.concatenate(lists)
     folded = everything.compress(everything["string"] == _FOLDED)
     places = everything.compress(everything["string"] != _FOLDED)
 
     n_windows = np.zeros(n_strings, np.int64)
     n_windows[places["string"]] = places["length"] - width + 1
-    first_window = offsets_of(n_windows)
     merged = Interleave(transforms, width)
-    rows, cursors = np.empty(first_window[-1], np.int64), merged.heads
-    for skip in range(n_windows.max(initial=0)):
-        rows[first_window[:-1][n_windows > skip] + skip] = cursors[n_windows > skip]
-        cursors = merged.following[cursors]
-    intervals = merged.intervals(rows)
+    intervals = merged.intervals(merged.leading_rows(n_windows))
     holders = np.repeat(_smallest(places["string"], places["owner"]), n_windows)
     earliest = _smallest(intervals, holders)[intervals]
 
     counts = n_windows[places["string"]]
-    place, skips = owners(counts), spread(0, counts)
-    repeated = earliest[first_window[places["string"]][place] + skips] < places["owner"][place]
+    place, windows = owners(counts), spread(offsets_of(n_windows)[places["string"]], counts)
+    repeated = earliest[windows] < np.repeat(places["owner"], counts)
     starts, lengths = runs(place, repeated)
     starts, lengths = starts[repeated[starts]], lengths[repeated[starts]]
     found = places.take(place[starts])
-    found["start"] += skips[starts]
+    found["start"] += starts - offsets_of(counts)[place[starts]]
     found["length"] = lengths + width - 1
     return {name: np.concatenate([found[name], folded[name]]) for name in S.SPAN.names}
 
 
-def _number_strings(segments: np.ndarray) -> np.ndarray:
-    """Dense numbers that are equal exactly for segments with the same bytes."""
-    lengths = segments["length"].copy().view(np.uint8).reshape(-1, 4)
-    grid = np.hstack([segments["content"], lengths])
-    values = pa.Array.from_buffers(pa.binary(grid.shape[1]), len(grid), [None, pa.py_buffer(grid)])
-    return values.dictionary_encode().indices.to_numpy()
-
-
 def _smallest(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The smallest value of each densely numbered group."""
     smallest = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)

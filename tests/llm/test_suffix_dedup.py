@@ -79,11 +79,11 @@ def test_copies_passages_and_odd_rows(spark, at_any_size):
     assert (removed[11], removed[12]) == ((50, "mine"), (0, "mine"))
 
 
-@pytest.mark.parametrize(("width", "crowded_segments"), [(1, 2000), (12, 2000), (12, 3)])
-def test_texts_of_two_letters(spark, width, crowded_segments):
+@pytest.mark.parametrize(("width", "hot_segments"), [(1, 2000), (12, 2000), (12, 3)])
+def test_texts_of_two_letters(spark, width, hot_segments):
     draw = random.Random(width)
     rows = [(n, "".join(draw.choices("ab", k=draw.randrange(60)))) for n in range(150)]
-    result = remove_repeated_bytes(frame(spark, rows), width, crowded_segments=crowded_segments)
+    result = remove_repeated_bytes(frame(spark, rows), width, hot_segments=hot_segments)
     assert_as_defined(result, rows, width)
 
 
