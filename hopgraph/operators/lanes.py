@@ -22,6 +22,7 @@ from hopgraph.plans.skew import skew_join
 LANES_PER_BLOCK = 64
 ALL_LANES = "-1L"
 
+_DENSE_SHARE = 1 / 4
 _EVEN_LANES = int("01" * (LANES_PER_BLOCK // 2), 2)
 # On the edges of ``both_ways``: even lanes search forward, and odd lanes backward.
 ALTERNATING_DIRECTIONS = f"IF(way = {E.FORWARD}, {_EVEN_LANES}L, ~{_EVEN_LANES}L)"
@@ -88,21 +89,40 @@ def search_from_each(
 
 
 def _later_states(graph: Graph, state: Materialized, mask: str) -> Iterator[Materialized]:
-    """Yield the masks after each round, until no lane moves any more."""
+    """Yield what each round stores, until no lane moves any more.
+
+    Only a round whose frontier is a good part of all masks rewrites them. Any other round stores
+    just its arrivals, so the rows stored stay in line with the rows of the result.
+    """
+    masks, whole = Pile([state]), True
     with ExitStack() as shrunken_graphs:
-        while state.active.rows:
-            moving, kept = state.metrics["moving"], state.df
-            if graph.is_mostly_spent(state.metrics["n_finished"], state.active.rows):
-                finished = state.where(_is_finished(moving))
-                graph = shrunken_graphs.enter_context(graph.beyond(finished))
+        while (frontier := state.active).rows:
+            moving, kept = state.metrics["moving"], masks.all
+            spent = whole and graph.is_mostly_spent(state.metrics["n_finished"], frontier.rows)
+            if spent:
+                graph = shrunken_graphs.enter_context(graph.beyond(kept.where(_is_finished(moving))))
                 kept = kept.where(f"NOT ({_is_finished(moving)})")
-            sent = graph.expand(state.active.select("block", "id", "fresh"))
+            sent = graph.expand(frontier.select("block", "id", "fresh"))
             offers = sent.selectExpr("block", "id", "0L AS seen", f"fresh & ({mask}) AS offered")
-            masks = kept.selectExpr("block", "id", "seen", "0L AS offered").unionByName(offers)
-            state = _store(_absorb(masks.where("seen | offered <> 0")), moving, like=state)
+            past = kept.select("block", "id", "seen", "0L AS offered")
+            if whole := spent or frontier.rows >= _DENSE_SHARE * kept.rows:
+                masks, state = Pile(), _store(_absorb(past.df.union(offers)), moving, like=state)
+            else:
+                state = _store(_arrivals(offers, past, frontier), moving, like=frontier)
+            masks.add(state)
             yield state
 
 
+def _arrivals(offers: DataFrame, past: Materialized, frontier: Materialized) -> DataFrame:
+    """The masks that a few offers change. Of many ``past`` masks, only theirs are shuffled."""
+    touched = past.df
+    if not past.small:
+        combined = offers.groupBy("block", "id", "seen").agg(F.bit_or("offered").alias("offered"))
+        measured = materialize(combined, like=frontier)
+        offers, touched = measured.df, past.df.join(measured.hinted(), ["block", "id"], "semi")
+    return _absorb(touched.union(offers)).where("fresh <> 0")
+
+
 def _store(masks: DataFrame, moving: int, like: Materialized | None = None) -> Materialized:
     """Keep a round's masks. Finished vertices are counted only if one block holds all lanes."""
     metrics = {
@@ -125,7 +145,7 @@ def _as_masks(rows: DataFrame, column: str) -> DataFrame:
 
 def _absorb(masks: DataFrame) -> DataFrame:
     """Per vertex, the lanes that have ``seen`` it, and the ``fresh`` ones among them."""
-    return masks.groupBy("block", "id").agg(
+    return masks.where("seen | offered <> 0").groupBy("block", "id").agg(
         F.expr("bit_or(seen) | bit_or(offered) AS seen"),
         F.expr("bit_or(offered) & ~bit_or(seen) AS fresh"),
     )
