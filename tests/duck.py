@@ -1,18 +1,18 @@
 """Compare a Spark result with a DuckDB statement over the same Parquet tables."""
 
+from pathlib import Path
+
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from hopgraph.sources.tables import SCHEMAS
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over views named after the tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 
