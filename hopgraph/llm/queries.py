@@ -1,8 +1,11 @@
 """Each corpus operator, with production settings, as a query over a folder of tables.
 
 The queries that learn hold one fold of the documents out, so that their accuracy can be measured.
+A ``*_SQL`` constant beside a query states its result in DuckDB's dialect, for the tests.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+           min(page_id) OVER (PARTITION BY payload) AS original
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[k:k + 4])::INT + 1]
+                        FOR k IN range(1, 160, 5)], '') AS payload_digest,
+       if(original < page_id, 'revisit', 'response') AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM payloads
+"""
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when 50-byte strings of earlier documents are removed from it."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), 50).selectExpr(
@@ -73,6 +90,29 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# All columns but the verdict.
+BASE_MEASURES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
+           list_filter(string_split(body, chr(10)), lambda x: regexp_matches(x, '[^ \t-\r]')) AS lines
+    FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS k FROM texts),
+windows AS (
+    SELECT doc_id, k, list(word) OVER five AS run FROM places
+    WINDOW five AS (PARTITION BY doc_id ORDER BY k ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)),
+repeats AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(k, k + 5)) AS place FROM repeats) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
@@ -98,6 +138,30 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
 
 
+NEAR_DEDUP_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+') AS words
+    FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS k FROM texts),
+shingles AS (
+    SELECT DISTINCT doc_id, list(word) OVER four AS shingle FROM places
+    WINDOW four AS (PARTITION BY doc_id ORDER BY k ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY len(shingle) = 4 OR k = 1),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS src, b.doc_id AS dst FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, a.size, b.doc_id, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, dst FROM reach JOIN links ON src = other)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reach.doc_id) AS n_shingles,
+       min(other) AS component_id, doc_id = component_id AS kept
+FROM reach GROUP BY doc_id
+"""
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned from two thirds of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
