@@ -76,7 +76,7 @@ def remove_repeated_bytes(
     stretches = S.span_table(_tag_segments(texts, cutter, by_anchor, by_document), by_document)
 
     n_parts = bucket_count(spark, stretches.metrics["covered"], _PART_BYTES)
-    shards = _transform_shards(S.read_spans(texts, stretches), n_parts)
+    shards = _transform_shards(_bounded(S.read_spans(texts, stretches), min_bytes), n_parts)
 
     def merge(part: pa.Table) -> Columns:
         return S.pack_spans(by_document, _repeated_spans(part, min_bytes))
@@ -187,6 +187,16 @@ def _tag_segments(
     return map_groups(parcels, "bucket", tag, PARCELS)
 
 
+def _bounded(stretches: DataFrame, width: int) -> DataFrame:
+    """Cut the endless stretches of periodic text into pieces that overlap by just under a window."""
+    step = 2 * _STRETCH_BYTES
+    skips = f"explode(sequence(0, length(text) - {width}, {step})) AS skip"
+    piece = f"substring(text, skip + 1, {step + width - 1}) AS text"
+    return stretches.selectExpr("*", skips).selectExpr(
+        "doc_id", "version", "tag", "offset + skip AS offset", piece
+    )
+
+
 def _transform_shards(stretches: DataFrame, n_parts: int) -> DataFrame:
     """One row per shard: the transform of its different stretches, and where each one stands."""
 
