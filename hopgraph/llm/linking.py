@@ -22,7 +22,7 @@ from hopgraph.llm.components import connected_components
 from hopgraph.llm.minhash import MinHash
 from hopgraph.llm.parcels import Post, keyed_layout, records, shared_records
 from hopgraph.llm.spans import lookup_side
-from hopgraph.llm.tasks import Columns, map_texts, store
+from hopgraph.llm.tasks import Columns, map_texts, store, store_alone
 from hopgraph.llm.texts import Texts
 from hopgraph.plans.materialize import Materialized, stack
 from hopgraph.plans.skew import skew_join
@@ -82,14 +82,22 @@ def similarity_classes(
     )
     firsts = store(classed.df.groupBy("label").agg(F.min("doc_id").alias("first_doc_id")))
     leaders = store(skew_join(classed.df, firsts, ["label"]).select(*_FINGERPRINT, "first_doc_id"))
-    for table in (items, memberships, profiles, classed, firsts):
-        table.discard()
     return skew_join(signed.df.drop("bands"), leaders, _FINGERPRINT, "left").selectExpr(
         *("doc_id", "version", "offset", "length", "n_shingles"),
         "IF(first_doc_id < doc_id, first_doc_id, doc_id) AS first_doc_id",
     )
 
 
+def later_copies(texts: DataFrame, scheme: MinHash, split: Splitter | None = None) -> Materialized:
+    """``(doc_id, version, offset, length)`` for all that share a class with a smaller id."""
+
+    def search() -> DataFrame:
+        copies = similarity_classes(texts, scheme, split).where("first_doc_id < doc_id")
+        return copies.select("doc_id", "version", "offset", "length")
+
+    return store_alone(texts.sparkSession, search)
+
+
 def _sign(batch: pa.RecordBatch, scheme: MinHash, split: Splitter | None) -> Columns:
     whole = Texts.of(batch["text"])
     parts, rows, offsets = split(whole) if split else (whole, np.arange(len(whole)), 0)

@@ -1,12 +1,14 @@
 """Near-duplicate documents by MinHash banding, odd sketches and exact confirmation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.llm.linking import DEFAULT_BLOCK_BYTES, similarity_classes
+from hopgraph.llm.linking import DEFAULT_BLOCK_BYTES, later_copies, similarity_classes
 from hopgraph.llm.minhash import MinHash
 from hopgraph.llm.spans import lookup_side, text_bytes, whole_texts
-from hopgraph.llm.tasks import store
+from hopgraph.llm.tasks import store_alone
 
 
 def near_duplicates(
@@ -23,14 +25,14 @@ def near_duplicates(
     no component and is kept. Repeated rows get the same result each, other columns are ignored,
     and a task needs memory in proportion to the longest text.
     """
-    return similarity_classes(whole_texts(docs), scheme, block_bytes=block_bytes).selectExpr(
+    search = partial(similarity_classes, whole_texts(docs), scheme, block_bytes=block_bytes)
+    return store_alone(docs.sparkSession, search).df.selectExpr(
         "doc_id", "n_shingles", "first_doc_id AS component_id", "doc_id <=> first_doc_id AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps."""
-    classes = similarity_classes(whole_texts(docs), scheme)
-    copies = lookup_side(store(classes.where("first_doc_id < doc_id").select("doc_id", "version")))
+    copies = lookup_side(later_copies(whole_texts(docs), scheme).select("doc_id", "version"))
     same = (docs["doc_id"] == copies["doc_id"]) & (F.hash(text_bytes()) == copies["version"])
     return docs.join(copies, same, "anti")

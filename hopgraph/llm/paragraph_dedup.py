@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.llm import spans as S
 from hopgraph.llm.arrays import distinct, window_hashes
-from hopgraph.llm.linking import similarity_classes
+from hopgraph.llm.linking import later_copies
 from hopgraph.llm.minhash import MinHash
 from hopgraph.llm.parcels import PARCELS, Post
 from hopgraph.llm.tasks import Columns, map_batches
@@ -62,11 +62,8 @@ def remove_repeated_passages(
         for batch in batches:
             yield S.pack_spans(by_document, {name: batch[name].to_numpy() for name in S.SPAN.names})
 
-    paragraphs = similarity_classes(texts, scheme, lambda part: _paragraphs(part, min_words))
-    copies = paragraphs.where("first_doc_id < doc_id").selectExpr(
-        "doc_id AS owner", "version", "offset AS start", "length"
-    )
-    parcels = map_batches(copies, pack, PARCELS)
+    copies = later_copies(texts, scheme, lambda part: _paragraphs(part, min_words))
+    parcels = map_batches(copies.df.toDF(*S.SPAN.names), pack, PARCELS)
     if verbatim:
         parcels = parcels.union(_verbatim_passages(texts, min_words, n_words, by_document))
     cut = S.cut_spans(docs, S.span_table(parcels, by_document))

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import replace
 from importlib import resources
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from hopgraph.filesystem import hadoop_path
 from hopgraph.llm.arrays import chunks
 from hopgraph.plans.materialize import Materialized, materialize
-from hopgraph.plans.scratch import scratch_path
+from hopgraph.plans.scratch import ScratchFolder, scratch_path, scratch_scope
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -110,7 +111,7 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(evaluate, schema)
 
 
-def store(rows: DataFrame, **metrics: str) -> Materialized:
+def store(rows: DataFrame, path: str | None = None, **metrics: str) -> Materialized:
     """Write a step's result to the shared folder and release the shuffle files behind it.
 
     Peak disk use is then that of the largest step instead of the sum of all steps.
@@ -119,11 +120,18 @@ def store(rows: DataFrame, **metrics: str) -> Materialized:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, metrics=metrics)
+        return materialize(rows, path=path, metrics=metrics)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> Materialized:
+    """Store a result and remove the working tables that were made on the way to it."""
+    folder = ScratchFolder(spark)
+    with scratch_scope():
+        return replace(store(compute(), folder.path), scratch=folder)
+
+
 def supply_executors(spark: SparkSession) -> None:
     """Make this library importable in tasks, through an archive in the shared folder."""
     if spark.sparkContext in _supplied:

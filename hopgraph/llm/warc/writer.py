@@ -11,16 +11,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.filesystem import hadoop_path, require_absent
+from hopgraph.filesystem import hadoop_path, qualified, require_absent
 from hopgraph.llm.spans import lookup_side
 from hopgraph.llm.tasks import Columns, map_batches, store
 from hopgraph.llm.warc import records as R
+from hopgraph.plans.scratch import scratch_scope
 from hopgraph.plans.skew import skew_join
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 
 
+@scratch_scope()
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -48,7 +50,7 @@ def write_warc(
     require_absent(spark, folder)
     system, location = hadoop_path(spark, folder)
     system.mkdirs(location)
-    target = system.makeQualified(location).toString()
+    target = qualified(spark, folder)
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     rows = pages.select(
@@ -64,9 +66,7 @@ def write_warc(
         yield {"n": [_write_file((_record(*row, date) for row in values), target, compress)]}
 
     counts = map_batches(marked.select("page_id", "url", "payload", "original"), write, "n BIGINT")
-    n_records = counts.agg(F.sum("n")).first()[0] or 0
-    revisits.discard()
-    return n_records
+    return counts.agg(F.sum("n")).first()[0] or 0
 
 
 def page_id_of(record_id: str) -> Column:
