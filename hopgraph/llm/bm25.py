@@ -18,7 +18,8 @@ class BlockMaxIndex:
 
     Consecutive entries form blocks. Each term knows its largest contribution overall, for WAND's
     pivot (Broder et al., 2003), and in each block, to skip the blocks that cannot reach the
-    threshold (Ding and Suel, 2011; Dimopoulos, Nepomnyachiy and Suel, 2013).
+    threshold (Ding and Suel, 2011; Dimopoulos, Nepomnyachiy and Suel, 2013). Blocks are small
+    because queries are long: the common words of a passage alone would keep a large block alive.
     """
 
     def __init__(
@@ -28,7 +29,7 @@ class BlockMaxIndex:
         *,
         k1: float = 1.2,
         b: float = 0.75,
-        block_size: int = 16,
+        block_size: int = 4,
     ) -> None:
         self._n_entries, self._block_size = len(lengths), block_size
         self._n_blocks = -(-len(lengths) // block_size)
