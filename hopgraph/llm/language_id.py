@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.llm.arrays import list_sums
-from hopgraph.llm.tasks import Columns, annotate, map_batches, text_slices, valid_text
+from hopgraph.llm.tasks import Columns, annotate, map_batches, store, text_slices, valid_text
 from hopgraph.llm.texts import SPACE, CharacterMap, Texts
+from hopgraph.plans.scratch import scratch_scope
 
 UNDETERMINED = "und"
 
@@ -82,6 +83,7 @@ class LanguageModel:
     weights: np.ndarray
 
 
+@scratch_scope()
 def train_language_model(
     docs: DataFrame,
     *,
@@ -110,7 +112,8 @@ def train_language_model(
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     rank = draw * F.get(F.lit([float(sizes[name]) for name in languages]), label)
     ranked = known.select(label.alias("label"), rank.alias("rank"), valid_text().alias("text"))
-    sample = ranked.where(F.col("rank") <= max_rows / len(languages))
+    picked = ranked.where(F.col("rank") <= max_rows / len(languages))
+    sample = store(picked.repartition(_TRAINING_TASKS)).df.coalesce(_TRAINING_TASKS)
 
     landmarks = _landmarks(sample, n_landmarks, spectrum)
     if not len(landmarks):
@@ -145,15 +148,12 @@ def _landmarks(sample: DataFrame, n_landmarks: int, spectrum: Spectrum) -> np.nd
     """The unit-length presence vectors of the first texts of each language."""
 
     def pack(column: pa.Array) -> Columns:
-        bitmaps = [
-            np.packbits(row > 0).tobytes() if has_letter else None
-            for block in spectrum.presence(Texts.of(column))
-            for row, has_letter in zip(*block)
-        ]
-        return {"bitmap": bitmaps}
+        blocks = spectrum.presence(Texts.of(column))
+        return {"bitmap": [np.packbits(row > 0).tobytes() for rows, _ in blocks for row in rows]}
 
-    packed = annotate(sample, F.col("text"), pack, "bitmap BINARY").select("rank", "bitmap")
-    rows = packed.dropna().orderBy("rank", "bitmap").limit(n_landmarks).collect()
+    lettered = sample.where(F.col("text").rlike(r"\p{L}"))
+    first = lettered.orderBy("rank", "text").limit(n_landmarks)
+    rows = sorted(annotate(first, F.col("text"), pack, "bitmap BINARY").select("bitmap").collect())
     bits = np.unpackbits(np.frombuffer(b"".join(row.bitmap for row in rows), np.uint8))
     vectors = bits.reshape(-1, 1 << spectrum.bits).astype(np.float32)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -180,8 +180,7 @@ def _normal_equations(
             sums += kernel.T @ np.hstack([kernel, np.eye(n_languages)[batch["label"].to_numpy()]])
         yield {"sums": [sums.tobytes()]}
 
-    dealt = sample.select("label", "text").repartition(_TRAINING_TASKS)
-    parts = map_batches(dealt, accumulate, "sums BINARY").collect()
+    parts = map_batches(sample.select("label", "text"), accumulate, "sums BINARY").collect()
     shared.destroy()
     sums = sum(np.frombuffer(part.sums).reshape(shape) for part in parts)
     return sums[:, : len(landmarks)], sums[:, len(landmarks) :]
