@@ -9,12 +9,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.llm.arrays import changes, mix, offsets_of, runs, spread, window_minima
 from hopgraph.llm.parcels import PARCELS, Post, keyed_layout, records, shared_records
-from hopgraph.llm.tasks import Columns, map_groups, store, text_slices, unused_name
+from hopgraph.llm.tasks import Columns, annotate, map_groups, store, text_slices, unused_name
 from hopgraph.llm.texts import Texts
 from hopgraph.plans.materialize import Materialized
 
@@ -54,31 +55,39 @@ def read_spans(texts: DataFrame, spans: Materialized) -> DataFrame:
         texts.drop("offset")
         .join(lookup_side(spans), ["doc_id", "version"])
         .selectExpr("*", "inline(arrays_zip(tags, starts, ends)) AS (tag, offset, stop)")
-        .selectExpr(
-            "doc_id", "version", "offset", "substring(text, offset + 1, stop - offset) AS text", "tag"
-        )
+        .withColumn("text", F.expr("substring(text, offset + 1, stop - offset)"))
+        .select("doc_id", "version", "offset", "text", "tag")
     )
 
 
 def cut_spans(docs: DataFrame, spans: Materialized) -> DataFrame:
-    """The documents with ``n_removed`` bytes, their ``spans`` and the ``kept_bytes`` around them."""
+    """The documents with their ``spans``, the ``n_removed`` bytes and the ``kept_bytes``."""
     holder = unused_name(docs)
     found, text = F.col(holder), text_bytes()
-    table = lookup_side(spans.subset(spans.df.select(F.struct("*").alias(holder))))
+    table = lookup_side(spans.subset(spans.df.drop("tags").select(F.struct("*").alias(holder))))
     same = (found.doc_id == F.col("doc_id")) & (found.version == F.hash(text))
+    # Only texts with spans go to Python. In SQL, each span would copy the whole text once more.
+    work = F.struct(F.when(found.isNotNull(), text).alias("text"), found.starts, found.ends)
+    cut = annotate(docs.join(table, same, "left"), work, _cut, "kept_bytes BINARY")
     starts, ends = F.coalesce(found.starts, F.array()), F.coalesce(found.ends, F.array())
     ranges = F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), e.alias("end")))
-    gaps = F.zip_with(
-        F.array_prepend(ends, 0),
-        F.array_append(starts, F.length(text)),
-        lambda s, e: F.substring(text, s + 1, e - s).cast("string"),
-    )
     added = {
         "n_removed": F.aggregate(ranges, F.lit(0).cast("bigint"), lambda n, r: n + r.end - r.start),
         "spans": ranges,
-        "kept_bytes": F.array_join(gaps, "").cast("binary"),
+        "kept_bytes": F.when(found.isNull(), text).otherwise(F.col("kept_bytes")),
     }
-    return docs.join(table, same, "left").withColumns(added).drop(holder)
+    return cut.withColumns(added).drop(holder)
+
+
+def _cut(work: pa.StructArray) -> Columns:
+    column, starts, ends = work.flatten()
+    texts = Texts.of(column)
+    bases = texts.offsets[pc.list_parent_indices(starts).to_numpy()]
+    steps = np.zeros(len(texts.data) + 1, np.int8)
+    steps[bases + starts.flatten().to_numpy()] += 1
+    steps[bases + ends.flatten().to_numpy()] -= 1
+    kept = np.cumsum(steps[:-1], dtype=np.int8) == 0
+    return {"kept_bytes": Texts(texts.data[kept], offsets_of(texts.count(kept))).to_arrow()}
 
 
 def anchored_runs(
@@ -164,7 +173,8 @@ def span_table(parcels: DataFrame, by_document: Post) -> Materialized:
 
     def merge(bucket: pa.Table) -> Columns:
         spans = by_document.unpack(bucket["parcel"])
-        spans = spans.take(np.lexsort([spans[name] for name in ("start", "tag", "version", "owner")]))
+        order = np.lexsort([spans[name] for name in ("start", "tag", "version", "owner")])
+        spans = spans.take(order)
         # A running number in the high bits keeps the spans of different texts and tags apart.
         series = np.cumsum(changes(spans["owner"], spans["version"], spans["tag"]))
         starts = (series << 32) + spans["start"]

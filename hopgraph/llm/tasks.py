@@ -46,6 +46,8 @@ def unused_name(rows: DataFrame) -> str:
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Row ranges that each hold about ``limit`` bytes of text or list entries, or one long row."""
+    if pa.types.is_struct(column.type):
+        column = column.field("text")
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
     return chunks(measure(column).fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
