@@ -114,7 +114,8 @@ class Interleave:
     def leading_rows(self, counts: np.ndarray) -> np.ndarray:
         """For each string in turn, the rows of its first ``counts`` suffixes, at least one."""
         offsets = offsets_of(counts)
-        rows, slots, ends, cursors = np.empty(offsets[-1], int), offsets[:-1], offsets[1:], self.heads
+        rows = np.empty(offsets[-1], np.int64)
+        slots, ends, cursors = offsets[:-1], offsets[1:], self.heads
         while len(slots):
             rows[slots] = cursors
             going = slots + 1 < ends

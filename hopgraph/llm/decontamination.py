@@ -15,7 +15,8 @@ from hopgraph.llm.tasks import annotate, unused_name, valid_text
 from hopgraph.llm.texts import SPACE, CharacterMap, Texts, Tokens
 
 MATCHES = (
-    "ARRAY<STRUCT<item_id: BIGINT, score: DOUBLE, question_overlap: DOUBLE, answer_overlap: DOUBLE>>"
+    "ARRAY<STRUCT<item_id: BIGINT, score: DOUBLE, "
+    "question_overlap: DOUBLE, answer_overlap: DOUBLE>>"
 )
 
 _SLICE_BYTES = 1 << 20

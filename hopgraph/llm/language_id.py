@@ -162,7 +162,7 @@ def _landmarks(sample: DataFrame, n_landmarks: int, spectrum: Spectrum) -> np.nd
 def _normal_equations(
     sample: DataFrame, landmarks: np.ndarray, n_languages: int, spectrum: Spectrum
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``K'K`` and ``K'Y`` for the kernel ``K`` of texts with landmarks, and one-hot labels ``Y``."""
+    """``K'K`` and ``K'Y`` for the kernel ``K`` of texts with landmarks and one-hot ``Y``."""
     used = np.flatnonzero(landmarks.any(axis=0))
     shared = sample.sparkSession.sparkContext.broadcast(landmarks[:, used].T.copy())
     shape = (len(landmarks), len(landmarks) + n_languages)

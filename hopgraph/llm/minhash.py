@@ -11,7 +11,7 @@ from hopgraph.llm.arrays import GOLDEN, distinct_per_list, list_sums, mix, offse
 from hopgraph.llm.texts import Texts
 
 _SKETCH_BITS_PER_SAMPLE = 4
-# A pair at the threshold is estimated this many standard deviations too low about once in a million.
+# About one estimate in a million is this many standard deviations too low.
 _SKETCH_MARGIN = 5.5
 
 

@@ -79,7 +79,9 @@ def _paragraphs(texts: Texts, min_words: int) -> tuple[Texts, np.ndarray, np.nda
     return lines.take(long), rows, lines.offsets[long] - texts.offsets[rows]
 
 
-def _verbatim_passages(texts: DataFrame, width: int, n_words: float, by_document: Post) -> DataFrame:
+def _verbatim_passages(
+    texts: DataFrame, width: int, n_words: float, by_document: Post
+) -> DataFrame:
     """Span parcels of the word windows that a smaller id holds too, compared by 64-bit hash.
 
     A first shuffle of a few anchors per window narrows the search to the stretches that may repeat.

@@ -94,7 +94,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 BASE_MEASURES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
-           list_filter(string_split(body, chr(10)), lambda x: regexp_matches(x, '[^ \t-\r]')) AS lines
+           list_filter(string_split(body, chr(10)),
+                       lambda x: regexp_matches(x, '[^ \t-\r]')) AS lines
     FROM documents),
 places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS k FROM texts),
 windows AS (
@@ -121,7 +122,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives back its text."""
     tokenizer = load_tokenizer(model_path)
     encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)

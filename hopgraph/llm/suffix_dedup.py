@@ -70,9 +70,10 @@ def remove_repeated_bytes(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spark, texts = docs.sparkSession, S.whole_texts(docs)
-    size, cutter = S.total_bytes(texts), _with_hot_anchors(_Segmenter(min_bytes), texts, hot_segments)
-    by_anchor = Post.sized(spark, S.KEYED_SPAN, size * cutter.density)
-    by_document = Post.sized(spark, S.TAGGED_SPAN, size * cutter.density)
+    cutter = _with_hot_anchors(_Segmenter(min_bytes), texts, hot_segments)
+    n_segments = S.total_bytes(texts) * cutter.density
+    by_anchor = Post.sized(spark, S.KEYED_SPAN, n_segments)
+    by_document = Post.sized(spark, S.TAGGED_SPAN, n_segments)
     stretches = S.span_table(_tag_segments(texts, cutter, by_anchor, by_document), by_document)
 
     n_parts = bucket_count(spark, stretches.metrics["covered"], _PART_BYTES)
@@ -188,7 +189,7 @@ def _tag_segments(
 
 
 def _bounded(stretches: DataFrame, width: int) -> DataFrame:
-    """Cut the endless stretches of periodic text into pieces that overlap by just under a window."""
+    """Cut the long stretches of periodic text into pieces that overlap by nearly a window."""
     step = 2 * _STRETCH_BYTES
     skips = f"explode(sequence(0, length(text) - {width}, {step})) AS skip"
     piece = f"substring(text, skip + 1, {step + width - 1}) AS text"

@@ -171,6 +171,5 @@ def encode_texts(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
 def decode_tokens(rows: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
     """Add ``decoded``, the text of each row's ``token_ids``; see ``UnigramTokenizer.decode``."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
-    return annotate(
-        rows, F.col("token_ids"), lambda ids: {"decoded": shared.value.decode(ids)}, "decoded STRING"
-    )
+    ids = F.col("token_ids")
+    return annotate(rows, ids, lambda own: {"decoded": shared.value.decode(own)}, "decoded STRING")

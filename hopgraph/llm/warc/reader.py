@@ -109,7 +109,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def _scan(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[Columns]:
     """One row per split: its candidates, their successors, and where each one's chain leaves it."""
-    for split in (row for batch in batches for row in batch.to_pylist()):
+    for split in _rows(batches):
         with R.open_split(split["path"], split["start"], split["start"] + split_bytes) as source:
             offsets, successors = np.array([*source.candidates()], np.int64).reshape(-1, 2).T
         jumps = _pointers(offsets, successors)
@@ -160,7 +160,7 @@ def _reach_from_start(candidates: DataFrame, max_hops: int) -> Materialized:
 
 def _read(batches: Iterator[pa.RecordBatch], split_bytes: int, payloads: bool) -> Iterator[Columns]:
     """The records that can be reached, within their split, from its verified entry ``offset``."""
-    for split in (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))):
+    for split in _rows(batches):
         offsets, successors = np.array([split["offsets"], split["successors"]], np.int64)
         jumps, reached = _pointers(offsets, successors), offsets == split["offset"]
         for _ in range(len(jumps).bit_length()):
@@ -176,6 +176,10 @@ def _read(batches: Iterator[pa.RecordBatch], split_bytes: int, payloads: bool) -
                 yield dict(zip(_RECORD_COLUMNS, map(list, zip(*rows))))
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
 def _describe(record: bytes, with_payload: bool) -> tuple:
     fields, payload = R.parse_record(record)
     stated = (fields.get(name) for name in _HEADER_FIELDS.values())

@@ -68,7 +68,7 @@ def open_split(path: str, start: int, end: int) -> Iterator["Split"]:
 
 
 class Split:
-    """A byte range of an archive. Records that start in it are read to their end, wherever it is."""
+    """A byte range of an archive. A record that starts in it is read to its end."""
 
     def __init__(self, file: pa.NativeFile, start: int, end: int) -> None:
         self._file, self._size, self._start, self._end = file, file.size(), start, end

@@ -28,14 +28,16 @@ def test_new_texts_of_common_and_rare_languages(spark):
     rows += [rows[0], (None, "kalo", "aa"), (500, None, "bb"), (501, "kalo", None)]
     training = with_clashes(frame(spark, rows, SCHEMA), "rank")
     model = train_language_model(training, max_rows=150, n_landmarks=24)
-    fresh = [(0, prose(-n, n, LANGUAGES[name]), name) for name in LANGUAGES for n in (3, 30, 30_000)]
+    fresh = [(0, prose(-n, n, LANGUAGES[key]), key) for key in LANGUAGES for n in (3, 30, 30_000)]
     result = identify_language(frame(spark, fresh, SCHEMA), model).collect()
     assert all(row.lang_pred == row.lang and 0.4 < row.score <= 1 for row in result)
 
     odd = with_clashes(frame(spark, [(1, "12 + 3 = 15 😀"), *odd_rows()]), "score")
     for row in identify_language(odd, model).collect():
-        has_letter = any(character.isalpha() for character in row.text or "")
-        assert row.lang_pred in LANGUAGES if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(character.isalpha() for character in row.text or ""):
+            assert row.lang_pred in LANGUAGES
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "123", "aa"), (2, "abc", None)]])

@@ -13,8 +13,8 @@ def test_each_component_of_paragraphs_stays_in_its_first_document(spark, at_any_
     units = [(n, line) for n, own in lines.items() for line in own]
     firsts = dict(zip(units, first_ids([(n, shingles(line, 5)) for n, line in units])))
     docs = frame(spark, [(n, "A short heading\n" + "".join(own)) for n, own in lines.items()])
-    result = {row.doc_id: row.text for row in remove_repeated_passages(docs, verbatim=False).collect()}
-    assert result == {
+    result = remove_repeated_passages(docs, verbatim=False).collect()
+    assert {row.doc_id: row.text for row in result} == {
         n: "A short heading\n" + "".join(line for line in own if firsts[n, line] == n)
         for n, own in lines.items()
     }

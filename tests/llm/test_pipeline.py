@@ -55,7 +55,8 @@ def test_a_stage_keeps_columns_and_clean_rows(spark, corpus_dir, name, stage):
     result = stage(spark, docs, corpus_dir)
     kept = result.collect()
     assert result.dtypes == docs.dtypes
-    assert all(set(row[5:]) == {"mine"} and (row.n_chars or 0) == len(row.text or "") for row in kept)
+    assert all(set(row[5:]) == {"mine"} for row in kept)
+    assert all((row.n_chars or 0) == len(row.text or "") for row in kept)
     expected = [*CLEAN.items(), *(() if name == "quality_classifier" else odd_rows())]
     assert set(expected) <= {(row.doc_id, row.text) for row in kept}
 

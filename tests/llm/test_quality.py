@@ -67,14 +67,15 @@ def test_a_rejected_text_meets_no_further_rule(spark):
 
     docs = frame(spark, enumerate([JUNK["symbols"], "# short", prose(1, 40)]))
     cascade = in_order([RULES[1], Rule("later", only_clean)])
-    assert [row.kept for row in apply_quality_rules(docs.coalesce(1), cascade).collect()] == [0, 0, 1]
+    rows = apply_quality_rules(docs.coalesce(1), cascade).collect()
+    assert [row.kept for row in rows] == [False, False, True]
 
 
 def test_rules_are_ordered_by_rejections_per_cost_on_the_survivors():
     rules = [Rule(name, len) for name in ("slow", "cheap", "redundant", "rare", "idle")]
-    rejects = np.array([[1, 1, 1, 0, 0], [1, 1, 0, 0, 0], [1, 1, 0, 0, 0], [0, 0, 0, 1, 0], [0] * 5])
+    rejects = [[1, 1, 1, 0, 0], [1, 1, 0, 0, 0], [1, 1, 0, 0, 0], [0, 0, 0, 1, 0], [0] * 5]
     seconds = np.outer([10, 1, 1.5, 2, 1], np.ones(5))
-    steps = order_rules(rules, rejects.astype(bool), seconds)
+    steps = order_rules(rules, np.array(rejects, bool), seconds)
     assert [step.rule.name for step in steps] == ["cheap", "rare", "slow", "idle", "redundant"]
     assert [step.rejection_rate for step in steps] == [2 / 5, 1 / 3, 1 / 2, 0, 0]
 

@@ -18,7 +18,8 @@ def measure(text, lexicon=Lexicon()):
 
 
 @pytest.mark.parametrize(
-    "disguised", ["STUPID", "5tup1d", "$tup!d", "ѕtuріd", "ｓｔｕｐｉｄ", "stu​pïd", "@stupid$$$"]
+    "disguised",
+    ["STUPID", "5tup1d", "$tup!d", "ѕtuріd", "ｓｔｕｐｉｄ", "stu\u200bpïd", "@stupid$$$"],
 )
 def test_disguises_fold_to_one_skeleton(disguised):
     assert fold(Texts.of([f"So, {disguised}!"])) == [" so stupid "]
@@ -49,7 +50,8 @@ def test_word_borders_stems_phrases_and_exceptions(text, n_matches):
 
 def test_weights_are_summed_and_divided_by_the_length():
     lexicon = Lexicon({"bad": 0.5, "bad*": 0.25, "worse": 1}, padding_words=3, threshold=0.25)
-    assert measure("bad badger and worse", lexicon) == {"score": 0.5, "density": 0.25, "n_matches": 3}
+    measured = measure("bad badger and worse", lexicon)
+    assert measured == {"score": 0.5, "density": 0.25, "n_matches": 3}
     assert measure(f"idiot {prose(1, 1000)}")["score"] < 0.5 < measure("you idiot")["score"]
 
 

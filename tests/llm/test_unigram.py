@@ -27,9 +27,10 @@ def tokenizer():
 
 def serialize(vocabulary):
     """The vocabulary as a unigram model with byte fallback, in SentencePiece's file format."""
+    pieces = map(str.encode, vocabulary.pieces)
     entries = (
-        b"\x0a%c%b\x15%b\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
-        for piece, score, kind in zip(vocabulary.pieces, vocabulary.scores, vocabulary.kinds)
+        b"\x0a%c%b\x15%b\x18%c" % (len(piece), piece, struct.pack("<f", score), kind)
+        for piece, score, kind in zip(pieces, vocabulary.scores, vocabulary.kinds)
     )
     trainer, normalizer = b"\x12\x05\x18\x01\x98\x02\x01", b"\x1a\x04\x18\x01\x20\x00"
     return b"".join(b"\x0a%c%b" % (len(entry), entry) for entry in entries) + trainer + normalizer
@@ -43,7 +44,7 @@ def test_the_trie_finds_every_entry_at_every_position(keys):
         np.frombuffer(text, np.uint8), starts, np.full_like(starts, len(text))
     )
     assert sorted(zip(*found)) == sorted(
-        (at, at + len(key), values[key]) for at in starts for key in keys if text.startswith(key, at)
+        (n, n + len(key), values[key]) for n in starts for key in keys if text.startswith(key, n)
     )
 
 

@@ -15,6 +15,10 @@ from tests.llm.corpora import frame, prose, with_clashes
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
 
+def digest(payload):
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def record(name, block):
     return format_record({"WARC-Type": "resource", "WARC-Record-ID": name}, block)
 
@@ -34,7 +38,7 @@ def test_the_bytes_of_a_response(spark, tmp_path):
         "WARC-Record-ID: <urn:page:7>",
         "WARC-Date: 2024-03-04T00:00:00Z",
         "WARC-Target-URI: http://example.org/a%20b%0D%0AWARC-Type:%20x",
-        f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1('é'.encode()).digest()).decode()}",
+        f"WARC-Payload-Digest: sha1:{digest('é'.encode())}",
         "Content-Type: application/http; msgtype=response",
         "Content-Length: 80",
         "",
@@ -58,8 +62,8 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, as_if_large, com
         payload = (html or "").encode()
         first = min(n for n, _, other in rows if n and (other or "") == (html or ""))
         refers = page_id is not None and first < page_id and len(payload) >= min_bytes
-        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        return page_id, len(payload), digest, *(("revisit", first) if refers else ("response", None))
+        kind = ("revisit", first) if refers else ("response", None)
+        return page_id, len(payload), digest(payload), *kind
 
     found = warc.resolve_revisits(warc.read_warc(spark, folder, split_bytes=9_000)).select(
         *(warc.page_id_of("record_id"), "payload_bytes", "payload_digest"),
