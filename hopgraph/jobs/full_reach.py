@@ -12,7 +12,7 @@ from hopgraph.plans.scratch import scratch_scope
 
 @scratch_scope()
 def search_until_all_reached(edges: DataFrame, output_root: str) -> DataFrame:
-    """Write the tables ``starts`` and ``distances``; return the latter, ``(id, dist, start_id)``."""
+    """Write the tables ``starts`` and ``distances``, and return ``(id, dist, start_id)``."""
     require_absent(edges.sparkSession, output_root)
     starts = materialize(fewest_starts(edges), path=f"{output_root}/starts")
     distances = materialize(nearest_start(edges, starts.df), path=f"{output_root}/distances")

@@ -114,4 +114,5 @@ def _source_combinations(distances: DataFrame) -> Materialized:
     standing = per_vertex.groupBy("sources", "n_sources").agg(
         F.expr("min(id) AS id"), F.expr("count(1) AS n")
     )
-    return materialize(skew_join(distances.select("id", "source_id"), standing.drop("sources"), ["id"]))
+    members = skew_join(distances.select("id", "source_id"), standing.drop("sources"), ["id"])
+    return materialize(members)

@@ -78,7 +78,7 @@ def _summed(histograms: DataFrame) -> DataFrame:
 
 
 def _h_indexes(counts: DataFrame) -> DataFrame:
-    """Per id and count column, the largest ``h`` such that ``h`` or more values are at least ``h``."""
+    """Per id and count column, the largest ``h`` for which ``h`` values are at least ``h``."""
     names = counts.drop("id", "value").columns
     at_least = "sum(sum({0})) OVER (PARTITION BY id ORDER BY value DESC) AS {0}"
     return (

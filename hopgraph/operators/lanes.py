@@ -100,7 +100,8 @@ def _later_states(graph: Graph, state: Materialized, mask: str) -> Iterator[Mate
             moving, kept = state.metrics["moving"], masks.all
             spent = whole and graph.is_mostly_spent(state.metrics["n_finished"], frontier.rows)
             if spent:
-                graph = shrunken_graphs.enter_context(graph.beyond(kept.where(_is_finished(moving))))
+                finished = kept.where(_is_finished(moving))
+                graph = shrunken_graphs.enter_context(graph.beyond(finished))
                 kept = kept.where(f"NOT ({_is_finished(moving)})")
             sent = graph.expand(frontier.select("block", "id", "fresh"))
             offers = sent.selectExpr("block", "id", "0L AS seen", f"fresh & ({mask}) AS offered")

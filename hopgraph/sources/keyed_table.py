@@ -123,7 +123,7 @@ class KeyedTable:
         self.commit(deltas, delete_where=all_zero, batch_id=batch_id)
 
     def compact(self, first: int = 0) -> None:
-        """Rewrite the layers from ``first`` up as one. Their folders are no longer read after it."""
+        """Rewrite the layers from ``first`` up as one. Their folders are not read again."""
         below, folded = self._layers()[:first], self._layers()[first:]
         rows = self._newest(folded).where("true" if below else "NOT is_deleted")
         self._write(rows, sum(x.rows for x in folded), sum(x.size for x in folded), below, None)
@@ -191,8 +191,8 @@ class KeyedTable:
 
 def _same(keys: Sequence[str]) -> Column:
     """Null-safe equality, written so that the slot is the only key that the join partitions by."""
-    tests = (f"coalesce(mine.{k} = other.{k}, mine.{k} IS NULL AND other.{k} IS NULL)" for k in keys)
-    return F.expr(" AND ".join([f"mine.{SLOT} = other.{SLOT}", *tests]))
+    test = "coalesce(mine.{0} = other.{0}, mine.{0} IS NULL AND other.{0} IS NULL)"
+    return F.expr(" AND ".join([f"mine.{SLOT} = other.{SLOT}", *map(test.format, keys)]))
 
 
 def _with_batch(ranges: list[list[int]], batch_id: int | None) -> list[list[int]]:

@@ -202,7 +202,7 @@ def test_two_phases_restart_after_a_failed_round(spark, dirty, out, monkeypatch)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_job_can_be_run_again_after_dying_behind_its_quarantine(spark, dirty, out, monkeypatch, job):
+def test_a_job_that_died_after_quarantining_can_run_again(spark, dirty, out, monkeypatch, job):
     quarantine = Screened.quarantine
 
     def quarantine_and_die(*arguments):
@@ -216,20 +216,22 @@ def test_a_job_can_be_run_again_after_dying_behind_its_quarantine(spark, dirty,
     assert any(Path(out).rglob("_SUCCESS"))
 
 
+def store_first_round(spark, root, lines, n_lines):
+    Path(root).mkdir()
+    folder = write_file(Path(root, "round-00001"), "part-0", lines)
+    Versions(spark, root, "round", first=1).seal(1, folder, unchanged=False, n_lines=n_lines)
+
+
 @pytest.mark.parametrize("lines", [[*FINAL_STATE[:-1], "7\t21474"], FINAL_STATE[1:]])
 def test_a_damaged_round_fails_the_restart(spark, clean, out, lines):
-    rounds = Versions(spark, out, "round", first=1)
-    Path(out).mkdir()
-    rounds.seal(1, write_file(Path(rounds.free_path(1)), "part-0", lines), unchanged=False, n_lines=5)
+    store_first_round(spark, out, lines, n_lines=5)
     with pytest.raises(Exception, match="damaged state file|has n_lines 5, not 4"):
         state_files.two_phase_search(spark, clean, "1", out)
 
 
 def test_a_resumed_search_goes_on_from_its_gray_vertices(spark, clean, out):
-    rounds = Versions(spark, out, "round", first=1)
     lines = [FINAL_STATE[0], "2\t1|GRIS|2,4", "3\t1|GRIS|1,4", FINAL_STATE[-1]]
-    Path(out).mkdir()
-    rounds.seal(1, write_file(Path(rounds.free_path(1)), "part-0", lines), unchanged=False, n_lines=4)
+    store_first_round(spark, out, lines, n_lines=4)
     end = state_files.two_phase_search(spark, clean, "1", out)
     assert "4\t2|GRIS|" in file_lines(f"{out}/round-00002")
     assert (end.last_round, file_lines(end.folder)) == (4, FINAL_STATE)

@@ -159,4 +159,5 @@ def test_audiences_of_two_thousand_sources(spark):
         "count(1)", f"count_if(source_a < source_b AND n_a = 3 AND n_shared = {n_shared})"
     )
     assert rows_of(overlap) == [(1_999_000, 1_999_000)]
-    assert rows_of(audience.greedy_coverage(distances, 3)) == [(1, 0, 3, 3), (2, 1, 3, 6), (3, 2, 2, 8)]
+    picks = audience.greedy_coverage(distances, 3)
+    assert rows_of(picks) == [(1, 0, 3, 3), (2, 1, 3, 6), (3, 2, 2, 8)]

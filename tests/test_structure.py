@@ -155,7 +155,8 @@ def test_the_fewest_starts_reach_everyone(spark, tmp_path, edges):
     reach = brute_force.all_distances(edges)
     starts = [v for v in reach if all(u in reach[v] and u >= v for u in reach if v in reach[u])]
     found = search_until_all_reached(edge_frame(spark, edges), f"{tmp_path}/out")
-    assert by_id(found) == {v: min((reach[s][v], s) for s in starts if v in reach[s]) for v in reach}
+    nearest = {v: min((reach[s][v], s) for s in starts if v in reach[s]) for v in reach}
+    assert by_id(found) == nearest
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/starts")) == [(s,) for s in sorted(starts)]
 
 

@@ -50,7 +50,7 @@ TABLES = {
     ],
     "candidates": [("e", 2, "GRAY"), ("e", None, "GRAY"), ("e", 10, "GRAY"), ("y", 3, "GRAY")],
     "edge_lines": [
-        *(("f", at, line) for at, line in enumerate(["1\t2", "1 2", "", " 1\t2", "a\t2", "1\t"], 1)),
+        *(("f", *row) for row in enumerate(["1\t2", "1 2", "", " 1\t2", "a\t2", "1\t"], 1)),
         ("g", 1, "3\t4"),
     ],
 }
