@@ -129,11 +129,12 @@ WITH {sql.VERTICES}, {sql.EDGES}, links AS {sql.undirected("edges")},
 corners AS (
     SELECT unnest([a.src, b.src, b.dst]) AS corner
     FROM links a JOIN links b ON b.src = a.dst JOIN links c ON c.src = a.src AND c.dst = b.dst
-    WHERE a.src < a.dst AND b.src < b.dst)
-SELECT id, (SELECT count(*) FROM links WHERE src = id) AS n_links,
-       (SELECT count(*) FROM corners WHERE corner = id) AS n_triangles,
-       if(n_links < 2, 0, 2 * n_triangles / (n_links * (n_links - 1))) AS clustering
-FROM vertices
+    WHERE a.src < a.dst AND b.src < b.dst),
+counted AS (
+    SELECT id, (SELECT count(*) FROM links WHERE src = id) AS n_links,
+           (SELECT count(*) FROM corners WHERE corner = id) AS n_triangles
+    FROM vertices)
+SELECT *, if(n_links < 2, 0, 2 * n_triangles / (n_links * (n_links - 1))) AS clustering FROM counted
 """
 
 

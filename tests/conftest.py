@@ -7,6 +7,8 @@ from hopgraph.session import build_session
 
 pytest.register_assert_rewrite("tests.duck")
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "100", HOT_KEY_SETTING: "3"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -60,8 +62,8 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Send tiny inputs down the paths meant for huge ones: shuffle joins and split keys."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "100")
-    configure(HOT_KEY_SETTING, "3")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(params=["small", "large"])

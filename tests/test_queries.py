@@ -2,12 +2,14 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 import hopgraph.queries
+from tests.conftest import AS_IF_LARGE
 from tests.duck import assert_matches_sql
 from tests.graphs import WITH_SINKS, frame
 
@@ -102,10 +104,23 @@ def odd_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-class TestAgainstSql:
-    def test_on_the_sample_tables(self, spark, small_dir, query, statement):
-        assert_matches_sql(query(spark, small_dir), small_dir, statement)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir):
+    """The selected cases, running side by side: on tiny tables, one leaves most cores idle."""
+
+    def compare(query, statement, tables):
+        session, folder = spark.newSession(), small_dir if tables == "sample" else odd_dir
+        for name, value in () if tables == "sample" else AS_IF_LARGE.items():
+            session.conf.set(name, value)
+        assert_matches_sql(query(session, folder), folder, statement)
 
-    def test_on_odd_rows_with_shuffles(self, spark, odd_dir, as_if_large, query, statement):
-        assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd rows with shuffles"])
+@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
+def test_a_query_matches_its_sql(request, comparisons, query, statement, tables):
+    comparisons[request.node].result()
