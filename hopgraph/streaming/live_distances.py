@@ -60,11 +60,12 @@ class LiveDistances:
         lowered, frontier = Pile(), None
         while frontier is None or frontier.rows:
             best = materialize(_shortest(offers), like=frontier)
-            known = self._distances.lookup(best)
+            # Distances only fall, so outdated rows among the known ones do no harm.
+            known = self._distances.scan(best)
             if lowered.all is not None:
-                again = lowered.all.df.join(best.select("id").hinted(), "id", "semi")
-                known = known.unionByName(again)
-            contest = best.df.withColumn("is_new", F.lit(True)).unionByName(known, True)
+                known = known.unionByName(lowered.all.df)
+            rivals = known.join(best.select("id").hinted(), "id", "semi")
+            contest = best.df.withColumn("is_new", F.lit(True)).unionByName(rivals, True)
             winners = contest.groupBy("id").agg(
                 F.expr("min(dist) FILTER (WHERE is_new) AS dist"),
                 F.expr("min(dist) FILTER (WHERE is_new IS NULL) AS old"),
