@@ -25,12 +25,15 @@ _BUCKET_BYTES = 16 << 20
 _BUFFER_BYTES = 16 << 20
 # Spark deals buckets to partitions by hash, which is even only if each partition gets several.
 _BUCKETS_PER_PARTITION = 3
+# Emptier buckets would mean parcels of a few records, which cost more than plain rows.
+_LEAST_FILL = 1 / 32
 
 
 def bucket_count(spark: SparkSession, size: float, bucket_bytes: int = _BUCKET_BYTES) -> int:
-    """Enough buckets for ``size`` bytes of records, and to occupy all shuffle partitions."""
+    """Enough buckets for ``size`` bytes and to occupy all shuffle partitions, but none tiny."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(_BUCKETS_PER_PARTITION * partitions, math.ceil(size / bucket_bytes))
+    to_occupy = min(_BUCKETS_PER_PARTITION * partitions, size / (_LEAST_FILL * bucket_bytes))
+    return math.ceil(max(1, to_occupy, size / bucket_bytes))
 
 
 def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
