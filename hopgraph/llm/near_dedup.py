@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.llm.linking import DEFAULT_BLOCK_BYTES, later_copies, similarity_classes
+from hopgraph.llm.linking import later_copies, similarity_classes
 from hopgraph.llm.minhash import MinHash
 from hopgraph.llm.spans import lookup_side, text_bytes, whole_texts
 from hopgraph.llm.tasks import store_alone
 
 
 def near_duplicates(
-    docs: DataFrame, scheme: MinHash = MinHash(), *, block_bytes: int = DEFAULT_BLOCK_BYTES
+    docs: DataFrame, scheme: MinHash = MinHash(), *, block_bytes: int | None = None
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
