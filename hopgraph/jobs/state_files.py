@@ -1,8 +1,8 @@
 """Jobs that read, write and advance searches kept as state text files."""
 
-import itertools
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +21,8 @@ from hopgraph.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
+_ROUNDS_AT_A_TIME = 4
+
 
 @dataclass(frozen=True)
 class Fixpoint:
@@ -144,23 +146,26 @@ def _run_to_end(
 
 
 def _write_rounds(start: Materialized, rounds: Versions) -> None:
-    """Search on typed rows, then write each round's text from the result. None is read back.
+    """Search on typed rows, then write the rounds' texts from the result, several at a time.
 
     A round changes the state exactly if it starts with a gray vertex, since that one turns black.
-    Counting gray rows while writing therefore replaces comparing two whole states.
+    The round that confirms the end is therefore known without comparing two whole states.
     """
     offers = S.all_offers(state_text.with_list_arrays(start.df))
-    timeline = materialize(S.with_offers(start.df, offers).fillna({"neighbors": ""}), like=start)
-    n_gray = start.active.rows
-    for n_run, round_no in enumerate(itertools.count(rounds.next_number()), start=1):
-        unchanged, seen = round_no > 1 and n_gray == 0, Observation()
-        counted = S.after_round(timeline.df, n_run).observe(
+    rows = S.with_offers(start.df, offers).fillna({"neighbors": ""})
+    timeline = materialize(rows, metrics={"n_busy": S.LAST_BUSY_ROUND})
+    first = rounds.next_number()
+    numbers = range(first, max(first + timeline.metrics["n_busy"], 2) + 1)
+
+    def write(round_no: int) -> tuple[str, dict[str, int]]:
+        path, seen = rounds.free_path(round_no), Observation()
+        counted = S.after_round(timeline.df, round_no - first + 1).observe(
             seen, F.expr(f"count_if({IS_GRAY}) AS n_gray"), F.expr("count(1) AS n_lines")
         )
-        path = rounds.free_path(round_no)
         write_lines(state_text.state_lines(counted), path)
-        rounds.seal(round_no, path, unchanged=unchanged, n_lines=seen.get["n_lines"])
-        n_gray = seen.get["n_gray"]
-        log.info("round %d: %d on the frontier", round_no, n_gray)
-        if unchanged:
-            return
+        return path, seen.get
+
+    with ThreadPoolExecutor(_ROUNDS_AT_A_TIME) as pool:
+        for round_no, (path, seen) in zip(numbers, pool.map(write, numbers)):
+            rounds.seal(round_no, path, unchanged=round_no == numbers[-1], n_lines=seen["n_lines"])
+            log.info("round %d: %d on the frontier", round_no, seen["n_gray"])

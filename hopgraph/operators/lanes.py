@@ -17,6 +17,7 @@ from hopgraph.operators import edges as E
 from hopgraph.operators.graph import Graph
 from hopgraph.plans.materialize import Materialized, Pile, materialize
 from hopgraph.plans.numbering import number_rows
+from hopgraph.plans.sizes import task_count
 from hopgraph.plans.skew import skew_join
 
 LANES_PER_BLOCK = 64
@@ -59,7 +60,8 @@ def search_lanes(
     for hop, state in enumerate([first, *later]):
         arrivals.add(state.active.select("block", "id", "fresh", f"{hop}L AS dist"))
     return (
-        arrivals.all.df.selectExpr("*", f"explode(sequence(0, {n_bits - 1})) AS bit")
+        arrivals.all.df.coalesce(task_count(starts.sparkSession, arrivals.all.size * n_bits))
+        .selectExpr("*", f"explode(sequence(0, {n_bits - 1})) AS bit")
         .where("getbit(fresh, bit) = 1")
         .selectExpr(f"block * {LANES_PER_BLOCK} + bit AS lane", "id", "dist")
     )

@@ -24,6 +24,10 @@ MARKS = ("id", "dist", "color")
 
 # A distance too large for 64 bits becomes infinite, and an infinite one stays so.
 _OFFER = ("try_add(dist, 1L) AS dist", f"'{GRAY}' AS color")
+_FIRST_OFFER = "array_min(offers.round_no)"
+_IS_REACHED = f"color IN ('{GRAY}', '{BLACK}')"
+# Over the rows of ``with_offers``: the first round that leaves no gray vertex, or 0 if none is now.
+LAST_BUSY_ROUND = f"coalesce(max(IF({_IS_REACHED}, IF({IS_GRAY}, 1, 0), {_FIRST_OFFER} + 1)), 0)"
 
 
 def init_state(lists: DataFrame, source: VertexId | None) -> DataFrame:
@@ -150,12 +154,11 @@ def with_offers(rows: DataFrame, offers: DataFrame) -> DataFrame:
 
 def after_round(timeline: DataFrame, round_no: int) -> DataFrame:
     """The rows of ``with_offers`` as they are after one or more rounds. This needs no shuffle."""
-    first = "array_min(offers.round_no)"
     so_far = f"filter(offers, offer -> offer.round_no <= {round_no})"
     color = (
-        f"CASE WHEN color IN ('{GRAY}', '{BLACK}') OR {first} < {round_no} THEN '{BLACK}'"
-        f" WHEN {first} = {round_no} THEN '{GRAY}' ELSE color END"
+        f"CASE WHEN {_IS_REACHED} OR {_FIRST_OFFER} < {round_no} THEN '{BLACK}'"
+        f" WHEN {_FIRST_OFFER} = {round_no} THEN '{GRAY}' ELSE color END"
     )
     marks = {"dist": F.expr(f"least(dist, array_min({so_far}.dist))"), "color": F.expr(color)}
-    known = timeline.where(f"color IS NOT NULL OR {first} <= {round_no}")
+    known = timeline.where(f"color IS NOT NULL OR {_FIRST_OFFER} <= {round_no}")
     return known.withColumns(marks).drop("offers")

@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops build thousands of expressions; recording each one's call site slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each of a loop's many small queries describes its plan to listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Let each round reuse the code that was generated, and warmed up, for the one before.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
