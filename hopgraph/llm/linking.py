@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from hopgraph.llm import tiles
 from hopgraph.llm.arrays import list_sums, mix
 from hopgraph.llm.components import connected_components
+from hopgraph.llm.joins import attach, lookup_side
 from hopgraph.llm.minhash import MinHash
 from hopgraph.llm.parcels import Post, keyed_layout, records, shared_records
-from hopgraph.llm.spans import lookup_side
+from hopgraph.llm.spans import document_keys
 from hopgraph.llm.tasks import Columns, map_texts, store, store_alone
 from hopgraph.llm.texts import Texts
 from hopgraph.plans.materialize import Materialized, stack
@@ -30,7 +31,7 @@ from hopgraph.plans.skew import skew_join
 # For a batch of texts: the parts to compare, the text that each is from, and its offset there.
 Splitter = Callable[[Texts], tuple[Texts, np.ndarray, np.ndarray]]
 
-_MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 256 << 10, 2 << 20
+_MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 128 << 10, 2 << 20
 # A circle that leaves more blocks than this unlinked is given another central item.
 _FEW_BLOCKS = 16
 _LEAST_PROGRESS = 0.02
@@ -145,7 +146,7 @@ def _profile_members(
         .agg(F.min("first").alias("circle"), F.sum("size").alias("centrality"))
         .join(items.select("item", "doc_id", "version", "offset", "length").hinted(), "item")
     )
-    excerpts = texts.drop("offset").join(lookup_side(members), ["doc_id", "version"])
+    excerpts = attach(texts, members, document_keys()).select("found.*", "text")
 
     def describe(batch: pa.RecordBatch) -> Columns:
         columns = tiles.profile(Texts.of(batch["text"]), scheme)
@@ -180,7 +181,8 @@ def _link_circles(
 
         hubs = _with_components(large.df.selectExpr("circle", "hub AS item"), components)
         settled = store(hubs.selectExpr("circle", "component AS settled"))
-        rest = skew_join(_with_components(pending.select(*_MEMBER), components), settled, ["circle"])
+        members = _with_components(pending.select(*_MEMBER), components)
+        rest = skew_join(members, settled, ["circle"])
         apart = store(rest.where("component <> settled").select("item"))
         pending = profiles.df.join(apart.hinted(), "item", "semi")
         blocks_before, large = large.metrics["blocks"], _large_circles(pending, block_bytes)
@@ -257,8 +259,8 @@ def _parties(members: DataFrame, components: Materialized, block_bytes: int) ->
     """
 
     def blocks_by(rows: DataFrame, key: str, name: str) -> DataFrame:
-        n_blocks = F.ceil(F.sum("weight") / block_bytes).alias(name)
-        return skew_join(rows, store(rows.groupBy(key).agg(n_blocks).where(f"{name} > 1")), [key], "left")
+        counts = rows.groupBy(key).agg(F.ceil(F.sum("weight") / block_bytes).alias(name))
+        return skew_join(rows, store(counts.where(f"{name} > 1")), [key], "left")
 
     placed = store(_with_components(members, components)).df
     sized = blocks_by(blocks_by(placed, "component", "filled"), "circle", "cut")

@@ -3,12 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from hopgraph.llm.joins import attach
 from hopgraph.llm.linking import later_copies, similarity_classes
 from hopgraph.llm.minhash import MinHash
-from hopgraph.llm.spans import lookup_side, text_bytes, whole_texts
-from hopgraph.llm.tasks import store_alone
+from hopgraph.llm.spans import document_keys, whole_texts
+from hopgraph.llm.tasks import store_alone, unused_name
 
 
 def near_duplicates(
@@ -33,6 +33,5 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps."""
-    copies = lookup_side(later_copies(whole_texts(docs), scheme).select("doc_id", "version"))
-    same = (docs["doc_id"] == copies["doc_id"]) & (F.hash(text_bytes()) == copies["version"])
-    return docs.join(copies, same, "anti")
+    copies = later_copies(whole_texts(docs), scheme).select("doc_id", "version")
+    return attach(docs, copies, document_keys(), "anti", unused_name(docs))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.llm.arrays import changes, mix, offsets_of, runs, spread, window_minima
+from hopgraph.llm.joins import attach
 from hopgraph.llm.parcels import PARCELS, Post, keyed_layout, records, shared_records
 from hopgraph.llm.tasks import Columns, annotate, map_groups, store, text_slices, unused_name
 from hopgraph.llm.texts import Texts
@@ -34,14 +35,15 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
+def document_keys() -> dict[str, Column]:
+    """What identifies a text: its ``doc_id`` and its ``version``."""
+    return {"doc_id": F.col("doc_id").cast("bigint"), "version": F.hash(text_bytes())}
+
+
 def whole_texts(docs: DataFrame) -> DataFrame:
     """``(doc_id, version, offset, text)``: each document as an excerpt that starts at byte 0."""
-    return docs.select(
-        F.col("doc_id").cast("bigint"),
-        F.hash(text_bytes()).alias("version"),
-        F.lit(0).alias("offset"),
-        text_bytes().alias("text"),
-    )
+    columns = document_keys() | {"offset": F.lit(0), "text": text_bytes()}
+    return docs.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def total_bytes(texts: DataFrame) -> int:
@@ -52,8 +54,8 @@ def total_bytes(texts: DataFrame) -> int:
 def read_spans(texts: DataFrame, spans: Materialized) -> DataFrame:
     """The excerpts of ``whole_texts`` that a span table names, each with its ``tag``."""
     return (
-        texts.drop("offset")
-        .join(lookup_side(spans), ["doc_id", "version"])
+        attach(texts.drop("offset"), spans, document_keys())
+        .select("found.*", "text")
         .selectExpr("*", "inline(arrays_zip(tags, starts, ends)) AS (tag, offset, stop)")
         .withColumn("text", F.expr("substring(text, offset + 1, stop - offset)"))
         .select("doc_id", "version", "offset", "text", "tag")
@@ -64,11 +66,10 @@ def cut_spans(docs: DataFrame, spans: Materialized) -> DataFrame:
     """The documents with their ``spans``, the ``n_removed`` bytes and the ``kept_bytes``."""
     holder = unused_name(docs)
     found, text = F.col(holder), text_bytes()
-    table = lookup_side(spans.subset(spans.df.drop("tags").select(F.struct("*").alias(holder))))
-    same = (found.doc_id == F.col("doc_id")) & (found.version == F.hash(text))
+    joined = attach(docs, spans.subset(spans.df.drop("tags")), document_keys(), "left", holder)
     # Only texts with spans go to Python. In SQL, each span would copy the whole text once more.
     work = F.struct(F.when(found.isNotNull(), text).alias("text"), found.starts, found.ends)
-    cut = annotate(docs.join(table, same, "left"), work, _cut, "kept_bytes BINARY")
+    cut = annotate(joined, work, _cut, "kept_bytes BINARY")
     starts, ends = F.coalesce(found.starts, F.array()), F.coalesce(found.ends, F.array())
     ranges = F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), e.alias("end")))
     added = {
@@ -191,8 +192,3 @@ def span_table(parcels: DataFrame, by_document: Post) -> Materialized:
     covered = "aggregate(zip_with(starts, ends, (s, e) -> e - s), 0L, (a, n) -> a + n)"
     table = map_groups(parcels, "bucket", merge, _SPAN_TABLE)
     return store(table, covered=f"coalesce(sum({covered}), 0)")
-
-
-def lookup_side(table: Materialized) -> DataFrame:
-    """A table as the build side of a join with texts, which then need not be sorted."""
-    return table.hinted() if table.small else table.df.hint("shuffle_hash")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.filesystem import hadoop_path, qualified, require_absent
-from hopgraph.llm.spans import lookup_side
+from hopgraph.llm.joins import attach
 from hopgraph.llm.tasks import Columns, map_batches, store
 from hopgraph.llm.warc import records as R
 from hopgraph.plans.scratch import scratch_scope
@@ -59,14 +59,14 @@ def write_warc(
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("version", F.xxhash64("payload"))
     revisits = store(_revisits(rows, min_revisit_bytes))
-    marked = rows.join(lookup_side(revisits), ["page_id", "version"], "left")
+    marked = attach(rows, revisits, {key: F.col(key) for key in ("page_id", "version")}, "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         values = ([cell.as_py() for cell in row] for b in batches for row in zip(*b.columns))
         yield {"n": [_write_file((_record(*row, date) for row in values), target, compress)]}
 
-    counts = map_batches(marked.select("page_id", "url", "payload", "original"), write, "n BIGINT")
-    return counts.agg(F.sum("n")).first()[0] or 0
+    fields = marked.select("page_id", "url", "payload", "found.original")
+    return map_batches(fields, write, "n BIGINT").agg(F.sum("n")).first()[0] or 0
 
 
 def page_id_of(record_id: str) -> Column:
