@@ -22,6 +22,8 @@ def attach(
     keys: Mapping[str, Column],
     how: str = "inner",
     name: str = "found",
+    *,
+    rare: bool = True,
 ) -> DataFrame:
     """Join heavy ``rows`` to a table of findings, whose columns arrive as the struct ``name``.
 
@@ -31,11 +33,12 @@ def attach(
     Args:
         keys: for each key column of the table, its value in ``rows``. The first is an id.
         how: ``inner``, ``left`` or ``anti``.
+        rare: false if most rows have findings, so that a filter would only cost a second scan.
     """
     same = reduce(operator.and_, (F.col(name)[key] == value for key, value in keys.items()))
     table = lookup_side(findings.subset(findings.df.select(F.struct("*").alias(name))))
     n_words = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
-    if findings.small or findings.rows >= _MOST_KEYS_PER_WORD * n_words:
+    if findings.small or not rare or findings.rows >= _MOST_KEYS_PER_WORD * n_words:
         return rows.join(table, same, how)
 
     key, value = next(iter(keys.items()))

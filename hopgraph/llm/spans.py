@@ -51,10 +51,10 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
 
-def read_spans(texts: DataFrame, spans: Materialized) -> DataFrame:
+def read_spans(texts: DataFrame, spans: Materialized, *, rare: bool = True) -> DataFrame:
     """The excerpts of ``whole_texts`` that a span table names, each with its ``tag``."""
     return (
-        attach(texts.drop("offset"), spans, document_keys())
+        attach(texts.drop("offset"), spans, document_keys(), rare=rare)
         .select("found.*", "text")
         .selectExpr("*", "inline(arrays_zip(tags, starts, ends)) AS (tag, offset, stop)")
         .withColumn("text", F.expr("substring(text, offset + 1, stop - offset)"))
@@ -62,11 +62,12 @@ def read_spans(texts: DataFrame, spans: Materialized) -> DataFrame:
     )
 
 
-def cut_spans(docs: DataFrame, spans: Materialized) -> DataFrame:
+def cut_spans(docs: DataFrame, spans: Materialized, *, rare: bool = True) -> DataFrame:
     """The documents with their ``spans``, the ``n_removed`` bytes and the ``kept_bytes``."""
     holder = unused_name(docs)
     found, text = F.col(holder), text_bytes()
-    joined = attach(docs, spans.subset(spans.df.drop("tags")), document_keys(), "left", holder)
+    untagged = spans.subset(spans.df.drop("tags"))
+    joined = attach(docs, untagged, document_keys(), "left", holder, rare=rare)
     # Only texts with spans go to Python. In SQL, each span would copy the whole text once more.
     work = F.struct(F.when(found.isNotNull(), text).alias("text"), found.starts, found.ends)
     cut = annotate(joined, work, _cut, "kept_bytes BINARY")

@@ -77,14 +77,15 @@ def remove_repeated_bytes(
     stretches = S.span_table(_tag_segments(texts, cutter, by_anchor, by_document), by_document)
 
     n_parts = bucket_count(spark, stretches.metrics["covered"], _PART_BYTES)
-    shards = _transform_shards(_bounded(S.read_spans(texts, stretches), min_bytes), n_parts)
+    excerpts = S.read_spans(texts, stretches, rare=False)
+    shards = _transform_shards(_bounded(excerpts, min_bytes), n_parts)
 
     def merge(part: pa.Table) -> Columns:
         return S.pack_spans(by_document, _repeated_spans(part, min_bytes))
 
     removed = S.span_table(map_groups(shards, "part", merge, PARCELS), by_document)
     stretches.discard()
-    return S.cut_spans(docs, removed)
+    return S.cut_spans(docs, removed, rare=False)
 
 
 def _no_anchors() -> np.ndarray:
