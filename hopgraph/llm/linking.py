@@ -31,7 +31,7 @@ from hopgraph.plans.skew import skew_join
 # For a batch of texts: the parts to compare, the text that each is from, and its offset there.
 Splitter = Callable[[Texts], tuple[Texts, np.ndarray, np.ndarray]]
 
-_MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 128 << 10, 2 << 20
+_MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 64 << 10, 2 << 20
 # A circle that leaves more blocks than this unlinked is given another central item.
 _FEW_BLOCKS = 16
 _LEAST_PROGRESS = 0.02
@@ -56,8 +56,8 @@ def similarity_classes(
 
     Args:
         texts: as ``spans.whole_texts`` gives them. Rows without an id link with nothing.
-        block_bytes: the size of the blocks that large groups are cut into. By default it is one
-            shuffle partition's even share of all profiles, within fixed bounds.
+        block_bytes: the size of the blocks that large groups are cut into. By default two of
+            them make one shuffle partition's even share of all profiles, within fixed bounds.
     """
     signed = store(map_texts(texts, lambda batch: _sign(batch, scheme, split), _SIGNED))
     items = store(
@@ -73,7 +73,7 @@ def similarity_classes(
     profiles = _profile_members(texts, items, memberships, scheme)
     if block_bytes is None:
         share = profiles.size // int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        block_bytes = min(max(share, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
+        block_bytes = min(max(share // 2, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
     links, components = _link_circles(profiles, scheme, block_bytes)
     across = _link_across(profiles, memberships, components, scheme, block_bytes)
     if across.rows:
