@@ -27,6 +27,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 # Array code makes several 8-byte temporaries per input byte; this keeps them near the CPU caches.
 SLICE_BYTES = 256 << 10
 _ROW_BYTES = 64
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -135,7 +136,13 @@ def store_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> Materi
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Make this library importable in tasks, through an archive in the shared folder."""
+    """Make this library importable in tasks, through an archive in the shared folder.
+
+    Unless the session sets its own limit, Arrow batches are also kept to a few megabytes. Spark's
+    default lets a batch of documents reach tens of them, which both sides hold several times.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()
