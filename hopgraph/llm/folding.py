@@ -1,10 +1,11 @@
 """Folding disguised spellings into one skeleton, so that a lexicon can match them."""
 
 import unicodedata
+from dataclasses import dataclass
 
 import numpy as np
 
-from hopgraph.llm.arrays import spread
+from hopgraph.llm.arrays import distinct, spread
 from hopgraph.llm.texts import SPACE, CharacterMap, Texts
 
 # Cyrillic, Greek and other letters that pass for a Latin one. A lower-case L and a capital I look
@@ -32,29 +33,60 @@ HOMOGLYPHS = {
     "x": "хχ",
     "y": "уγ",
 }
+# Greek capitals that pass for another Latin letter than their lower case does.
+CAPITAL_HOMOGLYPHS = {"Ζ": "z", "Η": "h", "Μ": "m", "Ν": "n", "Υ": "y"}
 # Digits and symbols that are typed in place of letters.
 DIGIT_SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SYMBOL_SUBSTITUTES = {"!": "i", "$": "s", "@": "a"}
+SENTENCE_ENDS = ".!?;:…。"
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
-_INVISIBLE, _BREAK = 0, ord("\n")
-_SUBSTITUTE = np.array(
-    [ord((DIGIT_SUBSTITUTES | SYMBOL_SUBSTITUTES).get(chr(c), chr(c))) for c in range(128)]
-)
+_SUBSTITUTES = DIGIT_SUBSTITUTES | SYMBOL_SUBSTITUTES | CAPITAL_HOMOGLYPHS
+_INVISIBLE, _BREAK, _STOP = 0, ord("\n"), ord(".")
+
+
+@dataclass(frozen=True)
+class Readings:
+    """A batch of texts in skeleton spelling, one per line, read in two ways of equal length.
+
+    Attributes:
+        disguised: digits and symbols within a word stand for letters, as in ``f00l``.
+        literal: they separate words, as in ``you!fool``, and every capital is only a capital.
+        stops: the ascending positions of the spaces at which a sentence ends.
+    """
+
+    disguised: str
+    literal: str
+    stops: np.ndarray
+
+    def lines(self) -> list[str]:
+        """The disguised reading of each text. A line feed precedes each in the batch."""
+        return self.disguised.split("\n")[1:-1]
+
+    def stops_between(self, start: int, end: int) -> int:
+        """How many sentences end strictly between two positions."""
+        return int(self.stops.searchsorted(end) - self.stops.searchsorted(start, "right"))
 
 
 def fold(texts: Texts) -> list[str]:
-    """Each text's words in skeleton spelling, with one space before, between and after them.
+    """Each text's words in skeleton spelling, with one space before, between and after them."""
+    return read(texts).lines()
+
+
+def read(texts: Texts) -> Readings:
+    """Fold a batch of texts.
 
     Case, accents, character width and invisible characters are dropped, and homoglyphs become
-    Latin letters. Digits become letters in words that have a letter. A symbol does so within a
-    word, and a dollar sign also at its start. Anything else separates words.
+    Latin letters. Digits may stand for letters in words that have a letter. A symbol may do so
+    within a word, and a dollar sign also at its start. Anything else separates words.
     """
     points, offsets = texts.code_points
     border = np.tile([SPACE, _BREAK, SPACE], len(offsets))
     points = np.insert(_SKELETON(points), offsets.repeat(3), border)
     points = points[points != _INVISIBLE]
     stream = Texts(points, np.array([0, len(points)]))
+    stops = np.flatnonzero(stream.among(b".!"))
+    points[stops[points[stops] == _STOP]] = SPACE
 
     symbols = stream.split(stream.among("".join(SYMBOL_SUBSTITUTES).encode()))
     opened = (points[symbols.starts - 1] != SPACE) | (points[symbols.starts] == ord("$"))
@@ -62,26 +94,41 @@ def fold(texts: Texts) -> list[str]:
     lengths = symbols.ends - symbols.starts
     points[spread(symbols.starts[~inner], lengths[~inner])] = SPACE
 
-    typed = np.flatnonzero((points > SPACE) & (points < ord("a")))
-    if len(typed):
-        words = stream.split(points > SPACE)
-        spelled = words.contain(points >= ord("a"))
-        typed = typed[spelled[np.searchsorted(words.starts, typed, "right") - 1]]
-        points[typed] = _SUBSTITUTE[points[typed]]
+    words = stream.split(points > SPACE)
+    numbers = ~words.contain(points >= ord("a"))
+    digits = spread(words.starts[numbers], (words.ends - words.starts)[numbers])
+    kept = np.flatnonzero((points[1:] != SPACE) | (points[:-1] != SPACE)) + 1
 
-    points = points[1:][(points[1:] != SPACE) | (points[:-1] != SPACE)]
-    return points.astype("<u4").tobytes().decode("utf-32-le").split("\n")[1:-1]
+    def spell(meaning: CharacterMap) -> str:
+        letters = meaning(points)
+        letters[digits] = points[digits]
+        return letters[kept].astype("<u4").tobytes().decode("utf-32-le")
+
+    stops = kept.searchsorted(stops[points[stops] == SPACE], "right") - 1
+    return Readings(spell(_DISGUISED), spell(_LITERAL), distinct(stops))
 
 
 def _skeleton(character: str) -> int:
+    """What both readings agree on. Characters that they read differently stay as they are."""
     if unicodedata.category(character) in ("Mn", "Me", "Cf"):
         return _INVISIBLE
+    if character in CAPITAL_HOMOGLYPHS:
+        return ord(character)
     parts = unicodedata.normalize("NFKD", character).lower()
     letters = [part for part in parts if not unicodedata.combining(part)]
     base = letters[0] if len(letters) == 1 else character.lower()[0]
     base = _LATIN.get(character, _LATIN.get(base, base))
-    in_word = base.isalnum() or base in SYMBOL_SUBSTITUTES or unicodedata.category(base) == "Mc"
-    return ord(base) if in_word else SPACE
+    if base.isalnum() or base in SYMBOL_SUBSTITUTES or unicodedata.category(base) == "Mc":
+        return ord(base)
+    return _STOP if base in SENTENCE_ENDS else SPACE
+
+
+def _literal(character: str) -> int:
+    if character in CAPITAL_HOMOGLYPHS:
+        return _skeleton(character.lower())
+    return SPACE if "0" <= character <= "9" or character in SYMBOL_SUBSTITUTES else ord(character)
 
 
 _SKELETON = CharacterMap(_skeleton)
+_DISGUISED = CharacterMap(lambda character: ord(_SUBSTITUTES.get(character, character)))
+_LITERAL = CharacterMap(_literal)

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.llm.folding import fold
+from hopgraph.llm.arrays import offsets_of
+from hopgraph.llm.folding import SENTENCE_ENDS, Readings, fold, read
 from hopgraph.llm.minhash import MinHash
 from hopgraph.llm.tasks import Columns, annotate, store, valid_text
 from hopgraph.llm.texts import Texts
@@ -56,8 +57,10 @@ EXCEPTIONS = (
     "soap scum",
     "take out the trash",
     "trash bag*",
-    "trash bin*",
-    "trash can*",
+    "trash bin",
+    "trash bins",
+    "trash can",
+    "trash cans",
     "trash collection",
 )
 
@@ -75,7 +78,8 @@ class Lexicon:
 
     Attributes:
         weights: words or phrases, which match whole words; a final ``*`` allows any ending.
-        exceptions: phrases of the same kind, inside which no term counts.
+        exceptions: phrases of the same kind, inside which no term counts. They do not reach
+            across the end of a sentence, unless they are written with such a mark themselves.
         padding_words: added to a text's length, so that one word cannot condemn a short text.
         threshold: the weight per word that scores 0.5.
     """
@@ -87,40 +91,45 @@ class Lexicon:
 
     def measure(self, column: pa.Array) -> Columns:
         """The ``score``, weight per word (``density``) and ``n_matches`` of each text."""
-        folded = fold(Texts.of(column))
-        matches = [self._match(text) for text in folded]
-        lengths = np.array([text.count(" ") - 1 for text in folded]) + self.padding_words
-        density = np.array([sum(weights) for weights in matches]) / np.maximum(lengths, 1)
+        readings = read(Texts.of(column))
+        lines, matches = readings.lines(), self._match(readings)
+        rows = offsets_of([len(line) + 1 for line in lines]).searchsorted([*matches], "right") - 1
+        lengths = np.array([line.count(" ") - 1 for line in lines]) + self.padding_words
+        density = np.bincount(rows, [*matches.values()], len(lines)) / np.maximum(lengths, 1)
         return {
             "score": 1 - 0.5 ** (density / self.threshold),
             "density": density,
-            "n_matches": [len(weights) for weights in matches],
+            "n_matches": np.bincount(rows, minlength=len(lines)),
         }
 
-    def _match(self, text: str) -> list[float]:
-        """One weight, the largest, for each place where terms start outside all exceptions."""
+    def _match(self, readings: Readings) -> dict[int, float]:
+        """By position, the largest weight of the terms that start there outside all exceptions."""
         hits, excused = [], set()
-        for end, (length, weight) in self._automaton.iter(text) if len(self._automaton) else ():
-            if weight is None:
-                excused.update(range(end - length + 1, end + 1))
-            else:
-                hits.append((end - length + 1, end, weight))
+        for text in {readings.disguised, readings.literal} if len(self._automaton) else ():
+            for end, (length, weight, n_stops) in self._automaton.iter(text):
+                start = end - length + 1
+                if weight is not None:
+                    hits.append((start, end, weight))
+                elif readings.stops_between(start, end) <= n_stops:
+                    excused.update(range(start, end + 1))
         best: dict[int, float] = {}
-        for start, end, weight in hits:
+        for start, end, weight in sorted(hits):
             if not excused.issuperset(range(start, end)):
                 best[start] = max(weight, best.get(start, 0.0))
-        return list(best.values())
+        return best
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         """Built on first use, in the task. Spaces around a pattern tie it to word borders."""
         entries = sorted(self.weights.items(), key=lambda entry: entry[1])
         entries += [(phrase, None) for phrase in self.exceptions]
+        patterns = fold(Texts.of([term.lower() for term, _ in entries]))
         automaton = ahocorasick.Automaton()
-        for (term, weight), pattern in zip(entries, fold(Texts.of([term for term, _ in entries]))):
+        for (term, weight), pattern in zip(entries, patterns):
             if pattern.strip():
                 pattern = pattern.rstrip() if term.endswith("*") else pattern
-                automaton.add_word(pattern, (len(pattern), weight))
+                n_stops = sum(map(term.count, SENTENCE_ENDS))
+                automaton.add_word(pattern, (len(pattern), weight, n_stops))
         automaton.make_automaton()
         return automaton
 

@@ -42,12 +42,35 @@ def test_a_text_folds_alike_in_any_batch(texts):
         ("Empty the trash can.", 0),
         ("trash, in a trash can", 1),
         ("go  to\nhell", 1),
+        ("you!idiot", 1),
+        ("stupid!stupid 5tupid stupid2", 4),
+        ("idiot5", 1),
+        ("You are trash. Can you leave?", 1),
+        ("Trash! Can you leave?", 1),
+        ("a trash candidate", 1),
+        ("Empty it. Trash c4ns smell.", 0),
     ],
 )
 def test_word_borders_stems_phrases_and_exceptions(text, n_matches):
     assert measure(text)["n_matches"] == n_matches
 
 
+def test_an_exception_may_hold_a_full_stop_itself():
+    lexicon = Lexicon({"grump": 1}, ["Dr. Grump"])
+    assert measure("Ask Dr. Grump, or dr grump, you grump.", lexicon)["n_matches"] == 1
+
+
+def test_greek_capitals_are_read_by_shape_and_by_case():
+    assert measure("ΜΟRΟΝ")["n_matches"] == 1
+    assert measure("Μήλο μήλο ΜΗΛΟ", Lexicon({"Μήλο": 1}))["n_matches"] == 3
+
+
+@given(st.lists(st.lists(st.sampled_from([*"!. 1\n", "trash", "can"])).map("".join), min_size=1))
+def test_a_text_scores_alike_in_any_batch(texts):
+    together = Lexicon().measure(pa.array(texts))["density"]
+    assert list(together) == [measure(text)["density"] for text in texts]
+
+
 def test_weights_are_summed_and_divided_by_the_length():
     lexicon = Lexicon({"bad": 0.5, "bad*": 0.25, "worse": 1}, padding_words=3, threshold=0.25)
     measured = measure("bad badger and worse", lexicon)
