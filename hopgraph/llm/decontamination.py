@@ -1,6 +1,7 @@
 """Finding benchmark items in training documents: BM25 retrieval, then n-gram verification."""
 
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,14 +22,17 @@ MATCHES = (
 
 _SLICE_BYTES = 1 << 20
 _ITEM_OVERHEAD = 64
-_WORD_CHARACTERS = CharacterMap(lambda c: ord(c.lower()[0]) if c.isalnum() else SPACE)
+_INVISIBLE = 0
+# How Unicode's names begin for the characters of Chinese and Japanese, which put no spaces.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA")
 
 
 @dataclass(frozen=True)
 class Criteria:
     """When a document counts as holding a benchmark item.
 
-    Words are runs of letters and digits, in lower case. Items are indexed in entries of up to
+    Words are runs of letters and digits, in lower case and NFKC form and without invisible
+    characters. Each Chinese or Japanese character is a word. Items are indexed in entries of up to
     ``entry_words`` words, and documents are queried in overlapping passages so that every run of
     that many words lies within one.
 
@@ -102,9 +106,27 @@ def _shards(
         yield table.sort_by([(name, "ascending") for name in items.columns])
 
 
+def _word_character(character: str) -> int:
+    """The code point that stands for a character, negated if it is a word by itself."""
+    if not character.isalnum():
+        return _INVISIBLE if unicodedata.category(character) == "Cf" else SPACE
+    point = ord(character.lower()[0])
+    return -point if unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS) else point
+
+
+_WORD_CHARACTERS = CharacterMap(_word_character)
+
+
 def _words(column: pa.Array | pa.ChunkedArray) -> Tokens:
-    points, offsets = Texts.of(column).code_points
-    return Texts.from_code_points(_WORD_CHARACTERS(points), offsets).words
+    normal = [unicodedata.normalize("NFKC", text or "") for text in column.to_pylist()]
+    points = _WORD_CHARACTERS(np.frombuffer("".join(normal).encode("utf-32-le"), "<u4"))
+    offsets = offsets_of([*map(len, normal)])
+    if len(hidden := np.flatnonzero(points == _INVISIBLE)):
+        points, offsets = np.delete(points, hidden), offsets - hidden.searchsorted(offsets)
+    if len(alone := np.flatnonzero(points < 0)):
+        points = np.insert(np.abs(points), np.append(alone, alone + 1), SPACE)
+        offsets = offsets + 2 * alone.searchsorted(offsets)
+    return Texts.from_code_points(points, offsets).words
 
 
 class _Matcher:

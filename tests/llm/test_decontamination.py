@@ -2,6 +2,7 @@
 
 import math
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -69,6 +70,27 @@ def test_leaks_anywhere_in_a_text_and_odd_rows(spark, shard_bytes):
     assert all(row.contaminated == bool(row.matches) and row.added == "mine" for row in rows)
 
 
+def test_leaks_without_spaces_or_in_another_unicode_form(spark):
+    def unspaced(seed, length):
+        alphabet = [*range(0x3041, 0x3094), *range(0x4E00, 0x4F00)]
+        return "".join(map(chr, random.Random(seed).choices(alphabet, k=length)))
+
+    items = {1: unspaced("item", 40), 2: prose("item", 20, ("té", "ñu", "öl", "fi"))}
+    cases = [
+        (unspaced(1, 500) + items[1] + unspaced(2, 500), [1]),
+        (items[1][:15], []),
+        (items[1][15:30], []),
+        (unspaced(3, 20_000), []),
+        (unicodedata.normalize("NFD", items[2]), [2]),
+        (items[2].replace("fi", "ﬁ").replace("é", "é\u00ad").replace("ñ", "\u200bñ"), [2]),
+        ("\u200b", []),
+    ]
+    docs = frame(spark, enumerate(text for text, _ in cases))
+    rows = find_contamination(docs, frame(spark, items.items(), ITEMS)).collect()
+    assert [[match.item_id for match in row.matches] for row in rows] == [ids for _, ids in cases]
+    assert {match.question_overlap for row in rows for match in row.matches} == {1}
+
+
 def test_questions_and_answers_are_verified_apart(spark):
     question, answer = prose("question", 20), "forty two"
     benchmark = frame(spark, [(None, question, answer)], "item_id BIGINT, q STRING, a STRING")
