@@ -20,6 +20,8 @@ UNKNOWN_SURFACE = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 # Larger slices repeat more of their words, and each different word is searched only once.
 _SLICE_BYTES = 1 << 20
+# For fewer elements than this, a plain loop beats the fixed cost of an array operation.
+_NARROW_STEP = 32
 
 
 class UnigramTokenizer:
@@ -109,23 +111,8 @@ class UnigramTokenizer:
         depths = starts - chunks.offsets[chunk_at[starts]]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         starts, ends, pieces = starts[order], ends[order], pieces[order]
-        scores = self._scores[pieces]
-        best = np.full(len(chunks.data) + 1, -np.inf)
-        last_edge = np.zeros(len(best), np.int64)
-        for first, count in zip(*runs(depths[order])):
-            step = slice(first, first + count)
-            totals = scores[step] + best[starts[step]] if first else scores[step]
-            better = np.flatnonzero(totals > best[ends[step]])
-            targets = ends[first + better]
-            best[targets], last_edge[targets] = totals[better], first + better
-
-        on_path = np.zeros(len(best), bool)
-        on_path[chunks.offsets] = True
-        cursors = chunks.offsets[1:]
-        while len(cursors):
-            cursors = starts[last_edge[cursors]]
-            cursors = cursors[~on_path[cursors]]
-            on_path[cursors] = True
+        last_edge = _best_last_edges(starts, ends, self._scores[pieces], depths[order])
+        on_path = _trace_back(starts, last_edge, chunks.offsets)
         path = last_edge[1:][on_path[1:]]
         bounds = offsets_of(chunks.count(on_path[1:]))
         return self._spell_unknown(chunks.data, starts[path], ends[path], pieces[path], bounds)
@@ -147,6 +134,49 @@ class UnigramTokenizer:
         return pa.ListArray.from_arrays(offsets_of(list_sums(counts, bounds)), ids)
 
 
+def _best_last_edges(
+    starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, depths: np.ndarray
+) -> np.ndarray:
+    """For each position, the edge by which the best path from its chunk's start arrives.
+
+    Edges come in order of ``depths``, their distance from that start. Once only a few long chunks
+    are left, such as encoded data or ruled lines, their edges are taken one by one.
+    """
+    best = np.full(ends.max(initial=0) + 1, -np.inf)
+    last_edge = np.zeros(len(best), np.int64)
+    firsts, counts = runs(depths)
+    n_wide = np.flatnonzero(counts >= _NARROW_STEP).max(initial=0) + 1
+    for first, count in zip(firsts[:n_wide], counts):
+        step = slice(first, first + count)
+        totals = scores[step] + best[starts[step]] if first else scores[step]
+        better = np.flatnonzero(totals > best[ends[step]])
+        targets = ends[first + better]
+        best[targets], last_edge[targets] = totals[better], first + better
+
+    n_done, best_at, edge_at = int(counts[:n_wide].sum()), best.data, last_edge.data
+    remaining = zip(starts[n_done:].data, ends[n_done:].data, scores[n_done:].data)
+    for edge, (start, end, score) in enumerate(remaining, n_done):
+        if (total := best_at[start] + score) > best_at[end]:
+            best_at[end], edge_at[end] = total, edge
+    return last_edge
+
+
+def _trace_back(starts: np.ndarray, last_edge: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each position is a border of a piece on its chunk's best path."""
+    on_path = np.zeros(len(last_edge), bool)
+    on_path[offsets] = True
+    cursors = offsets[1:]
+    while len(cursors) >= _NARROW_STEP:
+        cursors = starts[last_edge[cursors]]
+        cursors = cursors[~on_path[cursors]]
+        on_path[cursors] = True
+    start_of, edge_at, marked = starts.data, last_edge.data, on_path.data
+    for cursor in cursors.tolist():
+        while not marked[cursor := start_of[edge_at[cursor]]]:
+            marked[cursor] = True
+    return on_path
+
+
 def load_tokenizer(model_path: str | None = None) -> UnigramTokenizer:
     """The tokenizer of a model file; by default ``PIECE_MODEL`` in the folder ``TOKENIZER_DIR``."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)

@@ -1,4 +1,5 @@
 import os
+import random
 import struct
 
 import numpy as np
@@ -72,6 +73,23 @@ def test_the_best_path_beats_the_longest_match():
     assert spelled == [["a", "bc"], ["ab", "▁", "<unk>"]]
 
 
+@pytest.mark.parametrize("n_texts", [1, 60])
+def test_long_unbroken_runs_get_the_best_total_score(n_texts):
+    draw = random.Random(n_texts)
+    pieces = {"a", "b", *("".join(draw.choices("ab", k=draw.randint(2, 5))) for _ in range(25))}
+    scores = {"<unk>": 0} | {piece: -draw.randint(1, 9) for piece in sorted(pieces)}
+    kinds = np.array([P.UNKNOWN] + [P.NORMAL] * len(pieces))
+    vocabulary = P.Vocabulary(tuple(scores), np.array([*scores.values()]), kinds, False, False)
+    texts = ["".join(draw.choices("ab", k=3_000 // (n + 1))) for n in range(n_texts)]
+    for text, ids in zip(texts, UnigramTokenizer(vocabulary).encode(pa.array(texts)).to_pylist()):
+        best = [0]
+        for end in range(1, len(text) + 1):
+            fitting = (piece for piece in pieces if text.endswith(piece, 0, end))
+            best.append(max(best[end - len(piece)] + scores[piece] for piece in fitting))
+        assert "".join(vocabulary.pieces[piece] for piece in ids) == text
+        assert vocabulary.scores[ids].sum() == best[-1]
+
+
 def test_foreign_ids_decode_as_unknown(tokenizer):
     assert tokenizer.decode(pa.array([[None], [-1], [10**6]])).to_pylist() == [" ⁇ "] * 3
 
