@@ -4,6 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -18,7 +19,7 @@ BLANK_LINE = b"\r\n\r\n"
 _GZIP_WINDOW = 31
 _READ_BYTES = 16 << 10
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
-_CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+_CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*(?=\r\n)", re.IGNORECASE)
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 
 
@@ -74,6 +75,7 @@ class Split:
         self._file, self._size, self._start, self._end = file, file.size(), start, end
         self._bytes = file.read_at(min(end + _READ_BYTES, self._size) - start, start)
         self._compressed = self._read(0, len(GZIP_MAGIC)) == GZIP_MAGIC
+        self._header_end, self._lengths = 0, deque()
 
     def candidates(self) -> Iterator[tuple[int, int]]:
         """Each offset that looks like the start of a record, and where the next would start.
@@ -94,14 +96,26 @@ class Split:
         return zlib.decompress(stored, _GZIP_WINDOW) if self._compressed else stored
 
     def _record_end(self, offset: int) -> int | None:
-        wanted = 1 << 10
-        if not _VERSION_LINE.match(head := self._read(offset, wanted)):
+        """Offsets must ascend: all that precede the same blank line share one search for it."""
+        if not _VERSION_LINE.match(self._read(offset, len(b"WARC/1.1\r\n"))):
+            return None
+        if offset >= self._header_end:
+            self._header_end, self._lengths = self._header(offset)
+        while self._lengths and self._lengths[0][0] < offset:
+            self._lengths.popleft()
+        if not self._lengths:
             return None
-        while (end := head.find(BLANK_LINE)) < 0 and len(head) == wanted:
+        return self._header_end + self._lengths[0][1] + 2 * len(BLANK_LINE)
+
+    def _header(self, offset: int) -> tuple[int, deque[tuple[int, int]]]:
+        """Where the next blank line is, and the offset and value of each length field before it."""
+        wanted = 1 << 10
+        while (end := (head := self._read(offset, wanted)).find(BLANK_LINE)) < 0:
+            if len(head) < wanted:
+                return self._size, deque()
             wanted *= 4
-            head = self._read(offset, wanted)
-        length = _CONTENT_LENGTH.search(head, 0, end + 2)
-        return offset + end + int(length[1]) + 2 * len(BLANK_LINE) if length else None
+        fields = _CONTENT_LENGTH.finditer(head, 0, end + 2)
+        return offset + end, deque((offset + field.start(), int(field[1])) for field in fields)
 
     def _member_end(self, offset: int) -> int | None:
         inflater, head = zlib.decompressobj(_GZIP_WINDOW), b""

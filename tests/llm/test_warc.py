@@ -6,10 +6,11 @@ import hashlib
 from collections import Counter
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 
 from hopgraph.llm import warc
-from hopgraph.llm.warc.records import format_record
+from hopgraph.llm.warc.records import Split, format_record
 from tests.llm.corpora import frame, prose, with_clashes
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -88,6 +89,20 @@ def test_records_quoted_in_payloads_are_rejected(spark, tmp_path, split_bytes):
     assert sorted((row.record_id, row.payload) for row in rows) == sorted(expected.items())
 
 
+def test_a_payload_full_of_magic_is_not_read_again_for_each():
+    class CountingFile(pa.BufferReader):
+        n_read = 0
+
+        def read_at(self, length, offset):
+            self.n_read += length
+            return super().read_at(length, offset)
+
+    first = record("first", b"WARC/1.0\r\n" * 50_000)
+    file = CountingFile(first + record("second", b""))
+    assert list(Split(file, 0, 100_000).candidates()) == [(0, len(first))]
+    assert file.n_read < 3 * len(first)
+
+
 @pytest.mark.parametrize("wrap", [bytes, gzip.compress])
 def test_a_truncated_file_fails_or_ends_early(spark, tmp_path, wrap):
     whole = wrap(record("whole", b"abc"))
