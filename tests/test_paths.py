@@ -104,6 +104,21 @@ def test_pairs_with_a_busy_end_share_one_search(spark, monkeypatch):
     assert_shortest_paths(edges, requests, answers)
 
 
+def test_the_fringe_lists_gates_instead_of_hubs(spark):
+    ring = [("a", "b"), ("b", "c"), ("c", "a")]
+    fringe = [("top", "a"), ("top", "end"), ("c", "end"), ("b", "leaf"), ("leaf", "b")]
+    index = distance_index.build_index(frame(spark, ring + fringe, "src STRING, dst STRING"))
+    folded = index.where("size(out_gates) + size(in_gates) > 0")
+    assert by_id(folded.selectExpr("id", "out_gates", "in_gates", "size(out_hubs || in_hubs)")) == {
+        "top": (["a", "end"], [], 2),
+        "end": ([], ["c", "top"], 2),
+        "leaf": (["b"], ["b"], 2),
+    }
+    asked = [(1, "top", "end"), (2, "top", "leaf"), (3, "leaf", "leaf"), (4, "end", "top")]
+    requests = frame(spark, asked, "request_id BIGINT, from_id STRING, to_id STRING")
+    assert by_id(distance_index.look_up(index, requests)) == {1: 1, 2: 3, 3: 0, 4: None}
+
+
 def test_index_blocks_are_split_until_they_fit(spark, monkeypatch):
     edges = edge_frame(spark, messy_graph(12, n_vertices=12, n_edges=30))
     expected, block_counts = rows_of(distance_index.build_index(edges)), []
