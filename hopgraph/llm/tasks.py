@@ -1,26 +1,20 @@
 """How this subpackage runs array code in Spark tasks and stores what lies between its steps."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import replace
-from importlib import resources
-from importlib.resources.abc import Traversable
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hopgraph.filesystem import hadoop_path
 from hopgraph.llm.arrays import chunks
 from hopgraph.plans.materialize import Materialized, materialize
-from hopgraph.plans.scratch import ScratchFolder, scratch_path, scratch_scope
+from hopgraph.plans.scratch import ScratchFolder, releasing_shuffles, scratch_scope
+from hopgraph.plans.shipping import ship_library
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -28,8 +22,6 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 SLICE_BYTES = 256 << 10
 _ROW_BYTES = 64
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def valid_text(column: str = "text") -> Column:
@@ -119,13 +111,8 @@ def store(rows: DataFrame, path: str | None = None, **metrics: str) -> Materiali
 
     Peak disk use is then that of the largest step instead of the sum of all steps.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows, path=path, metrics=metrics)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def store_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> Materialized:
@@ -143,28 +130,7 @@ def supply_executors(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, "4m")
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, resources.files("hopgraph"), "hopgraph")
-    path = scratch_path(spark, "hopgraph") + ".zip"
-    system, location = hadoop_path(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
+    ship_library(spark)
 
 
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:

@@ -1,7 +1,12 @@
 """Whom to follow: the accounts that most of the accounts one follows already follow.
 
-Listing every chain ``a -> b -> c`` is quadratic in a *hub*, a ``b`` that both has many followers
-and follows many. The counts here are exact, yet chains are listed only through the other ``b``:
+There are far more chains ``a -> b -> c`` than edges, so they do not become rows. Accounts are
+hashed into blocks, each block is sent the list of every ``b`` that it needs, once, and a task
+counts and ranks a portion of its accounts at a time (see ``chain_counts``).
+
+Chains are quadratic in a *hub*, a ``b`` that both has many followers and follows many. Where many
+accounts follow the same large hubs, or one account follows too many for a block, joins do the
+counting instead. It is just as exact, yet chains are listed only through the other ``b``:
 
 * An account's *main* hub, the one that follows most, is never listed. Candidates found otherwise
   ask whether it follows them. All its other candidates count 1, so only its smallest ids can place.
@@ -16,8 +21,10 @@ from pyspark.sql import functions as F
 
 from hopgraph.functions.fingerprints import set_fingerprint
 from hopgraph.operators import edges as E
+from hopgraph.operators.chain_counts import best_by_block
 from hopgraph.plans.materialize import Materialized, materialize
 from hopgraph.plans.numbering import number_rows
+from hopgraph.plans.sizes import hot_key_rows
 from hopgraph.plans.skew import many_to_many, skew_join
 
 _PAIR = ["id", "suggested_id"]
@@ -32,23 +39,57 @@ def follow_suggestions(edges: DataFrame, n_suggestions: int, hub_degree: int = 6
     than this is treated as a hub.
     """
     follows = materialize(E.simple_edges(edges).selectExpr("dst AS id", "src AS via"))
-    onward = follows.select("id AS via", "via AS suggested_id")
     ends = follows.df.selectExpr("stack(2, id, true, via, false) AS (via, is_follower)")
-    degrees = ends.groupBy("via").agg(
-        F.expr("count_if(is_follower) AS n_followed"),
-        F.expr("count_if(NOT is_follower) AS n_followers"),
+    degrees = materialize(
+        ends.groupBy("via").agg(
+            F.expr("count_if(is_follower) AS n_followed"),
+            F.expr("count_if(NOT is_follower) AS n_followers"),
+        ),
+        active=f"least(n_followed, n_followers) > {hub_degree}",
+    )
+    hubs = degrees.active.select("via", "n_followed")
+    apart = materialize(_counted_by_joins(follows, degrees.df, hubs, hub_degree))
+    if not apart.rows:
+        return best_by_block(follows.df, follows.df, degrees.df, n_suggestions)
+    in_blocks = skew_join(follows.df, apart, ["id"], "anti")
+    steps = materialize(skew_join(follows.df, apart, ["id"], "semi"))
+    return best_by_block(in_blocks, follows.df, degrees.df, n_suggestions).unionByName(
+        _best_by_joins(steps, follows, hubs, n_suggestions)
     )
-    hubs = materialize(degrees.where(f"least(n_followed, n_followers) > {hub_degree}"))
-
-    if hubs.rows:
-        ordinary = _chains(skew_join(follows.df, hubs, ["via"], "anti"), onward)
-        hub_follows = materialize(skew_join(follows.df, hubs.select("via", "n_followed"), ["via"]))
-        by_hub = skew_join(onward.df, hubs, ["via"], "semi").orderBy("via", "suggested_id")
-        hub_lists = materialize(number_rows(by_hub, "entry_no"))
-        counts = _count_with_hubs(ordinary, hub_follows, hub_lists, follows, n_suggestions)
-    else:
-        counts = _not_yet_followed(_count(_chains(follows.df, onward)), follows)
-    return _top(counts, n_suggestions).select("id", "place", "suggested_id", "n_common")
+
+
+def _counted_by_joins(
+    follows: Materialized, degrees: DataFrame, hubs: Materialized, hub_degree: int
+) -> DataFrame:
+    """The ``id`` of each account that is hot, or shares several long lists with a large cohort."""
+    hot = degrees.where(f"n_followed > {hot_key_rows(degrees.sparkSession)}")
+    if not hubs.rows:
+        return hot.selectExpr("via AS id")
+    prints = materialize(
+        skew_join(follows.df, hubs, ["via"])
+        .groupBy("id")
+        .agg(set_fingerprint("via").alias("hubs"), F.expr("sum(n_followed) - max(n_followed) AS n"))
+        .where(f"n > {hub_degree**2}")
+    )
+    large = prints.df.groupBy("hubs").count().where(f"count > {hub_degree}")
+    members = skew_join(prints.df, large, ["hubs"], "semi")
+    return members.select("id").union(hot.select("via")).distinct()
+
+
+def _best_by_joins(
+    steps: Materialized, follows: Materialized, hubs: Materialized, n_suggestions: int
+) -> DataFrame:
+    """The suggestions for the accounts whose follows are the ``(id, via)`` steps."""
+    onward = follows.select("id AS via", "via AS suggested_id")
+    hub_follows = materialize(skew_join(steps.df, hubs, ["via"]))
+    if not hub_follows.rows:
+        return _top(_not_yet_followed(_count(_chains(steps.df, onward)), steps), n_suggestions)
+    ordinary = _chains(skew_join(steps.df, hubs, ["via"], "anti"), onward)
+    needed = hub_follows.df.select("via").distinct()
+    by_hub = skew_join(onward.df, needed, ["via"], "semi").orderBy("via", "suggested_id")
+    hub_lists = materialize(number_rows(by_hub, "entry_no"))
+    counts = _count_with_hubs(ordinary, hub_follows, hub_lists, steps, n_suggestions)
+    return _top(counts, n_suggestions)
 
 
 def _chains(first_steps: DataFrame, onward: Materialized) -> DataFrame:

@@ -1,4 +1,6 @@
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -71,3 +74,20 @@ def at_any_size(request):
     """Run a test on both the broadcast paths and the shuffle paths."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def shuffle_bytes(spark, configure):
+    """Tells how much room the test's shuffle files take on disk. Nothing is broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder, pattern = Path(spark.conf.get("spark.local.dir")), "*/*/shuffle_*.data"
+    earlier = set(folder.glob(pattern))
+
+    def measure():
+        total = 0
+        for path in set(folder.glob(pattern)) - earlier:
+            with suppress(FileNotFoundError):
+                total += path.stat().st_size
+        return total
+
+    return measure

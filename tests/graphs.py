@@ -28,6 +28,13 @@ def messy_graph(seed, n_vertices=30, n_edges=55):
     return edges + rng.sample(edges, 10)
 
 
+def dense_graph(n_vertices, n_followers):
+    """A shallow random graph in which every vertex has the same number of followers."""
+    rng = random.Random(0)
+    ids = rng.sample(range(10**6), n_vertices)
+    return [(user, follower) for user in ids for follower in rng.sample(ids, n_followers)]
+
+
 def event(event_id, src, dst, kind, hour):
     """A row of ``follow_events``, at half past the given UTC hour."""
     return event_id, src, dst, kind, datetime(2024, 3, 4, hour, 30, tzinfo=UTC)
