@@ -1,14 +1,21 @@
 """How tightly knit each account's surroundings are, when the direction of edges is ignored."""
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopgraph.functions.runs import run_starts
 from hopgraph.operators import edges as E
-from hopgraph.operators.graph import Graph
-from hopgraph.plans.materialize import Materialized, Pile, materialize
+from hopgraph.operators.blocks import Block, BlockGraph
+from hopgraph.operators.tallies import Tally, chained, receive_tally, send_tally
+from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.packed import Inbox, Parcel
 from hopgraph.plans.skew import join_both_ends, skew_join
 
-_UNBOUNDED = f"{2**63 - 1}L"
+# Two corrections travel each way along a link.
+_CORRECTION_BYTES = 96
 
 
 def triangle_clustering(edges: DataFrame) -> DataFrame:
@@ -44,28 +51,14 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Every vertex starts from its number of links and falls to the h-index of its neighbors' values,
     until none falls any more (Montresor, De Pellegrini and Miorandi, 2013). A vertex knows those
-    values only as a histogram. One that falls sends its neighbors a correction to theirs, and a
-    round stores only these corrections and reconsiders only the vertices that got one.
+    values only as a histogram, in which all that are at least its own count as one value. One that
+    falls sends its neighbors a correction to theirs, and only those that got one are reconsidered.
     """
-    links = materialize(E.links(edges))
-    degrees = _link_counts(links)
-    fallen = degrees.select("id", f"{_UNBOUNDED} AS before", "n_links AS after")
-    histograms = Pile([degrees.select("id", f"{_UNBOUNDED} AS value", "n_links AS n")])
-    with Graph(E.both_ways(links.df).drop("way")) as graph:
-        while fallen.rows:
-            moves = graph.expand(fallen).selectExpr("id", "stack(2, before, -1, after, 1)")
-            corrections = materialize(_summed(moves.toDF("id", "value", "n")), like=fallen)
-            known = histograms.all.df.join(corrections.select("id").hinted(), "id", "semi")
-            counts = known.selectExpr("id", "value", "n AS before", "n AS after").unionByName(
-                corrections.df.selectExpr("id", "value", "0L AS before", "n AS after")
-            )
-            fallen = materialize(_h_indexes(counts).where("after < before"), like=corrections)
-            histograms.add(corrections)
-            # Summed up, the histograms have at most two rows per link.
-            if histograms.all.rows > 3 * links.rows:
-                histograms = Pile([materialize(_summed(histograms.all.df))])
-    cores = _h_indexes(histograms.all.df.withColumnRenamed("n", "core_number"))
-    return E.vertices(edges).join(cores, "id", "left").fillna(0, ["core_number"])
+    with BlockGraph(edges, _CORRECTION_BYTES, undirected=True) as graph:
+        settled = graph.repeat(graph.step(None, _start_from_degrees), _fall)
+        cores = materialize(graph.unload(settled.df, _core_rows, "core_number BIGINT"))
+    settled.discard()
+    return cores.df
 
 
 def _link_counts(links: Materialized) -> Materialized:
@@ -73,17 +66,45 @@ def _link_counts(links: Materialized) -> Materialized:
     return materialize(ends.groupBy("id").agg(F.expr("count(1) AS n_links")), like=links)
 
 
-def _summed(histograms: DataFrame) -> DataFrame:
-    return histograms.groupBy("id", "value").agg(F.sum("n").alias("n")).where("n <> 0")
+def _start_from_degrees(block: Block, _: Inbox) -> Iterator[Parcel]:
+    values = Tally(np.arange(block.size), block.n_out, np.ones(block.size, np.int64))
+    yield from send_tally(block, values)
+    yield block.keep("histograms", chained([]))
 
 
-def _h_indexes(counts: DataFrame) -> DataFrame:
-    """Per id and count column, the largest ``h`` for which ``h`` values are at least ``h``."""
-    names = counts.drop("id", "value").columns
-    at_least = "sum(sum({0})) OVER (PARTITION BY id ORDER BY value DESC) AS {0}"
-    return (
-        counts.groupBy("id", "value")
-        .agg(*(F.expr(at_least.format(name)) for name in names))
-        .groupBy("id")
-        .agg(*(F.expr(f"max(least(value, {name})) AS {name}") for name in names))
-    )
+def _values(block: Block, histograms: Tally) -> np.ndarray:
+    """A vertex's value is the highest in its histogram, or its number of links without one."""
+    values = block.n_out.copy()
+    lasts = np.flatnonzero(np.diff(histograms.at, append=-1))
+    values[histograms.at[lasts]] = histograms.key[lasts]
+    return values
+
+
+def _fall(block: Block, inbox: Inbox) -> Iterator[Parcel]:
+    histograms, corrections = block.kept(inbox, "histograms"), receive_tally(block, inbox)
+    before = _values(block, histograms)
+    is_touched = np.bincount(corrections.at, minlength=block.size).astype(bool)[histograms.at]
+    counts = _up_to(before, chained([histograms.where(is_touched), corrections]))
+
+    starts, running = run_starts(counts.at), np.append(0, counts.weight.cumsum())
+    lengths = np.diff(starts, append=len(counts.at))
+    at_least = np.repeat(running[starts + lengths], lengths) - running[:-1]
+    after = before.copy()
+    after[counts.at[starts]] = np.maximum.reduceat(np.minimum(counts.key, at_least), starts)
+
+    fallen = np.flatnonzero(after < before)
+    moves = np.column_stack([after[fallen], before[fallen]]).ravel()
+    yield from send_tally(block, Tally(fallen.repeat(2), moves, np.tile([1, -1], len(fallen))))
+    merged = chained([histograms.where(~is_touched), _up_to(after, counts)])
+    yield block.keep("histograms", merged.where(np.argsort(merged.at, kind="stable")))
+
+
+def _up_to(values: np.ndarray, counts: Tally) -> Tally:
+    """The histograms, with all that lies above a vertex's own value counted under that value."""
+    summed = counts._replace(key=np.minimum(counts.key, values[counts.at])).summed()
+    return summed.where(summed.weight != 0)
+
+
+def _core_rows(block: Block, inbox: Inbox) -> Iterator[dict[str, np.ndarray]]:
+    values = _values(block, block.kept(inbox, "histograms"))
+    yield {"id": np.arange(block.size), "core_number": values}
