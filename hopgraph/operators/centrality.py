@@ -2,20 +2,25 @@
 
 import itertools
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.functions.draws import uniform_sql
 from hopgraph.operators import edges as E
+from hopgraph.operators.blocks import Block, BlockGraph
 from hopgraph.operators.components import weak_components
 from hopgraph.operators.graph import Graph
 from hopgraph.operators.pairs import shortest_paths
 from hopgraph.operators.profile import degrees
 from hopgraph.operators.search import usable_sources
 from hopgraph.operators.traversal import AT_START, COUNT_PATHS, Rule, frontiers
-from hopgraph.plans.materialize import Materialized, Pile, materialize, stack, supersede
+from hopgraph.plans.materialize import Materialized, Pile, materialize, stack
 from hopgraph.plans.numbering import number_rows
+from hopgraph.plans.packed import Inbox, Parcel
 from hopgraph.plans.skew import skew_join
 
 # Path sampling goes on until the total has this relative standard error, and the leading
@@ -33,27 +38,39 @@ def pagerank(edges: DataFrame, n_rounds: int = 20, damping: float = 0.85) -> Dat
     """``(id, score)`` after exactly ``n_rounds``; the scores sum to 1.
 
     A vertex passes its score in equal shares to the accounts it follows, or to everyone if it
-    follows nobody. The total of the latter is summed while a round is stored, not in a pass of
-    its own.
+    follows nobody. Scores stay in blocks of vertices, and a round shuffles only the shares.
     """
-    followed = materialize(degrees(edges).select("id", "n_followed"), active="n_followed = 0")
-    n_vertices = max(followed.rows, 1)
-    ranks = followed.select("id", "n_followed", f"{1 / n_vertices!r}D AS score")
-    unspent = followed.active.rows / n_vertices
-    with Graph(E.reverse(E.simple_edges(edges))) as graph:
-        for _ in range(n_rounds):
-            shares = graph.expand(ranks.select("id", "try_divide(score, n_followed) AS share"))
-            base = (1 - damping + damping * unspent) / n_vertices
-            score = f"{base!r}D + {damping!r}D * coalesce(sum(share), 0) AS score"
-            received = (
-                followed.df.unionByName(shares.select("id", "share"), allowMissingColumns=True)
-                .groupBy("id")
-                .agg(F.expr("max(n_followed) AS n_followed"), F.expr(score))
-            )
-            totals = {"unspent": "sum(IF(n_followed = 0, score, 0))"}
-            ranks = supersede(ranks, received, metrics=totals)
-            unspent = ranks.metrics["unspent"] or 0.0
-    return ranks.df.select("id", "score")
+    with BlockGraph(E.reverse(edges)) as graph:
+        advance = partial(_pass_scores, damping, graph.n_blocks)
+        sent = graph.repeat(graph.step(None, partial(_announce, graph.n_blocks)), advance, n_rounds)
+        scores = materialize(graph.unload(sent.df, partial(_score_rows, damping), "score DOUBLE"))
+    sent.discard()
+    return scores.df
+
+
+def _announce(
+    n_blocks: int, block: Block, _: Inbox, unspent: float | None = None
+) -> Iterator[Parcel]:
+    """Tell all blocks this one's size and, once rounds run, the score that it gives to everyone."""
+    return (Parcel(peer, "totals", (block.size, unspent), 1) for peer in range(n_blocks))
+
+
+def _scores(damping: float, block: Block, inbox: Inbox) -> np.ndarray:
+    sizes, unspent = zip(*inbox["totals"].values())
+    if None in unspent:
+        return np.full(block.size, 1 / sum(sizes))
+    base = (1 - damping + damping * sum(unspent)) / sum(sizes)
+    return base + damping * block.receive(inbox, np.zeros(block.size), np.add)
+
+
+def _pass_scores(damping: float, n_blocks: int, block: Block, inbox: Inbox) -> Iterator[Parcel]:
+    scores, senders = _scores(damping, block, inbox), np.flatnonzero(block.n_out)
+    yield from block.send(senders, scores[senders] / block.n_out[senders], np.add)
+    yield from _announce(n_blocks, block, inbox, float(scores[block.n_out == 0].sum()))
+
+
+def _score_rows(damping: float, block: Block, inbox: Inbox) -> Iterator[dict[str, np.ndarray]]:
+    yield {"id": np.arange(block.size), "score": _scores(damping, block, inbox)}
 
 
 def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
