@@ -13,12 +13,11 @@ from hopgraph.functions.draws import uniform_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.blocks import Block, BlockGraph
 from hopgraph.operators.components import weak_components
-from hopgraph.operators.graph import Graph
 from hopgraph.operators.pairs import shortest_paths
+from hopgraph.operators.path_flows import credit_totals
 from hopgraph.operators.profile import degrees
 from hopgraph.operators.search import usable_sources
-from hopgraph.operators.traversal import AT_START, COUNT_PATHS, Rule, frontiers
-from hopgraph.plans.materialize import Materialized, Pile, materialize, stack
+from hopgraph.plans.materialize import Materialized, materialize, stack
 from hopgraph.plans.numbering import number_rows
 from hopgraph.plans.packed import Inbox, Parcel
 from hopgraph.plans.skew import skew_join
@@ -74,32 +73,9 @@ def _score_rows(damping: float, block: Block, inbox: Inbox) -> Iterator[dict[str
 
 
 def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(id, betweenness)``: the shortest paths from the sources that pass through each vertex.
-
-    This is Brandes' algorithm, level by level, with all sources in one loop. The way out counts
-    shortest paths. On the way back each level reads only itself and the level behind it.
-    """
-    simple = materialize(E.simple_edges(edges))
-    keys = ["source_id", "id"]
-    roots = usable_sources(edges, sources)
-    start = materialize(roots.selectExpr("id AS source_id", "id", AT_START, "1D AS n_paths"))
-    with Graph(simple.df) as graph:
-        *levels, empty = start, *frontiers(graph, start, Rule(COUNT_PATHS, lanes=["source_id"]))
-
-    credits = Pile([empty.select("id", "0D AS credit")])
-    with Graph(E.reverse(simple.df)) as backward:
-        behind = levels[-1].select(*keys, "n_paths", "0D AS credit") if levels else None
-        for level in reversed(levels[1:-1]):
-            claims = backward.expand(behind.select(*keys, "(1 + credit) / n_paths AS claim"))
-            totals = claims.groupBy(*keys).agg(F.expr("sum(claim) AS claims"))
-            credited = level.df.join(totals, keys, "left").selectExpr(
-                *keys, "n_paths", "n_paths * coalesce(claims, 0) AS credit"
-            )
-            behind = materialize(credited, like=level)
-            credits.add(behind.select("id", "credit"))
-    simple.discard()
-    earned = credits.all.df.where("credit > 0")
-    return earned.groupBy("id").agg(F.sum("credit").alias("betweenness"))
+    """``(id, betweenness)``: the shortest paths from the sources that pass through each vertex."""
+    credits = credit_totals(edges, usable_sources(edges, sources))
+    return credits.withColumnRenamed("credit", "betweenness")
 
 
 def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0) -> DataFrame:
