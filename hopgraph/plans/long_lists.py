@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopgraph.plans.sizes import row_bytes_sql, task_count
 from hopgraph.plans.skew import HotKeys
 
 
@@ -11,13 +12,16 @@ def sorted_parts(rows: DataFrame) -> DataFrame:
 
     An ordinary id gets one row, with a null ``part_no``. A hot id gets several, which form its
     sorted list when read in the order of ``part_no``. Repeats are kept. Null entries are left
-    out, but their id still gets a row.
+    out, but their id still gets a row. The number of tasks follows the measured size of the rows,
+    so the memory of one does not grow with the table.
     """
     hot_keys = HotKeys(rows, ["id"])
+    size = rows.selectExpr(f"coalesce(sum({row_bytes_sql(rows.schema)}), 0)").first()[0]
+    n_tasks = task_count(rows.sparkSession, size)
     if not hot_keys.total_rows:
-        return _whole_lists(rows)
+        return _whole_lists(rows, n_tasks)
     hot, ordinary = hot_keys.split(rows)
-    return _whole_lists(ordinary).unionByName(_split_lists(hot, hot_keys))
+    return _whole_lists(ordinary, n_tasks).unionByName(_split_lists(hot, hot_keys, n_tasks))
 
 
 def join_parts(parts: DataFrame, separator: str) -> DataFrame:
@@ -42,16 +46,18 @@ def join_parts(parts: DataFrame, separator: str) -> DataFrame:
     return pieces.where("part_no IS NULL").drop("part_no").unionByName(glued)
 
 
-def _whole_lists(rows: DataFrame) -> DataFrame:
-    lists = rows.groupBy("id").agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+def _whole_lists(rows: DataFrame, n_tasks: int) -> DataFrame:
+    groups = rows.repartition(n_tasks, "id").groupBy("id")
+    lists = groups.agg(F.expr("sort_array(collect_list(entry)) AS entries"))
     return lists.selectExpr("id", "CAST(NULL AS BIGINT) AS part_no", "entries")
 
 
-def _split_lists(rows: DataFrame, hot_keys: HotKeys) -> DataFrame:
+def _split_lists(rows: DataFrame, hot_keys: HotKeys, n_tasks: int) -> DataFrame:
     """Range-partition runs of equal entries, then cut each range into parts of bounded length."""
     length = hot_keys.shard_rows
     runs = (
-        rows.groupBy("id", "entry")
+        rows.repartition(n_tasks, "id", "entry")
+        .groupBy("id", "entry")
         .agg(F.expr("count(entry) AS n"))
         .selectExpr("*", f"explode(sequence(0L, greatest(n - 1, 0), {length})) AS skipped")
         .selectExpr("id", "entry", "skipped", f"CAST(least(n - skipped, {length}) AS INT) AS n")
