@@ -1,13 +1,34 @@
 """Communities by modularity optimization: the Louvain method, with moves made in parallel."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopgraph.functions.draws import xxhash64
+from hopgraph.functions.runs import locate, pair_runs, run_starts
 from hopgraph.operators import edges as E
-from hopgraph.operators.components import compose, name_groups, relabel
-from hopgraph.operators.graph import Graph
-from hopgraph.plans.materialize import Materialized, materialize, supersede
-from hopgraph.plans.skew import skew_join
+from hopgraph.operators.components import compose, name_groups
+from hopgraph.operators.link_blocks import (
+    Layout,
+    LinkBlock,
+    LinkBlocks,
+    gathered,
+    hot_threshold,
+    post,
+)
+from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.packed import Inbox, Parcel, Squeezed
+from hopgraph.plans.scratch import releasing_shuffles
+from hopgraph.plans.sizes import task_count
+from hopgraph.plans.skew import HotKeys, skew_join
+from hopgraph.plans.whole_ids import WholeIds
+
+_PAIR_BYTES = 32
 
 
 def communities(edges: DataFrame, n_levels: int = 3, n_sweeps: int = 4) -> DataFrame:
@@ -17,23 +38,37 @@ def communities(edges: DataFrame, n_levels: int = 3, n_sweeps: int = 4) -> DataF
     communities then become the vertices of the next level. Labels travel only along links, so no
     community spans two components.
     """
-    links = E.both_ways(E.links(edges)).selectExpr("src", "dst", "1L AS weight")
-    weighted = materialize(links)
-    total_weight = max(weighted.rows, 1)
-    merges = [_move_vertices(weighted, total_weight, n_sweeps, level=0)]
-    for level in range(1, n_levels):
-        merged = relabel(weighted.df, merges[-1]).groupBy("src", "dst")
-        weighted = supersede(weighted, merged.agg(F.expr("sum(weight) AS weight")))
-        merges.append(_move_vertices(weighted, total_weight, n_sweeps, level))
-    weighted.discard()
-    return name_groups(E.vertices(edges), compose(merges), "community")
+    spark, numbers = edges.sparkSession, WholeIds(E.vertices(edges))
+    ends = edges.selectExpr("coalesce(src, dst) AS src", "coalesce(dst, src) AS dst").dropna()
+    rows = E.both_ways(numbers.encode(ends, "src", "dst"))
+    weighted = rows.selectExpr("src", "dst", "IF(src = dst, 0L, 1L) AS value")
+    with ExitStack() as levels:
+        links = levels.enter_context(LinkBlocks.of(weighted, np.maximum, _weights))
+        levels.enter_context(releasing_shuffles(spark))
+        state, members = _move_vertices(spark, links, n_sweeps, level=0)
+        merges = [members.select("id", "label")]
+        for level in range(1, n_levels):
+            finer, links = links, levels.enter_context(_contract(links, state, members))
+            finer.close()
+            state, members = _move_vertices(spark, links, n_sweeps, level)
+            merges.append(members.select("id", "label"))
+    return numbers.decode(name_groups(None, compose(merges), "community"), "id", "community")
 
 
 def modularity(edges: DataFrame, membership: DataFrame) -> float:
     """The modularity of an ``(id, community)`` partition, with the direction of edges ignored."""
     labels = materialize(membership.selectExpr("id", "community AS label"))
+    pairs = E.proper_edges(edges).selectExpr("least(src, dst) AS id", "greatest(src, dst) AS other")
+    hot = HotKeys(pairs, ["id"])
+    keys = ["id", *hot.shard_columns]
+    # One shuffle serves both to drop the repeats and to label the lower ends.
+    n_tasks = task_count(edges.sparkSession, _PAIR_BYTES * edges.count())
+    links = hot.scatter(pairs).repartition(n_tasks, *keys).distinct()
+    halves = links.join(labels.subset(hot.replicate(labels.df)).hinted(), keys)
+    others = labels.select("id AS other", "label AS dst")
+    ends = skew_join(halves.selectExpr("label AS src", "other"), others, ["other"], keys_like=pairs)
     per_community = (
-        E.both_ways(relabel(E.links(edges), labels))
+        E.both_ways(ends)
         .groupBy("src")
         .agg(F.expr("count(1) AS volume"), F.expr("count_if(src = dst) AS inner"))
     )
@@ -41,42 +76,166 @@ def modularity(edges: DataFrame, membership: DataFrame) -> float:
     return per_community.selectExpr(score).first()[0] or 0.0
 
 
+class _Turn(NamedTuple):
+    """The half of the vertices that one sweep moves."""
+
+    seed: int
+    is_first: bool
+
+    def moves(self, ids: np.ndarray) -> np.ndarray:
+        return (xxhash64(ids, seed=self.seed) < 0) == self.is_first
+
+
+class _Options(NamedTuple):
+    """Communities open to members: the weight of the links to each, and its other volume."""
+
+    at: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "_Options":
+        return _Options(*(column[chosen] for column in self))
+
+    def summed(self) -> "_Options":
+        order, starts = pair_runs(self.at, self.label)
+        weight = np.add.reduceat(self.weight[order], starts)
+        return self.where(order[starts])._replace(weight=weight)
+
+
+def _weights(values: np.ndarray) -> list[np.ndarray]:
+    return [values]
+
+
 def _move_vertices(
-    links: Materialized, total_weight: int, n_sweeps: int, level: int
-) -> Materialized:
-    """``(id, label)`` after some sweeps, starting from a community per vertex.
+    spark: SparkSession, links: LinkBlocks, n_sweeps: int, level: int
+) -> tuple[DataFrame | None, Materialized]:
+    """The blocks' parcels and ``(id, label, total)`` after some sweeps from a community per vertex.
 
     A sweep moves a random half of the vertices, and the next one the other half. If all moved at
     once, neighbors would keep swapping places.
     """
-    degrees = links.df.groupBy(F.col("src").alias("id")).agg(F.expr("sum(weight) AS volume"))
-    volumes = materialize(degrees, like=links)
-    members = volumes.select("id", "volume", "id AS label", "volume AS total")
-    receivers = volumes.select("id AS dst", "volume")
-    with Graph(skew_join(links.df.where("src <> dst"), receivers, ["dst"])) as graph:
-        for sweep in range(n_sweeps):
-            if sweep:
-                totals = members.df.groupBy("label").agg(F.expr("sum(volume) AS total"))
-                sized = skew_join(members.df, materialize(totals, like=members), ["label"])
-                members = supersede(members, sized)
-            may_move = f"(xxhash64({level}, {sweep // 2}, id) < 0) = {sweep % 2 == 0}"
-            members = supersede(members, _best_labels(graph, members, may_move, total_weight))
-    return members.select("id", "label")
-
-
-def _best_labels(
-    graph: Graph, members: Materialized, may_move: str, total_weight: int
-) -> DataFrame:
-    """Each vertex's choice between its own community and, if it may move, those it links to."""
-    own = members.df.selectExpr("id", "volume", "label", "0L AS weight", "total - volume AS total")
-    linked = graph.expand(members.select("id", "label", "total")).where(may_move).drop("src")
-    gain = f"sum(weight) - volume * (min(total) / {total_weight})"
+    state, total_weight = None, max(links.total, 1)
+    for first in range(0, n_sweeps, 2):
+        [seed] = spark.sql(f"SELECT xxhash64({level}, {first // 2})").first()
+        for sweep in range(first, min(first + 2, n_sweeps)):
+            turn = _Turn(seed, sweep == first)
+            state = links.step(state, partial(_offer, turn))
+            state = links.step(state, partial(_choose, turn, total_weight))
+            state = links.step(state, partial(_add_up, total_weight), links=False)
+        state = materialize(state).df
+    rows = links.unload(state, _member_rows, "id BIGINT, label BIGINT, total BIGINT", links=False)
+    is_hot = f"total > {hot_threshold(spark, links.total, links.layout.n_blocks)}"
+    return state, materialize(rows, active=is_hot)
+
+
+def _offer(turn: _Turn, block: LinkBlock, inbox: Inbox) -> Iterator[Parcel]:
+    labels, totals = _membership(block, inbox)
+    yield block.keep("own", labels, totals[turn.moves(block.ids)])
+    listens = turn.moves(block.far) & (block.far != block.ids[block.near])
+    yield from block.send(listens, labels, totals)
+
+
+def _choose(turn: _Turn, total_weight: int, block: LinkBlock, inbox: Inbox) -> Iterator[Parcel]:
+    """Move ordinary members. A hot one's options are added up in the blocks of their labels."""
+    (labels, moving_totals), [volumes] = block.kept(inbox, "own"), block.sums
+    moves, others = turn.moves(block.ids), np.zeros_like(volumes)
+    others[moves] = moving_totals - volumes[moves]
+    listens = moves[block.near] & (block.far != block.ids[block.near])
+    at, (label, total) = block.near[listens], block.receive(inbox, listens, 2)
+    linked = at, label, block.values[listens], np.where(label == labels[at], others[at], total)
+    is_hot = block.layout.is_hot(block.ids)
+    staying = np.flatnonzero(moves | is_hot)
+    own = staying, labels[staying], np.zeros_like(staying), others[staying]
+    options = _Options(*gathered([linked, own], 4)).summed()
+
+    at, label, _ = _best(block, options.where(~is_hot[options.at]), total_weight)
+    labels[at] = label
+    yield block.keep("labels", labels)
+    shared, home = options.where(is_hot[options.at]), block.layout.home
+    yield from post("options", home(shared.label), shared.label, block.ids[shared.at], *shared[2:])
+    names = np.unique(labels[~is_hot])
+    yield from post("volumes", home(names), names, _sums(labels[~is_hot], volumes[~is_hot], names))
+
+
+def _add_up(total_weight: int, block: LinkBlock, inbox: Inbox) -> Iterator[Parcel]:
+    """Give out the ordinary members' volume per label, and the best options of the hot ones."""
+    yield block.keep("labels", *block.kept(inbox, "labels"))
+    label, ids, weight, total = gathered(inbox["options"].values(), 4)
+    options = _Options(locate(block.ids, ids), label, weight, total).summed()
+    at, label, gain = _best(block, options, total_weight)
+    names, volumes = gathered(inbox["volumes"].values(), 2)
+    cuts = np.cumsum([len(asked) for asked, _ in inbox["volumes"].values()], dtype=np.int64)
+    *replies, total = np.split(_sums(names, volumes, np.append(names, label)), cuts)
+    for peer, reply in zip(inbox["volumes"], replies):
+        yield Parcel(peer, "totals", [Squeezed(reply)])
+    if len(at):
+        yield from block.layout.to_all("best", (block.ids[at], label, total, gain))
+
+
+def _membership(block: LinkBlock, inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
+    """Each member's label after the last sweep, if any, and the volume of all with that label."""
+    [volumes] = block.sums
+    if "labels" not in inbox:
+        return block.ids, volumes
+    [labels], is_ordinary = block.kept(inbox, "labels"), ~block.layout.is_hot(block.ids)
+    names, name_of = np.unique(labels[is_ordinary], return_inverse=True)
+    as_asked = np.argsort(block.layout.home(names), kind="stable")
+    per_name, totals = np.zeros_like(names), np.zeros_like(volumes)
+    [per_name[as_asked]] = gathered(inbox["totals"].values(), 1)
+    totals[is_ordinary] = per_name[name_of]
+    ids, label, total, gain = gathered(inbox["best"].values(), 4)
+    order = np.lexsort((label, -gain, ids))
+    best = order[run_starts(ids[order])]
+    labels[block.hot], totals[block.hot] = label[best], total[best]
+    return labels, totals + _sums(labels[block.hot], volumes[block.hot], labels)
+
+
+def _best(block: LinkBlock, options: _Options, total_weight: int) -> tuple[np.ndarray, ...]:
+    """Each member that has summed options, the label that raises modularity most, and its gain."""
+    (at, label, weight, total), [volumes] = options, block.sums
     # A tiny hash term breaks ties the same way for any row order.
-    tie_break = "xxhash64(id, label) / 1e25D"
-    return (
-        own.unionByName(linked)
-        .groupBy("id", "volume", "label")
-        .agg(F.expr(f"{gain} + {tie_break} AS gain"))
-        .groupBy("id", "volume")
-        .agg(F.expr("max_by(label, gain) AS label"))
-    )
+    gain = weight - volumes[at] * (total / total_weight) + xxhash64(block.ids[at], label) / 1e25
+    starts = run_starts(at)
+    highest = np.repeat(np.maximum.reduceat(gain, starts), np.diff(starts, append=len(at)))
+    best = np.flatnonzero(gain == highest)
+    best = best[run_starts(at[best])]
+    return at[best], label[best], gain[best]
+
+
+def _sums(labels: np.ndarray, volumes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The summed volumes under each ``wanted`` label."""
+    names, name_of = np.unique(np.append(labels, wanted), return_inverse=True)
+    sums = np.bincount(name_of[: len(labels)], volumes, len(names)).astype(np.int64)
+    return sums[name_of[len(labels) :]]
+
+
+def _member_rows(block: LinkBlock, inbox: Inbox) -> dict[str, np.ndarray]:
+    (labels, totals), own = _membership(block, inbox), block.layout.home(block.ids) == block.number
+    return {"id": block.ids[own], "label": labels[own], "total": totals[own]}
+
+
+def _contract(links: LinkBlocks, state: DataFrame | None, members: Materialized) -> LinkBlocks:
+    """The links between communities, with the summed weights of those between their members."""
+    hot = sorted(row.label for row in members.active.df.select("label").distinct().collect())
+    layout = links.layout._replace(hot=np.array(hot, np.int64))
+    posted = links.step(links.step(state, _tell_labels), partial(_merge_links, layout))
+    return LinkBlocks(posted, layout, np.add, _weights)
+
+
+def _tell_labels(block: LinkBlock, inbox: Inbox) -> Iterator[Parcel]:
+    labels, _ = _membership(block, inbox)
+    yield block.keep("own", labels)
+    yield from block.send(block.ids[block.near] <= block.far, labels)
+
+
+def _merge_links(layout: Layout, block: LinkBlock, inbox: Inbox) -> Iterator[Parcel]:
+    [labels], ids = block.kept(inbox, "own"), block.ids[block.near]
+    heard = ids >= block.far
+    near, [far] = labels[block.near[heard]], block.receive(inbox, heard, 1)
+    weight, two_ends = block.values[heard], (ids != block.far)[heard]
+    mirrored = far[two_ends], near[two_ends], weight[two_ends]
+    near, far, weight = gathered([(near, far, weight), mirrored], 3)
+    order, starts = pair_runs(near, far)
+    firsts = order[starts]
+    return layout.post_links(near[firsts], far[firsts], np.add.reduceat(weight[order], starts))

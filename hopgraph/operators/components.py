@@ -86,14 +86,15 @@ def compose(merges: list[Materialized]) -> Materialized:
     return final
 
 
-def name_groups(vertices: DataFrame, labels: Materialized, name: str) -> DataFrame:
+def name_groups(vertices: DataFrame | None, labels: Materialized, name: str) -> DataFrame:
     """``(id, <name>, <name>_size)``: each labelled group goes by its smallest id.
 
-    A vertex without a label is a group of its own.
+    A vertex without a label is a group of its own. If all have one, ``vertices`` may be ``None``.
     """
     groups = labels.df.groupBy("label").agg(F.expr("min(id) AS first"), F.expr("count(1) AS size"))
     members = skew_join(labels.df, materialize(groups, like=labels), ["label"])
-    return vertices.join(members, "id", "left").selectExpr(
+    everyone = members if vertices is None else vertices.join(members, "id", "left")
+    return everyone.selectExpr(
         "id", f"coalesce(first, id) AS {name}", f"coalesce(size, 1) AS {name}_size"
     )
 
