@@ -1,13 +1,25 @@
 """Missing home areas, inferred from the known areas of accounts a few links away."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.filesystem import require_absent
+from hopgraph.functions.runs import run_starts
 from hopgraph.models.quality import Evaluated, held_out_sql, report
-from hopgraph.operators import edges as E
-from hopgraph.operators.graph import Graph
-from hopgraph.plans.materialize import Materialized, materialize, supersede
+from hopgraph.operators.blocks import Block, BlockGraph
+from hopgraph.operators.tallies import Tally, chained, receive_tally, send_tally
+from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.numbering import number_rows
+from hopgraph.plans.packed import Inbox, Parcel
+from hopgraph.plans.skew import skew_join
+
+_VOTE_BYTES = 8
+# Blocks are sized for at most this many different areas among the votes of an average vertex.
+_AREAS_PER_VERTEX = 128
 
 
 def infer_home_areas(
@@ -23,10 +35,10 @@ def infer_home_areas(
     known = accounts.where(is_training).selectExpr("account_id AS id", "home_area AS area")
     commonest = known.groupBy("area").count().orderBy(F.desc("count"), "area").first()
 
-    beliefs = _propagate(known, E.both_ways(E.links(edges)).drop("way"), n_rounds)
-    # Rounding keeps the order of floating-point sums from deciding a tie.
-    strongest = F.expr("min(struct(-round(vote, 12), area)).area AS area")
-    guesses = beliefs.df.groupBy(F.col("id").alias("account_id")).agg(strongest)
+    areas = materialize(number_rows(known.select("area").distinct().orderBy("area"), "area_no"))
+    numbered = skew_join(known, areas, ["area"]).select("id", "area_no")
+    beliefs = _propagate(numbered, areas.rows, edges, n_rounds)
+    guesses = skew_join(beliefs.df, areas, ["area_no"]).selectExpr("id AS account_id", "area")
     predicted = F.coalesce("area", F.lit(commonest and commonest.area)).alias("predicted_area")
     result = materialize(
         accounts.where(f"NOT ({is_training})")
@@ -39,19 +51,54 @@ def infer_home_areas(
     return report(rows, output_dir, held_out_accuracy=result.metrics["accuracy"])
 
 
-def _propagate(known: DataFrame, links: DataFrame, n_rounds: int) -> Materialized:
-    """``(id, area, vote)``. A vertex's votes sum to ``1 / sqrt(links)``, which tones hubs down."""
-    with Graph(links) as graph:
-        voice = F.expr("pow(count(1), -0.5) AS voice")
-        voices = graph.edges.groupBy(F.col("src").alias("id")).agg(voice)
-        vertices = materialize(voices.join(known, "id", "left"))
-        fixed = vertices.where("area IS NOT NULL").select("id", "area", "voice AS vote")
-        undecided = vertices.where("area IS NULL").select("id", "voice")
-        beliefs = fixed
-        for _ in range(n_rounds):
-            heard = graph.expand(beliefs).groupBy("id", "area").agg(F.expr("sum(vote) AS heard"))
-            updated = heard.join(undecided.hinted(), "id").selectExpr(
-                "id", "area", "voice * heard / sum(heard) OVER (PARTITION BY id) AS vote"
-            )
-            beliefs = supersede(beliefs, updated.unionByName(fixed.df))
-    return beliefs
+def _propagate(known: DataFrame, n_areas: int, edges: DataFrame, n_rounds: int) -> Materialized:
+    """``(id, area_no)``: the strongest vote of each undecided vertex that a known area gets to."""
+    vote_bytes = _VOTE_BYTES * min(n_areas, _AREAS_PER_VERTEX)
+    with BlockGraph(edges, vote_bytes, undirected=True) as graph:
+        sent = graph.repeat(graph.load(known, _start), _vote, n_rounds)
+        strongest = materialize(graph.unload(sent.df, _strongest, "area_no BIGINT"))
+    sent.discard()
+    return strongest
+
+
+def _start(block: Block, at: np.ndarray, known: pa.Table) -> Iterator[Parcel]:
+    is_open = np.ones(block.size, bool)
+    is_open[at] = False
+    yield block.keep("known", (is_open, known["area_no"].to_numpy()))
+    yield from block.listen(np.flatnonzero(is_open))
+
+
+def _vote(block: Block, inbox: Inbox) -> Iterator[Parcel]:
+    """Send votes to the undecided. Those of known areas never change, and are sent only once."""
+    if "known" in inbox:
+        (is_open, areas), wanted = block.kept(inbox, "known"), block.wanted_slots(inbox)
+        fixed, heard = None, Tally(np.flatnonzero(~is_open), areas, np.ones(len(areas)))
+    else:
+        is_open, wanted, _ = block.kept(inbox, "state")
+        fixed, heard = _heard(block, inbox)
+    yield block.keep("state", (is_open, wanted, fixed), 1)
+    yield from send_tally(block.towards(wanted), _votes(block, heard))
+
+
+def _heard(block: Block, inbox: Inbox) -> tuple[Tally, Tally]:
+    """The votes that the undecided have from known areas, and those that they have in all."""
+    is_open, _, fixed = block.kept(inbox, "state")
+    sent = receive_tally(block, inbox)
+    sent = sent.where(is_open[sent.at])
+    return (sent, sent) if fixed is None else (fixed, chained([fixed, sent]).summed())
+
+
+def _votes(block: Block, heard: Tally) -> Tally:
+    """A vertex's votes sum to ``1 / sqrt(links)``, which tones hubs down."""
+    voice = np.maximum(block.n_out[heard.at], 1) ** -0.5
+    totals = np.bincount(heard.at, heard.weight)
+    return heard._replace(weight=voice * heard.weight / totals[heard.at])
+
+
+def _strongest(block: Block, inbox: Inbox) -> Iterator[dict[str, np.ndarray]]:
+    if "state" in inbox:
+        at, area, vote = _votes(block, _heard(block, inbox)[1])
+        # Rounding keeps the order of floating-point sums from deciding a tie.
+        order = np.lexsort((-vote.round(12), at))
+        best = order[run_starts(at)]
+        yield {"id": at[best], "area_no": area[best]}

@@ -107,6 +107,24 @@ class Block(NamedTuple):
         """What an earlier step gave to ``keep``."""
         return inbox[topic][self.number]
 
+    def listen(self, at: np.ndarray) -> Iterator[Parcel]:
+        """Tell the other blocks which of their slots lead to the vertices ``at``."""
+        is_wanted = np.zeros(self.inward.bounds[-1], bool)
+        is_wanted[self.inward.sources[np.isin(self.inward.targets, at)]] = True
+        for peer, wanted in enumerate(np.split(is_wanted, self.inward.bounds[1:-1])):
+            if len(wanted):
+                yield Parcel(peer, "wanted", wanted)
+
+    def wanted_slots(self, inbox: Inbox) -> np.ndarray:
+        """One packed bit per outward slot, set if a vertex behind it was given to ``listen``."""
+        return np.packbits(np.concatenate([np.zeros(0, bool), *inbox["wanted"].values()]))
+
+    def towards(self, wanted_slots: np.ndarray) -> Block:
+        """The same block, sending only into the wanted slots."""
+        sources, slots, bounds = self.outward
+        is_wanted = np.unpackbits(wanted_slots).view(bool)[slots]
+        return self._replace(outward=Wiring(sources[is_wanted], slots[is_wanted], bounds))
+
     def send(self, at: np.ndarray, values: np.ndarray, combine: np.ufunc) -> Iterator[Parcel]:
         """Pass a value, or a row of values, from each vertex ``at`` along its edges."""
         slots, combined = self.outward.carry(at, values, combine)
