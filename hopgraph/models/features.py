@@ -6,15 +6,19 @@ from hopgraph.operators.profile import degrees
 from hopgraph.plans.materialize import Materialized, materialize
 
 DEGREE_FEATURES = {
-    "log_followers": "log1p(n_followers)",
-    "log_followed": "log1p(n_followed)",
-    "log_mutual": "log1p(n_mutual)",
-    "follows_back": "n_mutual / (n_followers + 1)",
-    "is_followed_back": "n_mutual / (n_followed + 1)",
+    "log_followers": "log1p({0}n_followers)",
+    "log_followed": "log1p({0}n_followed)",
+    "log_mutual": "log1p({0}n_mutual)",
+    "follows_back": "{0}n_mutual / ({0}n_followers + 1)",
+    "is_followed_back": "{0}n_mutual / ({0}n_followed + 1)",
 }
 
 
+def degree_features_sql(prefix: str = "") -> list[str]:
+    """The ``DEGREE_FEATURES``, from degree columns whose names have the same prefix as theirs."""
+    return [f"{sql.format(prefix)} AS {prefix}{name}" for name, sql in DEGREE_FEATURES.items()]
+
+
 def degree_features(edges: DataFrame) -> Materialized:
     """``id`` and the ``DEGREE_FEATURES`` of every vertex."""
-    columns = (f"{sql} AS {name}" for name, sql in DEGREE_FEATURES.items())
-    return materialize(degrees(edges).selectExpr("id", *columns))
+    return materialize(degrees(edges).selectExpr("id", *degree_features_sql()))

@@ -1,16 +1,14 @@
 """Which one-way follows will be returned."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hopgraph.filesystem import require_absent
 from hopgraph.models.classifier import fit_and_score
-from hopgraph.models.features import degree_features
+from hopgraph.models.features import degree_features_sql
 from hopgraph.models.quality import Evaluated, held_out_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.events import valid_events
-from hopgraph.plans.materialize import Materialized, materialize
-from hopgraph.plans.skew import join_both_ends, many_to_many, skew_join
+from hopgraph.operators.one_way import one_way_follows
 
 _EDGE = ["src", "dst"]
 
@@ -23,39 +21,19 @@ def follow_back_scores(edges: DataFrame, events: DataFrame, output_dir: str) ->
     neighbors.
     """
     require_absent(edges.sparkSession, output_dir)
-    pairs = materialize(E.pair_counts(E.proper_edges(edges)))
-    one_way = pairs.df.where("n_up = 0 OR n_down = 0").selectExpr(
-        "IF(n_up > 0, low, high) AS src", "IF(n_up > 0, high, low) AS dst"
-    )
-    described = materialize(join_both_ends(one_way, degree_features(edges))).df
-
-    returns = E.reverse(valid_events(events).where("kind = 'follow'").select(*_EDGE)).distinct()
-    examples = (
-        described.join(_common_neighbors(described, pairs), _EDGE, "left")
-        .join(returns.withColumn("label", F.lit(True)), _EDGE, "left")
-        .fillna({"log_common": 0.0, "has_common": 0.0, "label": False})
-        .withColumn("held_out", F.expr(held_out_sql("src")))
+    returns = E.reverse(valid_events(events).where("kind = 'follow'").select(*_EDGE))
+    one_way = one_way_follows(edges, marked=returns)
+    examples = one_way.df.selectExpr(
+        *_EDGE,
+        *degree_features_sql("src_"),
+        *degree_features_sql("dst_"),
+        "log1p(n_common) AS log_common",
+        "IF(n_common > 0, 1D, 0D) AS has_common",
+        "is_marked AS label",
+        f"{held_out_sql('src')} AS held_out",
     )
     features = [name for name in examples.columns if name not in (*_EDGE, "label", "held_out")]
     scored = fit_and_score(examples, features, output_dir)
+    one_way.discard()
     rows = scored.rows.selectExpr(*_EDGE, "held_out", "label AS returned", "score")
     return Evaluated(rows, scored.quality)
-
-
-def _common_neighbors(described: DataFrame, pairs: Materialized) -> DataFrame:
-    """Count the accounts linked to both ends, walking only the less connected end's links."""
-    src_is_smaller = (
-        "greatest(src_log_followers, src_log_followed)"
-        " < greatest(dst_log_followers, dst_log_followed)"
-    )
-    oriented = described.selectExpr(*_EDGE, f"IF({src_is_smaller}, src, dst) AS walked")
-    neighbors = pairs.df.selectExpr("stack(2, low, high, high, low) AS (walked, neighbor)")
-    other_end = "IF(walked = src, dst, src)"
-    closing = many_to_many(oriented, neighbors, "walked").selectExpr(
-        *_EDGE, f"least({other_end}, neighbor) AS low", f"greatest({other_end}, neighbor) AS high"
-    )
-    return (
-        skew_join(closing, pairs.select("low", "high"), ["low", "high"], "semi")
-        .groupBy(*_EDGE)
-        .agg(F.expr("log1p(count(1)) AS log_common"), F.expr("1D AS has_common"))
-    )
