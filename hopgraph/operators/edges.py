@@ -30,6 +30,12 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return proper_edges(edges).distinct()
 
 
+def with_vertices(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows and a self-loop for each ``id``, which makes it a vertex."""
+    vertex = F.col("id").cast(edges.schema["src"].dataType)
+    return edges.select("src", "dst").union(ids.select(vertex.alias("src"), vertex.alias("dst")))
+
+
 def reverse(edges: DataFrame) -> DataFrame:
     """The same rows with their ends swapped."""
     return edges.selectExpr("dst AS src", "src AS dst", "* EXCEPT (src, dst)")

@@ -66,9 +66,14 @@ class KeyedTable:
         """The current rows. The snapshot is never shuffled for this."""
         return self._visible(self._newest(self._layers()))
 
-    def scan(self, wanted: Materialized) -> DataFrame:
-        """Every stored row, outdated or not, of the buckets in which ``wanted`` rows would lie."""
-        return self._visible(reduce(DataFrame.unionByName, self._pruned(wanted)))
+    def n_stored_rows(self) -> int:
+        """The number of rows in all layers, outdated ones and deletions included."""
+        return sum(layer.rows for layer in self._layers())
+
+    def scan(self, wanted: Materialized | None = None) -> DataFrame:
+        """Every stored row, outdated or not, or those of the buckets for the ``wanted`` rows."""
+        layers = map(self._load, self._layers()) if wanted is None else self._pruned(wanted)
+        return self._visible(reduce(DataFrame.unionByName, layers))
 
     def lookup(self, wanted: Materialized, among: str = "true") -> DataFrame:
         """The current rows that agree with a row of ``wanted`` in the ``found_by`` columns.

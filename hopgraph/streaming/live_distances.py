@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopgraph.operators import edges as E
+from hopgraph.operators.relaxation import lowered_distances
 from hopgraph.operators.search import reach
 from hopgraph.operators.traversal import AT_START
 from hopgraph.plans.materialize import Materialized, Pile, materialize
@@ -14,12 +15,16 @@ from hopgraph.sources.tables import SCHEMAS
 from hopgraph.sources.versions import Versions
 from hopgraph.streaming.inbox import Inbox
 
+# A large batch with at least this share of all edges moves distances all over the graph.
+_BULK_SHARE = 1 / 16
+
 
 class LiveDistances:
     """Adds each batch to the stored edges, and upserts only the distances that it lowers.
 
     The search starts at the new edges and goes only as far as distances fall. Edges are bucketed
     by ``src`` and distances by ``id``, so a small change reads only the buckets that it touches.
+    For a bulk of edges, all are dealt into blocks once instead of being read again for each level.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: E.VertexId | None) -> None:
@@ -42,10 +47,14 @@ class LiveDistances:
         added = materialize(E.simple_edges(rows))
         if not self._edges.has_batch(batch_id):
             self._edges.commit(added, batch_id=batch_id)
-        if self._distances.exists():
+        itself = E.find_user(rows, self._source).selectExpr("id", AT_START)
+        if not added.small and added.rows >= _BULK_SHARE * self._edges.n_stored_rows():
+            start = materialize(itself, few_rows=True).df
+            known = self._distances.scan() if self._distances.exists() else start.limit(0)
+            lowered = lowered_distances(self._edges.scan(), known, start)
+        elif self._distances.exists():
             senders = materialize(E.users(added.df), like=added)
             offers = _offers(added.df, materialize(self._distances.lookup(senders), like=senders))
-            itself = E.find_user(rows, self._source).selectExpr("id", AT_START)
             lowered = self._spread(offers.unionByName(itself))
         else:
             lowered = reach(rows, self._source)
