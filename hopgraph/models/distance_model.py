@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from hopgraph.filesystem import exists, require_absent
 from hopgraph.models.quality import held_out_sql, report
 from hopgraph.operators import edges as E
-from hopgraph.operators.graph import Graph
-from hopgraph.operators.lanes import ALTERNATING_DIRECTIONS, search_lanes
-from hopgraph.operators.profile import degrees
+from hopgraph.operators.blocks import BlockGraph
+from hopgraph.operators.hop_tables import UNREACHED, hop_rows, search_blocks
 from hopgraph.plans.materialize import materialize
 from hopgraph.plans.numbering import number_rows
 from hopgraph.plans.scratch import scratch_scope
@@ -37,17 +36,19 @@ def train_distance_model(
     detour through a landmark.
     """
     require_absent(edges.sparkSession, output_dir)
-    vertices = materialize(degrees(edges)).df
-    through_paths = F.expr("(n_followers + 1D) * (n_followed + 1D)")
-    landmarks = vertices.orderBy(through_paths.desc(), "id").limit(n_landmarks).select("id")
-    drawn = vertices.where("n_followers > 0").orderBy(F.xxhash64("id")).limit(n_random_starts)
-    # From a landmark every detour is exact, so its pairs would teach nothing.
-    starts = drawn.select("id").union(sources.select("source_id")).subtract(landmarks)
-    legs, known = _search(edges, vertices, landmarks, starts, n_landmarks)
-    profiles = materialize(legs, path=f"{output_dir}/profiles").df
+    n_lanes = 2 * n_landmarks + n_random_starts + sources.count()
+    with BlockGraph(edges, n_lanes, reversible=True) as graph:
+        vertices = materialize(graph.degrees()).df
+        through_paths = F.expr("(n_followers + 1D) * (n_followed + 1D)")
+        landmarks = vertices.orderBy(through_paths.desc(), "id").limit(n_landmarks).select("id")
+        drawn = vertices.where("n_followers > 0").orderBy(F.xxhash64("id")).limit(n_random_starts)
+        # From a landmark every detour is exact, so its pairs would teach nothing.
+        starts = drawn.select("id").union(sources.select("source_id")).subtract(landmarks)
+        profiles, known = _search(graph, landmarks, starts, n_landmarks)
+    materialize(profiles, path=f"{output_dir}/profiles")
 
     examples = materialize(
-        _describe(known, profiles)
+        _with_features(known, n_landmarks, "from_id", "to_id", "dist")
         .withColumn("held_out", F.expr(held_out_sql("xxhash64(from_id, to_id)")))
         .groupBy(*_FEATURES, "dist", "held_out")
         .agg(F.expr("count(1) AS n_pairs")),
@@ -69,53 +70,60 @@ def estimate_distances(trained_dir: str, requests: DataFrame) -> DataFrame:
 
 
 def _search(
-    edges: DataFrame, vertices: DataFrame, landmarks: DataFrame, starts: DataFrame, n_landmarks: int
+    graph: BlockGraph, landmarks: DataFrame, starts: DataFrame, n_landmarks: int
 ) -> tuple[DataFrame, DataFrame]:
     """Search both ways from the landmarks and forward from the starts, in one loop.
 
     Returns every vertex's profile, which is its distance ``in_<k>`` from and ``out_<k>`` to each
-    landmark, and the exact ``(from_id, to_id, dist)`` of the starts.
+    landmark, and the exact ``(from_id, to_id, dist)`` of the starts with the profiles of both ends.
     """
-    first_lane = "2L * (row_number() OVER (ORDER BY id) - 1) AS lane"
-    landmark_lanes = landmarks.selectExpr("id", first_lane).selectExpr(
-        "id", "explode(array(lane, lane + 1)) AS lane"
-    )
+    landmark_lanes = landmarks.selectExpr("id", "row_number() OVER (ORDER BY id) - 1L AS lane")
     start_lanes = materialize(
-        number_rows(starts, "number").selectExpr("id", f"2 * (number + {n_landmarks}) AS lane")
+        number_rows(starts, "number").selectExpr("id", f"number + {n_landmarks} AS lane")
     )
-    with Graph(E.both_ways(E.proper_edges(edges))) as graph:
-        lanes = landmark_lanes.unionByName(start_lanes.df)
-        visits = search_lanes(graph, lanes, open_lanes=ALTERNATING_DIRECTIONS)
-
-    legs = (
-        F.expr(f"CAST(min(dist) FILTER (WHERE lane = {2 * k + odd}) AS INT) AS {leg}_{k}")
-        for k in range(n_landmarks)
-        for odd, leg in enumerate(("in", "out"))
+    lanes = landmark_lanes.selectExpr("*", E.IN_BOTH_DIRECTIONS).union(
+        start_lanes.df.withColumn("direction", F.lit(E.FORWARD))
     )
-    at_landmarks = visits.where(f"lane < {2 * n_landmarks}")
-    everyone = vertices.select("id").unionByName(at_landmarks, allowMissingColumns=True)
-    origins = start_lanes.select("lane", "id AS from_id")
-    known = skew_join(visits.where("dist > 0"), origins, ["lane"])
-    return everyone.groupBy("id").agg(*legs), known.selectExpr("from_id", "id AS to_id", "dist")
+    n_lanes = {E.FORWARD: n_landmarks + start_lanes.rows, E.BACKWARD: n_landmarks}
+    legs = {
+        f"{leg}_{k}": f"nullif({hops}[{k}], {UNREACHED})"
+        for k in range(n_landmarks)
+        for leg, hops in (("in", "hops_from"), ("out", "hops_to"))
+    }
+    rows = hop_rows(graph, search_blocks(graph, lanes, n_lanes))
+    named = (f"{sql} AS {leg}" for leg, sql in legs.items())
+    vertices = materialize(rows.selectExpr("id", "hops_from", *named)).df
+
+    first, second = ([f"{leg} AS {side}_{leg}" for leg in legs] for side in "ab")
+    origins = vertices.join(start_lanes.hinted(), "id").selectExpr("lane", "id AS from_id", *first)
+    visits = vertices.selectExpr("id AS to_id", *second, "posexplode(hops_from) AS (lane, dist)")
+    reached = visits.where("dist > 0").withColumn("lane", F.col("lane").cast("bigint"))
+    # Each vertex's row has an entry per lane already, so their list is small enough to broadcast.
+    return vertices.select("id", *legs), reached.join(F.broadcast(materialize(origins).df), "lane")
 
 
 def _describe(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the features to each pair whose two ends are vertices."""
     legs = profiles.columns[1:]
-
-    def per_landmark(template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(k=k) for k in range(len(legs) // 2))
-
     joined = pairs
     for end, side in (("to_id", "b"), ("from_id", "a")):
         in_use = materialize(pairs.select(end).distinct())
         renamed = profiles.selectExpr(f"id AS {end}", *(f"{leg} AS {side}_{leg}" for leg in legs))
         needed = renamed.join(in_use.hinted(), end, "semi")
         joined = skew_join(joined, needed, [end], keys_like=pairs)
+    return _with_features(joined, len(legs) // 2, *pairs.columns)
+
+
+def _with_features(joined: DataFrame, n_landmarks: int, *kept: str) -> DataFrame:
+    """Some columns and the features, from the profiles ``a_<leg>`` and ``b_<leg>`` of two ends."""
+
+    def per_landmark(template: str, separator: str = ", ") -> str:
+        return separator.join(template.format(k=k) for k in range(n_landmarks))
+
     return (
         joined.selectExpr("*", f"least(NULL, {per_landmark('a_out_{k} + b_in_{k}')}) AS detour")
         .selectExpr(
-            *pairs.columns,
+            *kept,
             "detour",
             f"{per_landmark('IF(a_out_{k} + b_in_{k} = detour, 1, 0)', ' + ')} AS n_best_detours",
             f"greatest(0, {per_landmark('b_in_{k} - a_in_{k}, a_out_{k} - b_out_{k}')}) AS gap",

@@ -88,6 +88,7 @@ class Block(NamedTuple):
     n_in: np.ndarray
     outward: Wiring
     inward: Wiring
+    n_mutual: np.ndarray | None = None
 
     @property
     def size(self) -> int:
@@ -97,7 +98,7 @@ class Block(NamedTuple):
     def turned(self) -> Block:
         """The same block with every edge reversed."""
         wirings = self.inward.turned(), self.outward.turned()
-        return Block(self.number, self.n_in, self.n_out, *wirings)
+        return Block(self.number, self.n_in, self.n_out, *wirings, self.n_mutual)
 
     def keep(self, topic: str, content: Any, n_news: int = 0) -> Parcel:
         """A parcel for this block's own later steps."""
@@ -125,18 +126,22 @@ class Block(NamedTuple):
         is_wanted = np.unpackbits(wanted_slots).view(bool)[slots]
         return self._replace(outward=Wiring(sources[is_wanted], slots[is_wanted], bounds))
 
-    def send(self, at: np.ndarray, values: np.ndarray, combine: np.ufunc) -> Iterator[Parcel]:
+    def send(
+        self, at: np.ndarray, values: np.ndarray, combine: np.ufunc, topic: str = "sent"
+    ) -> Iterator[Parcel]:
         """Pass a value, or a row of values, from each vertex ``at`` along its edges."""
         slots, combined = self.outward.carry(at, values, combine)
         bounds = self.outward.bounds
         for peer, part in self.outward.by_block(slots):
             used = np.zeros(bounds[peer + 1] - bounds[peer], bool)
             used[slots[part] - bounds[peer]] = True
-            yield Parcel(peer, "sent", (np.packbits(used).tobytes(), combined[part]))
+            yield Parcel(peer, topic, (np.packbits(used).tobytes(), combined[part]))
 
-    def receive(self, inbox: Inbox, own: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    def receive(
+        self, inbox: Inbox, own: np.ndarray, combine: np.ufunc, topic: str = "sent"
+    ) -> np.ndarray:
         """Every vertex's ``own`` value, combined with all that were sent to it."""
-        if not (parcels := inbox.pop("sent", None)):
+        if not (parcels := inbox.pop(topic, None)):
             return own
         slots = [
             self.inward.bounds[peer] + np.flatnonzero(np.unpackbits(np.frombuffer(used, np.uint8)))
@@ -158,6 +163,7 @@ class BlockGraph:
         value_bytes: what one vertex sends in a round, which decides the number of blocks.
         undirected: sends values both ways along each link.
         reversible: also keeps each block with its edges reversed, for steps that ask for it.
+        mutual: also counts each vertex's mutual follows.
     """
 
     def __init__(
@@ -167,6 +173,7 @@ class BlockGraph:
         *,
         undirected: bool = False,
         reversible: bool = False,
+        mutual: bool = False,
     ) -> None:
         spark = edges.sparkSession
         ship_library(spark)
@@ -175,8 +182,13 @@ class BlockGraph:
         ends = edges.selectExpr(f"{first}(src, dst) AS src", f"{second}(dst, src) AS dst").dropna()
         self._id_type = ends.schema["src"].dataType.simpleString()
 
+        def assign(diagonal: pa.Table) -> pa.Table:
+            return _assign_slots(diagonal, mutual)
+
         def wire(sides: pa.Table) -> pa.Table:
             ids, block = _wire(sides, n_blocks, undirected)
+            if mutual:
+                block = block._replace(n_mutual=_mutual_counts(sides, ids))
             turned = [block.keep("turned", block.turned())] if reversible else []
             return pack(block.number, [block.keep("ids", ids), block.keep("block", block), *turned])
 
@@ -190,7 +202,7 @@ class BlockGraph:
             .selectExpr("*", *(f"{self._block_of(end)} AS {end}_block" for end in ends.columns))
             .groupBy("diagonal")
             .applyInArrow(
-                _assign_slots,
+                assign,
                 f"block INT, peer INT, end STRING, ids ARRAY<{self._id_type}>, widths ARRAY<INT>",
             )
         )
@@ -230,13 +242,14 @@ class BlockGraph:
         parcels: DataFrame,
         work: Callable[[Block, Inbox], Iterable[Parcel]],
         max_steps: float = math.inf,
+        turned: bool = False,
     ) -> Materialized:
         """Take steps until no parcel has news, and return the last ones. Every few are stored."""
         stored = None
         with releasing_shuffles(parcels.sparkSession):
             while stored is None or (stored.active.rows and max_steps > 0):
                 for _ in range(min(_STEPS_PER_JOB, max_steps)):
-                    parcels = self.step(parcels, work)
+                    parcels = self.step(parcels, work, turned)
                 max_steps -= _STEPS_PER_JOB
                 stored, previous = materialize(parcels, active=HAS_NEWS), stored
                 parcels = stored.df
@@ -282,6 +295,17 @@ class BlockGraph:
 
         return self._beside(self._wiring, self._placed(parcels), run, schema)
 
+    def degrees(self) -> DataFrame:
+        """``(id, n_followers, n_followed, n_mutual)``; the last is null unless it was counted."""
+
+        def rows(block: Block, _: Inbox) -> Iterator[dict[str, Any]]:
+            mutual = pa.nulls(block.size, pa.int64()) if block.n_mutual is None else block.n_mutual
+            counts = {"n_followers": block.n_out, "n_followed": block.n_in, "n_mutual": mutual}
+            yield {"id": np.arange(block.size), **counts}
+
+        columns = "n_followers BIGINT, n_followed BIGINT, n_mutual BIGINT"
+        return self.unload(self._wiring.where("topic = 'ids'"), rows, columns)
+
     def _block_of(self, vertex: str) -> str:
         return f"CAST(pmod(xxhash64('block', {vertex}), {self.n_blocks}) AS INT)"
 
@@ -310,7 +334,7 @@ class BlockGraph:
         return groups.applyInArrow(evaluate, schema)
 
 
-def _assign_slots(edges: pa.Table) -> pa.Table:
+def _assign_slots(edges: pa.Table, mutual: bool) -> pa.Table:
     """For each pair of blocks and either ``end``, the vertices at that end of each slot.
 
     A slot has one vertex at one end and any number at the other. Its width is its number of
@@ -341,12 +365,36 @@ def _assign_slots(edges: pa.Table) -> pa.Table:
             ids = edges[end][first:last].to_numpy()[is_listed]
             blocks = (edges[f"{name}_block"][first].as_py() for name in (end, other))
             sides.append((*blocks, "none" if tiles[first] % 2 else end, ids, signed))
+    if mutual:
+        sides += _mutual_sides(edges)
     number = pa.int32()
     lists = {"ids": pa.list_(edges["src"].type), "widths": pa.list_(number)}
     schema = pa.schema({"block": number, "peer": number, "end": pa.string(), **lists})
     return pa.table(list(zip(*sides)), schema=schema)
 
 
+def _mutual_sides(edges: pa.Table) -> Iterator[tuple]:
+    """Per block, its vertices' mutual follows in one diagonal, which has both edges of each."""
+    both_ends = pa.chunked_array([*edges["src"].chunks, *edges["dst"].chunks]).combine_chunks()
+    numbered = both_ends.dictionary_encode()
+    ids, ends = numbered.dictionary, numbered.indices.to_numpy().astype(np.int64).reshape(2, -1)
+    pairs = np.sort(ends.min(axis=0) * len(ids) + ends.max(axis=0))
+    twice = pairs[1:][pairs[1:] == pairs[:-1]]
+    counts = np.bincount(np.concatenate(np.divmod(twice, len(ids)))).astype(np.int32)
+    blocks, at = np.zeros(len(ids), np.int32), np.flatnonzero(counts)
+    blocks[ends[0]] = edges["src_block"].to_numpy()
+    at = at[np.argsort(blocks[at])]
+    for part in np.split(at, run_starts(blocks[at]))[1:]:
+        members = ids.take(part).to_numpy(zero_copy_only=False)
+        yield blocks[part[0]], 0, "mutual", members, counts[part]
+
+
+def _mutual_counts(sides: pa.Table, ids: pa.Array) -> np.ndarray:
+    rows = sides.filter(pc.field("end") == "mutual")
+    at = pc.index_in(pc.list_flatten(rows["ids"]), ids).to_numpy()
+    return np.bincount(at, pc.list_flatten(rows["widths"]).to_numpy(), len(ids)).astype(np.int64)
+
+
 def _wire(sides: pa.Table, n_blocks: int, undirected: bool) -> tuple[pa.Array, Block]:
     """A block's sorted ids and its wiring, from its ends of all slots."""
     ids = pc.unique(pc.list_flatten(sides["ids"])).sort()
