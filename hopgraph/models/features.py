@@ -1,10 +1,5 @@
 """Graph features shared by the models."""
 
-from pyspark.sql import DataFrame
-
-from hopgraph.operators.profile import degrees
-from hopgraph.plans.materialize import Materialized, materialize
-
 DEGREE_FEATURES = {
     "log_followers": "log1p({0}n_followers)",
     "log_followed": "log1p({0}n_followed)",
@@ -17,8 +12,3 @@ DEGREE_FEATURES = {
 def degree_features_sql(prefix: str = "") -> list[str]:
     """The ``DEGREE_FEATURES``, from degree columns whose names have the same prefix as theirs."""
     return [f"{sql.format(prefix)} AS {prefix}{name}" for name, sql in DEGREE_FEATURES.items()]
-
-
-def degree_features(edges: DataFrame) -> Materialized:
-    """``id`` and the ``DEGREE_FEATURES`` of every vertex."""
-    return materialize(degrees(edges).selectExpr("id", *degree_features_sql()))

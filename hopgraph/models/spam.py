@@ -1,17 +1,27 @@
 """Spam scores from an account's place in the graph."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hopgraph.filesystem import require_absent
 from hopgraph.models.classifier import fit_and_score
-from hopgraph.models.features import DEGREE_FEATURES, degree_features
+from hopgraph.models.features import DEGREE_FEATURES, degree_features_sql
 from hopgraph.models.quality import Evaluated, held_out_sql
 from hopgraph.operators import edges as E
-from hopgraph.operators.graph import Graph
-from hopgraph.operators.lanes import ALTERNATING_DIRECTIONS, search_lanes
+from hopgraph.operators.blocks import Block, BlockGraph
+from hopgraph.operators.hop_tables import UNREACHED, hop_table, search_blocks
+from hopgraph.plans.packed import Inbox, Parcel
 
-_NEIGHBORS = {"followed": E.FORWARD, "followers": E.BACKWARD}
+_NEIGHBORS = ("followed", "followers")
+_NEARNESS = {"from_trusted": E.FORWARD, "to_trusted": E.BACKWARD}
+_FEATURES = [
+    *DEGREE_FEATURES,
+    *(f"{name}_{feature}" for name in _NEIGHBORS for feature in DEGREE_FEATURES),
+    *_NEARNESS,
+]
 
 
 def spam_scores(
@@ -26,29 +36,40 @@ def spam_scores(
     labelled = accounts.selectExpr(
         "account_id AS id", f"{held_out_sql('account_id')} AS held_out", "is_spam AS label"
     )
-    own = degree_features(edges)
-    with Graph(E.both_ways(E.simple_edges(edges))) as graph:
-        around = graph.expand(own).groupBy("id").agg(
-            *(
-                F.expr(f"avg({feature}) FILTER (WHERE way = {way}) AS {name}_{feature}")
-                for name, way in _NEIGHBORS.items()
-                for feature in DEGREE_FEATURES
-            )
-        )
-        examples = labelled
-        for table in (own.df, around, _nearness(graph, trusted)):
-            examples = examples.join(table, "id", "left")
-        features = [name for name in examples.columns if name not in labelled.columns]
-        scored = fit_and_score(examples.fillna(0.0, features), features, output_dir)
+    starts = trusted.selectExpr("source_id AS id", "0 AS lane", E.IN_BOTH_DIRECTIONS)
+    everyone = E.with_vertices(edges, starts)
+    with BlockGraph(everyone, 8 * len(DEGREE_FEATURES), reversible=True, mutual=True) as graph:
+        searched = search_blocks(graph, starts, dict.fromkeys(_NEARNESS.values(), 1))
+        own = graph.load(graph.degrees(), _keep_own, *degree_features_sql())
+        parcels = graph.step(own, _tell_neighbors, turned=True).union(searched)
+        columns = ", ".join(f"{feature} DOUBLE" for feature in _FEATURES)
+        described = graph.unload(parcels, _feature_rows, columns).hint("merge")
+        examples = labelled.join(described, "id", "left").fillna(0.0, _FEATURES)
+        scored = fit_and_score(examples, _FEATURES, output_dir)
     rows = scored.rows.selectExpr("id AS account_id", "held_out", "score")
     return Evaluated(rows, scored.quality)
 
 
-def _nearness(graph: Graph, trusted: DataFrame) -> DataFrame:
-    """``1 / (1 + hops)`` from and to the nearest trusted account; null without a path."""
-    starts = trusted.selectExpr("source_id AS id", "explode(array(0, 1)) AS lane")
-    visits = search_lanes(graph, starts, open_lanes=ALTERNATING_DIRECTIONS)
-    return visits.groupBy("id").agg(
-        F.expr("max(1 / (1 + dist)) FILTER (WHERE lane = 0) AS from_trusted"),
-        F.expr("max(1 / (1 + dist)) FILTER (WHERE lane = 1) AS to_trusted"),
-    )
+def _keep_own(block: Block, _: np.ndarray, vertices: pa.Table) -> Iterator[Parcel]:
+    yield block.keep("own", {feature: vertices[feature].to_numpy() for feature in DEGREE_FEATURES})
+
+
+def _tell_neighbors(block: Block, inbox: Inbox) -> Iterator[Parcel]:
+    own, everyone = block.kept(inbox, "own"), np.arange(block.size)
+    yield block.keep("own", own)
+    for name, facing in zip(_NEIGHBORS, (block, block.kept(inbox, "turned"))):
+        for feature, values in own.items():
+            yield from facing.send(everyone, values, np.add, f"{name}_{feature}")
+
+
+def _feature_rows(block: Block, inbox: Inbox) -> Iterator[dict[str, np.ndarray]]:
+    """Nearness is ``1 / (1 + hops)``. A feature is 0 without the neighbors or the path for it."""
+    rows = {"id": np.arange(block.size), **block.kept(inbox, "own")}
+    for name, facing in zip(_NEIGHBORS, (block, block.turned())):
+        for feature in DEGREE_FEATURES:
+            total = facing.receive(inbox, np.zeros(block.size), np.add, f"{name}_{feature}")
+            rows[f"{name}_{feature}"] = total / np.maximum(facing.n_in, 1)
+    for name, direction in _NEARNESS.items():
+        [hops] = hop_table(block, inbox, direction)
+        rows[name] = np.divide(1, 1.0 + hops, out=np.zeros(block.size), where=hops != UNREACHED)
+    yield rows
