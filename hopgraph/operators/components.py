@@ -1,17 +1,24 @@
 """Weakly and strongly connected components."""
 
 import itertools
+from collections.abc import Iterator
+from contextlib import nullcontext
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators import edges as E
-from hopgraph.operators.graph import Graph
-from hopgraph.operators.lanes import ALTERNATING_DIRECTIONS, search_lanes
+from hopgraph.operators.blocks import Block, BlockGraph
+from hopgraph.operators.hop_tables import hop_rows, search_blocks
 from hopgraph.operators.traversal import Rule, traverse
 from hopgraph.plans.materialize import Materialized, Pile, materialize, supersede
+from hopgraph.plans.packed import Inbox, Parcel
 from hopgraph.plans.skew import join_both_ends, skew_join
 
+_ALONE = -1
+
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """``(id, component, component_size)`` when the direction of edges is ignored.
@@ -31,7 +38,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return name_groups(E.vertices(edges), compose(merges), "component")
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
+def strong_components(edges: DataFrame, blocks: BlockGraph | None = None) -> DataFrame:
     """``(id, component, component_size)`` for the groups whose members all reach one another.
 
     In each pass, pivots spread forward and backward, and every vertex keeps the pivot with the
@@ -39,30 +46,47 @@ def strong_components(edges: DataFrame) -> DataFrame:
     pivot's component. An edge whose ends disagree lies on no cycle and is dropped, which splits
     the rest into independent pieces. The first pass has the best-connected vertex as its only
     pivot, and so peels off the giant component at the cost of two plain searches.
+
+    Args:
+        blocks: the same edges as a reversible graph, if the caller has one.
     """
-    remaining = materialize(E.simple_edges(edges))
-    found = Pile()
-    for pass_no in itertools.count():
+    with nullcontext(blocks) if blocks else BlockGraph(edges, reversible=True) as graph:
+        first = _marks_of_one(graph)
+    remaining = materialize(_within_pieces(E.proper_edges(edges), first.active).distinct())
+    found = Pile([Materialized(first.df.selectExpr("id", "id AS label").limit(0), 0, 0)])
+    for pass_no in itertools.count(1):
+        if not remaining.rows:
+            break
         marks = _pivot_marks(remaining, pass_no)
         found.add(marks.where("ahead = behind").select("id", "ahead AS label"))
         undecided = marks.where("ahead = behind IS NOT TRUE")
-        pieces = undecided.select("id", "struct(ahead, behind) AS label")
-        inside = join_both_ends(remaining.df, pieces).where("src_label = dst_label")
-        remaining = supersede(remaining, inside.select("src", "dst"))
-        if not remaining.rows:
-            break
-    return name_groups(E.vertices(edges), found.all, "component")
+        remaining = supersede(remaining, _within_pieces(remaining.df, undecided))
+    giant = first.df.where("ahead AND behind").select(
+        "id",
+        F.lit(first.metrics["component"]).cast(first.df.schema["id"].dataType).alias("component"),
+        F.lit(first.metrics["component_size"]).cast("bigint").alias("component_size"),
+    )
+    others = first.df.where("NOT (ahead AND behind)").select("id")
+    return giant.union(name_groups(others, found.all, "component"))
 
 
-def fewest_starts(edges: DataFrame) -> DataFrame:
+def fewest_starts(edges: DataFrame, blocks: BlockGraph | None = None) -> DataFrame:
     """The ``id`` of the fewest vertices that together reach all others.
 
     These are the smallest ids of the strong components that no edge enters from outside.
+
+    Args:
+        blocks: the same edges as a reversible graph, if the caller has one.
     """
-    groups = materialize(strong_components(edges).selectExpr("id", "component AS label"))
-    between = E.proper_edges(relabel(materialize(E.simple_edges(edges)).df, groups))
-    entered = between.selectExpr("dst AS id").distinct()
-    return groups.df.where("id = label").select("id").join(entered, "id", "anti")
+    with nullcontext(blocks) if blocks else BlockGraph(edges, reversible=True) as graph:
+        members = strong_components(edges, graph).where("component_size > 1")
+        firsts = members.where("id = component").select("component")
+        names = materialize(firsts.withColumn("number", F.monotonically_increasing_id()))
+        numbered = skew_join(members, names, ["component"]).select("id", "number")
+        sent = graph.load(numbered, _tell_components)
+        verdicts = materialize(graph.unload(sent, _verdicts, "number BIGINT")).df
+    closed = names.df.join(verdicts.select("number").distinct(), "number", "anti")
+    return verdicts.where(f"number = {_ALONE}").select("id").union(closed.select("component"))
 
 
 def relabel(edges: DataFrame, labels: Materialized) -> DataFrame:
@@ -99,29 +123,61 @@ def name_groups(vertices: DataFrame | None, labels: Materialized, name: str) ->
     )
 
 
+def _tell_components(block: Block, at: np.ndarray, members: pa.Table) -> Iterator[Parcel]:
+    numbers = np.full(block.size, _ALONE)
+    numbers[at] = members["number"].to_numpy()
+    yield block.keep("numbers", numbers)
+    for extreme in (np.minimum, np.maximum):
+        yield from block.send(np.arange(block.size), numbers, extreme, extreme.__name__)
+
+
+def _verdicts(block: Block, inbox: Inbox) -> Iterator[dict[str, np.ndarray]]:
+    """The lone vertices that no edge enters, and one member of each component that one does."""
+    numbers, is_entered = block.kept(inbox, "numbers"), False
+    for extreme in (np.minimum, np.maximum):
+        is_entered |= block.receive(inbox, numbers, extreme, extreme.__name__) != numbers
+    entered = np.flatnonzero(is_entered & (numbers != _ALONE))
+    witnesses = entered[np.unique(numbers[entered], return_index=True)[1]]
+    at = np.append(np.flatnonzero(block.n_in == 0), witnesses)
+    yield {"id": at, "number": numbers[at]}
+
+
+def _within_pieces(edges: DataFrame, marks: Materialized) -> DataFrame:
+    """The edges whose ends both have marks, and the same ones."""
+    pieces = marks.select("id", "ahead", "behind")
+    alike = "src_ahead <=> dst_ahead AND src_behind <=> dst_behind"
+    return join_both_ends(edges, pieces).where(alike).select("src", "dst")
+
+
 def _pivot_marks(edges: Materialized, pass_no: int) -> Materialized:
     """``(id, ahead, behind)`` for each vertex with edges in and out; no other is on a cycle."""
     two_way = E.both_ways(edges.df)
     through_paths = f"count_if(way = {E.FORWARD}) * CAST(count_if(way = {E.BACKWARD}) AS DOUBLE)"
     counted = two_way.groupBy(F.col("src").alias("id")).agg(F.expr(f"{through_paths} AS weight"))
     passable = materialize(counted.where("weight > 0"), like=edges)
-    if pass_no == 0:
-        marks = _marks_of_one(two_way, passable.df.selectExpr("max(struct(weight, id)).id AS id"))
-    else:
-        marks = _marks_of_many(two_way, passable.df, pass_no)
+    marks = _marks_of_many(two_way, passable.df, pass_no)
     return materialize(passable.df.select("id").join(marks, "id", "left"), like=passable)
 
 
-def _marks_of_one(two_way: DataFrame, pivot: DataFrame) -> DataFrame:
-    """Mark what a single pivot reaches, and what reaches it, by two plain searches in one loop."""
-    pivot_id = F.lit(pivot.first().id).cast(pivot.schema["id"].dataType)
-    starts = pivot.dropna().selectExpr("id", "explode(array(0, 1)) AS lane")
-    with Graph(two_way) as graph:
-        visits = search_lanes(graph, starts, open_lanes=ALTERNATING_DIRECTIONS)
-    return visits.groupBy("id").agg(
-        F.when(F.expr("bool_or(lane = 1)"), pivot_id).alias("ahead"),
-        F.when(F.expr("bool_or(lane = 0)"), pivot_id).alias("behind"),
+def _marks_of_one(graph: BlockGraph) -> Materialized:
+    """``(id, ahead, behind)``: whether each vertex reaches a single pivot, and is reached by it.
+
+    The metrics describe the pivot's component. Vertices that may lie on other cycles are active.
+    """
+    best = "max(struct(n_followers * CAST(n_followed AS DOUBLE) AS weight, id)).id AS id"
+    pivot = materialize(graph.degrees().selectExpr(best), few_rows=True).df
+    starts = pivot.selectExpr("id", "0 AS lane", E.IN_BOTH_DIRECTIONS)
+    marks = hop_rows(graph, search_blocks(graph, starts, {E.FORWARD: 1, E.BACKWARD: 1})).selectExpr(
+        "id",
+        "hops_to[0] >= 0 AS ahead",
+        "hops_from[0] >= 0 AS behind",
+        "least(n_followers, n_followed) > 0 AS passable",
     )
+    metrics = {
+        "component": "min(IF(ahead AND behind, id, NULL))",
+        "component_size": "count_if(ahead AND behind)",
+    }
+    return materialize(marks, active="passable AND NOT (ahead AND behind)", metrics=metrics)
 
 
 def _marks_of_many(two_way: DataFrame, pivots: DataFrame, pass_no: int) -> DataFrame:
