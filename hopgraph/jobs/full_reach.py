@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hopgraph.filesystem import require_absent
-from hopgraph.operators import edges as E
+from hopgraph.operators.blocks import BlockGraph
 from hopgraph.operators.components import fewest_starts
 from hopgraph.operators.search import nearest_start
 from hopgraph.plans.materialize import materialize
@@ -14,8 +14,11 @@ from hopgraph.plans.scratch import scratch_scope
 def search_until_all_reached(edges: DataFrame, output_root: str) -> DataFrame:
     """Write the tables ``starts`` and ``distances``, and return ``(id, dist, start_id)``."""
     require_absent(edges.sparkSession, output_root)
-    starts = materialize(fewest_starts(edges), path=f"{output_root}/starts")
-    distances = materialize(nearest_start(edges, starts.df), path=f"{output_root}/distances")
-    if n_unreached := E.vertices(edges).count() - distances.rows:
+    with BlockGraph(edges, reversible=True) as graph:
+        starts = materialize(fewest_starts(edges, graph), path=f"{output_root}/starts")
+        nearest = nearest_start(edges, starts.df, graph)
+        distances = materialize(nearest, path=f"{output_root}/distances")
+        n_unreached = graph.degrees().count() - distances.rows
+    if n_unreached:
         raise RuntimeError(f"{n_unreached} vertices are still out of reach")
     return distances.df

@@ -1,14 +1,22 @@
 """Hop distances from one source, from the nearest of many, or from each of many."""
 
+from collections.abc import Iterator
+from contextlib import nullcontext
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hopgraph.functions.colors import color_after_sql
 from hopgraph.operators import edges as E
+from hopgraph.operators.blocks import Block, BlockGraph
 from hopgraph.operators.edges import VertexId
 from hopgraph.operators.graph import Graph
 from hopgraph.operators.lanes import search_from_each
 from hopgraph.operators.traversal import AT_START, HOPS, Rule, traverse
 from hopgraph.plans.materialize import Materialized, materialize
+from hopgraph.plans.numbering import number_rows
+from hopgraph.plans.packed import Inbox, Parcel, Squeezed
 from hopgraph.plans.skew import skew_join
 
 
@@ -80,10 +88,20 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return nearest.withColumnRenamed("start_id", "source_id")
 
 
-def nearest_start(edges: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, dist, start_id)`` from distinct start ``ids``, which need not have any edge."""
-    start = ids.selectExpr("id", AT_START, "id AS start_id")
-    return traverse(E.proper_edges(edges), start, Rule({**HOPS, "start_id": "min(start_id)"})).df
+def nearest_start(edges: DataFrame, ids: DataFrame, blocks: BlockGraph | None = None) -> DataFrame:
+    """``(id, dist, start_id)`` from distinct start ``ids``, which need not have any edge.
+
+    Args:
+        blocks: the same edges with all starts among their vertices, if the caller has them so.
+    """
+    ordered = materialize(ids.select("id"), few_rows=True).df.orderBy("id", ascending=False)
+    # The smallest id has the highest claim, and 0 stands for none.
+    starts = materialize(number_rows(ordered, "place").selectExpr("id", "place + 1 AS claim"))
+    with nullcontext(blocks) if blocks else BlockGraph(E.with_vertices(edges, starts.df)) as graph:
+        settled = graph.repeat(graph.load(starts.df, _first_claims), _pass_claims)
+        reached = materialize(graph.unload(settled.df, _claimed, "dist BIGINT, claim BIGINT"))
+    settled.discard()
+    return skew_join(reached.df, starts.select("id AS start_id", "claim"), ["claim"]).drop("claim")
 
 
 def distances_from_each(
@@ -96,3 +114,26 @@ def distances_from_each(
 
 def _from_start(edges: DataFrame, start: DataFrame, max_hops: int | None = None) -> Materialized:
     return traverse(edges, start.selectExpr("id", AT_START), max_rounds=max_hops)
+
+
+def _first_claims(block: Block, at: np.ndarray, starts: pa.Table) -> Iterator[Parcel]:
+    dist, claims = np.zeros((2, block.size), np.int64)
+    claims[at] = starts["claim"].to_numpy()
+    yield block.keep("claims", (1, Squeezed(dist), Squeezed(claims)))
+    yield from block.send(at, claims[at], np.maximum)
+
+
+def _pass_claims(block: Block, inbox: Inbox) -> Iterator[Parcel]:
+    hop, dist, claims = block.kept(inbox, "claims")
+    offered = block.receive(inbox, claims, np.maximum)
+    at = np.flatnonzero((claims == 0) & (offered > 0))
+    dist[at], claims[at] = hop, offered[at]
+    yield block.keep("claims", (hop + 1, Squeezed(dist), Squeezed(claims)), len(at))
+    if len(at):
+        yield from block.send(at, claims[at], np.maximum)
+
+
+def _claimed(block: Block, inbox: Inbox) -> Iterator[dict[str, np.ndarray]]:
+    _, dist, claims = block.kept(inbox, "claims")
+    at = np.flatnonzero(claims)
+    yield {"id": at, "dist": dist[at], "claim": claims[at]}
