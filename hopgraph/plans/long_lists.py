@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from hopgraph.plans.sizes import row_bytes_sql, task_count
 from hopgraph.plans.skew import HotKeys
 
+# Grouping sorts the rows, with a key and a pointer each, and then the lists that it makes of them.
+_MEMORY_PER_BYTE = 6
+
 
 def sorted_parts(rows: DataFrame) -> DataFrame:
     """Group ``(id, entry)`` rows into ``(id, part_no, entries)`` lists of bounded length.
@@ -17,7 +20,7 @@ def sorted_parts(rows: DataFrame) -> DataFrame:
     """
     hot_keys = HotKeys(rows, ["id"])
     size = rows.selectExpr(f"coalesce(sum({row_bytes_sql(rows.schema)}), 0)").first()[0]
-    n_tasks = task_count(rows.sparkSession, size)
+    n_tasks = task_count(rows.sparkSession, _MEMORY_PER_BYTE * size)
     if not hot_keys.total_rows:
         return _whole_lists(rows, n_tasks)
     hot, ordinary = hot_keys.split(rows)
@@ -70,6 +73,7 @@ def _split_lists(rows: DataFrame, hot_keys: HotKeys, n_tasks: int) -> DataFrame:
     return (
         runs.repartitionByRange(hot_keys.total_rows // length + 1, "id", "entry", "skipped")
         .withColumn("range_no", F.spark_partition_id().cast("bigint"))
+        .repartition(n_tasks, "id", "range_no")
         .withColumn("cut_no", F.expr(f"coalesce({position} div {length}, 0)"))
         .groupBy("id", "range_no", "cut_no")
         .agg(F.expr(f"{entries} AS entries"))

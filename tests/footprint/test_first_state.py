@@ -13,3 +13,26 @@ def test_no_task_builds_more_than_its_share_of_the_state(spark, monkeypatch, tmp
     tasks = init_state(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task")
     loads = [row[1] for row in tasks.groupBy("task").count().collect()]
     assert sum(loads) == 5_000 and max(loads) < 325
+
+
+def test_a_task_has_room_to_sort_its_entries(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sizes, "_MAX_TASK_BYTES", 240_000)
+    edges = spark.range(20_000).selectExpr("id AS src", "id AS dst")
+    edges.write.parquet(f"{tmp_path}/follows.parquet")
+    source_frame(spark, 1).write.parquet(f"{tmp_path}/search_sources.parquet")
+    tasks = init_state(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task")
+    assert 240_000 / max(row[1] for row in tasks.groupBy("task").count().collect()) > 100
+
+
+def test_a_popular_list_is_cut_by_enough_tasks(spark, monkeypatch, configure, tmp_path):
+    monkeypatch.setattr(sizes, "_MAX_TASK_BYTES", 120_000)
+    configure(sizes.HOT_KEY_SETTING, "200")
+    spark.range(20_000).selectExpr("1L AS src", "id AS dst").write.parquet(
+        f"{tmp_path}/follows.parquet"
+    )
+    source_frame(spark, 1).write.parquet(f"{tmp_path}/search_sources.parquet")
+    parts = init_state(spark, str(tmp_path)).selectExpr(
+        "spark_partition_id() AS task", "size(split(neighbors, ',')) AS n"
+    )
+    loads = [row[1] for row in parts.groupBy("task").sum("n").collect()]
+    assert sum(loads) == 20_000 and max(loads) < 4_000
