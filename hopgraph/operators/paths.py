@@ -1,14 +1,12 @@
 """The paths from one source: a shortest one to each vertex, their number, and their bottlenecks."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hopgraph.operators import edges as E
 from hopgraph.operators.edges import VertexId
-from hopgraph.operators.graph import Graph
+from hopgraph.operators.guards import guard_counts
 from hopgraph.operators.traversal import AT_START, COUNT_PATHS, HOPS, Rule, traverse
-from hopgraph.plans.materialize import Materialized, materialize
-from hopgraph.plans.skew import skew_join
+from hopgraph.plans.materialize import Materialized
 
 
 def shortest_path_tree(edges: DataFrame, source: VertexId | None) -> DataFrame:
@@ -35,38 +33,11 @@ def shortest_path_counts(edges: DataFrame, source: VertexId | None) -> DataFrame
 
 
 def gatekeepers(edges: DataFrame, source: VertexId | None) -> DataFrame:
-    """``(id, dist, n_guarded)`` for each vertex that lies on every path to ``n_guarded`` others.
-
-    Only a vertex's ancestors in a shortest-path tree can guard it. Ancestor ``g`` fails to guard
-    ``v`` exactly if some edge enters the subtree below ``g`` from outside, and a path leads from
-    there to ``v`` within that subtree. One traversal, with a lane per ancestor, finds all such
-    bypasses; what remains of each subtree is guarded.
-    """
-    with Graph(E.simple_edges(edges)) as graph:
-        tree = _tree(graph, E.find_user(edges, source))
-        # The source is everyone's first ancestor, and guards nobody by definition.
-        suspects = tree.select("id", "slice(ancestors, 2, size(ancestors)) AS suspects")
-        tree_edges = skew_join(graph.expand(tree.select("id", "ancestors")), suspects, ["id"])
-        crossings = materialize(
-            tree_edges.selectExpr(
-                "src",
-                "id AS dst",
-                "array_except(suspects, array_append(ancestors, src)) AS enters",
-                "array_intersect(suspects, ancestors) AS stays_below",
-            )
-        )
-    entries = crossings.df.selectExpr("explode(enters) AS guard", "dst AS id", AT_START).distinct()
-    inner_edges = crossings.df.where("size(stays_below) > 0").drop("enters")
-    rule = Rule(lanes=["guard"], along="array_contains(stays_below, guard)")
-    bypassed = traverse(inner_edges, entries, rule).df.selectExpr("guard AS id", "-1 AS n")
-    crossings.discard()
-
-    descendants = suspects.df.selectExpr("explode(suspects) AS id", "1 AS n")
-    guarded = descendants.unionByName(bypassed).groupBy("id").agg(F.expr("sum(n) AS n_guarded"))
-    return tree.df.select("id", "dist").join(guarded.where("n_guarded > 0"), "id")
+    """``(id, dist, n_guarded)`` for each vertex on every path to ``n_guarded`` others."""
+    return guard_counts(E.proper_edges(edges), E.find_user(edges, source))
 
 
-def _tree(edges: DataFrame | Graph, root: DataFrame) -> Materialized:
+def _tree(edges: DataFrame, root: DataFrame) -> Materialized:
     """``(id, dist, ancestors)``, with the ancestors listed from the root down to the parent."""
     start = root.selectExpr("id", AT_START, "slice(array(id), 1, 0) AS ancestors")
     rule = Rule({**HOPS, "ancestors": "array_append(min_by(ancestors, src), min(src))"})
