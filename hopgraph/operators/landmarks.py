@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators import edges as E
-from hopgraph.operators.graph import Graph
-from hopgraph.operators.lanes import search_from_each
+from hopgraph.operators.blocks import BlockGraph
+from hopgraph.operators.hop_tables import UNREACHED, hop_rows, search_blocks
 from hopgraph.operators.search import usable_sources
 from hopgraph.plans.materialize import materialize
+from hopgraph.plans.numbering import number_rows
 from hopgraph.plans.skew import skew_join
 
 
@@ -17,12 +18,24 @@ def landmark_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     The landmarks are the ``source_id`` values that occur as ``src``. All of them search in both
     directions in one loop.
     """
-    with Graph(E.both_ways(E.proper_edges(edges))) as graph:
-        visits = search_from_each(graph, usable_sources(edges, sources), two_way=True)
-    return visits.groupBy("id", F.col("source_id").alias("landmark")).agg(
-        F.expr(f"min(dist) FILTER (WHERE direction = {E.FORWARD}) AS from_landmark"),
-        F.expr(f"min(dist) FILTER (WHERE direction = {E.BACKWARD}) AS to_landmark"),
+    lanes = materialize(number_rows(usable_sources(edges, sources), "lane"), few_rows=True)
+    starts = lanes.df.selectExpr("*", E.IN_BOTH_DIRECTIONS)
+    with BlockGraph(edges, 2 * lanes.rows, reversible=True) as graph:
+        searched = search_blocks(graph, starts, {E.FORWARD: lanes.rows, E.BACKWARD: lanes.rows})
+        vertices = materialize(hop_rows(graph, searched).select("id", "hops_from", "hops_to"))
+    legs = (
+        vertices.df.selectExpr("id", "hops_to", "posexplode(hops_from) AS (lane, hops)")
+        .selectExpr(
+            "id",
+            "CAST(lane AS BIGINT) AS lane",
+            f"CAST(nullif(hops, {UNREACHED}) AS BIGINT) AS from_landmark",
+            f"CAST(nullif(hops_to[lane], {UNREACHED}) AS BIGINT) AS to_landmark",
+        )
+        .where("from_landmark IS NOT NULL OR to_landmark IS NOT NULL")
     )
+    # Each vertex's row has an entry per lane already, so their list is small enough to broadcast.
+    named = legs.join(F.broadcast(lanes.df.selectExpr("lane", "id AS landmark")), "lane")
+    return named.select("id", "landmark", "from_landmark", "to_landmark")
 
 
 def landmark_legs(table: DataFrame, requests: DataFrame) -> DataFrame:
