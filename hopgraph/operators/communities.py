@@ -81,6 +81,11 @@ class _Turn(NamedTuple):
 
     seed: int
     is_first: bool
+    is_early: bool
+
+    def recoded(self, labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Labels as they travel, or back. Early on most are the sender's id, and go as 0."""
+        return labels ^ ids if self.is_early else labels
 
     def moves(self, ids: np.ndarray) -> np.ndarray:
         return (xxhash64(ids, seed=self.seed) < 0) == self.is_first
@@ -119,7 +124,7 @@ def _move_vertices(
     for first in range(0, n_sweeps, 2):
         [seed] = spark.sql(f"SELECT xxhash64({level}, {first // 2})").first()
         for sweep in range(first, min(first + 2, n_sweeps)):
-            turn = _Turn(seed, sweep == first)
+            turn = _Turn(seed, is_first=sweep == first, is_early=first == 0)
             state = links.step(state, partial(_offer, turn))
             state = links.step(state, partial(_choose, turn, total_weight))
             state = links.step(state, partial(_add_up, total_weight), links=False)
@@ -133,7 +138,7 @@ def _offer(turn: _Turn, block: LinkBlock, inbox: Inbox) -> Iterator[Parcel]:
     labels, totals = _membership(block, inbox)
     yield block.keep("own", labels, totals[turn.moves(block.ids)])
     listens = turn.moves(block.far) & (block.far != block.ids[block.near])
-    yield from block.send(listens, labels, totals)
+    yield from block.send(listens, turn.recoded(labels, block.ids), totals)
 
 
 def _choose(turn: _Turn, total_weight: int, block: LinkBlock, inbox: Inbox) -> Iterator[Parcel]:
@@ -143,6 +148,7 @@ def _choose(turn: _Turn, total_weight: int, block: LinkBlock, inbox: Inbox) -> I
     others[moves] = moving_totals - volumes[moves]
     listens = moves[block.near] & (block.far != block.ids[block.near])
     at, (label, total) = block.near[listens], block.receive(inbox, listens, 2)
+    label = turn.recoded(label, block.far[listens])
     linked = at, label, block.values[listens], np.where(label == labels[at], others[at], total)
     is_hot = block.layout.is_hot(block.ids)
     staying = np.flatnonzero(moves | is_hot)
