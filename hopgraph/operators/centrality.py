@@ -13,9 +13,8 @@ from hopgraph.functions.draws import uniform_sql
 from hopgraph.operators import edges as E
 from hopgraph.operators.blocks import Block, BlockGraph
 from hopgraph.operators.components import weak_components
-from hopgraph.operators.pairs import shortest_paths
+from hopgraph.operators.pairs import path_blocks, shortest_paths
 from hopgraph.operators.path_flows import credit_totals
-from hopgraph.operators.profile import degrees
 from hopgraph.operators.search import usable_sources
 from hopgraph.plans.materialize import Materialized, materialize, stack
 from hopgraph.plans.numbering import number_rows
@@ -87,7 +86,16 @@ def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0)
     vertex stands out, the sample grows until the total and the leaders are reliable too. If that
     takes as many pairs as there are, every pair is taken, equally often.
     """
-    vertices = materialize(degrees(edges).join(weak_components(edges), "id"))
+    with path_blocks(edges) as graph:
+        return _sampled_betweenness(edges, graph, n_samples, seed)
+
+
+def _sampled_betweenness(
+    edges: DataFrame, graph: BlockGraph, n_samples: int, seed: int
+) -> DataFrame:
+    """The degrees, the components and every batch of pairs all read the same blocks."""
+    degrees = graph.degrees().drop("n_mutual")
+    vertices = materialize(degrees.join(weak_components(edges, graph).hint("merge"), "id"))
     starts, ends = _path_ends(vertices.df)
     if not (n_pairs := starts.metrics["n_pairs"]):
         return vertices.df.selectExpr("id", "0D AS betweenness")
@@ -99,7 +107,7 @@ def approx_betweenness(edges: DataFrame, n_samples: int = 2_000, seed: int = 0)
             rate = max(1.0, n_samples / n_pairs)
         rate = math.ceil(rate) if exhaustive else rate
         pairs = materialize(_draw_pairs(starts.df, ends, rate, f"{seed}, {batch_no}"))
-        paths = shortest_paths(edges, pairs.df).where("size(path) > 2")
+        paths = shortest_paths(edges, pairs.df, graph).where("size(path) > 2")
         batches.append(materialize(paths.selectExpr("slice(path, 2, size(path) - 2) AS relays")))
         n_drawn += pairs.rows
         shortfall = _shortfall(stack(batches).df, n_drawn, exhaustive)
@@ -136,7 +144,7 @@ def _draw_pairs(starts: DataFrame, ends: Materialized, rate: float, salt: str) -
 
     Every start steps through the ends of its component at even strides from a random offset.
     """
-    steps = (
+    steps = materialize(
         starts.selectExpr("*", f"{uniform_sql(f'{salt}, id')} AS phase")
         .selectExpr("*", f"ceil({rate!r}D * n_ends - phase) AS n_steps")
         .where("n_steps > 0")
@@ -147,7 +155,9 @@ def _draw_pairs(starts: DataFrame, ends: Materialized, rate: float, salt: str) -
             f"first_end + floor((step + phase) / {rate!r}D) AS end_no",
         )
     )
-    return skew_join(steps, ends, ["end_no"]).drop("end_no")
+    if steps.small:
+        return steps.hinted().join(ends.df, "end_no").drop("end_no")
+    return skew_join(steps.df, ends, ["end_no"]).drop("end_no")
 
 
 def _hits(crossed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators import edges as E
+from hopgraph.operators.block_edges import receive_tags, send_tags
 from hopgraph.operators.blocks import Block, BlockGraph
 from hopgraph.operators.hop_tables import hop_rows, search_blocks
 from hopgraph.operators.traversal import Rule, traverse
@@ -18,24 +19,42 @@ from hopgraph.plans.packed import Inbox, Parcel
 from hopgraph.plans.skew import join_both_ends, skew_join
 
 _ALONE = -1
+# What a search has not reached after this many steps is joined up faster by contraction.
+_FLOOD_STEPS = 14
 
 
-def weak_components(edges: DataFrame) -> DataFrame:
+def weak_components(edges: DataFrame, blocks: BlockGraph | None = None) -> DataFrame:
     """``(id, component, component_size)`` when the direction of edges is ignored.
 
-    This is randomized contraction (Boegeholz, Brand and Todor, 2020). In each round every vertex
-    merges into the member of its closed neighborhood with the lowest hash. The graph shrinks by a
-    constant factor per round, so even a long chain takes a logarithmic number of rounds.
+    A short search from the best-connected vertex merges all that are *near* it into one, which
+    disposes of most edges without a join. The links that remain are contracted to the end.
+
+    Args:
+        blocks: the same edges as a reversible graph, if the caller has one.
     """
-    links = materialize(E.links(edges))
-    merges = []
-    while links.rows or not merges:
-        neighborhoods = links.df.selectExpr("explode(array(src, dst)) AS id", "src", "dst")
-        first, second = (f"xxhash64({len(merges)}, {end})" for end in ("src", "dst"))
-        leader = f"min_by(IF({first} < {second}, src, dst), least({first}, {second})) AS label"
-        merges.append(materialize(neighborhoods.groupBy("id").agg(F.expr(leader)), like=links))
-        links = supersede(links, E.links(relabel(links.df, merges[-1])))
-    return name_groups(E.vertices(edges), compose(merges), "component")
+    metrics = {"first": "min(IF(is_near, id, NULL))", "n_near": "count_if(is_near)"}
+    with nullcontext(blocks) if blocks else BlockGraph(edges, reversible=True) as graph:
+        start = graph.load(_best_connected(graph), _start_flood)
+        flood = graph.repeat(start, _flood, _FLOOD_STEPS, turned=True)
+        marks = materialize(graph.unload(flood.df, _near_rows, "is_near BOOLEAN"), metrics=metrics)
+        first = F.lit(marks.metrics["first"]).cast(graph.id_type)
+        sent = graph.step(flood.df.where("topic = 'near'"), _introduce_far, named=True)
+        outer = graph.unload(sent, _outer_links, f"src {graph.id_type}, is_near BOOLEAN")
+        merged = F.when(F.col("is_near"), first).otherwise(F.col("id"))
+        links = materialize(E.links(outer.withColumn("dst", merged)))
+    flood.discard()
+
+    is_first = F.col("id") == first
+    remaining = marks.df.where(is_first | ~F.col("is_near")).select("id")
+    groups = materialize(name_groups(remaining, _contract(links), "component")).df
+    if not marks.rows:
+        return groups
+    main = groups.where(is_first).first()
+    name = F.lit(main.component).cast(graph.id_type)
+    size = F.lit(main.component_size + marks.metrics["n_near"] - 1).cast("bigint")
+    sizes = F.when(F.col("component") == name, size).otherwise(F.col("component_size"))
+    far = groups.where(~is_first).withColumn("component_size", sizes)
+    return far.union(marks.df.where("is_near").select("id", name, size))
 
 
 def strong_components(edges: DataFrame, blocks: BlockGraph | None = None) -> DataFrame:
@@ -123,6 +142,68 @@ def name_groups(vertices: DataFrame | None, labels: Materialized, name: str) ->
     )
 
 
+def _best_connected(graph: BlockGraph) -> DataFrame:
+    best = "max(struct(n_followers * CAST(n_followed AS DOUBLE) AS weight, id)).id AS id"
+    return materialize(graph.degrees().selectExpr(best), few_rows=True).df
+
+
+def _start_flood(block: Block, at: np.ndarray, _: pa.Table) -> Iterator[Parcel]:
+    is_near = np.isin(np.arange(block.size), at)
+    yield block.keep("near", is_near)
+    yield block.keep("spent", np.zeros_like(is_near))
+
+
+def _flood(block: Block, inbox: Inbox) -> Iterator[Parcel]:
+    facings = {"along": block, "against": block.kept(inbox, "turned")}
+    is_near = block.kept(inbox, "near")
+    for topic, facing in facings.items():
+        is_near = facing.receive(inbox, is_near, np.logical_or, topic)
+    fresh = np.flatnonzero(is_near & ~block.kept(inbox, "spent"))
+    yield block.keep("near", is_near, len(fresh))
+    yield block.keep("spent", is_near)
+    if len(fresh):
+        for topic, facing in facings.items():
+            yield from facing.send(fresh, is_near[fresh], np.logical_or, topic)
+
+
+def _near_rows(block: Block, inbox: Inbox) -> Iterator[dict[str, np.ndarray]]:
+    yield {"id": np.arange(block.size), "is_near": block.kept(inbox, "near")}
+
+
+def _introduce_far(block: Block, inbox: Inbox) -> Iterator[Parcel]:
+    is_near = block.kept(inbox, "near")
+    far = np.flatnonzero(~is_near)
+    yield block.keep("near", is_near)
+    for direction in (E.FORWARD, E.BACKWARD):
+        yield from send_tags(block, direction, far, np.asarray(block.kept(inbox, "ids").take(far)))
+
+
+def _outer_links(block: Block, inbox: Inbox) -> Iterator[dict[str, np.ndarray]]:
+    """The links whose end ``src`` is not near."""
+    for direction in (E.FORWARD, E.BACKWARD):
+        if heard := receive_tags(block, inbox, direction):
+            leads, [senders] = heard
+            rows, at = leads.followed()
+            yield {"id": at, "src": senders[rows], "is_near": block.kept(inbox, "near")[at]}
+
+
+def _contract(links: Materialized) -> Materialized:
+    """``(id, label)``, with one label for all vertices that the links connect.
+
+    This is randomized contraction (Boegeholz, Brand and Todor, 2020). In each round every vertex
+    merges into the member of its closed neighborhood with the lowest hash. The graph shrinks by a
+    constant factor per round, so even a long chain takes a logarithmic number of rounds.
+    """
+    merges = []
+    while links.rows or not merges:
+        neighborhoods = links.df.selectExpr("explode(array(src, dst)) AS id", "src", "dst")
+        first, second = (f"xxhash64({len(merges)}, {end})" for end in ("src", "dst"))
+        leader = f"min_by(IF({first} < {second}, src, dst), least({first}, {second})) AS label"
+        merges.append(materialize(neighborhoods.groupBy("id").agg(F.expr(leader)), like=links))
+        links = supersede(links, E.links(relabel(links.df, merges[-1])))
+    return compose(merges)
+
+
 def _tell_components(block: Block, at: np.ndarray, members: pa.Table) -> Iterator[Parcel]:
     numbers = np.full(block.size, _ALONE)
     numbers[at] = members["number"].to_numpy()
@@ -164,9 +245,7 @@ def _marks_of_one(graph: BlockGraph) -> Materialized:
 
     The metrics describe the pivot's component. Vertices that may lie on other cycles are active.
     """
-    best = "max(struct(n_followers * CAST(n_followed AS DOUBLE) AS weight, id)).id AS id"
-    pivot = materialize(graph.degrees().selectExpr(best), few_rows=True).df
-    starts = pivot.selectExpr("id", "0 AS lane", E.IN_BOTH_DIRECTIONS)
+    starts = _best_connected(graph).selectExpr("id", "0 AS lane", E.IN_BOTH_DIRECTIONS)
     marks = hop_rows(graph, search_blocks(graph, starts, {E.FORWARD: 1, E.BACKWARD: 1})).selectExpr(
         "id",
         "hops_to[0] >= 0 AS ahead",
